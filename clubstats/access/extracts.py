@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clubstats.access.masking import PLAIN_METHODS, Rule, mask
-from clubstats.access.policy import DEFAULT_POLICY, AccessDenied, Grant, Policy, grant_for
+from clubstats.access.policy import DEFAULT_POLICY, AccessDenied, Grant, Policy, find_grant, grant_for
 from clubstats.model import TABLES, table_spec
 from clubstats.plans.actions import for_each
 from clubstats.sources.clustered import clustered
@@ -78,7 +78,7 @@ class RoleExtracts:
 
         def entry(pair: tuple[str, str]) -> dict:
             role, table = pair
-            grant = self.policy[role].get(table)
+            grant = find_grant(self.policy, role, table)
             n_rows, n_columns = self._write_one(db, role, table, grant) if grant else (0, 0)
             return dict(zip(MANIFEST_SCHEMA.names, (role, table, grant is not None, n_rows, n_columns)))
 

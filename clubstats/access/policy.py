@@ -23,11 +23,13 @@ class Grant:
     columns: Mapping[str, Rule] | None = None
 
 
-Policy = Mapping[str, Mapping[str, Grant]]
+# Per role, the grant on each table. ``OTHER_TABLES`` stands for those it doesn't name; None denies.
+Policy = Mapping[str, Mapping[str, Grant | None]]
+OTHER_TABLES = "*"
 
 DEFAULT_POLICY: Policy = {
-    "manager": {spec.name: Grant() for spec in TABLES},
-    "reception": {spec.name: Grant() for spec in TABLES if spec.name != "trainers"},
+    "manager": {OTHER_TABLES: Grant()},
+    "reception": {OTHER_TABLES: Grant(), "trainers": None},
     "trainer": {
         "classes": Grant(),
         "spaces": Grant(),
@@ -45,9 +47,16 @@ DEFAULT_POLICY: Policy = {
 }
 
 
+def find_grant(policy: Policy, role: str, table: str) -> Grant | None:
+    """The role's grant on a table, by its bare name, or None if it has none."""
+    grants = policy.get(role, {})
+    return grants.get(table, grants.get(OTHER_TABLES))
+
+
 def grant_for(policy: Policy, role: str, table: str) -> Grant:
     """The role's grant on a table; an error for an unknown table, an unknown role or a denial."""
-    grant = policy.get(role, {}).get(table_spec(table).name)
-    if grant is None:
+    spec = table_spec(table)
+    grant = find_grant(policy, role, spec.name)
+    if grant is None or spec not in TABLES:
         raise AccessDenied(f"role {role!r} may not receive {table}")
     return grant

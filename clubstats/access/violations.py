@@ -1,20 +1,24 @@
 """Audited actions that the role policy doesn't allow."""
 
-from collections.abc import Iterable
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clubstats.access.policy import DEFAULT_POLICY, Policy
+from clubstats.access.policy import DEFAULT_POLICY, OTHER_TABLES, Policy, find_grant
 from clubstats.audit.rules import once_each
 
 EVENT_COLUMNS = ("ts", "principal_id", "role_name", "action", "table_name", "succeeded")
 
 
-def _any_of(conditions: Iterable[Column]) -> Column:
-    return F.coalesce(reduce(or_, conditions, F.lit(False)), F.lit(False))
+def _is_granted(policy: Policy) -> Column:
+    """Whether the policy lets an event's role use its table."""
+    table, granted = F.col("table_name"), F.lit(False)
+    for role, grants in policy.items():
+        if grants.get(OTHER_TABLES):
+            may_use = ~table.isin([name for name, grant in grants.items() if not grant])
+        else:
+            may_use = table.isin([name for name, grant in grants.items() if grant])
+        granted |= F.col("role_name").eqNullSafe(role) & may_use
+    return granted
 
 
 def role_violations(
@@ -22,11 +26,10 @@ def role_violations(
 ) -> DataFrame:
     """Events by an unknown role, on a denied table, or on an enrollment of another trainer's session."""
     role, table = F.col("role_name"), F.col("table_name")
-    granted = _any_of((role == name) & table.isin(list(grants)) for name, grants in policy.items())
     reason = F.when(role.isin(list(policy)), "table_denied").otherwise("unknown_role")
-    denied = once_each(events, table.isNotNull() & ~granted, *EVENT_COLUMNS).withColumn("reason", reason)
+    denied = once_each(events, table.isNotNull() & ~_is_granted(policy), *EVENT_COLUMNS).withColumn("reason", reason)
 
-    restricted = [name for name, grants in policy.items() if "enrollments" in grants and grants["enrollments"].own_rows]
+    restricted = [name for name in policy if (grant := find_grant(policy, name, "enrollments")) and grant.own_rows]
     foreign = (
         once_each(events, role.isin(restricted) & (table == "enrollments"), *EVENT_COLUMNS, "row_id")
         .join(enrollments, F.col("row_id") == F.col("enrollment_id"))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from clubstats.functions.numbers import or_zero
-from clubstats.operators.skew import HotKeys, find_hot_keys, lookup, max_group_rows
+from clubstats.operators.skew import HotKeys, find_hot_keys, lookup, max_group_rows, shuffle_width
 from clubstats.plans.lineage import materialize
 
 SLICE = "_slice"
@@ -186,9 +186,7 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
 
 def _cut(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], hot: HotKeys) -> DataFrame:
     spark = rows.sparkSession
-    n_tasks = min(
-        math.ceil(hot.n_rows / max_group_rows(spark)), int(spark.conf.get("spark.sql.shuffle.partitions"))
-    )
+    n_tasks = min(math.ceil(hot.n_rows / max_group_rows(spark)), shuffle_width(spark))
 
     def into_slices(heavy: DataFrame) -> DataFrame:
         # Range bounds come from a sample, so the slices are stored: every later read and every

@@ -22,6 +22,16 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of tasks that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(rows: DataFrame, folder: str, key: str) -> DataFrame:
+    """Arrange rows for writing a folder per value: tasks share the folders, and split a hot one by ``key``."""
+    return rows.repartitionByRange(shuffle_width(rows.sparkSession), folder, key)
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """At most ``MAX_HOT_KEYS`` keys, and about how many rows they hold together."""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from clubstats.functions.numbers import money_sum
 from clubstats.model import MONEY, MONEY_TOTAL, table_spec
 from clubstats.operators.changes import TIME_ORDER, differences, latest, net_effects, state_at
+from clubstats.operators.skew import spread
 from clubstats.plans.actions import for_each
 from clubstats.recovery.policy import DEFAULT_POLICY, DIFF, FULL, LOG, BackupPolicy, as_utc, midnight
 from clubstats.recovery.store import Backup, BackupStore, as_rows
@@ -104,8 +105,7 @@ class TableBackups:
             self.store.publish(self.store.write([full], state.withColumn("backup_at", F.lit(full.at))))
         for planned, rows_of in ((missing(DIFF), self._differential_rows), (missing(LOG), self._log_rows)):
             if planned:
-                # One file for a small backup, several for a large one.
-                self.store.publish(self.store.write(planned, rows_of(planned).hint("rebalance", "backup_at")))
+                self.store.publish(self.store.write(planned, spread(rows_of(planned), "backup_at", self._key)))
         asked = {(backup.kind, backup.at) for backup in plan}
         return [backup for backup in self.store.backups(self.name) if (backup.kind, backup.at) in asked]
 

@@ -26,7 +26,9 @@ STARTUP_DEFAULTS = {
 def prepare(spark: SparkSession) -> SparkSession:
     """Put the session in UTC, where all days and hours are defined, and apply the defaults."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    for key, value in RUNTIME_DEFAULTS.items():
+    # List many small folders with one task per core rather than one per folder.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
+    for key, value in {**RUNTIME_DEFAULTS, **listing}.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clubstats.model import SchemaMismatch
+from clubstats.operators.skew import spread
 from clubstats.plans.lineage import materialize, output_folder
 from clubstats.sources.folders import Manifest
 
@@ -84,7 +85,7 @@ class StoredTable:
             rows = materialize(rows)
             held = self.read_near(rows, near or key).select(key)
             rows = rows.join(held, key, "left_anti").select(*rows.columns)
-        return self.append(rows.hint("rebalance", self.partition_by) if self.partition_by else rows)
+        return self.append(spread(rows, self.partition_by, key) if self.partition_by else rows)
 
     def read_near(self, rows: DataFrame, column: str) -> DataFrame:
         """The stored rows within the range that ``rows`` span in ``column``; other files are skipped."""
