@@ -33,14 +33,15 @@ def failed_logins(events: DataFrame) -> DataFrame:
 def failure_counts(events: DataFrame, window: str = "1 hour", lateness: str = "10 minutes") -> DataFrame:
     """Failed logins per account and tumbling window, on a batch or a stream.
 
-    On a stream, the watermark bounds the state: an event more than ``lateness`` behind may be dropped.
+    On a stream, a window closes ``lateness`` after its end, and only then are its events too late.
+    Repeats are therefore recognised per window; by their own time, they would be dropped sooner.
     """
     return (
         events.where(is_failed_login())
-        .select("event_id", "ts", "principal_id")
         .withWatermark("ts", lateness)
-        .dropDuplicates(["event_id", "ts"])
-        .groupBy(F.window("ts", window), "principal_id")
+        .select(F.window("ts", window), "principal_id", "event_id")
+        .dropDuplicates()
+        .groupBy("window", "principal_id")
         .agg(F.count("*").alias("n_failures"))
         .select(
             F.col("window.start").alias("window_start"),

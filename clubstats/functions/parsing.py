@@ -9,6 +9,9 @@ from clubstats.model import MONEY
 # Day 0 of spreadsheet date serials.
 SERIAL_EPOCH = "1899-12-30"
 
+# What stands between the quotes of a CSV field. Nothing backtracks, so a field may be of any length.
+QUOTED_TEXT = '[^"]*+(?:""[^"]*+)*+'
+
 
 def _whole(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A{pattern}\z")
@@ -48,12 +51,11 @@ def split_csv(line: Column, sep: Column) -> Column:
     Unlike ``from_csv``, this takes the separator from a column and keeps the true field count.
     """
     escaped = F.concat(F.lit("\\"), sep)
-    # A separator, then an optional quoted part in which quotes are doubled, then the rest of the field.
-    field = F.concat(escaped, F.lit(r'((?:"[^"]*+(?:""[^"]*+)*+"?)?+[^'), escaped, F.lit("]*+)"))
+    field = F.concat(escaped, F.lit(f'((?:"{QUOTED_TEXT}"?)?+[^'), escaped, F.lit("]*+)"))
 
     def unquoted(text: Column) -> Column:
-        inside = F.regexp_replace(text, r'\A"|"(")|"', "$1")
-        return F.when(text.startswith('"'), inside).otherwise(text)
+        inside, after = (F.regexp_extract(text, f'(?s)"({QUOTED_TEXT})"?(.*)', part) for part in (1, 2))
+        return F.when(text.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)).otherwise(text)
 
     quoted = F.transform(F.regexp_extract_all(F.concat(sep, line), field, 1), unquoted)
     return F.when(line.contains('"'), quoted).otherwise(F.split(line, escaped))

@@ -19,44 +19,47 @@ class BrokenChain(RuntimeError):
 
 
 class Chain(NamedTuple):
-    """A full backup, perhaps a differential on it, and the logs that lead on to ``reaches``."""
+    """A full backup, perhaps a differential on it, and the logs from ``logs_from`` on to ``reaches``."""
 
     full: Backup
     diff: Backup | None
     logs: Sequence[Backup]
+    logs_from: datetime
     reaches: datetime
 
-    @property
-    def logs_from(self) -> datetime:
-        return (self.diff or self.full).at
-
     @property
     def backups(self) -> list[Backup]:
         return [backup for backup in (self.full, self.diff, *self.logs) if backup]
 
 
+def _follow(full: Backup, diff: Backup | None, logs: Sequence[Backup], at: datetime) -> Chain:
+    """Go from a snapshot towards ``at`` for as long as the ``logs``, oldest first, have no gap.
+
+    A later log may hold an older change that arrived after the snapshot was taken. The replay then
+    starts at that change; replaying what the snapshot already shows does no harm.
+    """
+    taken_at = (diff or full).at
+    later = [log for log in logs if log.at > taken_at and log.base_at and log.n_rows]
+    start = reach = min([taken_at, *(log.earliest_change for log in later)])
+    for log in logs:
+        if reach < min(at, log.at) and (log.base_at is None or log.base_at <= reach):
+            reach = log.at
+    if reach < taken_at or reach == start:
+        return Chain(full, diff, [], taken_at, taken_at)
+    needed = [log for log in logs if start < log.at and (log.at <= reach or log in later and log.earliest_change < reach)]
+    return Chain(full, diff, needed, start, min(reach, at))
+
+
 def best_chain(backups: Sequence[Backup], at: datetime) -> Chain:
-    """The chain that gets closest to ``at`` and, among those, has the least log to replay."""
-    fulls = {backup.at: backup for backup in backups if backup.kind == FULL and backup.at <= at}
-    diffs = [backup for backup in backups if backup.kind == DIFF and backup.at <= at and backup.base_at in fulls]
+    """The chain that gets closest to ``at``: the last usable snapshot and the logs after it."""
+    fulls = {backup.at: backup for backup in backups if backup.kind == FULL}
     logs = sorted((backup for backup in backups if backup.kind == LOG), key=lambda backup: backup.at)
-
-    def follow(full: Backup, diff: Backup | None) -> Chain:
-        start = reach = (diff or full).at
-        for log in logs:
-            if reach < min(at, log.at) and (log.base_at is None or log.base_at <= reach):
-                reach = log.at
-        # A later log is needed too if it caught a change that arrived late.
-        needed = [
-            log for log in logs
-            if start < min(log.at, reach) and (log.at <= reach or (log.n_rows and log.earliest_change < reach))
-        ]
-        return Chain(full, diff, needed, min(reach, at))
-
-    chains = [follow(full, None) for full in fulls.values()] + [follow(fulls[diff.base_at], diff) for diff in diffs]
-    if not chains:
+    snapshots = [b for b in backups if b.at <= at and (b.kind == FULL or b.kind == DIFF and b.base_at in fulls)]
+    if not snapshots:
         raise BrokenChain(f"there is no sound full backup at or before {at}")
-    return max(chains, key=lambda chain: (chain.reaches, chain.logs_from))
+    # Any chain from an earlier snapshot would need the same logs, and more.
+    last = max(snapshots, key=lambda backup: backup.at)
+    return _follow(last, None, logs, at) if last.kind == FULL else _follow(fulls[last.base_at], last, logs, at)
 
 
 def sound_chain(store: BackupStore, table: str, at: datetime) -> Chain:
