@@ -1,5 +1,6 @@
 """Upkeep jobs over the tables in ``data_dir``."""
 
+from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 
@@ -83,12 +84,17 @@ def enrollments_between(
 
 
 def schedules_for_class(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, category: str = "mind_body"
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    class_ids: Sequence[int] | None = None,
+    category: str = "mind_body",
 ) -> DataFrame:
-    """Store schedules sorted by class, then fetch the sessions of the classes in one category."""
+    """Store schedules sorted by class, then fetch those of ``class_ids`` or else of one category."""
     db = Database(spark, data_dir)
     table = layouts.arrange(db["schedules"], output_folder(spark, out_dir), "schedules")
-    return layouts.schedules_for_classes(table.read(), db["classes"].where(F.col("category") == category))
+    is_wanted = F.col("category") == category if class_ids is None else F.col("class_id").isin(list(class_ids))
+    return layouts.schedules_for_classes(table.read(), db["classes"].where(is_wanted))
 
 
 def apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,15 +73,16 @@ def class_overlap(enrollments: DataFrame, schedules: DataFrame, classes: DataFra
         .agg(F.theta_sketch_agg("member_id", AUDIENCE_SKETCH_BITS).alias("audience"))
         .withColumn("place", F.row_number().over(Window.orderBy("class_id")))
     )
-    lower = audiences.toDF("class_a", "audience_a", "place")
-    higher = (
-        audiences.toDF("class_b", "audience_b", "place")
-        .where(F.col("place") > 1)
+    pairs = (
+        audiences.select(F.col("place").alias("place_b"))
+        .where(F.col("place_b") > 1)
+        .withColumn("place_a", F.explode(F.sequence(F.lit(1), F.col("place_b") - 1)))
         .repartition(enrollments.sparkSession.sparkContext.defaultParallelism)
-        .withColumn("place", F.explode(F.sequence(F.lit(1), F.col("place") - 1)))
     )
     both = F.theta_sketch_estimate(F.theta_intersection("audience_a", "audience_b"))
     either = F.theta_sketch_estimate(F.theta_union("audience_a", "audience_b", AUDIENCE_SKETCH_BITS + 2))
-    return higher.join(lower, "place").select(
-        "class_a", "class_b", F.least(both / either, F.lit(1.0)).alias("approx_jaccard")
+    return (
+        pairs.join(audiences.toDF("class_a", "audience_a", "place_a"), "place_a", "left")
+        .join(audiences.toDF("class_b", "audience_b", "place_b"), "place_b", "left")
+        .select("class_a", "class_b", F.least(both / either, F.lit(1.0)).alias("approx_jaccard"))
     )

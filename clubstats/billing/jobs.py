@@ -9,6 +9,7 @@ from clubstats.model import INVOICES
 from clubstats.plans.lineage import output_folder
 from clubstats.sources.clustered import write_clustered
 from clubstats.sources.database import Database
+from clubstats.sources.stored import LAST_WRITE
 from clubstats.sources.warehouse import Warehouse
 
 
@@ -35,7 +36,7 @@ def issue_missing_invoices(
     db = Database(spark, data_dir)
     issued = Warehouse(spark, output_folder(spark, out_dir)).table("invoices").create_from(db["invoices"])
     issued.append(INVOICES.checked(invoices.missing_invoices(db["payments"], issued.read(), issued_on)))
-    return issued.read(writes=slice(-1, None)).select("payment_id", "invoice_id", "issued_on", "total")
+    return issued.read(LAST_WRITE).select("payment_id", "invoice_id", "issued_on", "total")
 
 
 def duplicate_payments(spark: SparkSession, data_dir: str, within_days: int = 2) -> DataFrame:

@@ -92,7 +92,8 @@ def staff_anomalies(events: DataFrame) -> DataFrame:
     """
     observations = _observations(events)
     days = _staff_days(observations)
-    measured = materialize(days.join(_surprises(observations, days), STAFF_DAY).withColumn("volume", F.log2("n_events")))
+    surprises = _surprises(observations, days)
+    measured = materialize(days.join(surprises, STAFF_DAY).withColumn("volume", F.log2("n_events")))
     norms = measured.groupBy("role_name").agg(
         *(F.avg(name).alias(f"mean_{name}") for name in SIGNALS),
         *(F.greatest(F.stddev_pop(name), F.lit(MIN_SPREAD)).alias(f"spread_{name}") for name in SIGNALS),

@@ -11,6 +11,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clubstats.plans.lineage import materialize
+
 LABEL = "label"
 
 # Labels are hashed, which needs no pass over the data and copes with values unseen in training.
@@ -28,7 +30,7 @@ class Features(NamedTuple):
 
 
 def classifier() -> LogisticRegression:
-    return LogisticRegression(regParam=0.001, maxIter=50, tol=1e-5)
+    return LogisticRegression(regParam=0.001, maxIter=50, tol=1e-4)
 
 
 def probability() -> Column:
@@ -40,10 +42,11 @@ def train_and_save(estimator: Estimator, examples: DataFrame, features: Features
     """Fit a model to the ``label`` of ``examples``, save it in a new folder under ``folder``, say where."""
     # One blank example of each outcome is Laplace's prior: a model exists even without any history.
     prior = examples.sparkSession.range(2, numPartitions=1).toDF(LABEL)
-    training = (
+    training = materialize(
         examples.select(*features.numbers, *features.labels, F.col(LABEL).cast("double"))
         .unionByName(prior, allowMissingColumns=True)
         .fillna(0, list(features.numbers))
+        .repartition(examples.sparkSession.sparkContext.defaultParallelism)
     )
     stages = [
         FeatureHasher(inputCols=list(features.labels), outputCol="hashed", numFeatures=HASHED_LABELS),

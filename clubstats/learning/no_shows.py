@@ -30,7 +30,9 @@ def predict_no_shows(
     earlier = F.col("enrolled_on") < cutoff
     requests = enrollments.withColumn(LABEL, F.when(earlier, (~F.col("attended")).cast("int")))
     records = materialize(
-        requests.where(earlier).groupBy("member_id").agg(F.count(LABEL).alias("n_known"), F.sum(LABEL).alias("n_missed"))
+        requests.where(earlier)
+        .groupBy("member_id")
+        .agg(F.count(LABEL).alias("n_known"), F.sum(LABEL).alias("n_missed"))
     )
     base_rate = records.agg((or_zero(F.sum("n_missed")) + 1) / (or_zero(F.sum("n_known")) + 2)).first()[0]
 

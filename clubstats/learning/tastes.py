@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from clubstats.analytics.bundles import member_baskets
 from clubstats.booking.details import with_class
 from clubstats.operators.baskets import MAX_CELLS, best_additions, count_extensions
-from clubstats.plans.actions import collect_if_small
+from clubstats.plans.actions import collect_if_small, for_each
 from clubstats.plans.lineage import materialize
 
 # These models have a parameter per category or per pair of classes, which must fit in a task.
@@ -22,7 +22,8 @@ MAX_CATALOGUE = math.isqrt(MAX_CELLS)
 # The ridge penalty of the recommender, per member.
 SHRINKAGE = 0.1
 
-CLUSTER_SEED = 7
+# K-means can settle in a poor grouping, so the best of several starts is kept.
+CLUSTER_SEEDS = (1, 2, 3)
 
 
 def _catalogue_values(classes: DataFrame, column: str) -> list:
@@ -107,7 +108,9 @@ def cluster_members(
         assigned = profiles.withColumn("cluster_id", F.lit(0))
     else:
         points = profiles.withColumn("features", array_to_vector("profile"))
-        assigned = KMeans(k=k, seed=CLUSTER_SEED, predictionCol="cluster_id").fit(points).transform(points)
+        starts = [KMeans(k=k, seed=seed, predictionCol="cluster_id") for seed in CLUSTER_SEEDS]
+        fitted = for_each(points.sparkSession, lambda start: start.fit(points), starts)
+        assigned = min(fitted, key=lambda model: model.summary.trainingCost).transform(points)
 
     # K-means stops a step short of the means, so they are taken from the final assignment.
     mean = vector(F.avg(F.col("profile")[place]) for place in range(len(categories)))

@@ -39,13 +39,15 @@ def refused_items(claims: DataFrame, slot: Sequence[str]) -> DataFrame:
     time or have none.
     """
     undecided, refused = claims, []
-    for step in cycle((_sure_to_fit, _first_turns)):
-        waiting = materialize(_without(undecided, slot, admitted=step(undecided, slot)))
-        refused.append(materialize(waiting.where(F.col("room") <= 0).select("item").distinct()))
-        undecided = materialize(waiting.join(refused[-1], "item", "left_anti"))
-        if undecided.isEmpty():
+    for decide in cycle((_sure_to_fit, _first_turns)):
+        judged = materialize(lookup(undecided, decide(undecided, slot), ["item"]))
+        refused.append(judged.where(~F.col("admitted")).select("item"))
+        if judged.where(F.isnull("admitted")).isEmpty():
             break
-    return reduce(DataFrame.unionByName, refused)
+        waiting = materialize(_with_room_left(judged, slot))
+        refused.append(waiting.where(F.col("room") <= 0).select("item"))
+        undecided = materialize(lookup(waiting, refused[-1].distinct(), ["item"], "left_anti"))
+    return materialize(reduce(DataFrame.unionByName, refused).distinct())
 
 
 def first_rivals(claims: DataFrame, slot: Sequence[str], refused: DataFrame) -> DataFrame:
@@ -63,14 +65,13 @@ def _sure_to_fit(claims: DataFrame, slot: Sequence[str]) -> DataFrame:
         in_order(claims.select(*slot, *TURN, "room"), slot, TURN)
         .with_running(place=position())
         .rows.groupBy("item")
-        .agg(F.bool_and(F.col("place") <= F.col("room")).alias("fits"))
-        .where("fits")
-        .select("item")
+        .agg(F.bool_and(F.col("place") <= F.col("room")).alias("admitted"))
+        .where("admitted")
     )
 
 
 def _first_turns(claims: DataFrame, slot: Sequence[str]) -> DataFrame:
-    located = lookup(claims, stretches(claims), ["starts_at", "ends_at"])
+    located = lookup(claims, materialize(stretches(claims)), ["starts_at", "ends_at"])
     return (
         in_order(located, ["stretch"], [*TURN, *slot])
         .with_running(item_before=previous("item"))
@@ -79,7 +80,7 @@ def _first_turns(claims: DataFrame, slot: Sequence[str]) -> DataFrame:
         .repartition("stretch")
         .sortWithinPartitions("stretch", *TURN)
         .select("stretch", "item", "room", *slot)
-        .mapInArrow(shipped(_take_turns), "item long")
+        .mapInArrow(shipped(_take_turns), "item long, admitted boolean")
     )
 
 
@@ -87,17 +88,16 @@ def _take_turns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Decide sorted claims, given as stretch, item, room and the slot's columns."""
     rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
     for _, stretch in groupby(rows, key=itemgetter(0)):
-        taken, admitted = Counter(), []
+        taken, admitted = Counter(), {}
         for item, claims in groupby(stretch, key=itemgetter(1)):
             rooms = {tuple(slot): room for _, _, room, *slot in claims}
-            if all(taken[slot] < room for slot, room in rooms.items()):
+            admitted[item] = all(taken[slot] < room for slot, room in rooms.items())
+            if admitted[item]:
                 taken.update(rooms.keys())
-                admitted.append(item)
-        yield pa.record_batch([pa.array(admitted, pa.int64())], names=["item"])
+        yield pa.record_batch({"item": list(admitted), "admitted": list(admitted.values())})
 
 
-def _without(claims: DataFrame, slot: Sequence[str], admitted: DataFrame) -> DataFrame:
-    """The claims of the other items, with the room that the ``admitted`` ones have left."""
-    marked = materialize(claims.join(admitted.withColumn("taken", F.lit(True)), "item", "left"))
-    left = marked.groupBy(*slot).agg((F.max("room") - F.count("taken")).alias("room"))
-    return lookup(marked.where(F.col("taken").isNull()).drop("room", "taken"), left, slot, "inner")
+def _with_room_left(judged: DataFrame, slot: Sequence[str]) -> DataFrame:
+    """The claims of the undecided items, with the room that the admitted ones have left."""
+    left = judged.groupBy(*slot).agg((F.max("room") - F.count_if("admitted")).alias("room"))
+    return lookup(judged.where(F.isnull("admitted")).drop("room", "admitted"), left, slot)

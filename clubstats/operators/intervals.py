@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clubstats.operators.ordered import OrderedGroups, following, highest, in_order, previous, total
+from clubstats.operators.ordered import OrderedGroups, following, highest_before, in_order, previous, total
+from clubstats.plans.lineage import materialize
 
 # The longest range of numbers that one row is expanded to.
 EXPANSION_BLOCK = 10_000
@@ -26,9 +27,20 @@ def _end_points(intervals: DataFrame) -> DataFrame:
     return intervals.where(has_length()).select("*", F.inline(F.array(start, end))).drop("starts_at", "ends_at")
 
 
+def _overlapping_any(intervals: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
+    """The intervals that overlap another of their group: usually a small share of them."""
+    return (
+        in_order(intervals.where(has_length()), keys, ["starts_at", row_id])
+        .with_running(_reach=highest_before("ends_at"), _next_start=following("starts_at"))
+        .rows.where((F.col("starts_at") < F.col("_reach")) | (F.col("_next_start") < F.col("ends_at")))
+        .select(*intervals.columns)
+    )
+
+
 def _sweep(intervals: DataFrame, keys: Sequence[str], row_id: str) -> OrderedGroups:
+    involved = materialize(_overlapping_any(intervals, keys, row_id))
     # Ends sort before starts at the same instant, so back-to-back intervals don't overlap.
-    return in_order(_end_points(intervals), keys, ["_at", "_step", row_id])
+    return in_order(_end_points(involved), keys, ["_at", "_step", row_id])
 
 
 def _expand(rows: DataFrame, low: Column, high: Column, name: str) -> DataFrame:
@@ -65,7 +77,9 @@ def overlapping_pairs(intervals: DataFrame, keys: Sequence[str], row_id: str) ->
     earlier = _expand(numbered, F.col("_number") + 1, F.col("_reach"), "_partner").select(
         *keys, F.col("_partner").alias("_number"), F.col(row_id).alias("_id"), F.col("ends_at").alias("_end")
     )
-    return earlier.join(numbered.where("_joins_another"), [*keys, "_number"]).select(
+    # Every number has its interval. An outer join only keeps Spark, which cannot estimate the size of
+    # the expanded side, from broadcasting it.
+    return earlier.join(numbered.where("_joins_another"), [*keys, "_number"], "left").select(
         *keys,
         F.least("_id", row_id).alias("id_a"),
         F.greatest("_id", row_id).alias("id_b"),
@@ -123,8 +137,7 @@ def stretches(intervals: DataFrame) -> DataFrame:
     spans = intervals.select("starts_at", "ends_at").where(has_length()).distinct()
     return (
         in_order(spans, [], ["starts_at", "ends_at"])
-        .with_running(_reach=highest("ends_at"))
-        .with_running(_reach_before=previous("_reach"))
-        .with_running(stretch=total((F.col("starts_at") >= F.col("_reach_before")).cast("int")))
+        .with_running(_reach=highest_before("ends_at"))
+        .with_running(stretch=total((F.col("starts_at") >= F.col("_reach")).cast("int")))
         .rows.select("starts_at", "ends_at", "stretch")
     )

@@ -53,6 +53,10 @@ def _so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def _before(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
 def total(value: Column | str) -> Running:
     """The sum of ``value`` up to and including this row, taking null as 0."""
     return Running(
@@ -68,10 +72,10 @@ def position() -> Running:
     return total(F.lit(1))
 
 
-def highest(value: Column | str) -> Running:
-    """The largest ``value`` up to and including this row."""
+def highest_before(value: Column | str) -> Running:
+    """The largest ``value`` on any earlier row."""
     return Running(
-        within=lambda up, _: F.max(value).over(_so_far(up)),
+        within=lambda up, _: F.max(value).over(_before(up)),
         summary=lambda _: F.max(value),
         fold=F.max,
         merge=F.greatest,
@@ -159,8 +163,7 @@ class OrderedGroups:
 
     def _carried_into_slices(self, values: dict[str, Running]) -> DataFrame:
         def passed(value: Running) -> WindowSpec:
-            window = _window(self.keys, [F.col(SLICE)], value.backward)
-            return window.rowsBetween(Window.unboundedPreceding, -1)
+            return _before(_window(self.keys, [F.col(SLICE)], value.backward))
 
         sort_key = F.struct(*self.order)
         return (

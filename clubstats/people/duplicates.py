@@ -83,10 +83,12 @@ def _one_edit_apart(spellings: DataFrame) -> DataFrame:
     Each spelling is hashed whole (place 0) and without each of its characters. A replacement
     shows as equal hashes for one place, and an insertion as a hash equal to a whole spelling's.
     """
+    variant = F.xxhash64("birth_date", _without_character("name", F.col("place")))
     variants = spellings.withColumn("place", F.explode(F.sequence(F.lit(0), F.length("name")))).select(
-        F.xxhash64("birth_date", _without_character("name", F.col("place"))).alias("variant"), "place", "spelling_id"
+        variant.alias("variant"), "place", "spelling_id"
     )
-    others = variants.withColumnRenamed("spelling_id", "other_id")
+    # Spark takes the variants to be as few as the spellings, and might otherwise broadcast them.
+    others = variants.withColumnRenamed("spelling_id", "other_id").hint("merge")
     shortened = variants.where(F.col("place") > 0)
     replaced = shortened.join(others, ["variant", "place"]).where(F.col("spelling_id") < F.col("other_id"))
     inserted = shortened.join(others.where(F.col("place") == 0), "variant")

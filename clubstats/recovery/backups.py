@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from clubstats.functions.numbers import money_sum
 from clubstats.model import MONEY, MONEY_TOTAL, table_spec
 from clubstats.operators.changes import TIME_ORDER, differences, latest, net_effects, state_at
-from clubstats.operators.skew import spread
 from clubstats.plans.actions import for_each
 from clubstats.recovery.policy import DEFAULT_POLICY, DIFF, FULL, LOG, BackupPolicy, as_utc, midnight
 from clubstats.recovery.store import Backup, BackupStore, as_rows
@@ -91,21 +90,14 @@ class TableBackups:
     def _take(self, wanted: Iterable[tuple[str, datetime]]) -> list[Backup]:
         """Take the backups of the given kinds and times, and return them with any taken earlier.
 
-        A differential with no full backup before it becomes one. Fulls are published one by one,
-        as they are the costly part to repeat. All differentials take one pass over the log, and so
-        do all log backups.
+        A differential with no full backup before it becomes one. Each full is written and listed by
+        itself, as they are the costly part to repeat. All log backups take one pass over the log,
+        and so do all differentials, once their fulls are there.
         """
         plan = self._plan(wanted)
-
-        def missing(kind: str) -> list[Backup]:
-            return [backup for backup in plan if backup.kind == kind and backup.folder is None]
-
-        for full in missing(FULL):
-            state = state_at(self._opening, self._changes, self._key, full.at)
-            self.store.publish(self.store.write([full], state.withColumn("backup_at", F.lit(full.at))))
-        for planned, rows_of in ((missing(DIFF), self._differential_rows), (missing(LOG), self._log_rows)):
-            if planned:
-                self.store.publish(self.store.write(planned, spread(rows_of(planned), "backup_at", self._key)))
+        missing = {kind: [b for b in plan if b.kind == kind and b.folder is None] for kind in (FULL, DIFF, LOG)}
+        for_each(self.store.spark, self._write, [*([full] for full in missing[FULL]), missing[LOG]])
+        self._write(missing[DIFF])
         asked = {(backup.kind, backup.at) for backup in plan}
         return [backup for backup in self.store.backups(self.name) if (backup.kind, backup.at) in asked]
 
@@ -126,6 +118,16 @@ class TableBackups:
             plan.append(known[kind].setdefault(at, Backup(self.name, kind, at, base_at)))
         return list(dict.fromkeys(plan))
 
+    def _write(self, planned: Sequence[Backup]) -> None:
+        """Write and list some backups of one kind."""
+        if planned:
+            rows_of = {FULL: self._full_rows, DIFF: self._differential_rows, LOG: self._log_rows}[planned[0].kind]
+            self.store.publish(self.store.write(planned, rows_of(planned)))
+
+    def _full_rows(self, planned: Sequence[Backup]) -> DataFrame:
+        [full] = planned
+        return state_at(self._opening, self._changes, self._key, full.at).withColumn("backup_at", F.lit(full.at))
+
     def _differential_rows(self, planned: Sequence[Backup]) -> DataFrame:
         """The log says which rows may have changed since the full backup; its files say which did."""
         bases = {backup.base_at for backup in planned}

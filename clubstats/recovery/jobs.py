@@ -86,12 +86,17 @@ def restore_as_of(
     data_dir: str,
     out_dir: str | None = None,
     at: datetime = datetime(2025, 1, 22, 15, 30, tzinfo=UTC),
+    take_backups: bool = True,
 ) -> DataFrame:
-    """Take the backups that lead up to ``at``, then store payments as restored from them alone."""
+    """Store payments as they stood at ``at``, restored from verified backups alone.
+
+    The backups that this needs are taken first if they are missing. After a real loss, switch
+    ``take_backups`` off, and ``data_dir`` is not touched.
+    """
     out_dir = output_folder(spark, out_dir)
-    backups = _payment_backups(spark, data_dir, out_dir)
-    backups.take_for_restore(at)
-    return publish(restore(backups.store, PAYMENTS.name, at), out_dir, "restored_payments")
+    if take_backups:
+        _payment_backups(spark, data_dir, out_dir).take_for_restore(at)
+    return publish(restore(_store(spark, out_dir), PAYMENTS.name, at), out_dir, "restored_payments")
 
 
 def recovery_drill(

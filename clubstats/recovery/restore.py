@@ -46,8 +46,9 @@ def _follow(full: Backup, diff: Backup | None, logs: Sequence[Backup], at: datet
             reach = log.at
     if reach < taken_at or reach == start:
         return Chain(full, diff, [], taken_at, taken_at)
-    needed = [log for log in logs if start < log.at and (log.at <= reach or log in later and log.earliest_change < reach)]
-    return Chain(full, diff, needed, start, min(reach, at))
+    on_the_way = [log for log in logs if start < log.at <= reach]
+    with_late_changes = [log for log in later if log.earliest_change < reach < log.at]
+    return Chain(full, diff, on_the_way + with_late_changes, start, min(reach, at))
 
 
 def best_chain(backups: Sequence[Backup], at: datetime) -> Chain:

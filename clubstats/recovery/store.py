@@ -1,5 +1,6 @@
 """Where backups are kept: a Parquet folder each, and a manifest of those that are complete."""
 
+import threading
 import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
@@ -11,8 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clubstats.model import ID, INSTANT, TEXT, table_spec
+from clubstats.operators.skew import spread
 from clubstats.plans.actions import for_each
 from clubstats.recovery.policy import DIFF, FULL, LOG
+from clubstats.session import prepare
 from clubstats.sources.folders import Folder, Manifest
 
 # What each kind of backup stores beside the table's own columns.
@@ -80,9 +83,10 @@ class BackupStore:
     """The backups under ``root``. Each write gets new folders, so earlier backups are never touched."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
+        self.spark = prepare(spark)
         self.root = root
         self._manifest = Manifest(spark, root)
+        self._publishing = threading.Lock()
 
     def backups(self, table: str | None = None) -> list[Backup]:
         """The complete backups, of one table or of all, oldest first."""
@@ -98,8 +102,11 @@ class BackupStore:
         The returned control totals are measured on the written files. Until it is published, a
         backup is neither listed nor used.
         """
-        schema, batch = planned[0].schema, f"{planned[0].table}/{planned[0].kind}-{uuid.uuid4().hex}"
-        stamped = rows.select(*schema.names, F.date_format("backup_at", "yyyyMMdd'T'HHmmss").alias("at"))
+        first = planned[0]
+        batch = f"{first.table}/{first.kind}-{uuid.uuid4().hex}"
+        stamped = rows.select(*first.schema.names, F.date_format("backup_at", "yyyyMMdd'T'HHmmss").alias("at"))
+        if len(planned) > 1:
+            stamped = spread(stamped, "at", table_spec(first.table).key)
         stamped.write.partitionBy("at").parquet(f"{self.root}/{batch}")
         totals = _control_totals(self.spark.read.schema(stamped.schema).parquet(f"{self.root}/{batch}").drop("at"))
         return [
@@ -109,7 +116,8 @@ class BackupStore:
 
     def publish(self, written: Sequence[Backup]) -> None:
         """List written backups as complete, all of them or none."""
-        self._manifest.add({"backups": [backup.to_json() for backup in written]}, after=self._manifest.latest())
+        with self._publishing:
+            self._manifest.add({"backups": [backup.to_json() for backup in written]}, after=self._manifest.latest())
 
     def read(self, backups: Sequence[Backup], **options: bool) -> DataFrame:
         """The rows of one or more backups of the same table and kind."""

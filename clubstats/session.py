@@ -9,7 +9,8 @@ RUNTIME_DEFAULTS = {
     # Split a hot join key even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
     # Spark's default timestamp encoding has no statistics, so time filters would skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }

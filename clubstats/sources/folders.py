@@ -25,6 +25,9 @@ class Folder:
     def exists(self) -> bool:
         return self._files.isDirectory(self._path)
 
+    def holds(self, name: str) -> bool:
+        return self._files.exists(self._child(name))
+
     def names(self, pattern: str, last: int | None = None) -> list[str]:
         """The names that match a glob pattern in ascending order, or only the ``last`` few."""
         found = self._files.globStatus(self._child(pattern)) or []
@@ -49,25 +52,36 @@ class Folder:
         """Create a file that appears whole or not at all. It is an error if the name is taken."""
         draft = f"_draft-{uuid.uuid4().hex}"
         self.write(draft, content)
-        target = self._child(name)
-        if self._files.exists(target) or not self._files.rename(self._child(draft), target):
+        if self.holds(name) or not self._files.rename(self._child(draft), self._child(name)):
             raise FileExistsError(f"{self.uri}/{name} was written by another job")
 
 
+def _record_name(number: int) -> str:
+    return f"{number:012d}.json"
+
+
 class Manifest:
     """Numbered JSON records that say which data folders are complete. Records are only ever added."""
 
     def __init__(self, spark: SparkSession, root: str):
         self._folder = Folder(spark, f"{root}/_manifest")
+        self._seen: dict | None = None
+
+    def _load(self, name: str) -> dict:
+        return json.loads(self._folder.read(name))
 
     def records(self) -> list[dict]:
-        return [json.loads(self._folder.read(name)) for name in self._folder.names("*.json")]
+        return [self._load(name) for name in self._folder.names("*.json")]
 
     def latest(self) -> dict | None:
-        names = self._folder.names("*.json", last=1)
-        return json.loads(self._folder.read(names[0])) if names else None
+        """The last record. The folder is listed once; after that, only the next number is looked for."""
+        record = self._seen or next(map(self._load, self._folder.names("*.json", last=1)), None)
+        while record and self._folder.holds(name := _record_name(record["number"] + 1)):
+            record = self._load(name)
+        self._seen = record
+        return record
 
     def add(self, record: dict, after: dict | None) -> None:
         """Add the record that follows ``after``; an error if another writer has got there first."""
         number = after["number"] + 1 if after else 1
-        self._folder.publish(f"{number:012d}.json", json.dumps({**record, "number": number}).encode())
+        self._folder.publish(_record_name(number), json.dumps({**record, "number": number}).encode())

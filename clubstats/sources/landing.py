@@ -41,15 +41,19 @@ def _file_id() -> Column:
 
 def _records(lines: DataFrame) -> DataFrame:
     """The non-blank lines, without the carriage return of a CRLF ending."""
-    filled = lines.where(F.col("line").rlike(r"[^\x00-\x20]"))
-    return filled.withColumn("line", F.regexp_replace("line", r"\r\z", ""))
+    line, carriage_return = F.col("line"), F.endswith("line", F.lit("\r"))
+    filled = lines.where(F.ltrim(line, F.lit(" \t\r")) != "")
+    return filled.withColumn("line", F.when(carriage_return, F.left(line, F.length(line) - 1)).otherwise(line))
 
 
 def csv_lines_of(files: DataFrame) -> DataFrame:
-    """One row per record ``line`` of CSV files that are given as rows with their ``content``."""
+    """One row per record ``line`` of CSV files that are given as rows with their ``content``.
+
+    The lines are dealt out afresh, so that one task doesn't have to parse all of a large file.
+    """
     lines = F.split(decode_text(F.col("content"), F.col("charset")), "\n")
     numbered = files.select("*", F.posexplode(lines).alias("line_index", "line"))
-    return _records(numbered.where(F.col("line_index") > 0).drop("content", "line_index"))
+    return _records(numbered.where(F.col("line_index") > 0).drop("content", "line_index").hint("rebalance"))
 
 
 class LandingFolder:

@@ -16,7 +16,13 @@ from pyspark.sql.types import StructType
 from clubstats.model import SchemaMismatch
 from clubstats.operators.skew import spread
 from clubstats.plans.lineage import materialize, output_folder
-from clubstats.sources.folders import Manifest
+from clubstats.sources.folders import Folder, Manifest
+
+ALL_WRITES, FIRST_WRITE, LATER_WRITES, LAST_WRITE = slice(None), slice(1), slice(1, None), slice(-1, None)
+
+# This many appends are rewritten as one, and so are this many of those. A stream's table then keeps
+# few folders, while each row is rewritten only a few times.
+APPENDS_PER_FOLD = 16
 
 
 class StoredTable:
@@ -36,21 +42,19 @@ class StoredTable:
         return self._manifest.latest() is not None
 
     def n_writes(self) -> int:
-        """How many writes make up the table: one for the last replacement, one for each append."""
+        """How many writes make up the table."""
         return len(self._current()["writes"])
 
-    def holds_batch(self, batch_id: int | None) -> bool:
-        if batch_id is None:
-            return False
-        held = (self._manifest.latest() or {}).get("batch_id")
-        return held is not None and held >= batch_id
+    def unused_folders(self) -> list[str]:
+        """Data of earlier versions and stopped writes, which an operator may delete while no job runs."""
+        used = {write["folder"] for write in self._current()["writes"]}
+        return [f"{self.path}/{name}" for name in Folder(self.spark, self.path).names("data-*") if name not in used]
 
-    def read(self, writes: slice = slice(None)) -> DataFrame:
+    def read(self, writes: slice = ALL_WRITES) -> DataFrame:
         """The table as it is now, or the rows of some of its writes. Later writes don't affect it."""
         current = self._current()
         schema = StructType.fromJson(current["schema"])
-        reader = self.spark.read.schema(schema)
-        chosen = current["writes"][writes]
+        reader, chosen = self.spark.read.schema(schema), current["writes"][writes]
         if not current["partition_by"] or not chosen:
             return reader.parquet(*(f"{self.path}/{write['folder']}" for write in chosen))
         partition = F.col(current["partition_by"])
@@ -60,20 +64,27 @@ class StoredTable:
         ]
         return reduce(DataFrame.unionByName, parts).select(*schema.names)
 
+    def read_near(self, rows: DataFrame, column: str) -> DataFrame:
+        """The stored rows within the range that ``rows`` span in ``column``; other files are skipped."""
+        [span] = rows.agg(F.min(column).alias("low"), F.max(column).alias("high")).toArrow().to_pylist()
+        return self.read().where(F.col(column).between(span["low"], span["high"]))
+
     def create_from(self, rows: DataFrame) -> "StoredTable":
         """Fill the table with ``rows`` unless an earlier run has created it."""
         return self if self.exists() else self.replace(rows)
 
-    def replace(self, rows: DataFrame, batch_id: int | None = None, keep_writes: int = 0) -> "StoredTable":
-        """Make ``rows`` the whole table, or all of it but its first ``keep_writes`` writes."""
-        return self._write(rows, slice(keep_writes), batch_id)
-
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> "StoredTable":
-        return self._write(rows, slice(None), batch_id)
+    def replace(self, rows: DataFrame, batch_id: int | None = None) -> "StoredTable":
+        """Make ``rows`` the whole table."""
+        return self._write(rows, keep=slice(0), batch_id=batch_id)
 
     def replace_partitions(self, rows: DataFrame, values: Sequence[str]) -> "StoredTable":
         """Make ``rows`` the content of the given partitions. The others keep their files."""
-        return self._write(rows, slice(None), superseded=values)
+        return self._write(rows, keep=ALL_WRITES, superseded=values)
+
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> "StoredTable":
+        """Add ``rows`` as the table's last write."""
+        self._fold_appends()
+        return self._write(rows, keep=ALL_WRITES, batch_id=batch_id, n_appends=1)
 
     def append_new(self, rows: DataFrame, key: str, near: str | None = None) -> "StoredTable":
         """Append the rows whose ``key`` the table doesn't hold, so that a rerun adds nothing.
@@ -87,37 +98,44 @@ class StoredTable:
             rows = rows.join(held, key, "left_anti").select(*rows.columns)
         return self.append(spread(rows, self.partition_by, key) if self.partition_by else rows)
 
-    def read_near(self, rows: DataFrame, column: str) -> DataFrame:
-        """The stored rows within the range that ``rows`` span in ``column``; other files are skipped."""
-        low, high = rows.agg(F.min(column), F.max(column)).toArrow().columns
-        return self.read().where(F.col(column).between(low[0].as_py(), high[0].as_py()))
-
     def _current(self) -> dict:
         current = self._manifest.latest()
         if current is None:
             raise FileNotFoundError(f"no table has been written to {self.path}")
         return current
 
+    def _fold_appends(self) -> None:
+        older, newest = slice(-APPENDS_PER_FOLD), slice(-APPENDS_PER_FOLD, None)
+        while self.exists():
+            sizes = [write["n_appends"] for write in self._current()["writes"][newest]]
+            if not sizes[0] or sizes != sizes[:1] * APPENDS_PER_FOLD:
+                return
+            self._write(self.read(newest), keep=older, n_appends=sum(sizes))
+
     def _write(
-        self, rows: DataFrame, keep: slice, batch_id: int | None = None, superseded: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        keep: slice,
+        batch_id: int | None = None,
+        superseded: Sequence[str] = (),
+        n_appends: int = 0,
     ) -> "StoredTable":
-        if self.holds_batch(batch_id):
-            return self
+        """Write ``rows`` to a new folder, then list it after the writes to ``keep``."""
         before = self._manifest.latest()
-        kept = before["writes"][keep] if before else []
-        partition_by = before["partition_by"] if kept else self.partition_by
-        if kept:
-            stored = StructType.fromJson(before["schema"]).simpleString()
-            if rows.schema.simpleString() != stored:
-                raise SchemaMismatch(f"{self.path} holds {stored}, not {rows.schema.simpleString()}")
-        folder = f"data-{uuid.uuid4().hex}"
+        old = before or {"writes": [], "partition_by": None, "batch_id": -1}
+        if batch_id is not None and batch_id <= old["batch_id"]:
+            return self
+        kept = [write | {"superseded": sorted({*write["superseded"], *superseded})} for write in old["writes"][keep]]
+        if kept and (stored := StructType.fromJson(old["schema"]).simpleString()) != rows.schema.simpleString():
+            raise SchemaMismatch(f"{self.path} holds {stored}, not {rows.schema.simpleString()}")
+
+        folder, partition_by = f"data-{uuid.uuid4().hex}", old["partition_by"] if before else self.partition_by
         rows.write.parquet(f"{self.path}/{folder}", partitionBy=partition_by)
-        writes = [{**write, "superseded": sorted({*write["superseded"], *superseded})} for write in kept]
         record = {
             "schema": rows.schema.jsonValue(),
             "partition_by": partition_by,
-            "writes": [*writes, {"folder": folder, "superseded": []}],
-            "batch_id": before["batch_id"] if before and batch_id is None else batch_id,
+            "writes": [*kept, {"folder": folder, "superseded": [], "n_appends": n_appends}],
+            "batch_id": old["batch_id"] if batch_id is None else batch_id,
         }
         self._manifest.add(record, after=before)
         return self

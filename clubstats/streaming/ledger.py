@@ -6,91 +6,78 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clubstats.operators.changes import latest
-from clubstats.sources.stored import StoredTable
+from clubstats.sources.stored import FIRST_WRITE, LATER_WRITES, StoredTable
 
 VERSION = "version"
 DELETED = "deleted"
 
-BASE, RECENT = slice(1), slice(1, None)
-MAX_WRITES = 32
+# How often to check whether the appended changes have outgrown the base.
+BATCHES_PER_CHECK = 64
 
 
 class Ledger:
-    """Opening rows, followed by appended changes. Readers take the highest ``version`` of each key.
+    """A base of rows, followed by appended changes. Readers take the highest ``version`` of each key.
 
     A change has the table's columns, a ``version`` and a ``deleted`` flag. Deletions are kept, so
     an older change that arrives late cannot bring a row back. A batch is a single append, which
     readers see whole or not at all.
     """
 
-    def __init__(
-        self,
-        path: str,
-        keys: Sequence[str],
-        opening: DataFrame,
-        version_type: str = "long",
-        max_writes: int = MAX_WRITES,
-    ):
-        self.keys = list(keys)
+    def __init__(self, path: str, keys: Sequence[str], opening: DataFrame, version_type: str = "long"):
+        self._keys = list(keys)
         self._columns = [*opening.columns, VERSION, DELETED]
-        self._max_writes = max_writes
         unversioned = opening.withColumns({VERSION: F.lit(None).cast(version_type), DELETED: F.lit(False)})
         self._table = StoredTable(opening.sparkSession, path).create_from(unversioned)
 
-    def holds_batch(self, batch_id: int) -> bool:
-        return self._table.holds_batch(batch_id)
-
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """The current rows with their version, null for opening rows; or only those ``among`` some keys."""
         return self._entries(among).where(~F.col(DELETED)).drop(DELETED)
 
     def merge(self, changes: DataFrame, batch_id: int) -> None:
-        """Add a batch of changes. Now and then the appended batches are folded together."""
-        self._table.append(changes.select(*self._columns), batch_id)
-        if self._table.n_writes() <= self._max_writes:
-            return
-        recent = self._table.read(RECENT)
-        if recent.count() < self._table.read(BASE).count():
-            self._table.replace(self._winners(recent), keep_writes=1)
-        else:
-            self._table.replace(self._entries())
+        """Add a batch of changes. Once they outnumber the base's rows, the two become a new base."""
+        table = self._table.append(changes.select(*self._columns), batch_id)
+        check_is_due = (batch_id + 1) % BATCHES_PER_CHECK == 0
+        if check_is_due and table.read(LATER_WRITES).count() > table.read(FIRST_WRITE).count():
+            table.replace(self._entries())
 
     def restate(self, outdated: DataFrame, current: DataFrame, batch_id: int) -> None:
-        """Withdraw the ``outdated`` rows and write the ``current`` ones, with the batch as their version."""
-        withdrawn = outdated.join(current, self.keys, "left_anti").select(*self.keys, F.lit(True).alias(DELETED))
-        changes = current.withColumn(DELETED, F.lit(False)).unionByName(withdrawn, allowMissingColumns=True)
-        self.merge(changes.withColumn(VERSION, F.lit(batch_id).cast("long")), batch_id)
+        """Withdraw the ``outdated`` rows, then write the ``current`` ones, which may have the same keys."""
+
+        def stamped(rows: DataFrame, step: int, deleted: bool) -> DataFrame:
+            return rows.withColumns({VERSION: F.lit(2 * batch_id + step).cast("long"), DELETED: F.lit(deleted)})
+
+        withdrawn, written = stamped(outdated.select(*self._keys), 0, True), stamped(current, 1, False)
+        self.merge(written.unionByName(withdrawn, allowMissingColumns=True), batch_id)
 
     def effects(self, changes: DataFrame) -> DataFrame:
         """What merging one change per key would do: rows that leave, with ``sign`` -1, and that enter, +1."""
-        row = F.struct(*self._columns)
-        held = self._entries(among=changes).select(*self.keys, row.alias("old"))
-        moves = [F.struct(F.col(side).alias("row"), F.lit(sign).alias("sign")) for side, sign in (("old", -1), ("new", 1))]
+        row, old, new = F.struct(*self._columns), F.col("old"), F.col("new")
+        leaving = F.struct(old.alias("row"), F.lit(-1).alias("sign"))
+        entering = F.struct(new.alias("row"), F.lit(1).alias("sign"))
         return (
-            changes.select(*self.keys, row.alias("new"))
-            .join(held, self.keys, "left")
-            .where(F.coalesce(F.col("new")[VERSION] > F.col("old")[VERSION], F.lit(True)))
-            .select(F.inline(F.array(*moves)))
+            changes.select(*self._keys, row.alias("new"))
+            .join(self._entries(among=changes).select(*self._keys, row.alias("old")), self._keys, "left")
+            .where(old[VERSION].isNull() | (new[VERSION] > old[VERSION]))
+            .select(F.inline(F.array(leaving, entering)))
             .where(~F.col("row")[DELETED])
             .select("row.*", "sign")
         )
 
-    def _winners(self, changes: DataFrame) -> DataFrame:
-        return latest(changes, self.keys, [VERSION]).select(*self._columns)
-
     def _entries(self, among: DataFrame | None = None) -> DataFrame:
         """The deciding entry of each key. The base is only joined, never aggregated."""
-        base, recent = self._table.read(BASE), self._table.read(RECENT)
-        if among is not None:
-            base, recent = (part.join(among, self.keys, "left_semi").select(*self._columns) for part in (base, recent))
-        if self._table.n_writes() == 1:
-            return base
-        recent = self._winners(recent)
-        version, rival = F.col(VERSION), F.col(f"_{VERSION}")
-        same_key = [F.col(key) == F.col(f"_{key}") for key in self.keys]
+
+        def part(writes: slice) -> DataFrame:
+            rows = self._table.read(writes)
+            return rows if among is None else rows.join(among, self._keys, "left_semi")
 
         def rivals(entries: DataFrame) -> DataFrame:
-            return entries.select(*(F.col(name).alias(f"_{name}") for name in (*self.keys, VERSION)))
+            return entries.select(*(F.col(name).alias(f"_{name}") for name in (*self._keys, VERSION)))
 
+        base = part(FIRST_WRITE)
+        if self._table.n_writes() == 1:
+            return base
+        recent = latest(part(LATER_WRITES), self._keys, [VERSION])
+        version, rival = F.col(VERSION), F.col(f"_{VERSION}")
+        same_key = [F.col(key) == F.col(f"_{key}") for key in self._keys]
         kept = base.join(rivals(recent), [*same_key, version.isNull() | (version <= rival)], "left_anti")
         return kept.unionByName(recent.join(rivals(base), [*same_key, version < rival], "left_anti"))

@@ -23,7 +23,8 @@ KEY = [PAYMENTS.key]
 
 
 def _versioned(change_log: DataFrame) -> DataFrame:
-    return payment_changes(change_log).select(*PAYMENTS.columns, F.col("seq").alias(VERSION), is_delete().alias(DELETED))
+    changes = payment_changes(change_log)
+    return changes.select(*PAYMENTS.columns, F.col("seq").alias(VERSION), is_delete().alias(DELETED))
 
 
 class StandbyPayments(BatchwiseTable):
@@ -100,10 +101,11 @@ class PaymentImports(BatchwiseTable):
         self.quarantine = StoredTable(self.spark, f"{root}/quarantine")
 
     def relevant(self, import_files: DataFrame) -> DataFrame:
-        return csv_records(csv_lines_of(import_files.where(is_wanted([PAYMENTS.name], ["csv"]))))
+        return import_files.where(is_wanted([PAYMENTS.name], ["csv"]))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        records = materialize(conform(materialize(batch), PAYMENTS.name, unique_within=["file_id"]))
+        staged = materialize(csv_records(csv_lines_of(batch)))
+        records = materialize(conform(staged, PAYMENTS.name, unique_within=["file_id"]))
         self.quarantine.append(rejected_records(records), batch_id)
         imported = LAYOUTS[PAYMENTS.name]
         upserts = records.where(is_accepted()).select(

@@ -17,6 +17,8 @@ from tests.support.workbooks import workbook
 MEMBER_IDS = [1, 0, -5, 2**63 - 1, *range(2, 70)]
 STAFF = [1, 2, 3, 4, 99]
 SEGMENTS = ["basic", "Basic", "basic ", "", "walk_in", "plus", "(none)"]
+EMAILS = ["none@example.test", "", " ", *(f"m{n}@example.test" for n in range(40)), " M1@Example.test"]
+CATEGORIES = ["mind_body", "water", "a.b`", ""]
 CONCEPTS = ["dues", "dues", "Dues", "shop", ""]
 AMOUNTS = [Decimal(text) for text in ("20.00", "0.00", "-20.00", "0.01", "35.50", "9999999999999999.99")]
 NAMES = [
@@ -76,8 +78,12 @@ class _Maker:
         return rows
 
     def member_values(self) -> dict:
-        email = self.maybe(["none@example.test", "", " ", *(f"m{n}@example.test" for n in range(40)), " M1@Example.test"])
-        return dict(member_name=self.maybe(NAMES), email=email, segment=self.maybe(SEGMENTS), balance=self.maybe(AMOUNTS))
+        return dict(
+            member_name=self.maybe(NAMES),
+            email=self.maybe(EMAILS),
+            segment=self.maybe(SEGMENTS),
+            balance=self.maybe(AMOUNTS),
+        )
 
     def member(self, member_id: int) -> dict:
         return self.member_values() | dict(
@@ -98,6 +104,14 @@ class _Maker:
             concept=self.maybe(CONCEPTS),
         )
 
+    def invoice(self, invoice_id: int) -> dict:
+        return dict(
+            invoice_id=invoice_id,
+            payment_id=self.maybe(range(1, 420)),
+            issued_on=self.maybe(DAYS),
+            total=self.maybe(AMOUNTS),
+        )
+
     def schedule(self, schedule_id: int) -> dict:
         start = utc("2024-01-31 18:00") + timedelta(minutes=30 * self.random.choice([0, *range(24), 1400, 1401]))
         minutes = self.one([60, 30, 30, 90, 0, -60, 0.001, 45, 120, 60 * 24 * self.random.choice([0, 0, 1, 40])])
@@ -181,13 +195,10 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     return dict(
         members=[make.member(member_id) for member_id in MEMBER_IDS],
         payments=[make.payment_values() | dict(payment_id=n) for n in range(1, 400)],
-        invoices=[
-            dict(invoice_id=n * 3, payment_id=make.maybe(range(1, 420)), issued_on=make.maybe(DAYS), total=make.maybe(AMOUNTS))
-            for n in range(400)
-        ],
+        invoices=[make.invoice(n * 3) for n in range(400)],
         trainers=[dict(trainer_id=n, trainer_name=make.maybe(NAMES)) for n in range(1, 14)],
         classes=[
-            dict(class_id=n, class_name=make.maybe(["Yoga", "yoga "]), category=make.maybe(["mind_body", "water", "a.b`", ""]))
+            dict(class_id=n, class_name=make.maybe(["Yoga", "yoga "]), category=make.maybe(CATEGORIES))
             for n in range(1, 13)
         ],
         spaces=[dict(space_id=n, space_name=make.maybe(["Hall"]), max_people=make.maybe([2, 3])) for n in range(1, 10)],

@@ -63,7 +63,8 @@ def repair_timetable(data_dir: str):
 def class_visits(data_dir: str) -> list[dict]:
     """The enrollments that reach a catalogue class, with its columns."""
     sessions, classes = _keyed(data_dir, "schedules"), _keyed(data_dir, "classes")
-    reached = ((row, sessions.get(row["schedule_id"], {}).get("class_id")) for row in read_table(data_dir, "enrollments"))
+    requests = read_table(data_dir, "enrollments")
+    reached = ((row, sessions.get(row["schedule_id"], {}).get("class_id")) for row in requests)
     return [row | classes[class_id] for row, class_id in reached if class_id in classes]
 
 

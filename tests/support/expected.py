@@ -12,7 +12,8 @@ EXACT_JOBS = [name for name, job in JOBS.items() if sql_definition(job) or hasat
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
+    """Names and types, leaving out how each engine spells the UTC zone."""
+    return [(field.name, str(field.type).partition("=")[0]) for field in table.schema]
 
 
 def assert_right(name: str, result: pa.Table, data_dir: str) -> None:

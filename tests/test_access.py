@@ -32,7 +32,9 @@ def db(spark, tmp_path_factory) -> Database:
 def test_a_trainer_receives_only_their_own_rows_with_masked_members(spark, db, out):
     extracts = RoleExtracts(spark, out)
     extracts.write(db)
-    assert records(extracts.fetch("trainer", "members", 7)) == [dict(member_id=1, member_name="*** ** *", segment="plus")]
+    assert records(extracts.fetch("trainer", "members", 7)) == [
+        dict(member_id=1, member_name="*** ** *", segment="plus")
+    ]
     assert tuples(extracts.fetch("trainer", "enrollments", 8).select("enrollment_id")) == [(2,)]
     assert extracts.fetch("trainer", "schedules", 99).isEmpty()
     assert extracts.fetch("reception", "people.members").count() == 2

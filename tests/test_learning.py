@@ -176,7 +176,8 @@ def test_every_member_with_history_is_offered_untried_classes_best_first(result,
 def test_recommendations_beat_popularity_and_say_so(spark, result, outputs, sample_dir):
     history, later = tried_classes(sample_dir, held_out=False), tried_classes(sample_dir, held_out=True)
     takers = Counter(class_id for tried in history.values() for class_id in tried)
-    by_popularity = sorted((row["class_id"] for row in read_table(sample_dir, "classes")), key=lambda c: (-takers[c], c))
+    catalogue = [row["class_id"] for row in read_table(sample_dir, "classes")]
+    by_popularity = sorted(catalogue, key=lambda class_id: (-takers[class_id], class_id))
     baseline = sum(
         len(later[member].intersection([c for c in by_popularity if c not in tried][:5]))
         for member, tried in history.items()
@@ -253,5 +254,6 @@ def test_planted_anomalies_come_first_with_their_reason(spark, tmp_path):
                     succeeded=True,
                     client_host="elsewhere" if oddity == "machines" else f"desk-{principal}",
                 ))
-    ranked = records(score_staff_anomalies(spark, write_tables(tmp_path, audit_events=events)).where("anomaly_rank <= 4"))
+    data_dir = write_tables(tmp_path, audit_events=events)
+    ranked = records(score_staff_anomalies(spark, data_dir).where("anomaly_rank <= 4"))
     assert {(row["principal_id"], row["day"].day): row["main_reason"] for row in ranked} == planted

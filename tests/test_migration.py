@@ -80,8 +80,13 @@ def test_the_same_text_gives_the_same_fields_in_any_charset_and_separator(spark,
         csv.writer(text, delimiter=sep or ",").writerows([["Nº"], fields])
         return file(file_id, "members", "csv", text.getvalue().encode(codec), charset=charset, sep=sep)
 
-    files = [encoded(1, "utf-8-sig", "UTF-8", ";"), encoded(2, "latin-1", "ISO-8859-1", ","), encoded(3, "utf-8", None, None)]
-    assert tuples(jobs.ingest_csv(spark, write_tables(tmp_path, import_files=files)).select(*FIELDS)) == [tuple(fields)] * 3
+    files = [
+        encoded(1, "utf-8-sig", "UTF-8", ";"),
+        encoded(2, "latin-1", "ISO-8859-1", ","),
+        encoded(3, "utf-8", None, None),
+    ]
+    staged = jobs.ingest_csv(spark, write_tables(tmp_path, import_files=files))
+    assert tuples(staged.select(*FIELDS)) == [tuple(fields)] * 3
 
 
 def test_one_large_file_is_read_by_many_tasks_and_loses_only_its_header(spark, tmp_path):
@@ -89,7 +94,8 @@ def test_one_large_file_is_read_by_many_tasks_and_loses_only_its_header(spark, t
     session.conf.set("spark.sql.files.maxPartitionBytes", "4k")
     content = "".join(f"{n},1,15/01/2024,{n}.50\r\n" for n in range(3000)).encode()
     data_dir = write_tables(tmp_path / "data", import_files=[file(1, "payments", "csv", content)])
-    landing = LandingFolder(session, str(tmp_path / "landing zone")).deliver(Database(session, data_dir)["import_files"])
+    landing = LandingFolder(session, str(tmp_path / "landing zone"))
+    landing.deliver(Database(session, data_dir)["import_files"])
     assert landing.csv_lines(["payments"]).select(F.spark_partition_id()).distinct().count() > 10
     assert_right("ingest_csv", jobs.ingest_csv(session, data_dir, landing_dir=landing.path).toArrow(), data_dir)
 
@@ -116,8 +122,8 @@ def test_cells_keep_their_column_in_every_form_and_broken_workbooks_are_reported
         (0, 2, "7", "two runs", "formula", None, None),
         (0, 5, None, None, None, " in line ", None),
     ]
-    unreadable = StoredTable(spark, f"{out}/quarantine/unreadable_files").read()
-    assert tuples(unreadable.where("reason <> ''").select("file_name")) == [(f"payments-{n}.xlsx",) for n in range(1, 6)]
+    unreadable = StoredTable(spark, f"{out}/quarantine/unreadable_files").read().where("reason <> ''")
+    assert tuples(unreadable.select("file_name")) == [(f"payments-{n}.xlsx",) for n in range(1, 6)]
 
 
 def test_rows_may_refer_to_members_that_the_same_run_loads(spark, tmp_path):

@@ -42,14 +42,14 @@ def test_running_values_are_the_same_across_slices(slicing_spark, pairs):
         for i, row in enumerate(group):
             behind, ahead = ([v for v in part if v is not None] for part in (values[: i + 1], values[i:]))
             expected.append((
-                *row, i + 1, sum(behind), max(behind, default=None),
+                *row, i + 1, sum(behind), max((v for v in values[:i] if v is not None), default=None),
                 [None, *behind][-1], [*ahead, None][0], [None, *values][i], [*values, None][i + 1],
             ))
     groups = ordered.in_order(longs(slicing_spark, "key place value", rows), ["key"], ["place"])
     result = groups.with_running(
         position=ordered.position(),
         total=ordered.total("value"),
-        highest=ordered.highest("value"),
+        highest_before=ordered.highest_before("value"),
         last_known=ordered.last_known("value"),
         next_known=ordered.next_known("value"),
         previous=ordered.previous("value"),

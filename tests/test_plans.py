@@ -48,7 +48,9 @@ def test_monthly_revenue_scans_two_columns_once(spark, sample_dir, plan):
     assert re.findall("ReadSchema: (.*)", explained) == ["struct<paid_on:date,amount:decimal(18,2)>"]
 
 
-@pytest.mark.parametrize("name", ["audit_failed_logins", "audit_enrollment_deletes", "staff_sessions", "role_violations"])
+@pytest.mark.parametrize(
+    "name", ["audit_failed_logins", "audit_enrollment_deletes", "staff_sessions", "role_violations"]
+)
 def test_audit_jobs_filter_in_the_scan_and_never_read_statement_texts(spark, sample_dir, plan, name):
     explained = plan(JOBS[name](spark, sample_dir))
     assert "statement_text" not in explained

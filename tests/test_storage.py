@@ -1,6 +1,7 @@
 """Stored tables, checked loads, lookup layouts, and jobs that are stopped or run again."""
 
 import re
+import shutil
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -16,6 +17,7 @@ from clubstats.billing.jobs import issue_missing_invoices
 from clubstats.model import MEMBERS, SchemaMismatch, UnknownTable
 from clubstats.people.jobs import delete_members
 from clubstats.plans.lineage import shared_folder
+from clubstats.sources import stored
 from clubstats.sources.database import Database
 from clubstats.sources.folders import Manifest
 from clubstats.sources.stored import StoredTable
@@ -33,7 +35,7 @@ def test_a_table_is_replaced_and_extended_as_a_whole(spark, out):
     with stopped_before_commit("out"):
         table.replace(spark.range(50))
     with pytest.raises(Exception, match="task lost"):
-        table.append(spark.range(9).select(F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error("task lost")).alias("id")))
+        table.append(spark.range(9).selectExpr("if(id < 8, id, raise_error('task lost')) AS id"))
     assert tuples(table.read()) == [(0,), (1,)]
 
     table.append(spark.range(5, 6)).replace(table.read().where("id > 0"))
@@ -49,6 +51,17 @@ def test_a_batch_is_taken_once_and_only_in_the_tables_shape(spark, out):
         table.append(spark.range(1).toDF("other"))
 
 
+def test_many_appends_are_folded_into_few_folders(spark, out, monkeypatch):
+    monkeypatch.setattr(stored, "APPENDS_PER_FOLD", 2)
+    table = StoredTable(spark, out).replace(spark.range(-1, 0))
+    for batch_id in range(5):
+        table.append(spark.range(batch_id, batch_id + 1), batch_id)
+    assert [table.read(slice(n, n + 1)).count() for n in range(table.n_writes())] == [1, 4, 1]
+    for folder in table.unused_folders():
+        shutil.rmtree(folder)
+    assert tuples(table.append(spark.range(9), batch_id=4).read()) == [(n,) for n in range(-1, 5)]
+
+
 def test_the_slower_of_two_writers_is_refused(spark, out):
     Manifest(spark, out).add({"writer": "first"}, after=None)
     with pytest.raises(FileExistsError):
@@ -106,8 +119,7 @@ def months_read(rows) -> list[int]:
 def test_a_date_lookup_reads_only_the_months_of_its_range(spark, sample_dir, out):
     assert months_read(admin.payments_between(spark, sample_dir, out)) == [4]
     assert months_read(admin.enrollments_between(spark, sample_dir, out, date(2023, 12, 31), date(2024, 2, 1))) == [2]
-    stored = StoredTable(spark, f"{out}/payments_by_paid_on").read()
-    assert stored.count() == len(read_table(sample_dir, "payments"))
+    assert StoredTable(spark, f"{out}/payments_by_paid_on").read().count() == len(read_table(sample_dir, "payments"))
 
 
 def test_many_wanted_classes_are_joined_instead_of_listed(spark, awkward_dir, monkeypatch):

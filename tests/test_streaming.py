@@ -11,8 +11,7 @@ import pytest
 from clubstats.audit.logins import failure_counts
 from clubstats.sources.database import Database
 from clubstats.sources.stored import StoredTable
-from clubstats.streaming import jobs
-from clubstats.streaming.ledger import Ledger
+from clubstats.streaming import jobs, ledger
 from tests.support.expected import JOBS, assert_right
 from tests.support.stops import stopped_before_commit
 from tests.support.tables import arrow_table, read_table, tuples, utc, write_tables
@@ -142,14 +141,20 @@ def test_a_corrected_file_wins_even_if_it_is_picked_up_first(spark, tmp_path, em
         payments = jobs.import_payments_stream(spark, feed.data_dir, feed.out_dir)
     assert tuples(payments.select("payment_id", "amount", "source_file_id")) == [(1, 20, 1), (2, 7, 2)]
     quarantine = StoredTable(spark, f"{feed.out_dir}/import_payments_stream/quarantine").read()
-    assert tuples(quarantine.select("file_name", "reason")) == [*[("1.csv", "duplicate_key")] * 2, ("2.csv", "malformed")]
-
-
-def test_a_ledger_keeps_its_versions_and_deletions_when_it_is_folded(spark, out):
-    ledger = Ledger(out, ["key"], spark.createDataFrame(pa.table({"key": [1, 2, 3], "value": list("abc")})), max_writes=2)
-    changes = [(1, "x", 9, True), (2, "new", 8, False), (4, "added", 7, False), (1, "stale", 2, False), (2, "stale", 1, False)]
-    for batch_id, change in enumerate(changes):
-        row = dict(zip(["key", "value", "version", "deleted"], change))
-        ledger.merge(spark.createDataFrame(pa.Table.from_pylist([row])), batch_id)
-        assert StoredTable(spark, out).n_writes() <= 2
-    assert tuples(ledger.read()) == [(2, "new", 8), (3, "c", None), (4, "added", 7)]
+    assert tuples(quarantine.select("file_name", "reason")) == [
+        ("1.csv", "duplicate_key"), ("1.csv", "duplicate_key"), ("2.csv", "malformed"),
+    ]
+
+
+def test_a_ledger_keeps_its_versions_and_deletions_in_a_new_base(spark, out, monkeypatch):
+    def merge(batch_id: int, *changes: tuple) -> None:
+        rows = [dict(zip(["key", "value", "version", "deleted"], change)) for change in changes]
+        table.merge(spark.createDataFrame(pa.Table.from_pylist(rows)), batch_id)
+
+    monkeypatch.setattr(ledger, "BATCHES_PER_CHECK", 2)
+    table = ledger.Ledger(out, ["key"], spark.createDataFrame(pa.table({"key": [1, 2, 3], "value": list("abc")})))
+    merge(0, (1, "gone", 9, True), (2, "old", 5, False))
+    merge(1, (2, "new", 8, False), (4, "added", 7, False))
+    assert StoredTable(spark, out).n_writes() == 1
+    merge(2, (1, "stale", 2, False), (2, "stale", 6, False), (4, "added", 7, False))
+    assert tuples(table.read()) == [(2, "new", 8), (3, "c", None), (4, "added", 7)]
