@@ -71,13 +71,14 @@ def _sure_to_fit(claims: DataFrame, slot: Sequence[str]) -> DataFrame:
 
 
 def _first_turns(claims: DataFrame, slot: Sequence[str]) -> DataFrame:
+    spark = claims.sparkSession
     located = lookup(claims, materialize(stretches(claims)), ["starts_at", "ends_at"])
     return (
         in_order(located, ["stretch"], [*TURN, *slot])
         .with_running(item_before=previous("item"))
         .with_running(items_before=total((F.col("item") != F.col("item_before")).cast("int")))
-        .rows.where(F.col("items_before") < max_group_rows(claims.sparkSession))
-        .repartition("stretch")
+        .rows.where(F.col("items_before") < max_group_rows(spark))
+        .repartition(spark.sparkContext.defaultParallelism, "stretch")
         .sortWithinPartitions("stretch", *TURN)
         .select("stretch", "item", "room", *slot)
         .mapInArrow(shipped(_take_turns), "item long, admitted boolean")

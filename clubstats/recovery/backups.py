@@ -36,23 +36,21 @@ def take_full_backups(store: BackupStore, tables: Mapping[str, DataFrame], at: d
     return done + written
 
 
-def control_report(store: BackupStore, fulls: Sequence[Backup]) -> DataFrame:
-    """Per full backup, read from its files: rows, the range of keys, and the total of its money column."""
-
-    def measure(backup: Backup) -> DataFrame:
-        spec = table_spec(backup.table)
-        money = [money_sum(name) for name, kind in spec.columns.items() if kind == MONEY]
-        return store.read([backup]).agg(
-            F.lit(spec.name).alias("table_name"),
-            F.lit(backup.kind).alias("kind"),
-            F.lit(backup.at).alias("backup_at"),
+def control_report(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per table, what an auditor ticks off: rows, the range of keys, and the total of its money column."""
+
+    def measure(name: str) -> DataFrame:
+        spec = table_spec(name)
+        money = [money_sum(column) for column, kind in spec.columns.items() if kind == MONEY]
+        return tables[name].agg(
+            F.lit(name).alias("table_name"),
             F.count("*").alias("n_rows"),
             F.min(spec.key).alias("min_key"),
             F.max(spec.key).alias("max_key"),
             (money[0] if money else F.lit(None).cast(MONEY_TOTAL)).alias("money_total"),
         )
 
-    return reduce(DataFrame.unionByName, map(measure, fulls))
+    return reduce(DataFrame.unionByName, map(measure, tables))
 
 
 class TableBackups:

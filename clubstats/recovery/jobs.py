@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clubstats.model import PAYMENTS, TABLES
 from clubstats.operators.changes import state_at
@@ -11,11 +12,12 @@ from clubstats.plans.lineage import output_folder
 from clubstats.recovery import drill, history
 from clubstats.recovery.archive import LogArchive
 from clubstats.recovery.backups import TableBackups, control_report, take_full_backups
-from clubstats.recovery.policy import DEFAULT_POLICY, BackupPolicy, as_utc, exposure
+from clubstats.recovery.policy import DEFAULT_POLICY, FULL, BackupPolicy, as_utc, exposure
 from clubstats.recovery.restore import restore
 from clubstats.recovery.store import BackupStore, as_rows
 from clubstats.sources.database import Database, payment_changes
 from clubstats.sources.stored import publish
+from clubstats.sources.warehouse import Warehouse
 
 
 def _store(spark: SparkSession, out_dir: str | None) -> BackupStore:
@@ -55,7 +57,9 @@ def snapshot_full(
     db, store = Database(spark, data_dir), _store(spark, out_dir)
     tables = {spec.name: db[spec.name] for spec in TABLES}
     tables[PAYMENTS.name] = state_at(*_payments_and_changes(spark, data_dir), PAYMENTS.key, as_utc(at))
-    return control_report(store, take_full_backups(store, tables, at))
+    report = control_report({full.table: store.read([full]) for full in take_full_backups(store, tables, at)})
+    name, *totals = report.columns
+    return report.select(name, F.lit(FULL).alias("kind"), F.lit(as_utc(at)).alias("backup_at"), *totals)
 
 
 def snapshot_diff(
@@ -99,6 +103,25 @@ def restore_as_of(
     return publish(restore(_store(spark, out_dir), PAYMENTS.name, at), out_dir, "restored_payments")
 
 
+def restore_database(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    at: datetime = datetime(2025, 1, 19, tzinfo=UTC),
+    take_backups: bool = True,
+) -> DataFrame:
+    """Rebuild all eight tables under ``restored`` from the full backup of ``at``; return control totals.
+
+    That backup is taken first if it is missing, unless ``take_backups`` is switched off.
+    """
+    out_dir = output_folder(spark, out_dir)
+    if take_backups:
+        snapshot_full(spark, data_dir, out_dir, at)
+    store, restored = _store(spark, out_dir), Warehouse(spark, f"{out_dir}/restored")
+    for_each(spark, lambda spec: restored.table(spec.name).replace(restore(store, spec.name, at)), TABLES)
+    return control_report({spec.name: restored[spec.name] for spec in TABLES})
+
+
 def recovery_drill(
     spark: SparkSession,
     data_dir: str,
