@@ -24,12 +24,25 @@ STARTUP_DEFAULTS = {
 }
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in one process rather than on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def _sized_defaults(spark: SparkSession) -> dict[str, int]:
+    cores = spark.sparkContext.defaultParallelism
+    return {
+        # Spark's 200 is too many for one machine and too few for a large cluster.
+        "spark.sql.shuffle.partitions": 2 * cores if is_local(spark) else max(200, 4 * cores),
+        # List many small folders with one task per core rather than one per folder.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+    }
+
+
 def prepare(spark: SparkSession) -> SparkSession:
     """Put the session in UTC, where all days and hours are defined, and apply the defaults."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    # List many small folders with one task per core rather than one per folder.
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
-    for key, value in {**RUNTIME_DEFAULTS, **listing}.items():
+    for key, value in (RUNTIME_DEFAULTS | _sized_defaults(spark)).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
