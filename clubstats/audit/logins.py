@@ -34,13 +34,15 @@ def failure_counts(events: DataFrame, window: str = "1 hour", lateness: str = "1
     """Failed logins per account and tumbling window, on a batch or a stream.
 
     On a stream, a window closes ``lateness`` after its end, and only then are its events too late.
-    Repeats are therefore recognised per window; by their own time, they would be dropped sooner.
+    Repeats are merged by a first aggregate. ``dropDuplicates`` would discard late events of windows
+    that are still open, and would send all copies of an event to one task.
     """
     return (
         events.where(is_failed_login())
+        .select("event_id", "ts", "principal_id")
         .withWatermark("ts", lateness)
-        .select(F.window("ts", window), "principal_id", "event_id")
-        .dropDuplicates()
+        .groupBy(F.window("ts", window), "principal_id", "event_id")
+        .count()
         .groupBy("window", "principal_id")
         .agg(F.count("*").alias("n_failures"))
         .select(

@@ -10,11 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clubstats.operators.ordered import OrderedGroups, following, highest_before, in_order, previous, total
+from clubstats.operators.skew import expand_range
 from clubstats.plans.lineage import materialize
 
-# The longest range of numbers that one row is expanded to.
-EXPANSION_BLOCK = 10_000
-
 
 def has_length() -> Column:
     """Whether a row is a real interval: both ends known, the start before the end."""
@@ -43,18 +41,6 @@ def _sweep(intervals: DataFrame, keys: Sequence[str], row_id: str) -> OrderedGro
     return in_order(_end_points(involved), keys, ["_at", "_step", row_id])
 
 
-def _expand(rows: DataFrame, low: Column, high: Column, name: str) -> DataFrame:
-    """One copy of each row for every number from ``low`` to ``high``; long ranges are shared out."""
-    block = F.col("_block")
-    return (
-        rows.where(low <= high)
-        .withColumn("_block", F.explode(F.sequence(low, high, F.lit(EXPANSION_BLOCK).cast("long"))))
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism)
-        .withColumn(name, F.explode(F.sequence(block, F.least(block + (EXPANSION_BLOCK - 1), high))))
-        .drop("_block")
-    )
-
-
 def overlapping_pairs(intervals: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
     """Each overlapping pair within a group: keys, ``id_a`` < ``id_b``, ``overlap_from``, ``overlap_to``.
 
@@ -74,7 +60,7 @@ def overlapping_pairs(intervals: DataFrame, keys: Sequence[str], row_id: str) ->
             F.bool_or(opens & (F.col("_open") > 1)).alias("_joins_another"),
         )
     )
-    earlier = _expand(numbered, F.col("_number") + 1, F.col("_reach"), "_partner").select(
+    earlier = expand_range(numbered, F.col("_number") + 1, F.col("_reach"), "_partner").select(
         *keys, F.col("_partner").alias("_number"), F.col(row_id).alias("_id"), F.col("ends_at").alias("_end")
     )
     # Every number has its interval. An outer join only keeps Spark, which cannot estimate the size of
@@ -108,7 +94,7 @@ def crowded_moments(intervals: DataFrame, keys: Sequence[str], row_id: str) -> D
             F.max("_peaks").alias("_reach"),
         )
     )
-    return _expand(spans, F.col("_passed") + 1, F.col("_reach"), "moment").select(*intervals.columns, "moment")
+    return expand_range(spans, F.col("_passed") + 1, F.col("_reach"), "moment").select(*intervals.columns, "moment")
 
 
 def coverage(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Finding hot keys, and joining on them."""
+"""Keeping work spread over tasks: finding hot keys, and joining, expanding and writing with them."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -16,6 +16,9 @@ MAX_HOT_KEYS = 10_000
 # How many rows the probe expects to see of a group that is just at the limit.
 PROBE_ROWS_AT_LIMIT = 200
 
+# The longest range of numbers that one row is expanded to.
+EXPANSION_BLOCK = 10_000
+
 
 def max_group_rows(spark: SparkSession) -> int:
     """The size above which a group counts as hot."""
@@ -27,11 +30,6 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(rows: DataFrame, folder: str, key: str) -> DataFrame:
-    """Arrange rows for writing a folder per value: tasks share the folders, and split a hot one by ``key``."""
-    return rows.repartitionByRange(shuffle_width(rows.sparkSession), folder, key)
-
-
 @dataclass(frozen=True)
 class HotKeys:
     """At most ``MAX_HOT_KEYS`` keys, and about how many rows they hold together."""
@@ -74,3 +72,20 @@ def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     other = {key: f"_other_{key}" for key in keys}
     same = [F.col(key).eqNullSafe(F.col(other[key])) for key in keys]
     return rows.join(per_key.withColumnsRenamed(other), same, how).drop(*other.values())
+
+
+def expand_range(rows: DataFrame, low: Column, high: Column, name: str) -> DataFrame:
+    """One copy of each row for every number from ``low`` to ``high``; long ranges are shared out."""
+    block = F.col("_block")
+    return (
+        rows.where(low <= high)
+        .withColumn("_block", F.explode(F.sequence(low, high, F.lit(EXPANSION_BLOCK).cast("long"))))
+        .repartition(rows.sparkSession.sparkContext.defaultParallelism)
+        .withColumn(name, F.explode(F.sequence(block, F.least(block + (EXPANSION_BLOCK - 1), high))))
+        .drop("_block")
+    )
+
+
+def spread(rows: DataFrame, folder: str, key: str) -> DataFrame:
+    """Arrange rows for writing a folder per value: tasks share the folders, and split a hot one by ``key``."""
+    return rows.repartitionByRange(shuffle_width(rows.sparkSession), folder, key)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from clubstats.functions.numbers import or_zero
 from clubstats.functions.text import clean_name, digits, folded
 from clubstats.operators.graphs import connected_components
-from clubstats.operators.skew import lookup
+from clubstats.operators.ordered import following, in_order, position
+from clubstats.operators.skew import expand_range, lookup
 from clubstats.plans.lineage import materialize
 
 # A contact detail that more members than this have is a filler, such as a made-up phone number.
@@ -44,26 +45,34 @@ def persons(members: DataFrame, max_sharers: int = MAX_SHARERS) -> DataFrame:
 def similar_names(members: DataFrame) -> DataFrame:
     """Pairs of members with one birth date whose cleaned names are equal or one edit apart.
 
-    Distinct spellings are matched first and their members are attached afterwards, so every pair
-    that is formed is a row of the result, however many members share a birth date.
+    Distinct spellings are matched first. Their members are numbered, and each member's partners
+    are then a range of numbers. So every pair that is formed is a row of the result, and a
+    spelling that many members share is not left to one task.
     """
     spelling = ["birth_date", "name"]
+    cleaned = members.where(F.col("birth_date") != FILLER_BIRTH_DATE).select(
+        "member_id", "birth_date", clean_name("member_name").alias("name")
+    )
     named = materialize(
-        members.where(F.col("birth_date") != FILLER_BIRTH_DATE).select(
-            "member_id", "birth_date", clean_name("member_name").alias("name")
-        )
-    ).where(F.col("name") != "")
-    spellings = materialize(
-        named.groupBy(*spelling).agg(F.min("member_id").alias("spelling_id"), F.count("*").alias("n_members"))
+        in_order(materialize(cleaned).where(F.col("name") != ""), spelling, ["member_id"])
+        .with_running(number=position(), next_member=following("member_id"))
+        .rows
+    )
+    spellings = named.where(F.isnull("next_member")).select(
+        *spelling, F.col("member_id").alias("spelling_id"), F.col("number").alias("n_members")
     )
-    shared = spellings.where(F.col("n_members") > 1).select(*spelling, F.col("name").alias("other_name"))
-    others = named.withColumnsRenamed({"member_id": "other_id", "name": "other_name"})
+    shared = spellings.where(F.col("n_members") > 1).select(
+        *spelling, F.col("name").alias("other_name"), F.col("n_members").alias("n_others")
+    )
+    matched = named.join(shared.unionByName(_one_edit_apart(spellings)), spelling)
     differ = F.col("name") != F.col("other_name")
+    first_partner = F.when(differ, 1).otherwise(F.col("number") + 1)
+    others = named.select("birth_date", "name", "number", "member_id").toDF(
+        "birth_date", "other_name", "other_number", "other_id"
+    )
     return (
-        shared.unionByName(_one_edit_apart(spellings))
-        .join(named, spelling)
-        .join(others, ["birth_date", "other_name"])
-        .where(differ | (F.col("member_id") < F.col("other_id")))
+        expand_range(matched, first_partner, F.col("n_others"), "other_number")
+        .join(others, ["birth_date", "other_name", "other_number"], "left")
         .select(
             F.least("member_id", "other_id").alias("member_a"),
             F.greatest("member_id", "other_id").alias("member_b"),
@@ -78,7 +87,7 @@ def _without_character(text: str, place: Column) -> Column:
 
 
 def _one_edit_apart(spellings: DataFrame) -> DataFrame:
-    """``birth_date``, ``name`` and ``other_name`` for each two spellings that differ by one edit.
+    """Each two spellings that differ by one edit: ``birth_date``, ``name``, ``other_name``, ``n_others``.
 
     Each spelling is hashed whole (place 0) and without each of its characters. A replacement
     shows as equal hashes for one place, and an insertion as a hash equal to a whole spelling's.
@@ -93,8 +102,8 @@ def _one_edit_apart(spellings: DataFrame) -> DataFrame:
     replaced = shortened.join(others, ["variant", "place"]).where(F.col("spelling_id") < F.col("other_id"))
     inserted = shortened.join(others.where(F.col("place") == 0), "variant")
     pair = ["spelling_id", "other_id"]
-    other_spellings = spellings.select(
-        F.col("spelling_id").alias("other_id"), "birth_date", F.col("name").alias("other_name")
+    other_spellings = spellings.withColumnsRenamed(
+        {"spelling_id": "other_id", "name": "other_name", "n_members": "n_others"}
     )
     return (
         replaced.select(*pair)
@@ -103,5 +112,5 @@ def _one_edit_apart(spellings: DataFrame) -> DataFrame:
         .join(spellings, "spelling_id")
         .join(other_spellings, ["other_id", "birth_date"])
         .where(F.levenshtein("name", "other_name", 1) == 1)
-        .select("birth_date", "name", "other_name")
+        .select("birth_date", "name", "other_name", "n_others")
     )

@@ -152,7 +152,7 @@ class TableBackups:
         """
         first, last = planned[0].at, planned[-1].at
         changes = self._changes.where(F.col("ts") < last).distinct()
-        earlier = [backup for backup in self.store.backups(self.name) if backup.kind == LOG and backup.at < last]
+        earlier = [backup for backup in self.store.backups(self.name) if backup.kind == LOG and backup.at < first]
         if earlier:
             changes = changes.join(self.store.read(earlier), "seq", "left_anti")
         backup_at = F.greatest(self._policy.log_cut("ts"), F.lit(first))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from clubstats.operators.changes import TIME_ORDER, UPDATE, is_delete, latest
 from clubstats.operators.ordered import following, in_order, total
+from clubstats.operators.skew import lookup
 
 
 def _entries(payments: DataFrame, changes: DataFrame) -> DataFrame:
@@ -33,8 +34,8 @@ def payment_versions(payments: DataFrame, changes: DataFrame) -> DataFrame:
 
 def deleted_payments(payments: DataFrame, changes: DataFrame) -> DataFrame:
     """The last contents of each payment that is gone, with the delete that really removed it."""
-    last_changes = latest(changes.select("payment_id", *TIME_ORDER, "op"), ["payment_id"], TIME_ORDER)
-    entries = _entries(payments, changes).join(last_changes.where(is_delete()), "payment_id", "left_semi")
+    gone = latest(changes.select("payment_id", *TIME_ORDER, "op"), ["payment_id"], TIME_ORDER).where(is_delete())
+    entries = lookup(_entries(payments, changes), gone, ["payment_id"], "left_semi")
     versions = (
         in_order(entries, ["payment_id"], TIME_ORDER)
         .with_running(deleted_at=following("ts"), deleted_by=following("principal_id"))

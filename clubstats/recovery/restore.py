@@ -39,8 +39,9 @@ def _follow(full: Backup, diff: Backup | None, logs: Sequence[Backup], at: datet
     starts at that change; replaying what the snapshot already shows does no harm.
     """
     taken_at = (diff or full).at
-    later = [log for log in logs if log.at > taken_at and log.base_at and log.n_rows]
-    start = reach = min([taken_at, *(log.earliest_change for log in later)])
+    later = [log for log in logs if log.at > taken_at and log.n_rows]
+    # The very first log backup holds the whole past, which says nothing about arriving late.
+    start = reach = min([taken_at, *(log.earliest_change for log in later if log.base_at)])
     for log in logs:
         if reach < min(at, log.at) and (log.base_at is None or log.base_at <= reach):
             reach = log.at

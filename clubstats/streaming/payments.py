@@ -54,7 +54,7 @@ class LiveRevenue(BatchwiseTable):
     def __init__(self, root: str, payments: DataFrame):
         super().__init__(payments.sparkSession, root)
         self._payments = Ledger(f"{root}/payments", KEY, payments.select(*KEY, "paid_on", "amount"))
-        opening = self._with_growth(revenue_series(payments, "month", fill_gaps=False))
+        opening = self._with_growth(revenue_series(self._payments.read(), "month", fill_gaps=False))
         self._months = StoredTable(self.spark, f"{root}/monthly_revenue").create_from(opening)
 
     @staticmethod
@@ -108,11 +108,12 @@ class PaymentImports(BatchwiseTable):
         records = materialize(conform(staged, PAYMENTS.name, unique_within=["file_id"]))
         self.quarantine.append(rejected_records(records), batch_id)
         imported = LAYOUTS[PAYMENTS.name]
-        upserts = records.where(is_accepted()).select(
+        accepted = records.where(is_accepted()).select(
             *imported, F.struct("received_at", "file_id").alias(VERSION), F.lit(False).alias(DELETED)
         )
+        upserts = latest(accepted, KEY, [VERSION])
         other_values = self._payments.read(among=upserts).drop(*imported[1:], VERSION)
-        self._payments.merge(latest(upserts, KEY, [VERSION]).join(other_values, KEY, "left"), batch_id)
+        self._payments.merge(upserts.join(other_values, KEY, "left"), batch_id)
 
     def read(self) -> DataFrame:
         return self._payments.read().select(*PAYMENTS.columns, F.col(VERSION)["file_id"].alias("source_file_id"))

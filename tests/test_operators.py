@@ -81,7 +81,7 @@ def test_as_of(spark, strict, at_ten):
 
 @given(st.lists(st.tuples(st.integers(0, 30), st.sampled_from([2, -1, 0, 1, 3, 10**9])), min_size=15, max_size=30))
 def test_overlaps_are_found_as_pairs_and_as_shared_moments(slicing_spark, monkeypatch, spans):
-    monkeypatch.setattr(intervals, "EXPANSION_BLOCK", 3)
+    monkeypatch.setattr("clubstats.operators.skew.EXPANSION_BLOCK", 3)
     rows = [(n, 1, minute(start), minute(start + length)) for n, (start, length) in enumerate(spans)]
     expected = [(a[0], b[0]) for a, b in combinations(rows, 2) if max(a[2], b[2]) < min(a[3], b[3])]
     sessions = frame(slicing_spark, "schedules", "schedule_id space_id starts_at ends_at", rows)

@@ -119,6 +119,14 @@ def test_a_change_that_misses_its_differential_is_still_restored(spark, out, ope
     assert amounts(store, at(TUESDAY, 9)) == {1: None, 2: 25, 3: 30}
 
 
+def test_backups_filled_in_afterwards_are_whole_and_restore_without_the_live_tables(spark, out, opening, log):
+    backups = TableBackups(BackupStore(spark, f"{out}/backups"), "payments", opening, payment_changes(log))
+    backups.take_for_restore(at(TUESDAY, 8, 30))
+    backups.take_due(SUNDAY, at(TUESDAY, 12))
+    restored = jobs.restore_as_of(spark, f"{out}/lost", out, at(MONDAY, 12), take_backups=False)
+    assert tuples(restored.select("payment_id", "amount")) == [(1, None)]
+
+
 def test_a_stopped_cycle_keeps_finished_backups_and_restores_equal_a_replay(spark, awkward_dir, out):
     with stopped_before_commit("backups", after=2):
         jobs.backup_cycle(spark, awkward_dir, out)
