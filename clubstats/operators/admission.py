@@ -22,10 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clubstats.operators.intervals import stretches
-from clubstats.operators.ordered import in_order, position, previous, total
+from clubstats.operators.ordered import following, in_order, next_known, position
 from clubstats.operators.skew import lookup, max_group_rows
 from clubstats.plans.actions import shipped
-from clubstats.plans.lineage import materialize
+from clubstats.plans.lineage import materialize, next_pass
 
 TURN = ("priority", "item")
 
@@ -46,7 +46,7 @@ def refused_items(claims: DataFrame, slot: Sequence[str]) -> DataFrame:
             break
         waiting = materialize(_with_room_left(judged, slot))
         refused.append(waiting.where(F.col("room") <= 0).select("item"))
-        undecided = materialize(lookup(waiting, refused[-1].distinct(), ["item"], "left_anti"))
+        undecided = next_pass(lookup(waiting, refused[-1].distinct(), ["item"], "left_anti"))
     return materialize(reduce(DataFrame.unionByName, refused).distinct())
 
 
@@ -61,6 +61,7 @@ def first_rivals(claims: DataFrame, slot: Sequence[str], refused: DataFrame) ->
 
 
 def _sure_to_fit(claims: DataFrame, slot: Sequence[str]) -> DataFrame:
+    """Admit the items that are within the room of all their slots, whatever becomes of the others."""
     return (
         in_order(claims.select(*slot, *TURN, "room"), slot, TURN)
         .with_running(place=position())
@@ -71,13 +72,16 @@ def _sure_to_fit(claims: DataFrame, slot: Sequence[str]) -> DataFrame:
 
 
 def _first_turns(claims: DataFrame, slot: Sequence[str]) -> DataFrame:
+    """Decide the items whose claims all lie within the first task's worth of their stretch."""
     spark = claims.sparkSession
     located = lookup(claims, materialize(stretches(claims)), ["starts_at", "ends_at"])
+    ends_item = F.when(~F.col("item").eqNullSafe(F.col("next_item")), True)
     return (
         in_order(located, ["stretch"], [*TURN, *slot])
-        .with_running(item_before=previous("item"))
-        .with_running(items_before=total((F.col("item") != F.col("item_before")).cast("int")))
-        .rows.where(F.col("items_before") < max_group_rows(spark))
+        .with_running(place=position(), next_item=following("item"))
+        .where(F.col("place") <= max_group_rows(spark))
+        .with_running(item_is_whole=next_known(ends_item))
+        .rows.where("item_is_whole")
         .repartition(spark.sparkContext.defaultParallelism, "stretch")
         .sortWithinPartitions("stretch", *TURN)
         .select("stretch", "item", "room", *slot)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clubstats.functions.numbers import or_zero
 from clubstats.operators.skew import lookup
 from clubstats.plans.actions import collect_if_small
-from clubstats.plans.lineage import materialize
+from clubstats.plans.lineage import materialize, next_pass
 
 # Up to this many nodes, the transition matrix takes at most 8 MB.
 MAX_MATRIX_NODES = 1_000
@@ -25,9 +25,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     one, other = edges.columns
     links = edges.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
-    links = materialize(links.where(F.col("node") != F.col("root")).distinct())
+    links = next_pass(links.where(F.col("node") != F.col("root")).distinct())
     while not _all_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = next_pass(_small_star(_large_star(links)))
     return links
 
 
@@ -105,7 +105,7 @@ def _ranks_by_joins(nodes: DataFrame, edges: DataFrame, damping: float, toleranc
         )
         spread = (1 - inflow.agg(or_zero(F.sum("inflow"))).first()[0]) / n_nodes
         score = or_zero("inflow") + spread
-        ranks = materialize(
+        ranks = next_pass(
             ranks.join(inflow, "node", "left").select(
                 "node", F.abs(score - F.col("score")).alias("moved"), score.alias("score")
             )

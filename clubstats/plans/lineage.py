@@ -33,3 +33,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, so that a lost executor cannot change them."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def next_pass(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, for what a loop hands to its next pass, but as a table with a true size.
+
+    A checkpoint inherits the size estimate of its plan, in which joins multiply. Pass after pass
+    that number would gain digits exponentially, until planning takes longer than the work.
+    """
+    spark = rows.sparkSession
+    path = output_folder(spark, None)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -109,11 +109,11 @@ def test_a_chain_in_which_each_decision_rests_on_the_last(request, tmp_path, job
     assert_right(job.__name__, job(request.getfixturevalue(session), data_dir).toArrow(), data_dir)
 
 
-def test_components_of_long_shuffled_chains_and_a_star(spark):
+def test_components_of_a_star_and_of_shuffled_and_very_long_chains(spark):
     nodes = random.Random(3).sample(range(-500, 500), 900)
-    chains, star = [nodes[:400], nodes[400:403]], nodes[403:]
+    chains, star = [nodes[:400], nodes[400:403], range(1000, 21_000)], nodes[403:]
     edges = [edge for chain in chains for edge in pairwise(chain)] + [(star[0], node) for node in star]
-    expected = [(node, min(group)) for group in (*chains, star) for node in group if node != min(group)]
+    expected = [(node, root) for root, *others in map(sorted, (*chains, star)) for node in others]
     assert_same_rows(connected_components(longs(spark, "a b", edges)), expected)
 
 
