@@ -29,7 +29,7 @@ OPTION_KINDS = {
 
 
 def _add_job(commands, name: str, job: Job) -> None:
-    description = inspect.getdoc(job).replace("``", "")
+    description = inspect.getdoc(job).replace("``", "`")
     command = commands.add_parser(name, help=description.splitlines()[0], description=description)
     command.add_argument("data_dir", help="the folder that holds <table>.parquet for each table")
     command.add_argument("--out-dir", help="where tables are stored; use the same folder again to resume")

@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clubstats.booking.details import with_class
+from clubstats.analytics.popularity import monthly_class_counts
 from clubstats.functions.numbers import or_zero
 from clubstats.functions.periods import months_from
 from clubstats.plans.lineage import materialize
@@ -67,9 +67,9 @@ def _candidate_forecasts(history: DataFrame) -> DataFrame:
 def forecast_demand(enrollments: DataFrame, schedules: DataFrame, classes: DataFrame, cutoff: date) -> DataFrame:
     """Per class and month from ``cutoff``: ``forecast``, ``actual`` and the ``last_count`` before it."""
     counts = materialize(
-        with_class(enrollments.where(F.isnotnull("enrolled_on")), schedules, classes)
-        .groupBy("class_id", months_from(cutoff, "enrolled_on").alias("month"))
-        .count()
+        monthly_class_counts(enrollments, schedules, classes).select(
+            "class_id", months_from(cutoff, "month").alias("month"), F.col("n_enrollments").alias("count")
+        )
     )
     candidates = materialize(_candidate_forecasts(counts.where(F.col("month") < NOW)))
     trial_error = F.when(F.col("origin") != NOW, F.abs(F.col("forecast") - or_zero("seen")))

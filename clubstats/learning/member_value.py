@@ -44,9 +44,13 @@ REVENUE_FEATURES = Features(
 
 
 def _per_snapshot(monthly: DataFrame, **figures: Column) -> DataFrame:
-    """Aggregate each member's months once per snapshot; ``ago`` is 1 for the month just before it."""
+    """Aggregate each member's months once per snapshot; ``ago`` is 1 for the month just before it.
+
+    A member has one row per month at most. They are brought together first, so the copies aren't shuffled.
+    """
     return (
-        monthly.withColumn("snapshot", F.explode(F.lit([NOW, *TRAINING_SNAPSHOTS])))
+        monthly.repartition("member_id")
+        .withColumn("snapshot", F.explode(F.lit([NOW, *TRAINING_SNAPSHOTS])))
         .withColumn("ago", F.col("snapshot") - F.col("month"))
         .groupBy("member_id", "snapshot")
         .agg(*(figure.alias(name) for name, figure in figures.items()))

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clubstats.functions.numbers import or_zero
@@ -93,8 +93,13 @@ def _one_edit_apart(spellings: DataFrame) -> DataFrame:
     shows as equal hashes for one place, and an insertion as a hash equal to a whole spelling's.
     """
     variant = F.xxhash64("birth_date", _without_character("name", F.col("place")))
-    variants = spellings.withColumn("place", F.explode(F.sequence(F.lit(0), F.length("name")))).select(
-        variant.alias("variant"), "place", "spelling_id"
+    # Only the spellings that add one character to a variant share it, so these windows are small.
+    sharers = F.count("*").over(Window.partitionBy("variant"))
+    variants = materialize(
+        spellings.withColumn("place", F.explode(F.sequence(F.lit(0), F.length("name"))))
+        .select(variant.alias("variant"), "place", "spelling_id")
+        .withColumn("n_sharers", sharers)
+        .where(F.col("n_sharers") > 1)
     )
     # Spark takes the variants to be as few as the spellings, and might otherwise broadcast them.
     others = variants.withColumnRenamed("spelling_id", "other_id").hint("merge")

@@ -9,7 +9,7 @@ import uuid
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,6 +25,12 @@ ALL_WRITES, FIRST_WRITE, LATER_WRITES, LAST_WRITE = slice(None), slice(1), slice
 APPENDS_PER_FOLD = 16
 
 
+def in_range_of(rows: DataFrame, column: str) -> Column:
+    """Whether ``column`` is within the range that it spans in ``rows``: a filter that lets a scan skip files."""
+    [span] = rows.agg(F.min(column).alias("low"), F.max(column).alias("high")).toArrow().to_pylist()
+    return F.col(column).between(span["low"], span["high"])
+
+
 class StoredTable:
     """A table under ``path``, for one writer at a time.
 
@@ -41,6 +47,10 @@ class StoredTable:
     def exists(self) -> bool:
         return self._manifest.latest() is not None
 
+    @property
+    def schema(self) -> StructType:
+        return StructType.fromJson(self._current()["schema"])
+
     def n_writes(self) -> int:
         """How many writes make up the table."""
         return len(self._current()["writes"])
@@ -64,11 +74,6 @@ class StoredTable:
         ]
         return reduce(DataFrame.unionByName, parts).select(*schema.names)
 
-    def read_near(self, rows: DataFrame, column: str) -> DataFrame:
-        """The stored rows within the range that ``rows`` span in ``column``; other files are skipped."""
-        [span] = rows.agg(F.min(column).alias("low"), F.max(column).alias("high")).toArrow().to_pylist()
-        return self.read().where(F.col(column).between(span["low"], span["high"]))
-
     def create_from(self, rows: DataFrame) -> "StoredTable":
         """Fill the table with ``rows`` unless an earlier run has created it."""
         return self if self.exists() else self.replace(rows)
@@ -94,7 +99,7 @@ class StoredTable:
         """
         if self.exists():
             rows = materialize(rows)
-            held = self.read_near(rows, near or key).select(key)
+            held = self.read().where(in_range_of(rows, near or key)).select(key)
             rows = rows.join(held, key, "left_anti").select(*rows.columns)
         return self.append(spread(rows, self.partition_by, key) if self.partition_by else rows)
 

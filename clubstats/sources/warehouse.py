@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clubstats.model import SchemaMismatch, table_spec
-from clubstats.sources.stored import StoredTable
+from clubstats.sources.stored import StoredTable, in_range_of
 
 LOAD_MODES = ("replace", "append")
 
@@ -35,7 +35,7 @@ class Warehouse:
         rows = spec.checked(rows)
         keys = rows.select(spec.key)
         if mode == "append" and table.exists():
-            keys = keys.unionByName(table.read_near(keys, spec.key).select(spec.key))
+            keys = keys.unionByName(table.read().where(in_range_of(keys, spec.key)).select(spec.key))
         offence = keys.groupBy(spec.key).count().where(F.isnull(spec.key) | (F.col("count") > 1)).first()
         if offence:
             raise SchemaMismatch(f"{spec.qualified_name}: key {spec.key} = {offence[0]} is null or repeated")

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clubstats.operators.changes import latest
-from clubstats.sources.stored import FIRST_WRITE, LATER_WRITES, StoredTable
+from clubstats.sources.stored import FIRST_WRITE, LATER_WRITES, StoredTable, in_range_of
 
 VERSION = "version"
 DELETED = "deleted"
@@ -23,11 +23,14 @@ class Ledger:
     readers see whole or not at all.
     """
 
-    def __init__(self, path: str, keys: Sequence[str], opening: DataFrame, version_type: str = "long"):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+        self._table = StoredTable(spark, path)
         self._keys = list(keys)
-        self._columns = [*opening.columns, VERSION, DELETED]
-        unversioned = opening.withColumns({VERSION: F.lit(None).cast(version_type), DELETED: F.lit(False)})
-        self._table = StoredTable(opening.sparkSession, path).create_from(unversioned)
+
+    def create_from(self, opening: DataFrame, version_type: str = "long") -> "Ledger":
+        """Start with the ``opening`` rows, unless an earlier run has created the ledger."""
+        self._table.create_from(opening.withColumns({VERSION: F.lit(None).cast(version_type), DELETED: F.lit(False)}))
+        return self
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """The current rows with their version, null for opening rows; or only those ``among`` some keys."""
@@ -35,7 +38,7 @@ class Ledger:
 
     def merge(self, changes: DataFrame, batch_id: int) -> None:
         """Add a batch of changes. Once they outnumber the base's rows, the two become a new base."""
-        table = self._table.append(changes.select(*self._columns), batch_id)
+        table = self._table.append(changes.select(*self._table.schema.names), batch_id)
         check_is_due = (batch_id + 1) % BATCHES_PER_CHECK == 0
         if check_is_due and table.read(LATER_WRITES).count() > table.read(FIRST_WRITE).count():
             table.replace(self._entries())
@@ -51,7 +54,7 @@ class Ledger:
 
     def effects(self, changes: DataFrame) -> DataFrame:
         """What merging one change per key would do: rows that leave, with ``sign`` -1, and that enter, +1."""
-        row, old, new = F.struct(*self._columns), F.col("old"), F.col("new")
+        row, old, new = F.struct(*self._table.schema.names), F.col("old"), F.col("new")
         leaving = F.struct(old.alias("row"), F.lit(-1).alias("sign"))
         entering = F.struct(new.alias("row"), F.lit(1).alias("sign"))
         return (
@@ -66,17 +69,16 @@ class Ledger:
     def _entries(self, among: DataFrame | None = None) -> DataFrame:
         """The deciding entry of each key. The base is only joined, never aggregated."""
 
-        def part(writes: slice) -> DataFrame:
-            rows = self._table.read(writes)
-            return rows if among is None else rows.join(among, self._keys, "left_semi")
-
         def rivals(entries: DataFrame) -> DataFrame:
             return entries.select(*(F.col(name).alias(f"_{name}") for name in (*self._keys, VERSION)))
 
-        base = part(FIRST_WRITE)
+        base, appended = self._table.read(FIRST_WRITE), self._table.read(LATER_WRITES)
+        if among is not None:
+            nearby = in_range_of(among, self._keys[0])
+            base, appended = (part.where(nearby).join(among, self._keys, "left_semi") for part in (base, appended))
         if self._table.n_writes() == 1:
             return base
-        recent = latest(part(LATER_WRITES), self._keys, [VERSION])
+        recent = latest(appended, self._keys, [VERSION])
         version, rival = F.col(VERSION), F.col(f"_{VERSION}")
         same_key = [F.col(key) == F.col(f"_{key}") for key in self._keys]
         kept = base.join(rivals(recent), [*same_key, version.isNull() | (version <= rival)], "left_anti")

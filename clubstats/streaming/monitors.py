@@ -15,7 +15,7 @@ from clubstats.audit import logins, rules, writes
 from clubstats.model import AUDIT_EVENTS
 from clubstats.operators.skew import lookup
 from clubstats.plans.lineage import materialize
-from clubstats.sources.stored import StoredTable
+from clubstats.sources.stored import StoredTable, in_range_of
 from clubstats.streaming.ledger import VERSION, Ledger
 from clubstats.streaming.live import BatchwiseTable, LiveTable
 
@@ -37,7 +37,7 @@ def _within(rows: DataFrame, spans: DataFrame, first: str = "ts", last: str = "t
 def _recall(past: StoredTable, spans: DataFrame) -> DataFrame:
     """The stored events within ``spans``, once each. Files from other times are skipped."""
     ends = spans.select(F.explode(F.array("_from", "_to")).alias("ts"))
-    return materialize(_within(past.read_near(ends, "ts"), spans).distinct())
+    return materialize(_within(past.read().where(in_range_of(ends, "ts")), spans).distinct())
 
 
 class AuditMonitor(BatchwiseTable):
@@ -87,7 +87,8 @@ class FailedLoginBursts(BatchwiseTable):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self._failures = StoredTable(spark, f"{root}/failures")
-        self._bursts = Ledger(f"{root}/bursts", ["client_host", "first_at"], self._no_rows(self.SCHEMA))
+        self._bursts = Ledger(spark, f"{root}/bursts", ["client_host", "first_at"])
+        self._bursts.create_from(self._no_rows(self.SCHEMA))
 
     def relevant(self, events: DataFrame) -> DataFrame:
         return events.where(rules.is_failed_login()).select(*LOGIN_COLUMNS)
@@ -116,7 +117,7 @@ class LoginAlerts(BatchwiseTable):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self._logins = StoredTable(spark, f"{root}/logins")
-        self._alerts = Ledger(f"{root}/alerts", ["event_id"], self._no_rows(self.SCHEMA))
+        self._alerts = Ledger(spark, f"{root}/alerts", ["event_id"]).create_from(self._no_rows(self.SCHEMA))
 
     def relevant(self, events: DataFrame) -> DataFrame:
         return events.where(rules.is_login()).select(*LOGIN_COLUMNS)
@@ -142,7 +143,7 @@ class UnauditedChanges(BatchwiseTable):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self._acts = StoredTable(spark, f"{root}/audited_acts")
-        self._findings = Ledger(f"{root}/findings", ["seq"], self._no_rows(self.SCHEMA))
+        self._findings = Ledger(spark, f"{root}/findings", ["seq"]).create_from(self._no_rows(self.SCHEMA))
 
     def relevant(self, change_log: DataFrame, events: DataFrame) -> DataFrame:
         by_staff = change_log.where(F.isnotnull("principal_id")).select("seq", "ts", *writes.ACT, "op", "amount")
@@ -154,7 +155,7 @@ class UnauditedChanges(BatchwiseTable):
         self._acts.append(acts, batch_id)
         margin = timedelta(microseconds=writes.MATCH_MICROS)
         reach = changes.select(F.explode(F.array(F.col("ts") - margin, F.col("ts") + margin)).alias("ts"))
-        unaudited = writes.covered(changes, self._acts.read_near(reach, "ts"), "left_anti")
+        unaudited = writes.covered(changes, self._acts.read().where(in_range_of(reach, "ts")), "left_anti")
         self._findings.restate(writes.covered(self._findings.read(), acts), unaudited, batch_id)
 
     def read(self) -> DataFrame:

@@ -32,7 +32,7 @@ class StandbyPayments(BatchwiseTable):
 
     def __init__(self, root: str, payments: DataFrame):
         super().__init__(payments.sparkSession, root)
-        self._payments = Ledger(f"{root}/payments", KEY, payments)
+        self._payments = Ledger(self.spark, f"{root}/payments", KEY).create_from(payments)
 
     def relevant(self, change_log: DataFrame) -> DataFrame:
         return _versioned(change_log)
@@ -53,7 +53,8 @@ class LiveRevenue(BatchwiseTable):
 
     def __init__(self, root: str, payments: DataFrame):
         super().__init__(payments.sparkSession, root)
-        self._payments = Ledger(f"{root}/payments", KEY, payments.select(*KEY, "paid_on", "amount"))
+        self._payments = Ledger(self.spark, f"{root}/payments", KEY)
+        self._payments.create_from(payments.select(*KEY, "paid_on", "amount"))
         opening = self._with_growth(revenue_series(self._payments.read(), "month", fill_gaps=False))
         self._months = StoredTable(self.spark, f"{root}/monthly_revenue").create_from(opening)
 
@@ -97,7 +98,8 @@ class PaymentImports(BatchwiseTable):
 
     def __init__(self, root: str, payments: DataFrame):
         super().__init__(payments.sparkSession, root)
-        self._payments = Ledger(f"{root}/payments", KEY, payments, "struct<received_at:timestamp,file_id:long>")
+        self._payments = Ledger(self.spark, f"{root}/payments", KEY)
+        self._payments.create_from(payments, version_type="struct<received_at:timestamp,file_id:long>")
         self.quarantine = StoredTable(self.spark, f"{root}/quarantine")
 
     def relevant(self, import_files: DataFrame) -> DataFrame:
@@ -111,7 +113,7 @@ class PaymentImports(BatchwiseTable):
         accepted = records.where(is_accepted()).select(
             *imported, F.struct("received_at", "file_id").alias(VERSION), F.lit(False).alias(DELETED)
         )
-        upserts = latest(accepted, KEY, [VERSION])
+        upserts = materialize(latest(accepted, KEY, [VERSION]))
         other_values = self._payments.read(among=upserts).drop(*imported[1:], VERSION)
         self._payments.merge(upserts.join(other_values, KEY, "left"), batch_id)
 

@@ -27,10 +27,10 @@ class SeatAvailability(BatchwiseTable):
     def __init__(self, root: str, schedules: DataFrame):
         super().__init__(schedules.sparkSession, root)
         unasked = schedules.select("schedule_id", "capacity", F.lit(0).cast("long").alias("n_requests"))
-        self._sessions = Ledger(f"{root}/availability", ["schedule_id"], _with_availability(unasked))
-        self._requests = Ledger(
-            f"{root}/requests", ["enrollment_id"], self._no_rows("enrollment_id long, schedule_id long")
-        )
+        self._sessions = Ledger(self.spark, f"{root}/availability", ["schedule_id"])
+        self._sessions.create_from(_with_availability(unasked))
+        self._requests = Ledger(self.spark, f"{root}/requests", ["enrollment_id"])
+        self._requests.create_from(self._no_rows("enrollment_id long, schedule_id long"))
 
     def relevant(self, enrollments: DataFrame, audit_events: DataFrame) -> DataFrame:
         requests = enrollments.select("enrollment_id", "schedule_id", F.lit(False).alias(DELETED))

@@ -12,6 +12,7 @@ from clubstats.audit.logins import failure_counts
 from clubstats.sources.database import Database
 from clubstats.sources.stored import StoredTable
 from clubstats.streaming import jobs, ledger
+from clubstats.streaming.payments import StandbyPayments
 from tests.support.expected import JOBS, assert_right
 from tests.support.stops import stopped_before_commit
 from tests.support.tables import arrow_table, read_table, tuples, utc, write_tables
@@ -41,7 +42,8 @@ class Feed:
 
     def deliver(self, name: str, rows: list[dict]) -> None:
         folder = self._folders[name]
-        pq.write_table(arrow_table(name, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
+        pq.write_table(arrow_table(name, rows), folder / "_draft")
+        (folder / "_draft").rename(folder / f"{len(list(folder.iterdir()))}.parquet")
 
     def deliver_share(self, source_dir: str, share: slice) -> None:
         for name in self._folders:
@@ -85,6 +87,23 @@ def test_a_batch_that_dies_between_its_writes_counts_once(spark, awkward_dir, tm
     assert_right(name, JOBS[name](spark, feed.data_dir, feed.out_dir).toArrow(), awkward_dir)
 
 
+def test_a_running_stream_takes_files_one_by_one_as_they_arrive(spark, awkward_dir, tmp_path):
+    feed = Feed(tmp_path, awkward_dir, ["change_log"])
+    db = Database(spark, feed.data_dir)
+    standby = StandbyPayments(feed.out_dir, db["payments"])
+    feed.deliver_share(awkward_dir, slice(100))
+    query = standby.start(db.stream("change_log", files_per_batch=1), every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        feed.deliver_share(awkward_dir, slice(50, 300))
+        feed.deliver_share(awkward_dir, slice(300, None))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert StoredTable(spark, f"{feed.out_dir}/payments").n_writes() == 4
+    assert_right("standby_payments", standby.read().toArrow(), awkward_dir)
+
+
 def login(minute: int, succeeded: bool = False) -> dict:
     """A made-up login attempt, some minutes after ten."""
     ts = utc("2025-01-02 10:00") + timedelta(minutes=minute)
@@ -152,7 +171,8 @@ def test_a_ledger_keeps_its_versions_and_deletions_in_a_new_base(spark, out, mon
         table.merge(spark.createDataFrame(pa.Table.from_pylist(rows)), batch_id)
 
     monkeypatch.setattr(ledger, "BATCHES_PER_CHECK", 2)
-    table = ledger.Ledger(out, ["key"], spark.createDataFrame(pa.table({"key": [1, 2, 3], "value": list("abc")})))
+    table = ledger.Ledger(spark, out, ["key"])
+    table.create_from(spark.createDataFrame(pa.table({"key": [1, 2, 3], "value": list("abc")})))
     merge(0, (1, "gone", 9, True), (2, "old", 5, False))
     merge(1, (2, "new", 8, False), (4, "added", 7, False))
     assert StoredTable(spark, out).n_writes() == 1
