@@ -42,7 +42,7 @@ def _own_rows(db: Database, table: str) -> DataFrame:
 def role_view(db: Database, role: str, table: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """What a role may receive of a table. Rows for one trainer only carry ``for_trainer_id``."""
     grant, spec = grant_for(policy, role, table), table_spec(table)
-    rules = grant.columns or {name: Rule(name) for name in spec.columns}
+    rules = {name: Rule(name) for name in spec.columns} if grant.columns is None else grant.columns
     if grant.own_rows:
         return mask(_own_rows(db, spec.name), {RECIPIENT: Rule(RECIPIENT), **rules})
     return mask(db[table], rules)

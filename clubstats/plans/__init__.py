@@ -1 +1 @@
-"""Helpers for running plans: shared scratch space, lineage cuts, concurrent actions, inspection."""
+"""Helpers for running plans: shared scratch space, lineage cuts, concurrent actions, SQL definitions."""

@@ -31,7 +31,7 @@ class Database:
         reader = self.spark.readStream.schema(spec.schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        if not Folder(self.spark, path).exists():
+        if Folder(self.spark, self.root).holds_file(f"{spec.name}.parquet"):
             # A file stream refuses the path of a single file, but takes a pattern that matches it.
             path = f"{self.root}/{{{spec.name}}}.parquet"
         return reader.parquet(path)

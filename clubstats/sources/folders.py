@@ -25,8 +25,8 @@ class Folder:
     def exists(self) -> bool:
         return self._files.isDirectory(self._path)
 
-    def holds(self, name: str) -> bool:
-        return self._files.exists(self._child(name))
+    def holds_file(self, name: str) -> bool:
+        return self._files.isFile(self._child(name))
 
     def names(self, pattern: str, last: int | None = None) -> list[str]:
         """The names that match a glob pattern in ascending order, or only the ``last`` few."""
@@ -52,7 +52,7 @@ class Folder:
         """Create a file that appears whole or not at all. It is an error if the name is taken."""
         draft = f"_draft-{uuid.uuid4().hex}"
         self.write(draft, content)
-        if self.holds(name) or not self._files.rename(self._child(draft), self._child(name)):
+        if self.holds_file(name) or not self._files.rename(self._child(draft), self._child(name)):
             raise FileExistsError(f"{self.uri}/{name} was written by another job")
 
 
@@ -76,7 +76,7 @@ class Manifest:
     def latest(self) -> dict | None:
         """The last record. The folder is listed once; after that, only the next number is looked for."""
         record = self._seen or next(map(self._load, self._folder.names("*.json", last=1)), None)
-        while record and self._folder.holds(name := _record_name(record["number"] + 1)):
+        while record and self._folder.holds_file(name := _record_name(record["number"] + 1)):
             record = self._load(name)
         self._seen = record
         return record

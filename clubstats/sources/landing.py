@@ -56,6 +56,26 @@ def csv_lines_of(files: DataFrame) -> DataFrame:
     return _records(numbered.where(F.col("line_index") > 0).drop("content", "line_index").hint("rebalance"))
 
 
+def loose_files(
+    spark: SparkSession, folder: str, target: str, charset: str = "UTF-8", sep: str = ","
+) -> DataFrame:
+    """The non-empty ``.csv`` and ``.xlsx`` files of an ordinary folder, as rows of ``import_files``.
+
+    A file's id is a hash of its path, so delivering the same folder again adds only new files.
+    """
+    files = spark.read.format("binaryFile").load(folder).select(
+        F.xxhash64("path").alias("file_id"),
+        F.substring_index("path", "/", -1).alias("file_name"),
+        F.lit(target).alias("target_table"),
+        F.lower(F.substring_index("path", ".", -1)).alias("file_format"),
+        F.lit(charset).alias("charset"),
+        F.lit(sep).alias("sep"),
+        F.col("modificationTime").alias("received_at"),
+        "content",
+    )
+    return files.where(is_wanted([target], FORMATS))
+
+
 class LandingFolder:
     """Delivers files to the folder at ``path``, and reads them from it."""
 

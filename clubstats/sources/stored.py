@@ -31,6 +31,12 @@ def in_range_of(rows: DataFrame, column: str) -> Column:
     return F.col(column).between(span["low"], span["high"])
 
 
+def _without_partitions(writes: Sequence[dict], partitions: Sequence[str]) -> list[dict]:
+    """Mark partitions as superseded in earlier writes, and drop a write that is known to hold no others."""
+    marked = [write | {"superseded": sorted({*write["superseded"], *partitions})} for write in writes]
+    return [write for write in marked if not write["partitions"] or set(write["partitions"]) - set(write["superseded"])]
+
+
 class StoredTable:
     """A table under ``path``, for one writer at a time.
 
@@ -84,7 +90,7 @@ class StoredTable:
 
     def replace_partitions(self, rows: DataFrame, values: Sequence[str]) -> "StoredTable":
         """Make ``rows`` the content of the given partitions. The others keep their files."""
-        return self._write(rows, keep=ALL_WRITES, superseded=values)
+        return self._write(rows, keep=ALL_WRITES, partitions=values)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> "StoredTable":
         """Add ``rows`` as the table's last write."""
@@ -122,7 +128,7 @@ class StoredTable:
         rows: DataFrame,
         keep: slice,
         batch_id: int | None = None,
-        superseded: Sequence[str] = (),
+        partitions: Sequence[str] = (),
         n_appends: int = 0,
     ) -> "StoredTable":
         """Write ``rows`` to a new folder, then list it after the writes to ``keep``."""
@@ -130,16 +136,17 @@ class StoredTable:
         old = before or {"writes": [], "partition_by": None, "batch_id": -1}
         if batch_id is not None and batch_id <= old["batch_id"]:
             return self
-        kept = [write | {"superseded": sorted({*write["superseded"], *superseded})} for write in old["writes"][keep]]
+        kept = _without_partitions(old["writes"][keep], partitions)
         if kept and (stored := StructType.fromJson(old["schema"]).simpleString()) != rows.schema.simpleString():
             raise SchemaMismatch(f"{self.path} holds {stored}, not {rows.schema.simpleString()}")
 
         folder, partition_by = f"data-{uuid.uuid4().hex}", old["partition_by"] if before else self.partition_by
         rows.write.parquet(f"{self.path}/{folder}", partitionBy=partition_by)
+        written = {"folder": folder, "n_appends": n_appends, "partitions": list(partitions), "superseded": []}
         record = {
             "schema": rows.schema.jsonValue(),
             "partition_by": partition_by,
-            "writes": [*kept, {"folder": folder, "superseded": [], "n_appends": n_appends}],
+            "writes": [*kept, written],
             "batch_id": old["batch_id"] if batch_id is None else batch_id,
         }
         self._manifest.add(record, after=before)

@@ -24,6 +24,13 @@ settings.register_profile(
 )
 settings.load_profile("spark")
 
+# The tests compile thousands of short-lived plans, which the optimizing JIT only slows down.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
+
+def pytest_addoption(parser):
+    parser.addoption("--thorough", action="store_true", help="also check every exact job on two further inputs")
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -32,8 +39,7 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "4",
             "spark.driver.memory": "4g",
-            # The tests compile thousands of short-lived plans, which the optimizing JIT only slows down.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
         },
     )
     session.sparkContext.setLogLevel("ERROR")

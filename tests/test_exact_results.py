@@ -1,4 +1,8 @@
-"""Every job with an exact result, against its SQL definition or its plain-Python version."""
+"""Every job with an exact result, against its SQL definition or its plain-Python version.
+
+Jobs run on the sample tables, and on awkward tables with nearly every group cut into slices. With
+``--thorough`` they also run on other awkward tables without slices, and on empty tables.
+"""
 
 import pytest
 
@@ -28,7 +32,11 @@ def results(request, pool, inputs):
     return {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
 
 
-@pytest.mark.parametrize("name", EXACT_JOBS)
-@pytest.mark.parametrize("tables", ["sample", "awkward", "sliced", "empty"])
+def pytest_generate_tests(metafunc):
+    further = ["awkward", "empty"] if metafunc.config.getoption("thorough", False) else []
+    metafunc.parametrize("tables", ["sample", "sliced", *further])
+    metafunc.parametrize("name", EXACT_JOBS)
+
+
 def test_result(name, tables, inputs, results):
     assert_right(name, results.pop((name, tables)).result(), data_dir=inputs[tables][1])

@@ -16,7 +16,7 @@ from clubstats.etl.layouts import FIELDS, LAYOUTS
 from clubstats.functions.parsing import split_csv
 from clubstats.session import prepare
 from clubstats.sources.database import Database
-from clubstats.sources.landing import LandingFolder
+from clubstats.sources.landing import LandingFolder, loose_files
 from clubstats.sources.stored import StoredTable
 from clubstats.sources.warehouse import Warehouse
 from tests.support.expected import assert_right
@@ -126,6 +126,20 @@ def test_cells_keep_their_column_in_every_form_and_broken_workbooks_are_reported
     assert tuples(unreadable.select("file_name")) == [(f"payments-{n}.xlsx",) for n in range(1, 6)]
 
 
+def test_an_ordinary_folder_is_delivered_once_and_migrated(spark, tmp_path, empty_dir, out):
+    exports = tmp_path / "exports"
+    exports.mkdir()
+    (exports / "socios 1.CSV").write_bytes("header\n1;Núñez;;;;\n".encode("latin-1"))
+    (exports / "more.xlsx").write_bytes(workbook([["2", "Øle"]]))
+    (exports / "notes.txt").write_text("not an import file")
+    landing = LandingFolder(spark, str(tmp_path / "landing"))
+    for _ in range(2):
+        landing.deliver(loose_files(spark, str(exports), "members", "ISO-8859-1", ";"))
+    assert tuples(landing.files(["members"]).select("file_name")) == [("more.xlsx",), ("socios 1.CSV",)]
+    jobs.migrate_database(spark, empty_dir, out, landing.path)
+    assert tuples(Warehouse(spark, out)["members"].select("member_id", "member_name")) == [(1, "Núñez"), (2, "Øle")]
+
+
 def test_rows_may_refer_to_members_that_the_same_run_loads(spark, tmp_path):
     files = [
         file(1, "payments", "csv", b"header\n1,500,,\n2,501,,\n"),

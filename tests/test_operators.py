@@ -80,14 +80,18 @@ def test_as_of(spark, strict, at_ten):
 
 
 @given(st.lists(st.tuples(st.integers(0, 30), st.sampled_from([2, -1, 0, 1, 3, 10**9])), min_size=15, max_size=30))
-def test_overlaps_are_found_as_pairs_and_as_shared_moments(slicing_spark, monkeypatch, spans):
+def test_overlaps_are_found_as_pairs_and_as_shared_moments(slicing_spark, pool, monkeypatch, spans):
     monkeypatch.setattr("clubstats.operators.skew.EXPANSION_BLOCK", 3)
     rows = [(n, 1, minute(start), minute(start + length)) for n, (start, length) in enumerate(spans)]
     expected = [(a[0], b[0]) for a, b in combinations(rows, 2) if max(a[2], b[2]) < min(a[3], b[3])]
     sessions = frame(slicing_spark, "schedules", "schedule_id space_id starts_at ends_at", rows)
 
-    assert tuples(intervals.overlapping_pairs(sessions, ["space_id"], "schedule_id").select("id_a", "id_b")) == expected
-    moments = tuples(intervals.crowded_moments(sessions, ["space_id"], "schedule_id").select("moment", "schedule_id"))
+    def found(operator, columns: list[str]) -> list[tuple]:
+        return tuples(operator(sessions, ["space_id"], "schedule_id").select(columns))
+
+    pairs = pool.submit(found, intervals.overlapping_pairs, ["id_a", "id_b"])
+    moments = found(intervals.crowded_moments, ["moment", "schedule_id"])
+    assert pairs.result() == expected
     crowds = [[row[1] for row in crowd] for _, crowd in groupby(moments, key=lambda row: row[0])]
     assert {pair for crowd in crowds for pair in combinations(crowd, 2)} == set(expected)
 
@@ -98,15 +102,16 @@ def test_identical_intervals_give_one_row_each_rather_than_all_pairs(spark):
     assert intervals.crowded_moments(sessions, ["space_id"], "schedule_id").count() == 500
 
 
-@pytest.mark.parametrize("job", [repair_timetable, allocate_seats])
 @pytest.mark.parametrize("session, length", [("spark", 3000), ("slicing_spark", 14)])
-def test_a_chain_in_which_each_decision_rests_on_the_last(request, tmp_path, job, session, length):
+def test_a_chain_in_which_each_decision_rests_on_the_last(request, pool, tmp_path, session, length):
     data_dir = write_tables(
         tmp_path,
         schedules=[dict(schedule_id=n, space_id=1, starts_at=minute(n), ends_at=minute(n + 2)) for n in range(length)],
         enrollments=[dict(enrollment_id=n, member_id=1, schedule_id=n) for n in range(length)],
     )
-    assert_right(job.__name__, job(request.getfixturevalue(session), data_dir).toArrow(), data_dir)
+    spark, jobs = request.getfixturevalue(session), [repair_timetable, allocate_seats]
+    for job, result in zip(jobs, pool.map(lambda job: job(spark, data_dir).toArrow(), jobs)):
+        assert_right(job.__name__, result, data_dir)
 
 
 def test_components_of_a_star_and_of_shuffled_and_very_long_chains(spark):

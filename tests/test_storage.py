@@ -17,6 +17,7 @@ from clubstats.billing.jobs import issue_missing_invoices
 from clubstats.model import MEMBERS, SchemaMismatch, UnknownTable
 from clubstats.people.jobs import delete_members
 from clubstats.plans.lineage import shared_folder
+from clubstats.session import prepare
 from clubstats.sources import stored
 from clubstats.sources.database import Database
 from clubstats.sources.folders import Manifest
@@ -109,19 +110,43 @@ def test_an_unknown_table_is_an_error(spark, out, name):
             tables[name]
 
 
-def months_read(rows) -> list[int]:
-    """How many month folders each scan of a finished query read."""
+def scanned(rows, metric: str) -> int:
+    """Run a query that is a single scan, and give one of the scan's metrics."""
     rows.collect()
-    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
-    return [leaves.apply(n).metrics().apply("numPartitions").value() for n in range(leaves.size())]
+    return rows._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply(metric).value()
 
 
 def test_a_date_lookup_reads_only_the_months_of_its_range(spark, sample_dir, out):
-    assert months_read(admin.payments_between(spark, sample_dir, out)) == [4]
-    assert months_read(admin.enrollments_between(spark, sample_dir, out, date(2023, 12, 31), date(2024, 2, 1))) == [2]
+    assert scanned(admin.payments_between(spark, sample_dir, out), "numPartitions") == 4
+    over_new_year = admin.enrollments_between(spark, sample_dir, out, date(2023, 12, 31), date(2024, 2, 1))
+    assert scanned(over_new_year, "numPartitions") == 2
     assert StoredTable(spark, f"{out}/payments_by_paid_on").read().count() == len(read_table(sample_dir, "payments"))
 
 
+def test_one_class_member_or_trainer_is_fetched_without_reading_most_others(spark, sample_dir):
+    # Without coalescing, the sample tables are written to many files, as large tables are.
+    session = prepare(spark.newSession())
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "12")
+    fetches = {
+        "schedules": admin.schedules_for_class(session, sample_dir, class_ids=[7]),
+        "payments": JOBS["member_statements"](session, sample_dir).where("member_id = 7"),
+        "enrollments": JOBS["trainer_rosters"](session, sample_dir).where("trainer_id = 7"),
+    }
+    for table, rows in fetches.items():
+        assert 0 < scanned(rows, "numOutputRows") < len(read_table(sample_dir, table)) / 3
+
+
+def test_a_partition_that_is_replaced_again_and_again_adds_no_writes(spark, out):
+    def rows(*parts: str):
+        return spark.range(1).select("id", F.explode(F.lit(list(parts))).alias("part"))
+
+    table = StoredTable(spark, out, partition_by="part").replace(rows("a", "b", "c"))
+    for _ in range(3):
+        table.replace_partitions(rows("b", "b"), ["b", "c"])
+    assert (table.n_writes(), tuples(table.read())) == (2, [(0, "a"), (0, "b"), (0, "b")])
+
+
 def test_many_wanted_classes_are_joined_instead_of_listed(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(layouts, "MAX_LISTED_CLASSES", 1)
     assert_right("schedules_for_class", admin.schedules_for_class(spark, awkward_dir).toArrow(), awkward_dir)

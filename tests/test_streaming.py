@@ -7,6 +7,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from clubstats.audit.logins import failure_counts
 from clubstats.sources.database import Database
@@ -87,6 +88,13 @@ def test_a_batch_that_dies_between_its_writes_counts_once(spark, awkward_dir, tm
     assert_right(name, JOBS[name](spark, feed.data_dir, feed.out_dir).toArrow(), awkward_dir)
 
 
+def test_an_empty_feed_gives_no_counts_but_a_missing_one_is_an_error(spark, empty_dir, tmp_path):
+    feed = Feed(tmp_path, empty_dir, ["audit_events"])
+    assert jobs.failed_login_counts(spark, feed.data_dir).isEmpty()
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        jobs.failed_login_counts(spark, str(tmp_path / "mistyped"))
+
+
 def test_a_running_stream_takes_files_one_by_one_as_they_arrive(spark, awkward_dir, tmp_path):
     feed = Feed(tmp_path, awkward_dir, ["change_log"])
     db = Database(spark, feed.data_dir)
