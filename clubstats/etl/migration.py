@@ -5,7 +5,7 @@ written copies. A rerun therefore reaches the same verdicts, and finds its rows
 """
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -15,7 +15,7 @@ from clubstats.etl import validation
 from clubstats.etl.layouts import LAYOUTS
 from clubstats.etl.staging import Staged, stage
 from clubstats.model import TABLES, table_spec
-from clubstats.plans.actions import for_each
+from clubstats.plans.actions import for_each, together
 from clubstats.sources.database import Database
 from clubstats.sources.landing import FORMATS, LandingFolder
 from clubstats.sources.stored import publish
@@ -64,21 +64,25 @@ def migrate(
     Beside the tables it writes ``staging``, ``verdicts/<target>`` and ``quarantine/<target>``.
     Tables that refer to no other are loaded first, so that the rest may refer to their new rows.
     """
-    warehouse = Warehouse(db.spark, out_dir)
-    staged = stage(landing, out_dir, targets, formats)
+    spark, warehouse = db.spark, Warehouse(db.spark, out_dir)
     known = {spec.name: db[spec.name] for spec in TABLES}
+    copying = (partial(warehouse.table(target).create_from, db[target]) for target in targets)
+    staged, *_ = together(spark, partial(stage, landing, out_dir, targets, formats), *copying)
 
     def load(target: str) -> DataFrame:
         judged = validation.check_against(validation.conform(staged.records, target), target, known)
         verdicts = publish(judged, out_dir, f"verdicts/{target}")
-        publish(validation.rejected_records(verdicts), out_dir, f"quarantine/{target}")
-        copy = warehouse.table(target).create_from(db[target])
-        copy.append_new(validation.accepted_rows(verdicts, target), table_spec(target).key)
+        accepted, rejected = validation.accepted_rows(verdicts, target), validation.rejected_records(verdicts)
+        together(
+            spark,
+            lambda: warehouse.table(target).append_new(accepted, table_spec(target).key),
+            lambda: publish(rejected, out_dir, f"quarantine/{target}"),
+        )
         return verdicts
 
     parents = [target for target in targets if not table_spec(target).references]
     children = [target for target in targets if target not in parents]
-    verdicts = dict(zip(parents, for_each(db.spark, load, parents)))
+    verdicts = dict(zip(parents, for_each(spark, load, parents)))
     known.update({target: warehouse[target] for target in parents})
-    verdicts.update(zip(children, for_each(db.spark, load, children)))
+    verdicts.update(zip(children, for_each(spark, load, children)))
     return Migration(staged, verdicts)

@@ -54,18 +54,21 @@ def csv_records(lines: DataFrame) -> DataFrame:
 
 def _workbook_records(landing: LandingFolder, targets: Sequence[str], sheet: str) -> DataFrame:
     """The non-empty rows below the header, and one row with a ``problem`` per unreadable workbook."""
-    rows = sheet_rows(landing.workbooks(targets), sheet, len(FIELDS))
-    problem = F.when(F.isnull("row_no"), "the file is empty or missing").otherwise(F.col("problem"))
+    files, workbooks = landing.files(targets, ["xlsx"]), landing.workbooks(targets)
+    unseen = files.join(workbooks, "file_id", "left_anti").select(
+        "file_id", F.lit("the file is empty or missing").alias("problem")
+    )
     return (
-        landing.files(targets, ["xlsx"])
-        .join(rows, "file_id", "left")
+        sheet_rows(workbooks, sheet, len(FIELDS))
+        .unionByName(unseen, allowMissingColumns=True)
+        .join(files, "file_id")
         .select(
             *FILE_DETAILS,
             "row_no",
             *_fields(F.col("row_no") > 1),
             F.lit(False).alias("malformed"),
             F.lit(None).cast("string").alias("raw_text"),
-            problem.alias("problem"),
+            "problem",
         )
         .where(F.coalesce(*FIELDS, "problem").isNotNull())
     )

@@ -30,7 +30,7 @@ class Features(NamedTuple):
 
 
 def classifier() -> LogisticRegression:
-    return LogisticRegression(regParam=0.001, maxIter=50, tol=1e-4)
+    return LogisticRegression(regParam=0.001, maxIter=25, tol=1e-4)
 
 
 def probability() -> Column:

@@ -3,6 +3,7 @@
 import sys
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -14,14 +15,18 @@ Result = TypeVar("Result")
 MAX_CONCURRENT_ACTIONS = 8
 
 
-def for_each(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent actions side by side, so that small tables don't wait for large ones."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        # Wrapped once per item, so that each action gets its own copy of the job properties.
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
 
 
+def for_each(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Run one action for all items side by side."""
+    return together(spark, *(partial(action, item) for item in items))
+
+
 def collect_if_small(rows: DataFrame, max_rows: int) -> list[Row] | None:
     """All of ``rows`` if there are at most ``max_rows``, else None."""
     fetched = rows.limit(max_rows + 1).collect()

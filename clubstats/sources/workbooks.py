@@ -30,8 +30,8 @@ ROW_SCHEMA = pa.schema(
 def sheet_rows(workbooks: DataFrame, sheet: str, width: int) -> DataFrame:
     """``row_no`` and the first ``width`` ``cells``, as stored text, of each row of the named sheet.
 
-    ``workbooks`` has ``file_id`` and ``content``. Each workbook also gives one row with ``row_no``
-    0, whose ``problem`` is null if it could be read. One that couldn't gives no other rows.
+    ``workbooks`` has ``file_id`` and ``content``. One that cannot be read to its end gives
+    a single row instead, which names the ``problem``.
     """
     decode = partial(shipped(_decode), sheet=sheet, width=width)
     return workbooks.select("file_id", "content").mapInArrow(
@@ -43,13 +43,11 @@ def _decode(batches: Iterator[pa.RecordBatch], sheet: str, width: int) -> Iterat
     for batch in batches:
         for file_id, content in zip(batch["file_id"].to_pylist(), batch["content"]):
             try:
-                rows, problem = list(_read_sheet(content.as_py(), sheet, width)), None
+                found = _read_sheet(content.as_py(), sheet, width)
+                rows = [{"file_id": file_id, "row_no": row_no, "cells": cells} for row_no, cells in found]
             except DAMAGE as error:
-                rows, problem = [], f"{type(error).__name__}: {error}"
-            numbers, cells = zip((0, None), *rows)
-            yield pa.record_batch(
-                [[file_id] * len(numbers), numbers, cells, [problem] * len(numbers)], schema=ROW_SCHEMA
-            )
+                rows = [{"file_id": file_id, "problem": f"{type(error).__name__}: {error}"}]
+            yield pa.RecordBatch.from_pylist(rows, ROW_SCHEMA)
 
 
 def _read_sheet(content: bytes, sheet: str, width: int) -> Iterator[tuple[int, list[str | None]]]:
