@@ -29,6 +29,11 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return out_dir or f"{shared_folder(spark)}/clubstats-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """The one folder for this application's intermediate tables. It holds no result, and can go when that ends."""
+    return f"{shared_folder(spark)}/scratch-{spark.sparkContext.applicationId}"
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, so that a lost executor cannot change them."""
     shared_folder(rows.sparkSession)
@@ -42,6 +47,6 @@ def next_pass(rows: DataFrame) -> DataFrame:
     that number would gain digits exponentially, until planning takes longer than the work.
     """
     spark = rows.sparkSession
-    path = output_folder(spark, None)
+    path = f"{scratch_folder(spark)}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -1,6 +1,7 @@
 """Spark session settings that the jobs rely on."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -39,15 +40,28 @@ def _sized_defaults(spark: SparkSession) -> dict[str, int]:
     }
 
 
-def prepare(spark: SparkSession) -> SparkSession:
+def prepare(spark: SparkSession, more_defaults: Mapping[str, str] | None = None) -> SparkSession:
     """Put the session in UTC, where all days and hours are defined, and apply the defaults."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    for key, value in (RUNTIME_DEFAULTS | _sized_defaults(spark)).items():
+    for key, value in {**RUNTIME_DEFAULTS, **_sized_defaults(spark), **(more_defaults or {})}.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give a setting a value for the length of a block, unless the session's owner has chosen one."""
+    if spark.conf.get(key, None) is not None:
+        yield
+        return
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)
+
+
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a prepared session. Without ``master``, the one given to spark-submit is used."""
     builder = SparkSession.builder.appName("clubstats").config(map={**STARTUP_DEFAULTS, **(settings or {})})

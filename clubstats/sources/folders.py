@@ -28,6 +28,10 @@ class Folder:
     def holds_file(self, name: str) -> bool:
         return self._files.isFile(self._child(name))
 
+    def size_of(self, name: str) -> int:
+        """The bytes of a file, or of all files in a subfolder."""
+        return self._files.getContentSummary(self._child(name)).getLength()
+
     def names(self, pattern: str, last: int | None = None) -> list[str]:
         """The names that match a glob pattern in ascending order, or only the ``last`` few."""
         found = self._files.globStatus(self._child(pattern)) or []
