@@ -1,13 +1,14 @@
 """Helpers for working on many texts at once inside a task."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from clubstats.llm.corpus import or_empty
 
@@ -15,6 +16,8 @@ from clubstats.llm.corpus import or_empty
 SLICE_BYTES = 1 << 18
 SLICE_ROWS = 512
 
+BATCH_BYTES = 4 << 20
+
 
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Consecutive runs of whole texts, each of about ``max_bytes`` and at most ``SLICE_ROWS`` rows."""
@@ -36,6 +39,31 @@ def map_texts(
     return F.arrow_udf(of_batch, result_type).asNondeterministic()(or_empty(text))
 
 
+def record_batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Rows in batches of about ``BATCH_BYTES``, for a task whose output is not bounded by its input."""
+    rows = iter(rows)
+    while True:
+        taken, n_bytes = [], 0
+        for row in rows:
+            taken.append(row)
+            n_bytes += sum(len(value) if isinstance(value, str | bytes) else 32 for value in row)
+            if n_bytes >= BATCH_BYTES:
+                break
+        if not taken:
+            return
+        yield pa.RecordBatch.from_struct_array(pa.array(taken, pa.struct(schema)))
+
+
+def map_rows(rows: DataFrame, task: Callable[[Iterator[tuple]], Iterable[tuple]], schema: pa.Schema) -> DataFrame:
+    """Stream each partition through ``task`` as tuples. Rows cross to Python and back in Arrow batches."""
+
+    def of_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tuples = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        return record_batches(task(tuples), schema)
+
+    return rows.mapInArrow(of_batches, from_arrow_schema(schema))
+
+
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string or binary array without nulls, and the offsets of its values in them."""
     _, offsets, data = texts.buffers()

@@ -1,11 +1,123 @@
 """Jobs that apply each training-data operator to a whole table of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+from collections.abc import Sequence
 
-from clubstats.llm import jaccard_join
-from clubstats.llm.corpus import read_table
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from clubstats.llm import jaccard_join, language, main_text, mixing, pieces, quality
+from clubstats.llm.corpus import or_empty, read_spread, read_table
+from clubstats.llm.pii import detection
+from clubstats.llm.pii.patterns import PATTERN_KINDS
+from clubstats.llm.sharding import ShardSet, document_bytes
+from clubstats.llm.warc.archive import Archive
+from clubstats.llm.warc.records import payload_digest
+from clubstats.plans.lineage import output_folder
+
+# The standard mix: the weights that sources get in turn, its size against the corpus, and the most passes over a source.
+MIX_WEIGHTS = (5, 2, 1)
+MIX_BUDGET = 1.5
+MIX_MAX_REPEATS = 2.0
+
+
+def _listed(spans: str) -> Column:
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+
+
+def _n_of_kind(kind: str) -> Column:
+    return F.size(F.filter("pattern_spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the spans of personal data in each document, with counts and a digest of those of fixed form."""
+    found = detection.find_personal_data(read_spread(spark, data_dir, "documents"), detection.standard_model(spark))
+    return found.select(
+        "doc_id",
+        *map(_n_of_kind, PATTERN_KINDS),
+        F.sha2(_listed("pattern_spans"), 256).alias("base_sha256"),
+        _listed("spans").alias("spans"),
+    )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each document's words, symbols and repeats, and reject the outliers of each language and source."""
+    return quality.quality_verdicts(read_spread(spark, data_dir, "documents"))
+
+
+def archive_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the pages to an indexed web archive, then look each one up and describe what is read back."""
+    archive = Archive(spark, f"{output_folder(spark, out_dir)}/archive").write(read_spread(spark, data_dir, "pages"))
+    return archive.fetch(archive.captures_of_urls(read_table(spark, data_dir, "pages"))).select(
+        "page_id",
+        F.length("payload").cast("long").alias("payload_bytes"),
+        payload_digest(F.col("payload")).alias("payload_digest"),
+        "record_type",
+        "refers_to",
+    )
+
+
+def shard_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None, n_shards: int = 8) -> DataFrame:
+    """Write the documents to shards of near-equal bytes, and list each one's shard and ``slot`` in it as stored.
+
+    With the same ``out_dir`` again, the stored map is edited, so that few documents change their shard.
+    Where they would go with one more depends on the data, so ``grown_shard`` is null.
+    """
+    shards = ShardSet(spark, f"{output_folder(spark, out_dir)}/shards")
+    return shards.write(read_table(spark, data_dir, "documents"), n_shards).read().select(
+        "doc_id",
+        document_bytes().alias("size"),
+        F.crc32(or_empty()).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        F.col("position").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that share three quarters of their five-word shingles, missing no link."""
     return jaccard_join.similar_groups(read_table(spark, data_dir, "documents"))
+
+
+def mix_sources(
+    spark: SparkSession,
+    data_dir: str,
+    weights: Sequence[int] = MIX_WEIGHTS,
+    budget: float = MIX_BUDGET,
+    max_repeats: float = MIX_MAX_REPEATS,
+) -> DataFrame:
+    """Decide how often each document is taken, so that the sources share ``budget`` times all words by weight."""
+    documents = read_spread(spark, data_dir, "documents")
+    return mixing.allot(documents, mixing.repeating_weights(weights), [budget], max_repeats).drop("budget")
+
+
+def identify_languages(spark: SparkSession, data_dir: str, n_folds: int = 5) -> DataFrame:
+    """Learn language profiles from all folds of the documents but one, and predict every document's language."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(0)
+    documents = read_spread(spark, data_dir, "documents")
+    identified = language.identify(documents, language.learn_profiles(documents.where(~held_out)))
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def _ids_sha256(lists: pa.Array) -> pa.Array:
+    return pa.array([hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists], pa.string())
+
+
+def tokenize_documents(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Encode each document with a SentencePiece model and decode it again; give the count and digests of both."""
+    vocabulary = pieces.load_vocabulary(model_path)
+    encoded = pieces.encode(read_spread(spark, data_dir, "documents"), vocabulary)
+    return pieces.decode(encoded, vocabulary).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.arrow_udf(_ids_sha256, "string")("ids").alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract each page's article from the container that its host's pages agree on."""
+    extracted = main_text.extract(read_spread(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

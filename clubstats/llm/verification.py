@@ -12,15 +12,16 @@ group without joining it are checked against all of its blocks.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import groupby, islice, pairwise
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from clubstats.llm.arrays import ranges, slices, value_counts
+from clubstats.llm.arrays import ranges, record_batches, slices, value_counts
 from clubstats.llm.corpus import stored
 from clubstats.llm.shingles import Similarity, shingle_sets
 from clubstats.operators.graphs import connected_components
@@ -33,7 +34,7 @@ ROW_BYTES = 256
 # Buckets up to this size are gathered into lists, to drop those that repeat another's members.
 SMALL_BUCKET = 32
 
-ROWS_PER_BATCH = 10_000
+LABELS = pa.schema(dict.fromkeys(("block", "text_id", "label"), pa.int64()))
 
 
 class Entry(NamedTuple):
@@ -114,13 +115,10 @@ def _compare_in_blocks(rows: DataFrame, compare: Comparison, similarity: Similar
             probes = (probe for _, side in sides for probe in side)
             yield from ((name, *found) for found in compare(block, probes))
 
-    def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = labels(batches)
-        while some := list(islice(found, ROWS_PER_BATCH)):
-            yield pa.record_batch([pa.array(column) for column in zip(*some)], ["block", "text_id", "label"])
-
     dealt = rows.select(*keys, "text").repartition(shuffle_width(rows.sparkSession), "block")
-    return dealt.sortWithinPartitions(*keys).mapInArrow(task, "block long, text_id long, label long")
+    return dealt.sortWithinPartitions(*keys).mapInArrow(
+        lambda batches: record_batches(labels(batches), LABELS), from_arrow_schema(LABELS)
+    )
 
 
 def _distinct_buckets(buckets: DataFrame) -> DataFrame:
