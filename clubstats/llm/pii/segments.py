@@ -5,7 +5,6 @@ spelled-out @, or a capitalized word after another one or after a title. Other t
 """
 
 import re
-import sys
 import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -17,12 +16,12 @@ from clubstats.llm.pii.words import TITLES, WORD_CLASSES
 
 MAX_TOKENS = 12
 CONTEXT_TOKENS = 3
-FEATURE_BITS = 16
+FEATURE_BITS = 18
 
 
 def _letters_that(test) -> str:
     """The letters of the basic plane that pass a test, for a class of a regular expression."""
-    return "".join(filter(test, map(chr, range(min(sys.maxunicode, 0xD7FF)))))
+    return "".join(filter(test, map(chr, range(0xD800))))
 
 
 UPPER, LOWER = _letters_that(str.isupper), _letters_that(str.islower)
@@ -162,6 +161,7 @@ class Tokens:
             (shape[first - 1], is_glued[first], is_glued[first] & is_glued[first - 1]),
             (shape[end], is_glued[end], is_glued[end] & is_glued[end + 1] & self._traits["is_alnum"][end + 1]),
             (word_class[end],),
+            *((word[token],) for token in (first - 1, first, last, end)),
         )
         hashes = np.empty((len(first), len(templates)), np.uint64)
         for number, parts in enumerate(templates):
