@@ -1,7 +1,8 @@
 """From a landing folder to loaded tables, with an account of every record.
 
-Records are judged against the live tables, which a migration never changes, and loaded into
-written copies. A rerun therefore reaches the same verdicts, and finds its rows already there.
+A migration never changes the live tables. Its first run copies them, and each run judges all landed
+records against those opening copies, then puts its accepted rows in place of any earlier run's. So the
+tables always agree with the last report, in whatever order and over however many runs the files came.
 """
 
 from collections.abc import Mapping, Sequence
@@ -18,7 +19,7 @@ from clubstats.model import TABLES, table_spec
 from clubstats.plans.actions import for_each, together
 from clubstats.sources.database import Database
 from clubstats.sources.landing import FORMATS, LandingFolder
-from clubstats.sources.stored import publish
+from clubstats.sources.stored import FIRST_WRITE, publish
 from clubstats.sources.warehouse import Warehouse
 
 OUTCOMES = ("loaded", *validation.REJECT_REASONS)
@@ -65,9 +66,10 @@ def migrate(
     Tables that refer to no other are loaded first, so that the rest may refer to their new rows.
     """
     spark, warehouse = db.spark, Warehouse(db.spark, out_dir)
-    known = {spec.name: db[spec.name] for spec in TABLES}
     copying = (partial(warehouse.table(target).create_from, db[target]) for target in targets)
     staged, *_ = together(spark, partial(stage, landing, out_dir, targets, formats), *copying)
+    known = {spec.name: db[spec.name] for spec in TABLES}
+    known.update({target: warehouse.table(target).read(FIRST_WRITE) for target in targets})
 
     def load(target: str) -> DataFrame:
         judged = validation.check_against(validation.conform(staged.records, target), target, known)
@@ -75,7 +77,7 @@ def migrate(
         accepted, rejected = validation.accepted_rows(verdicts, target), validation.rejected_records(verdicts)
         together(
             spark,
-            lambda: warehouse.table(target).append_new(accepted, table_spec(target).key),
+            lambda: warehouse.table(target).replace_appends(accepted),
             lambda: publish(rejected, out_dir, f"quarantine/{target}"),
         )
         return verdicts

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clubstats.etl.layouts import DATA_SHEET, FIELDS, LAYOUTS
-from clubstats.functions.parsing import split_csv
+from clubstats.functions.parsing import is_known_charset, split_csv
 from clubstats.functions.text import empty_to_null
 from clubstats.sources.landing import FORMATS, LandingFolder
 from clubstats.sources.stored import publish
@@ -52,6 +52,17 @@ def csv_records(lines: DataFrame) -> DataFrame:
     )
 
 
+def undecodable(files: DataFrame) -> DataFrame:
+    """The CSV files whose charset is unknown, each with its ``problem``."""
+    problem = F.concat(F.lit("unknown charset "), "charset").alias("problem")
+    return files.where(~is_known_charset(F.col("charset"))).select(*FILE_DETAILS, problem)
+
+
+def _csv_file_records(landing: LandingFolder, targets: Sequence[str]) -> DataFrame:
+    unreadable = undecodable(landing.files(targets, ["csv"]))
+    return csv_records(landing.csv_lines(targets)).unionByName(unreadable, allowMissingColumns=True)
+
+
 def _workbook_records(landing: LandingFolder, targets: Sequence[str], sheet: str) -> DataFrame:
     """The non-empty rows below the header, and one row with a ``problem`` per unreadable workbook."""
     files, workbooks = landing.files(targets, ["xlsx"]), landing.workbooks(targets)
@@ -81,15 +92,16 @@ def stage(
     formats: Sequence[str] = FORMATS,
     sheet: str = DATA_SHEET,
 ) -> Staged:
-    """Parse the landed files once into the table ``staging``, and list the ``unreadable_files``."""
+    """Parse the landed files once into the table ``staging``, and list the ``unreadable_files``.
+
+    A file that breaks midway has no records: those read up to there stay in ``staging`` only.
+    """
     readers = {
-        "csv": lambda: csv_records(landing.csv_lines(targets)),
+        "csv": lambda: _csv_file_records(landing, targets),
         "xlsx": lambda: _workbook_records(landing, targets, sheet),
     }
     parsed = publish(reduce(DataFrame.unionByName, (readers[name]() for name in formats)), out_dir, "staging")
     unreadable = parsed.where(F.isnotnull("problem")).select(*FILE_DETAILS, F.col("problem").alias("reason"))
-    return Staged(
-        files=landing.files(targets, formats),
-        records=parsed.where(F.isnull("problem")).drop("problem"),
-        unreadable_files=publish(unreadable, out_dir, "quarantine/unreadable_files"),
-    )
+    unreadable = publish(unreadable, out_dir, "quarantine/unreadable_files")
+    records = parsed.drop("problem").join(unreadable, "file_id", "left_anti")
+    return Staged(landing.files(targets, formats), records, unreadable)

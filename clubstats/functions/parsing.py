@@ -9,6 +9,9 @@ from clubstats.model import MONEY
 # Day 0 of spreadsheet date serials.
 SERIAL_EPOCH = "1899-12-30"
 
+# The charsets that Spark decodes, and in which a line can be told without decoding.
+CHARSETS = ("UTF-8", "ISO-8859-1", "US-ASCII")
+
 # What stands between the quotes of a CSV field. Nothing backtracks, so a field may be of any length.
 QUOTED_TEXT = '[^"]*+(?:""[^"]*+)*+'
 
@@ -37,11 +40,19 @@ def parse_money(text: Column) -> Column:
     return to_mills.try_cast(MONEY)
 
 
+def _charset_name(charset: Column) -> Column:
+    return F.upper(F.coalesce(charset, F.lit("UTF-8")))
+
+
+def is_known_charset(charset: Column) -> Column:
+    """Whether ``decode_text`` can read it. Null means UTF-8."""
+    return _charset_name(charset).isin(*CHARSETS)
+
+
 def decode_text(content: Column, charset: Column) -> Column:
-    """Bytes as text. A null charset means UTF-8, in which invalid bytes become U+FFFD."""
-    is_utf8 = F.upper(F.coalesce(charset, F.lit("UTF-8"))) == "UTF-8"
-    return F.when(is_utf8, F.make_valid_utf8(content.cast("string"))).otherwise(
-        F.call_function("decode", content, charset)
+    """Bytes as text, with U+FFFD for those that are invalid. Null if the charset is unknown."""
+    return F.when(_charset_name(charset) == "ISO-8859-1", F.decode(content, "ISO-8859-1")).when(
+        is_known_charset(charset), F.make_valid_utf8(content.cast("string"))
     )
 
 

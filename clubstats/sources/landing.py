@@ -34,6 +34,10 @@ WHOLE_LINES = {
     "escape": "␂",
 }
 
+# A file's first line is its header, even if it is blank. Spark would pass over a blank one and drop a record
+# instead, so a header that begins with white space lands with this before it.
+HEADER_MARK = b"-"
+
 
 def _file_id() -> Column:
     return F.substring_index("_metadata.file_name", ".", 1).try_cast("long").alias("file_id")
@@ -131,6 +135,8 @@ def _write_files(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.Re
             draft = f"{folder}/_draft-{uuid.uuid4().hex}"
             storage.create_dir(folder)
             with storage.open_output_stream(draft) as stream:
+                if file["file_format"] == "csv" and file["content"][:1] <= b" ":
+                    stream.write(HEADER_MARK)
                 stream.write(file["content"])
             storage.move(draft, f"{folder}/{file['file_id']}.{file['file_format']}")
         yield batch.drop_columns("content")

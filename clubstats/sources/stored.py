@@ -24,11 +24,17 @@ ALL_WRITES, FIRST_WRITE, LATER_WRITES, LAST_WRITE = slice(None), slice(1), slice
 # few folders, while each row is rewritten only a few times.
 APPENDS_PER_FOLD = 16
 
+# A sorted table has pages of so many rows. A filter on its first sort column reads only the pages that it needs.
+SORTED_PAGE_ROWS = 500
 
-def in_range_of(rows: DataFrame, column: str) -> Column:
-    """Whether ``column`` is within the range that it spans in ``rows``: a filter that lets a scan skip files."""
+
+def in_range_of(rows: DataFrame, column: str, first: str | None = None, last: str | None = None) -> Column:
+    """Whether ``column`` is within the range that it spans in ``rows``: a filter that lets a scan skip files.
+
+    With ``first`` and ``last``, it is whether the span between those two columns touches that range.
+    """
     [span] = rows.agg(F.min(column).alias("low"), F.max(column).alias("high")).toArrow().to_pylist()
-    return F.col(column).between(span["low"], span["high"])
+    return (F.col(last or column) >= span["low"]) & (F.col(first or column) <= span["high"])
 
 
 def _without_partitions(writes: Sequence[dict], partitions: Sequence[str]) -> list[dict]:
@@ -41,12 +47,14 @@ class StoredTable:
     """A table under ``path``, for one writer at a time.
 
     With ``partition_by``, a text column without nulls, each of its values gets its own folder.
+    With ``sort_by`` instead, each file is sorted for lookups.
     A write that carries a stream's ``batch_id`` is skipped if the table already holds that batch.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None, sort_by: Sequence[str] = ()):
         self.spark = spark
         self.path = path
+        self.sort_by = sort_by
         self.partition_by = partition_by
         self._manifest = Manifest(spark, path)
 
@@ -92,6 +100,10 @@ class StoredTable:
         """Make ``rows`` the content of the given partitions. The others keep their files."""
         return self._write(rows, keep=ALL_WRITES, partitions=values)
 
+    def replace_appends(self, rows: DataFrame) -> "StoredTable":
+        """Put ``rows`` in place of all writes but the first."""
+        return self._write(rows, keep=FIRST_WRITE)
+
     def append(self, rows: DataFrame, batch_id: int | None = None) -> "StoredTable":
         """Add ``rows`` as the table's last write."""
         self._fold_appends()
@@ -141,7 +153,11 @@ class StoredTable:
             raise SchemaMismatch(f"{self.path} holds {stored}, not {rows.schema.simpleString()}")
 
         folder, partition_by = f"data-{uuid.uuid4().hex}", old["partition_by"] if before else self.partition_by
-        rows.write.parquet(f"{self.path}/{folder}", partitionBy=partition_by)
+        writer = rows.write
+        if self.sort_by:
+            writer = rows.sortWithinPartitions(*self.sort_by).write
+            writer.option("parquet.page.row.count.limit", SORTED_PAGE_ROWS)
+        writer.parquet(f"{self.path}/{folder}", partitionBy=partition_by)
         written = {"folder": folder, "n_appends": n_appends, "partitions": list(partitions), "superseded": []}
         record = {
             "schema": rows.schema.jsonValue(),

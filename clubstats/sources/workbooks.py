@@ -6,6 +6,7 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 from functools import partial
+from itertools import islice
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -13,8 +14,7 @@ from pyspark.sql import DataFrame
 
 from clubstats.plans.actions import shipped
 
-# A workbook that unpacks to more than this is reported instead of exhausting an executor's memory.
-MAX_UNPACKED_BYTES = 2**31
+ROWS_PER_BATCH = 10_000
 
 # What a cut-off, encrypted or foreign file raises somewhere between the archive and the cell.
 DAMAGE = (
@@ -30,8 +30,9 @@ ROW_SCHEMA = pa.schema(
 def sheet_rows(workbooks: DataFrame, sheet: str, width: int) -> DataFrame:
     """``row_no`` and the first ``width`` ``cells``, as stored text, of each row of the named sheet.
 
-    ``workbooks`` has ``file_id`` and ``content``. One that cannot be read to its end gives
-    a single row instead, which names the ``problem``.
+    ``workbooks`` has ``file_id`` and ``content``. One that cannot be read to its end gives the rows up
+    to there, and then one that names the ``problem``. A task holds one file and its shared strings;
+    the rows of a sheet of any size are streamed.
     """
     decode = partial(shipped(_decode), sheet=sheet, width=width)
     return workbooks.select("file_id", "content").mapInArrow(
@@ -40,20 +41,22 @@ def sheet_rows(workbooks: DataFrame, sheet: str, width: int) -> DataFrame:
 
 
 def _decode(batches: Iterator[pa.RecordBatch], sheet: str, width: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for file_id, content in zip(batch["file_id"].to_pylist(), batch["content"]):
-            try:
-                found = _read_sheet(content.as_py(), sheet, width)
-                rows = [{"file_id": file_id, "row_no": row_no, "cells": cells} for row_no, cells in found]
-            except DAMAGE as error:
-                rows = [{"file_id": file_id, "problem": f"{type(error).__name__}: {error}"}]
-            yield pa.RecordBatch.from_pylist(rows, ROW_SCHEMA)
+    files = (file for batch in batches for file in zip(batch["file_id"].to_pylist(), batch["content"]))
+    rows = (row for file_id, content in files for row in _file_rows(file_id, content.as_py(), sheet, width))
+    while some := list(islice(rows, ROWS_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(some, ROW_SCHEMA)
+
+
+def _file_rows(file_id: int, content: bytes, sheet: str, width: int) -> Iterator[dict]:
+    try:
+        for row_no, cells in _read_sheet(content, sheet, width):
+            yield {"file_id": file_id, "row_no": row_no, "cells": cells}
+    except DAMAGE as error:
+        yield {"file_id": file_id, "problem": f"{type(error).__name__}: {error}"}
 
 
 def _read_sheet(content: bytes, sheet: str, width: int) -> Iterator[tuple[int, list[str | None]]]:
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        if sum(part.file_size for part in archive.infolist()) > MAX_UNPACKED_BYTES:
-            raise ValueError("too large when unpacked")
         sheet_part, string_parts = _find_parts(archive, sheet)
         shared = [_rich_text(item) for part in string_parts for item in _elements(archive, part, "si")]
         row_no = 0

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clubstats.analytics.revenue import revenue_series
 from clubstats.etl.layouts import LAYOUTS
-from clubstats.etl.staging import csv_records
+from clubstats.etl.staging import csv_records, undecodable
 from clubstats.etl.validation import conform, is_accepted, rejected_records
 from clubstats.functions.numbers import money_sum
 from clubstats.functions.periods import period_start
@@ -93,7 +93,7 @@ class PaymentImports(BatchwiseTable):
     """A copy of payments into which a stream of CSV ``import_files`` is upserted.
 
     The file received last wins, so a corrected file replaces its original in whichever order the
-    two are picked up. Rejected records go to ``quarantine``.
+    two are picked up. Rejected records and unreadable files go to ``quarantine``.
     """
 
     def __init__(self, root: str, payments: DataFrame):
@@ -108,7 +108,8 @@ class PaymentImports(BatchwiseTable):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         staged = materialize(csv_records(csv_lines_of(batch)))
         records = materialize(conform(staged, PAYMENTS.name, unique_within=["file_id"]))
-        self.quarantine.append(rejected_records(records), batch_id)
+        unreadable = undecodable(batch).select("file_id", "file_name", F.col("problem").alias("reason"))
+        self.quarantine.append(rejected_records(records).unionByName(unreadable, allowMissingColumns=True), batch_id)
         imported = LAYOUTS[PAYMENTS.name]
         accepted = records.where(is_accepted()).select(
             *imported, F.struct("received_at", "file_id").alias(VERSION), F.lit(False).alias(DELETED)

@@ -2,6 +2,7 @@
 
 import csv
 import io
+import zipfile
 from collections import Counter
 from datetime import date
 from decimal import Decimal
@@ -15,13 +16,15 @@ from clubstats.etl import jobs
 from clubstats.etl.layouts import FIELDS, LAYOUTS
 from clubstats.functions.parsing import split_csv
 from clubstats.session import prepare
+from clubstats.sources import workbooks
 from clubstats.sources.database import Database
 from clubstats.sources.landing import LandingFolder, loose_files
 from clubstats.sources.stored import StoredTable
 from clubstats.sources.warehouse import Warehouse
+from clubstats.streaming.jobs import import_payments_stream
 from tests.support.expected import assert_right
 from tests.support.stops import stopped_before_commit
-from tests.support.tables import assert_same_rows, read_table, tuples, utc, write_tables
+from tests.support.tables import arrow_table, assert_same_rows, read_table, tuples, utc, write_tables
 from tests.support.workbooks import pack, workbook
 
 
@@ -165,3 +168,46 @@ def test_a_stopped_migration_resumes_to_the_same_report_and_loads_nothing_twice(
         assert loaded[target]
         assert Warehouse(spark, out)[target].count() == len(read_table(awkward_dir, target)) + loaded[target]
         assert StoredTable(spark, f"{out}/quarantine/{target}").read().count() == rejected[target]
+
+
+def test_files_delivered_in_any_order_or_at_once_give_the_same_tables(spark, pool, empty_dir, tmp_path):
+    first = [file(1, "members", "csv", b"h\n500,,,,,\n501,,,,,"), file(2, "payments", "csv", b"h\n7,501,,\n8,500,,\n9,502,,")]
+    second = [file(3, "members", "csv", b"h\n500,,,,,\n502,,,,,"), file(4, "payments", "csv", b"h\n7,501,,")]
+
+    def migrated(number: int, deliveries: list[list[dict]]) -> list[list[tuple]]:
+        out = str(tmp_path / str(number))
+        landing = LandingFolder(spark, f"{out}/landing")
+        for files in deliveries:
+            landing.deliver(spark.createDataFrame(arrow_table("import_files", files)))
+            report = jobs.migrate_database(spark, empty_dir, out, landing.path)
+        keys = [Warehouse(spark, out)[target].select(fields[0]) for target, fields in LAYOUTS.items()]
+        quarantine = [StoredTable(spark, f"{out}/quarantine/{target}").read() for target in LAYOUTS]
+        return [tuples(table) for table in (*keys, *quarantine, report)]
+
+    at_once, *others = pool.map(migrated, range(3), [[first + second], [first, second], [second, first]])
+    assert at_once[:3] == [[(501,), (502,)], [(9,)], []]
+    assert others == [at_once, at_once]
+
+
+def test_batch_and_stream_agree_on_blank_headers_and_unknown_charsets(spark, tmp_path, out):
+    files = [
+        file(1, "payments", "csv", b"\n7,1,,\n8,1,,\n"),
+        file(2, "payments", "csv", b" \r\n\r\n9,1,,\r\n"),
+        file(3, "payments", "csv", b"header\n10,1,,\n", charset="windows-1252"),
+    ]
+    data_dir = write_tables(tmp_path / "data", import_files=files)
+    assert tuples(jobs.ingest_csv(spark, data_dir, out).select("field_1")) == [("7",), ("8",), ("9",)]
+    assert tuples(import_payments_stream(spark, data_dir, out).select("payment_id")) == [(7,), (8,), (9,)]
+    for table in ("quarantine/unreadable_files", "import_payments_stream/quarantine"):
+        listed = StoredTable(spark, f"{out}/{table}").read().select("file_id", "reason")
+        assert tuples(listed) == [(3, "unknown charset windows-1252")]
+
+
+def test_a_workbook_of_any_size_is_decoded_in_bounded_batches(monkeypatch):
+    content = io.BytesIO(workbook([[str(n)] for n in range(24)]))
+    with zipfile.ZipFile(content, "a") as archive:
+        archive.writestr("xl/media/image1.png", b"")
+        archive.getinfo("xl/media/image1.png").file_size = 2**40
+    monkeypatch.setattr(workbooks, "ROWS_PER_BATCH", 10)
+    batches = list(workbooks._decode([pa.record_batch({"file_id": [1], "content": [content.getvalue()]})], "Datos", 1))
+    assert [(batch.num_rows, batch["problem"].null_count) for batch in batches] == [(10, 10), (10, 10), (5, 5)]
