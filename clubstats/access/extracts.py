@@ -1,5 +1,8 @@
 """The rows and columns that each role receives."""
 
+from collections.abc import Iterable
+from dataclasses import asdict
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +13,7 @@ from clubstats.model import TABLES, table_spec
 from clubstats.plans.actions import for_each
 from clubstats.sources.clustered import clustered
 from clubstats.sources.database import Database
+from clubstats.sources.folders import Folder, Manifest
 from clubstats.sources.stored import StoredTable
 
 # In rows that are given to one trainer only: that trainer's id.
@@ -24,6 +28,10 @@ MANIFEST_SCHEMA = pa.schema({
 })
 
 
+class StaleExtracts(AccessDenied):
+    """Folders of an earlier run hold more than the policy now grants."""
+
+
 def _own_rows(db: Database, table: str) -> DataFrame:
     """A table's rows, once for each known trainer to whose sessions they belong."""
     sessions = db["schedules"].join(db["trainers"], "trainer_id", "left_semi").withColumn(
@@ -58,7 +66,11 @@ def for_principal(view: DataFrame, principal_id: int | None) -> DataFrame:
 
 
 class RoleExtracts:
-    """Written views under ``<root>/<role>/<table>``, so that folder permissions can follow roles."""
+    """Written views under ``<root>/<role>/<table>``, so that folder permissions can follow roles.
+
+    Files of earlier runs stay readable to their role. So once a policy takes something away, nothing is
+    published until the folders that hold it have been removed; ``StaleExtracts`` names them.
+    """
 
     def __init__(self, spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY):
         self.spark = spark
@@ -69,12 +81,28 @@ class RoleExtracts:
         grant_for(self.policy, role, table)
         return StoredTable(self.spark, f"{self.root}/{role}/{table_spec(table).name}")
 
+    def _grants(self, role: str, table: str) -> Manifest:
+        """The grants under which an extract has been written. Each covers those before it."""
+        return Manifest(self.spark, f"{self.root}/{role}/{table}/grants")
+
+    def _refuse_stale(self, pairs: Iterable[tuple[str, str]]) -> None:
+        def is_stale(role: str, table: str) -> bool:
+            grant, last = find_grant(self.policy, role, table), self._grants(role, table).latest()
+            return grant is None or not grant.covers(Grant(**last["grant"]) if last else Grant())
+
+        if stale := [f"{self.root}/{role}/{table}" for role, table in pairs if is_stale(role, table)]:
+            raise StaleExtracts(f"remove these folders, which hold more than the policy grants: {', '.join(stale)}")
+
     def fetch(self, role: str, table: str, principal_id: int | None = None) -> DataFrame:
         """One written extract, or one trainer's part of it."""
-        return for_principal(self._table(role, table).read(), principal_id)
+        rows = self._table(role, table).read()
+        self._refuse_stale([(role, table_spec(table).name)])
+        return for_principal(rows, principal_id)
 
     def write(self, db: Database) -> DataFrame:
         """Write every granted extract. Returns a row per role and table, counted on what was written."""
+        folder = Folder(self.spark, self.root)
+        self._refuse_stale((role, table) for role in folder.names("*") for table in folder.names(f"{role}/*"))
 
         def entry(pair: tuple[str, str]) -> dict:
             role, table = pair
@@ -89,6 +117,8 @@ class RoleExtracts:
         view = role_view(db, role, table, self.policy)
         if grant.own_rows:
             view = clustered(view, sort_by=view.columns[:2])
+        grants = self._grants(role, table)
+        grants.add({"grant": asdict(grant)}, after=grants.latest())
         written = self._table(role, table).replace(view).read().drop(RECIPIENT)
         return written.count(), len(written.columns)
 

@@ -22,6 +22,15 @@ class Grant:
     own_rows: bool = False
     columns: Mapping[str, Rule] | None = None
 
+    def covers(self, other: "Grant") -> bool:
+        """Whether it gives at least the rows and columns that ``other`` does."""
+        if self.own_rows and not other.own_rows:
+            return False
+        if self.columns is None or other.columns is None:
+            return self.columns is None
+        given = set(self.columns.values())
+        return all((source, method) in given or Rule(source) in given for source, method in other.columns.values())
+
 
 # Per role, the grant on each table. ``OTHER_TABLES`` stands for those it doesn't name; None denies.
 Policy = Mapping[str, Mapping[str, Grant | None]]

@@ -2,10 +2,11 @@
 
 import hashlib
 from datetime import date
+from pathlib import Path
 
 import pytest
 
-from clubstats.access.extracts import RoleExtracts, role_view
+from clubstats.access.extracts import RoleExtracts, StaleExtracts, role_view
 from clubstats.access.masking import ANALYST_RULES, Rule, mask
 from clubstats.access.policy import AccessDenied, Grant
 from clubstats.access.violations import role_violations
@@ -45,6 +46,21 @@ def test_a_trainer_receives_only_their_own_rows_with_masked_members(spark, db, o
         extracts.fetch("manager", "salaries")
 
 
+def test_nothing_is_published_while_an_earlier_extract_holds_what_is_now_denied(spark, db, out):
+    names, plans = {"name": Rule("member_name")}, {"plan": Rule("segment")}
+    for widening in (Grant(True, names), Grant(columns=names), Grant(columns=names | plans), Grant(columns=names | plans)):
+        RoleExtracts(spark, out, {"reception": {"members": widening}}).write(db)
+    for narrower in (None, Grant(columns=plans), Grant(True, names | plans)):
+        extracts = RoleExtracts(spark, out, {"reception": {"members": narrower}})
+        with pytest.raises(StaleExtracts, match="reception/members"):
+            extracts.write(db)
+        with pytest.raises(AccessDenied):
+            extracts.fetch("reception", "members", 7)
+    with pytest.raises(StaleExtracts, match="reception/members"):
+        RoleExtracts(spark, out, {"manager": {"classes": Grant()}}).write(db)
+    assert [path.name for path in Path(out).iterdir()] == ["reception"]
+
+
 def test_no_role_receives_the_feeds(db):
     with pytest.raises(AccessDenied):
         role_view(db, "manager", "audit_events")
