@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clubstats.operators.admission import first_rivals, refused_items
-from clubstats.operators.intervals import crowded_moments
+from clubstats.operators.admission import TURN, first_rivals, refused_items
+from clubstats.operators.intervals import crowded_blocks
 from clubstats.operators.ordered import OrderedGroups, in_order, position, total
 from clubstats.operators.skew import lookup
 from clubstats.plans.lineage import materialize
@@ -77,13 +77,13 @@ def allocate_seats(enrollments: DataFrame, schedules: DataFrame) -> DataFrame:
         .select("turn.*", "member_id", "schedule_id", "starts_at", "ends_at", "capacity")
     )
 
-    # Moment 0 is a session's seats; the moments from 1 on belong to a member.
-    item, slot = ["item", "priority", "starts_at", "ends_at"], ["owner", "moment"]
+    # Block 0 is a session's seats; the blocks from 1 on are a member's time.
+    slot = ["owner", "block"]
     for_seats = firsts.where(F.col("capacity").isNotNull()).select(
-        *item, F.col("schedule_id").alias("owner"), F.lit(0).alias("moment"), F.col("capacity").alias("room")
-    )
-    diaries = firsts.select(*item, F.col("member_id").alias("owner"))
-    for_time = materialize(crowded_moments(diaries, ["owner"], "item").withColumn("room", F.lit(1)))
+        *TURN, F.col("schedule_id").alias("owner"), F.col("capacity").alias("room")
+    ).withColumns({"block": F.lit(0), "whole": F.lit(True)})
+    diaries = firsts.select(*TURN, "starts_at", "ends_at", F.col("member_id").alias("owner"))
+    for_time = crowded_blocks(diaries, ["owner"], "item").withColumn("room", F.lit(1))
     refused = refused_items(for_seats.unionByName(for_time), slot)
 
     verdicts = (

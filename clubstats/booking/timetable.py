@@ -8,7 +8,7 @@ from clubstats.functions.numbers import or_zero, percent
 from clubstats.functions.periods import hours, period_length, period_start
 from clubstats.functions.text import or_none
 from clubstats.operators.admission import first_rivals, refused_items
-from clubstats.operators.intervals import coverage, crowded_moments, has_length, overlapping_pairs
+from clubstats.operators.intervals import coverage, crowded_blocks, has_length, overlapping_pairs
 from clubstats.plans.lineage import materialize
 
 RESOURCE = ["resource", "resource_id"]
@@ -52,8 +52,8 @@ def repair_timetable(schedules: DataFrame, enrollments: DataFrame) -> DataFrame:
             "trainer_id", "space_id", "starts_at", "ends_at",
         )
     )
-    moments = crowded_moments(_resource_bookings(sessions, "item", "priority"), RESOURCE, "item")
-    claims, slot = materialize(moments.withColumn("room", F.lit(1))), [*RESOURCE, "moment"]
+    blocks = crowded_blocks(_resource_bookings(sessions, "item", "priority"), RESOURCE, "item")
+    claims, slot = blocks.withColumn("room", F.lit(1)), [*RESOURCE, "block"]
     return sessions.join(first_rivals(claims, slot, refused_items(claims, slot)), "item", "left").select(
         F.col("item").alias("schedule_id"),
         (-F.col("priority")).alias("n_enrollments"),

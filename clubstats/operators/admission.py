@@ -2,107 +2,128 @@
 
 An item claims some slots, and is admitted if, when its turn comes, all of them still have room.
 A refusal frees room for later items, so decisions depend on each other in chains. Two exact steps
-alternate until nothing is undecided:
+are repeated until nothing is undecided:
 
 1. Admit every item that would fit even if all undecided items before it were admitted. This is
-   fully parallel and settles nearly everything at once.
-2. What remains falls apart into stretches of time that share no slot. Each stretch's first items
-   take their turns in one task, which ends long chains. A stretch too large for a task keeps its
-   later items for the next pass.
+   fully parallel, and goes on for as long as it halves the undecided claims.
+2. Otherwise the rest is split into tangles: items connected through their slots. Each tangle's first
+   items take their turns in one task, which ends long chains. A tangle too large for a task keeps
+   its later items for the next pass.
 """
 
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from functools import reduce
-from itertools import cycle, groupby
+from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clubstats.operators.intervals import stretches
-from clubstats.operators.ordered import following, in_order, next_known, position
-from clubstats.operators.skew import lookup, max_group_rows
+from clubstats.operators.graphs import connected_components
+from clubstats.operators.ordered import in_order, last_known, position, previous, total
+from clubstats.operators.skew import lookup, max_group_rows, shuffle_width
 from clubstats.plans.actions import shipped
-from clubstats.plans.lineage import materialize, next_pass
+from clubstats.plans.lineage import next_pass
 
 TURN = ("priority", "item")
+ITEMS_PER_BATCH = 10_000
 
 
 def refused_items(claims: DataFrame, slot: Sequence[str]) -> DataFrame:
     """The items that are not admitted, in the column ``item``.
 
     ``claims`` has one row per ``item`` (a bigint) and slot. The ``slot`` columns name the slot and
-    ``room`` is how many items it takes. Turns go by ascending ``priority``, then ``item``.
-    ``starts_at`` and ``ends_at`` are the item's time; items that share a slot either overlap in
-    time or have none.
+    ``room`` is how many places it has. Turns go by ascending ``priority``, then ``item``. A claim that
+    is ``whole`` takes a place. The others, which only a slot of one place may have, share that place.
     """
-    undecided, refused = claims, []
-    for decide in cycle((_sure_to_fit, _first_turns)):
-        judged = materialize(lookup(undecided, decide(undecided, slot), ["item"]))
-        refused.append(judged.where(~F.col("admitted")).select("item"))
-        if judged.where(F.isnull("admitted")).isEmpty():
-            break
-        waiting = materialize(_with_room_left(judged, slot))
-        refused.append(waiting.where(F.col("room") <= 0).select("item"))
-        undecided = next_pass(lookup(waiting, refused[-1].distinct(), ["item"], "left_anti"))
-    return materialize(reduce(DataFrame.unionByName, refused).distinct())
+    undecided, refused, admit, n_before = claims, [], _sure_to_fit, None
+    while n_before != 0:
+        waiting = next_pass(_after_admitting(undecided, admit(undecided, slot), slot))
+        refused.append(waiting.where("is_refused").select("item"))
+        undecided = waiting.where(~F.col("is_refused")).drop("is_refused")
+        n_left = undecided.count()
+        is_stuck = admit is _sure_to_fit and n_before is not None and 2 * n_left > n_before
+        admit, n_before = _first_turns if is_stuck else _sure_to_fit, n_left
+    return reduce(DataFrame.unionByName, refused).distinct()
 
 
 def first_rivals(claims: DataFrame, slot: Sequence[str], refused: DataFrame) -> DataFrame:
-    """For each refused ``item``, the first admitted one in any of its slots, as the struct ``rival``."""
-    holders = claims.join(refused, "item", "left_anti").groupBy(*slot).agg(F.min(F.struct(*TURN)).alias("rival"))
+    """For each refused ``item``, the first admitted one in its way in any of its slots, as the struct ``rival``."""
+    turn, whole = F.struct(*TURN), F.col("whole")
+    holders = (
+        claims.join(refused, "item", "left_anti")
+        .groupBy(*slot)
+        .agg(F.min(turn).alias("first"), F.min(F.when(whole, turn)).alias("first_whole"))
+    )
     return (
         lookup(claims.join(refused, "item", "left_semi"), holders, slot, "inner")
         .groupBy("item")
-        .agg(F.min("rival").alias("rival"))
+        .agg(F.min(F.when(whole, F.col("first")).otherwise(F.col("first_whole"))).alias("rival"))
     )
 
 
 def _sure_to_fit(claims: DataFrame, slot: Sequence[str]) -> DataFrame:
-    """Admit the items that are within the room of all their slots, whatever becomes of the others."""
+    """The items that are within the room of all their slots, whatever becomes of the others."""
+    n_places = F.col("n_whole") + (F.col("n_claims") > F.col("n_whole")).cast("int")
     return (
-        in_order(claims.select(*slot, *TURN, "room"), slot, TURN)
-        .with_running(place=position())
+        in_order(claims, slot, TURN)
+        .with_running(n_claims=position(), n_whole=total(F.col("whole").cast("int")))
         .rows.groupBy("item")
-        .agg(F.bool_and(F.col("place") <= F.col("room")).alias("admitted"))
-        .where("admitted")
+        .agg(F.bool_and(n_places <= F.col("room")).alias("fits"))
+        .where("fits")
+        .select("item")
     )
 
 
+def _tangles(claims: DataFrame, slot: Sequence[str]) -> DataFrame:
+    """The claims with their ``tangle``: the lowest item that theirs is connected to through contested slots."""
+    contested = claims.where("whole").groupBy(*slot).agg(F.min("item").alias("lowest"))
+    roots = connected_components(lookup(claims, contested, slot, "inner").select("item", "lowest"))
+    return claims.join(roots.toDF("item", "tangle"), "item", "left").withColumn("tangle", F.coalesce("tangle", "item"))
+
+
 def _first_turns(claims: DataFrame, slot: Sequence[str]) -> DataFrame:
-    """Decide the items whose claims all lie within the first task's worth of their stretch."""
+    """The admitted ones of the items whose claims begin within the first task's worth of their tangle."""
     spark = claims.sparkSession
-    located = lookup(claims, materialize(stretches(claims)), ["starts_at", "ends_at"])
-    ends_item = F.when(~F.col("item").eqNullSafe(F.col("next_item")), True)
+    begins_item = ~F.col("item").eqNullSafe(F.col("item_before"))
     return (
-        in_order(located, ["stretch"], [*TURN, *slot])
-        .with_running(place=position(), next_item=following("item"))
-        .where(F.col("place") <= max_group_rows(spark))
-        .with_running(item_is_whole=next_known(ends_item))
-        .rows.where("item_is_whole")
-        .repartition(spark.sparkContext.defaultParallelism, "stretch")
-        .sortWithinPartitions("stretch", *TURN)
-        .select("stretch", "item", "room", *slot)
-        .mapInArrow(shipped(_take_turns), "item long, admitted boolean")
+        in_order(_tangles(claims, slot), ["tangle"], [*TURN, *slot])
+        .with_running(place=position(), item_before=previous("item"))
+        .with_running(item_place=last_known(F.when(begins_item, F.col("place"))))
+        .rows.where(F.col("item_place") <= max_group_rows(spark))
+        .repartition(shuffle_width(spark), "tangle")
+        .sortWithinPartitions("tangle", *TURN)
+        .select("tangle", "item", "room", "whole", *slot)
+        .mapInArrow(shipped(_take_turns), "item long")
     )
 
 
 def _take_turns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Decide sorted claims, given as stretch, item, room and the slot's columns."""
+    """Decide sorted claims, given as tangle, item, room, whole and the slot's columns."""
     rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-    for _, stretch in groupby(rows, key=itemgetter(0)):
-        taken, admitted = Counter(), {}
-        for item, claims in groupby(stretch, key=itemgetter(1)):
-            rooms = {tuple(slot): room for _, _, room, *slot in claims}
-            admitted[item] = all(taken[slot] < room for slot, room in rooms.items())
-            if admitted[item]:
-                taken.update(rooms.keys())
-        yield pa.record_batch({"item": list(admitted), "admitted": list(admitted.values())})
-
-
-def _with_room_left(judged: DataFrame, slot: Sequence[str]) -> DataFrame:
-    """The claims of the undecided items, with the room that the admitted ones have left."""
-    left = judged.groupBy(*slot).agg((F.max("room") - F.count_if("admitted")).alias("room"))
-    return lookup(judged.where(F.isnull("admitted")).drop("room", "admitted"), left, slot)
+    admitted = (item for _, tangle in groupby(rows, key=itemgetter(0)) for item in _admitted_in(tangle))
+    while some := list(islice(admitted, ITEMS_PER_BATCH)):
+        yield pa.record_batch({"item": some})
+
+
+def _admitted_in(tangle: Iterator[tuple]) -> Iterator[int]:
+    taken = Counter()
+    for item, rows in groupby(tangle, key=itemgetter(1)):
+        rooms = {(whole, *slot): room for _, _, room, whole, *slot in rows}
+        if all(taken[True, *slot] + whole * taken[False, *slot] < room for (whole, *slot), room in rooms.items()):
+            taken.update(rooms.keys())
+            yield item
+
+
+def _after_admitting(claims: DataFrame, admitted: DataFrame, slot: Sequence[str]) -> DataFrame:
+    """The claims of all other items with the room that is left to them. An item that lacks some ``is_refused``."""
+    judged = claims.join(admitted.withColumn("admitted", F.lit(True)), "item", "left")
+    is_admitted, whole = F.isnotnull("admitted"), F.col("whole")
+    taken = judged.groupBy(*slot).agg(F.count_if(is_admitted).alias("n_any"), F.count_if(is_admitted & whole).alias("n_whole"))
+    return (
+        lookup(judged.where(~is_admitted), taken, slot)
+        .withColumn("room", F.col("room") - F.when(whole, F.col("n_any")).otherwise(F.col("n_whole")))
+        .select(*claims.columns, (F.min("room").over(Window.partitionBy("item")) <= 0).alias("is_refused"))
+    )

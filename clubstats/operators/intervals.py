@@ -74,27 +74,45 @@ def overlapping_pairs(intervals: DataFrame, keys: Sequence[str], row_id: str) ->
     )
 
 
-def crowded_moments(intervals: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
-    """Each interval once for every ``moment``, numbered from 1 per group, that it shares with others.
+def _moment_ranges(intervals: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
+    """The overlapping intervals, each with its moments from ``_first`` up to but excluding ``_end``.
 
     A moment is a peak of the sweep: a start followed by an end, with two or more intervals open.
-    Two intervals overlap exactly if they share a moment, yet n intervals at the same hour give
-    n rows, not n * n pairs.
+    Moments are numbered from 0 per group, and two intervals overlap exactly if they share one.
     """
     peak = (F.col("_step") == -1) & (F.col("_step_before") == 1) & (F.col("_open") > 0)
-    spans = (
+    return (
         _sweep(intervals, keys, row_id)
         .with_running(_open=total("_step"), _step_before=previous("_step"))
         .with_running(_peaks=total(peak.cast("int")))
         .rows.groupBy(*(name for name in intervals.columns if name not in ("starts_at", "ends_at")))
-        .agg(
-            F.min("_at").alias("starts_at"),
-            F.max("_at").alias("ends_at"),
-            F.min("_peaks").alias("_passed"),
-            F.max("_peaks").alias("_reach"),
-        )
+        .agg(F.min("_peaks").alias("_first"), F.max("_peaks").alias("_end"))
+    )
+
+
+def crowded_blocks(intervals: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
+    """The other columns of each overlapping interval, once for each ``block`` of time in which it may meet another.
+
+    Blocks, numbered from 1 per group, hold a power of two of moments. An interval is tiled by blocks
+    that it covers ``whole``, and claims a part of each other block around its first moment. Two
+    intervals overlap exactly if they share a block that one of them covers. So an interval has a
+    logarithmic number of rows, however many others it overlaps.
+    """
+    spans = materialize(_moment_ranges(intervals, keys, row_id))
+    n_levels = (spans.agg(F.max(F.col("_end") - F.col("_first"))).first()[0] or 1).bit_length()
+    width = F.col("_width")
+    around, low, high = (
+        F.call_function("div", moment, width) for moment in (F.col("_first"), F.col("_first") + width - 1, F.col("_end"))
+    )
+    # A block inside the range is a tile unless it pairs up with its neighbour into a larger one.
+    tiles = [F.when((low < high) & (low % 2 == 1), low), F.when((low < high) & (high % 2 == 1), high - 1)]
+    part = F.when(~around.eqNullSafe(tiles[0]) & ~around.eqNullSafe(tiles[1]), around)
+    return (
+        spans.withColumn("_width", F.explode(F.lit([1 << level for level in range(n_levels)])))
+        .select("*", F.posexplode(F.array(*tiles, part)).alias("_kind", "_index"))
+        .where(F.isnotnull("_index"))
+        .select(*spans.columns[:-2], ((2 * F.col("_index") + 1) * width).alias("block"), (F.col("_kind") < 2).alias("whole"))
     )
-    return expand_range(spans, F.col("_passed") + 1, F.col("_reach"), "moment").select(*intervals.columns, "moment")
 
 
 def coverage(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -116,14 +134,3 @@ def coverage(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
             F.max("_open").alias("max_open"),
         )
     )
-
-
-def stretches(intervals: DataFrame) -> DataFrame:
-    """Each distinct interval with the number of its ``stretch``: a run of time without a pause."""
-    spans = intervals.select("starts_at", "ends_at").where(has_length()).distinct()
-    return (
-        in_order(spans, [], ["starts_at", "ends_at"])
-        .with_running(_reach=highest_before("ends_at"))
-        .with_running(stretch=total((F.col("starts_at") >= F.col("_reach")).cast("int")))
-        .rows.select("starts_at", "ends_at", "stretch")
-    )

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from clubstats.functions.numbers import or_zero
 from clubstats.operators.skew import HotKeys, find_hot_keys, lookup, max_group_rows, shuffle_width
-from clubstats.plans.lineage import materialize
+from clubstats.plans.lineage import next_pass
 
 SLICE = "_slice"
 UNCUT = -1
@@ -178,7 +178,7 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
     """Group ``rows`` by ``keys`` and sort each group by ``order``, ascending with nulls first.
 
     ``order`` must tell all rows of a group apart. Without keys, the whole frame is one group.
-    This runs a small job to look for hot groups, and stores their rows if it finds any.
+    This scans the rows for hot groups. If there are any, a second scan stores each row with its slice.
     """
     order = [_column(column) for column in order]
     hot = find_hot_keys(rows, keys, order)
@@ -187,18 +187,23 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
     return OrderedGroups(_cut(rows, keys, order, hot), keys, order, has_cuts=True)
 
 
+def _slice_starts(keys: Sequence[str], hot: HotKeys, n_slices: int) -> DataFrame:
+    """Per hot key, the ascending array ``_starts``: one place in the order per slice, and ``n_slices`` more in all."""
+    ranges = hot.sample.repartitionByRange(n_slices, *keys, "identity")
+    firsts = ranges.groupBy(*keys, F.spark_partition_id()).agg(F.min("identity").alias("start"))
+    return firsts.groupBy(*keys).agg(F.sort_array(F.collect_list("start")).alias("_starts"))
+
+
 def _cut(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], hot: HotKeys) -> DataFrame:
     spark = rows.sparkSession
-    n_tasks = min(math.ceil(hot.n_rows / max_group_rows(spark)), shuffle_width(spark))
-
-    def into_slices(heavy: DataFrame) -> DataFrame:
-        # Range bounds come from a sample, so the slices are stored: every later read and every
-        # retried task must see the same cuts.
-        ranges = heavy.repartitionByRange(n_tasks * SLICES_PER_TASK, *keys, *order)
-        return materialize(ranges.withColumn(SLICE, F.spark_partition_id()))
-
-    if not keys:
-        return into_slices(rows)
-    hot_keys = F.broadcast(hot.keys)
-    light = lookup(rows, hot_keys, keys, "left_anti").withColumn(SLICE, F.lit(UNCUT))
-    return light.unionByName(into_slices(lookup(rows, hot_keys, keys, "left_semi")))
+    n_slices = SLICES_PER_TASK * min(math.ceil(hot.n_rows / max_group_rows(spark)), shuffle_width(spark))
+    starts = _slice_starts(keys, hot, n_slices)
+    rows = lookup(rows, F.broadcast(starts), keys) if keys else rows.withColumn("_starts", starts.scalar())
+
+    # A binary search, written out step by step so that it runs in generated code.
+    rows = rows.withColumns({"_place": F.struct(*order), SLICE: F.when(F.isnull("_starts"), UNCUT).otherwise(0)})
+    for bit in reversed(range(n_slices.bit_length())):
+        further = F.col(SLICE) + (1 << bit)
+        rows = rows.withColumn(SLICE, F.when(F.get("_starts", further) <= F.col("_place"), further).otherwise(F.col(SLICE)))
+    # Every later read and every retried task must see the same cuts.
+    return next_pass(rows.drop("_starts", "_place"))

@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clubstats.plans.lineage import materialize
+
 # Session setting: the most rows of one group that a single task is asked to go through in order.
 GROUP_ROWS_SETTING = "spark.clubstats.maxGroupRows"
 DEFAULT_GROUP_ROWS = 100_000
@@ -32,34 +34,41 @@ def shuffle_width(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """At most ``MAX_HOT_KEYS`` keys, and about how many rows they hold together."""
+    """At most ``MAX_HOT_KEYS`` keys, about how many rows they hold together, and a stored sample of those rows."""
 
     keys: DataFrame
     n_rows: int
+    sample: DataFrame
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], identity: Sequence[Column | str]) -> HotKeys | None:
     """The groups of ``rows`` that are too large for one task, or None if there are none.
 
-    Sizes are estimated from the rows whose ``identity`` hashes low. Unlike a random sample, that
-    filter passes through unions and de-duplication down to the scan, so the probe shuffles next
-    to nothing. The estimate only decides how work is divided; it never changes a result.
+    Sizes are estimated in one scan, from the rows whose ``identity`` hashes low. Unlike a random
+    sample, that filter passes through unions and de-duplication down to the scan, so the probe
+    shuffles next to nothing. The sample has the keys and the struct ``identity``. It only decides
+    how work is divided, and never changes a result.
     """
     limit = max_group_rows(rows.sparkSession)
     share = min(1.0, PROBE_ROWS_AT_LIMIT / limit)
+    drawn = rows.where(F.xxhash64(*keys, *identity) / 2.0**64 + 0.5 <= share)
+    sample = drawn.select(*keys, F.struct(*identity).alias("identity")).persist()
     largest = (
-        rows.where(F.xxhash64(*keys, *identity) / 2.0**64 + 0.5 <= share)
-        .groupBy(*keys)
+        sample.groupBy(*keys)
         .agg((F.count("*") / share).alias("_n_rows"))
         .where(F.col("_n_rows") > limit)
         .orderBy(F.desc("_n_rows"))
         .limit(MAX_HOT_KEYS)
     )
-    found = largest.toArrow()
-    if not found.num_rows:
-        return None
-    hot = rows.sparkSession.createDataFrame(found, largest.schema)
-    return HotKeys(hot.select(*keys), int(sum(found["_n_rows"].to_pylist())))
+    try:
+        found = largest.toArrow()
+        if not found.num_rows:
+            return None
+        hot = rows.sparkSession.createDataFrame(found, largest.schema).select(*keys)
+        of_hot = lookup(sample, F.broadcast(hot), keys, "left_semi") if keys else sample
+        return HotKeys(hot, int(sum(found["_n_rows"].to_pylist())), materialize(of_hot))
+    finally:
+        sample.unpersist()
 
 
 def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
