@@ -1,13 +1,13 @@
 """Whether members go on paying in the quarter after a cut-off, and how much.
 
-Both models learn from snapshots of every member at earlier quarter starts: what was known of them
+Both models learn from snapshots of every member at all earlier quarter starts: what was known of them
 then, and what they paid in the three months that followed.
 """
 
 from datetime import date
 
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clubstats.functions.numbers import as_total, or_zero
@@ -18,13 +18,8 @@ from clubstats.plans.lineage import materialize
 
 HORIZON_MONTHS = 3
 
-# In months from the cut-off: the snapshot that is scored, and those whose outcomes are known by then.
+# The snapshot that is scored, in months from the cut-off. The outcomes of all earlier ones are known by then.
 NOW = 0
-TRAINING_SNAPSHOTS = (-3, -6, -9, -12, -15, -18)
-
-# A member's quarter counts for at most this many times the median one in training, so that a few
-# mistyped amounts don't bend the fit.
-OUTCOME_CAP = 5
 
 LAPSE_FEATURES = Features(
     numbers=(
@@ -46,11 +41,13 @@ REVENUE_FEATURES = Features(
 def _per_snapshot(monthly: DataFrame, **figures: Column) -> DataFrame:
     """Aggregate each member's months once per snapshot; ``ago`` is 1 for the month just before it.
 
-    A member has one row per month at most. They are brought together first, so the copies aren't shuffled.
+    Snapshots go back by quarters to the member's first month. A member has one row per month at most.
+    They are brought together first, so the copies aren't shuffled.
     """
+    earliest = F.least(F.min("month").over(Window.partitionBy("member_id")) + 1, F.lit(NOW))
     return (
-        monthly.repartition("member_id")
-        .withColumn("snapshot", F.explode(F.lit([NOW, *TRAINING_SNAPSHOTS])))
+        monthly.withColumn("earliest", earliest)
+        .withColumn("snapshot", F.explode(F.sequence(F.lit(NOW), "earliest", F.lit(-HORIZON_MONTHS))))
         .withColumn("ago", F.col("snapshot") - F.col("month"))
         .groupBy("member_id", "snapshot")
         .agg(*(figure.alias(name) for name, figure in figures.items()))
@@ -171,10 +168,10 @@ def forecast_revenue(
 ) -> DataFrame:
     """For each member who has ever paid, but not for the day guests, what they will pay next quarter."""
     snapshots = member_snapshots(members.where(~F.col("segment").eqNullSafe(WALK_IN)), payments, enrollments, cutoff)
-    past, paid = snapshots.where(F.col("snapshot") != NOW), F.col("paid_next")
-    cap = OUTCOME_CAP * (past.where(paid > 0).agg(F.percentile_approx(paid, 0.5)).first()[0] or 0.0)
-    examples = past.withColumn(LABEL, F.greatest(F.least(paid, F.lit(cap)), F.lit(0.0)))
-    model = train_and_save(LinearRegression(regParam=0.01), examples, REVENUE_FEATURES, model_dir)
+    examples = snapshots.where(F.col("snapshot") != NOW).withColumn(LABEL, F.col("paid_next"))
+    # Under Huber's loss, a few mistyped amounts don't bend the fit.
+    regression = LinearRegression(loss="huber", maxIter=40, tol=1e-4)
+    model = train_and_save(regression, examples, REVENUE_FEATURES, model_dir)
     return (
         apply_saved(model, snapshots.where(F.col("snapshot") == NOW))
         .select("member_id", F.greatest("prediction", F.lit(0.0)).alias("forecast"))

@@ -63,7 +63,10 @@ def apply_saved(path: str, rows: DataFrame) -> DataFrame:
 
 
 def classification_quality(scored: DataFrame, score: str, outcome: str) -> DataFrame:
-    """One row on the rows whose outcome is known: count, real and predicted rate, area under the ROC curve."""
+    """One row on the rows whose outcome is known: their count, and the real and the predicted rate.
+
+    ``binned_auc`` is the area under the ROC curve when scores in the same one of ``SCORE_STEPS`` count as equal.
+    """
     steps = (
         scored.where(F.isnotnull(outcome))
         .groupBy(F.floor(F.col(score) * SCORE_STEPS).alias("step"))
@@ -75,7 +78,7 @@ def classification_quality(scored: DataFrame, score: str, outcome: str) -> DataF
         F.coalesce(yes + no, F.lit(0)).alias("n_held_out"),
         F.try_divide(yes, yes + no).alias("actual_rate"),
         F.try_divide(F.sum("expected"), yes + no).alias("predicted_rate"),
-        F.try_divide(F.sum(F.col("yes") * F.col("no_below")), yes.cast("double") * no).alias("auc"),
+        F.try_divide(F.sum(F.col("yes") * F.col("no_below")), yes.cast("double") * no).alias("binned_auc"),
     )
 
 

@@ -1,6 +1,5 @@
 """What members like: classes to recommend to them, and groups with similar bookings."""
 
-import math
 from collections.abc import Iterable
 from datetime import date
 
@@ -12,13 +11,10 @@ from pyspark.sql import functions as F
 
 from clubstats.analytics.bundles import member_baskets
 from clubstats.booking.details import with_class
-from clubstats.operators.baskets import MAX_CELLS, best_additions, count_extensions
-from clubstats.plans.actions import collect_if_small, for_each
+from clubstats.operators.baskets import best_additions, count_extensions
+from clubstats.plans.actions import for_each
 from clubstats.plans.lineage import materialize
 
-# These models have a parameter per category or per pair of classes, which must fit in a task.
-MAX_CATALOGUE = math.isqrt(MAX_CELLS)
-
 # The ridge penalty of the recommender, per member.
 SHRINKAGE = 0.1
 
@@ -27,10 +23,8 @@ CLUSTER_SEEDS = (1, 2, 3)
 
 
 def _catalogue_values(classes: DataFrame, column: str) -> list:
-    found = collect_if_small(classes.select(column).dropna().distinct(), MAX_CATALOGUE)
-    if found is None:
-        raise ValueError(f"the catalogue has more than {MAX_CATALOGUE} values of {column}")
-    return sorted(row[0] for row in found)
+    """The catalogue doesn't grow with the business, so these models keep a parameter per class or category."""
+    return sorted(row[0] for row in classes.select(column).dropna().distinct().collect())
 
 
 class Recommender:
@@ -38,6 +32,7 @@ class Recommender:
 
     It needs only the number of members that each two classes share, which one pass over the
     baskets gives, and has a closed form. Scoring is a matrix product per batch, without a shuffle.
+    A task holds eight bytes for each two classes of the catalogue.
     """
 
     def __init__(

@@ -6,18 +6,18 @@ products and emit only their totals, so the pairs and triples within a basket ar
 
 from collections.abc import Iterator
 from functools import partial, reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clubstats.plans.actions import collect_if_small, shipped
+from clubstats.plans.actions import shipped
 from clubstats.plans.lineage import materialize
 
-# Bounds the table of counts or weights that each task keeps, to 128 MB.
+# Bounds the table of counts that each task keeps, to 128 MB.
 MAX_CELLS = 16_000_000
 SETS_PER_PRODUCT = 512
 
@@ -25,8 +25,8 @@ SETS_PER_PRODUCT = 512
 def frequent_sets(baskets: DataFrame, min_count: int, max_size: int, max_cells: int = MAX_CELLS) -> DataFrame:
     """The sets of up to ``max_size`` items in at least ``min_count`` baskets: ``items``, ``n_baskets``.
 
-    Frequent sets grow by one item per pass over the baskets. If the candidates are too many for a
-    task's table, FP-Growth takes over; it is the second choice because it also mines all larger sets.
+    Frequent sets grow by one item per level. A level takes its candidates in chunks of ``max_cells``
+    counts, with one pass over the baskets for each.
     """
 
     def frequent(counts: DataFrame) -> DataFrame:
@@ -34,28 +34,18 @@ def frequent_sets(baskets: DataFrame, min_count: int, max_size: int, max_cells:
 
     singles = baskets.select(F.explode("items").alias("item")).groupBy("item").count()
     levels = [frequent(singles.select(F.array("item").alias("items"), F.col("count").alias("n_baskets")))]
-    n_items, items = levels[0].count(), None
-    while n_items and len(levels) < max_size:
-        known = collect_if_small(levels[-1], max_cells // n_items)
-        if known is None:
-            return _by_fp_growth(baskets, min_count, max_size)
-        if not known:
+    items = np.sort(pc.list_flatten(levels[0].toArrow()["items"]).to_numpy())
+    ascending = F.element_at("items", -1) > F.element_at("items", -2)
+    while len(items) and len(levels) < max_size:
+        known, grown = (row["items"] for row in levels[-1].toLocalIterator()), []
+        while sets := list(islice(known, max(1, max_cells // len(items)))):
+            grown.append(frequent(count_extensions(baskets, np.array(sets, np.int64), items).where(ascending)))
+        if not grown:
             break
-        sets = np.array(sorted(row["items"] for row in known), dtype=np.int64)
-        items = sets[:, 0] if items is None else items
-        ascending = F.element_at("items", -1) > F.element_at("items", -2)
-        levels.append(frequent(count_extensions(baskets, sets, items).where(ascending)))
+        levels.append(reduce(DataFrame.unionByName, grown))
     return reduce(DataFrame.unionByName, levels)
 
 
-def _by_fp_growth(baskets: DataFrame, min_count: int, max_size: int) -> DataFrame:
-    # Half a basket of slack, so that rounding the share up gives back the count.
-    mined = FPGrowth(minSupport=min(1.0, (min_count - 0.5) / baskets.count())).fit(baskets).freqItemsets
-    return mined.where(F.size("items") <= max_size).select(
-        F.sort_array("items").alias("items"), F.col("freq").alias("n_baskets")
-    )
-
-
 def count_extensions(baskets: DataFrame, sets: np.ndarray, items: np.ndarray) -> DataFrame:
     """For each row of ``sets`` followed by each of the sorted ``items``, the baskets that hold them all."""
     count = partial(shipped(_count), sets=sets, items=items)

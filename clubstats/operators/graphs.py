@@ -7,13 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clubstats.functions.numbers import or_zero
 from clubstats.operators.skew import lookup
-from clubstats.plans.actions import collect_if_small
-from clubstats.plans.lineage import materialize, next_pass
-
-# Up to this many nodes, the transition matrix takes at most 8 MB.
-MAX_MATRIX_NODES = 1_000
+from clubstats.plans.lineage import next_pass
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -58,25 +53,16 @@ def _all_stars(links: DataFrame) -> bool:
     return ends.groupBy("end").agg(busy.alias("busy")).where("busy").isEmpty()
 
 
-def page_rank(
-    nodes: DataFrame,
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-14,
-    max_matrix_nodes: int = MAX_MATRIX_NODES,
-) -> DataFrame:
-    """The weighted PageRank ``score`` of each ``node``; the scores sum to 1.
+def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-14) -> DataFrame:
+    """The weighted PageRank ``score`` of each ``node`` of a catalogue; the scores sum to 1.
 
-    ``edges`` has one row per ``source`` and ``target``, with a ``weight``. A node without outgoing
-    edges passes its score to all nodes equally. The power iteration runs on one matrix if the
-    graph is small, and as joins on the cluster if not.
+    ``edges`` has one row per ``source`` and ``target``, with a ``weight`` that the cluster has summed.
+    A node without outgoing edges passes its score to all nodes equally. The power iteration runs
+    on one matrix, with eight bytes for each two nodes.
     """
     # The error shrinks by the damping factor in each step, which bounds the number of steps.
     n_steps = math.ceil(math.log(tolerance / 2, damping))
-    few = collect_if_small(nodes, max_matrix_nodes)
-    if few is None:
-        return _ranks_by_joins(nodes, edges, damping, tolerance, n_steps)
-    ids = np.sort(np.array([row.node for row in few], dtype=np.int64))
+    ids = np.sort(nodes.toArrow()["node"].to_numpy())
     links = edges.toArrow()
     weights = np.zeros((len(ids), len(ids)))
     weights[np.searchsorted(ids, links["source"]), np.searchsorted(ids, links["target"])] = links["weight"]
@@ -86,30 +72,3 @@ def page_rank(
     for _ in range(n_steps):
         scores = (1 - damping) * even + damping * scores @ passed_on
     return nodes.sparkSession.createDataFrame(pa.table({"node": ids, "score": scores}))
-
-
-def _ranks_by_joins(nodes: DataFrame, edges: DataFrame, damping: float, tolerance: float, n_steps: int) -> DataFrame:
-    n_nodes = nodes.count()
-    outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    shares = materialize(
-        lookup(edges, outgoing, ["source"], "inner").select(
-            F.col("source").alias("node"), "target", (F.col("weight") / F.col("outgoing")).alias("share")
-        )
-    )
-    ranks = nodes.withColumn("score", F.lit(1 / n_nodes))
-    for _ in range(n_steps):
-        inflow = materialize(
-            shares.join(ranks, "node")
-            .groupBy(F.col("target").alias("node"))
-            .agg((damping * F.sum(F.col("share") * F.col("score"))).alias("inflow"))
-        )
-        spread = (1 - inflow.agg(or_zero(F.sum("inflow"))).first()[0]) / n_nodes
-        score = or_zero("inflow") + spread
-        ranks = next_pass(
-            ranks.join(inflow, "node", "left").select(
-                "node", F.abs(score - F.col("score")).alias("moved"), score.alias("score")
-            )
-        )
-        if ranks.agg(F.sum("moved")).first()[0] < tolerance:
-            break
-    return ranks.select("node", "score")

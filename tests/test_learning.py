@@ -99,7 +99,7 @@ def test_classifiers_rank_held_out_rows_well_and_say_so(spark, result, outputs,
     measured = auc(result(name, "sample"))
     [report] = records(StoredTable(spark, f"{outputs}/sample/{table}_quality").read())
     assert measured >= floor
-    assert report["auc"] == pytest.approx(measured, abs=0.002)
+    assert report["binned_auc"] == pytest.approx(measured, abs=0.002)
     assert report["predicted_rate"] == pytest.approx(report["actual_rate"], abs=0.05)
     assert len(list(outputs.glob(f"sample/{table}_models/*/metadata"))) == 1
 

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from datetime import timedelta
 from itertools import combinations, groupby, pairwise
+from unittest import mock
 
 import pyarrow as pa
 import pytest
@@ -12,12 +13,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from clubstats.booking.jobs import allocate_seats, repair_timetable
-from clubstats.operators import intervals, ordered
+from clubstats.operators import admission, intervals, ordered
 from clubstats.operators.as_of import as_of
 from clubstats.operators.baskets import frequent_sets
 from clubstats.operators.changes import apply_changes, apply_edits
 from clubstats.operators.graphs import connected_components, page_rank
-from clubstats.operators.skew import find_hot_keys
+from clubstats.operators.skew import GROUP_ROWS_SETTING, find_hot_keys
+from clubstats.session import prepare
 from clubstats.sources.database import Database, payment_changes
 from tests.support.expected import assert_right
 from tests.support.tables import assert_same_rows, frame, tuples, utc, write_tables
@@ -69,6 +71,20 @@ def test_a_key_with_a_third_of_the_rows_is_found_and_spread(spark):
     assert find_hot_keys(rows.where("key >= 0"), ["key"], ["id"]) is None
 
 
+def test_the_sliced_plan_scans_its_source_twice(slicing_spark):
+    n_read = slicing_spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    rows = longs(slicing_spark, "key place", [(min(n, 50), n) for n in range(100)])
+    groups = ordered.in_order(rows.mapInArrow(counted, rows.schema), ["key"], ["place"])
+    assert groups.with_running(n=ordered.position()).rows.agg(F.max("n")).first()[0] == 50
+    assert groups.has_cuts and n_read.value == 200
+
+
 @pytest.mark.parametrize("strict, at_ten", [(False, (10, 20)), (True, (None, 10))])
 def test_as_of(spark, strict, at_ten):
     rows = longs(spark, "id key at", [(1, 1, 9), (2, 1, 10), (3, 1, 25), (4, 2, 10), (5, None, 10)])
@@ -80,7 +96,7 @@ def test_as_of(spark, strict, at_ten):
 
 
 @given(st.lists(st.tuples(st.integers(0, 30), st.sampled_from([2, -1, 0, 1, 3, 10**9])), min_size=15, max_size=30))
-def test_overlaps_are_found_as_pairs_and_as_shared_moments(slicing_spark, pool, monkeypatch, spans):
+def test_overlaps_are_found_as_pairs_and_as_shared_blocks(slicing_spark, pool, monkeypatch, spans):
     monkeypatch.setattr("clubstats.operators.skew.EXPANSION_BLOCK", 3)
     rows = [(n, 1, minute(start), minute(start + length)) for n, (start, length) in enumerate(spans)]
     expected = [(a[0], b[0]) for a, b in combinations(rows, 2) if max(a[2], b[2]) < min(a[3], b[3])]
@@ -90,16 +106,45 @@ def test_overlaps_are_found_as_pairs_and_as_shared_moments(slicing_spark, pool,
         return tuples(operator(sessions, ["space_id"], "schedule_id").select(columns))
 
     pairs = pool.submit(found, intervals.overlapping_pairs, ["id_a", "id_b"])
-    moments = found(intervals.crowded_moments, ["moment", "schedule_id"])
+    blocks = found(intervals.crowded_blocks, ["block", "schedule_id", "whole"])
     assert pairs.result() == expected
-    crowds = [[row[1] for row in crowd] for _, crowd in groupby(moments, key=lambda row: row[0])]
-    assert {pair for crowd in crowds for pair in combinations(crowd, 2)} == set(expected)
+    sharing = (pair for _, crowd in groupby(blocks, key=lambda row: row[0]) for pair in combinations(crowd, 2))
+    assert {(a[1], b[1]) for a, b in sharing if a[2] or b[2]} == set(expected)
 
 
 def test_identical_intervals_give_one_row_each_rather_than_all_pairs(spark):
     rows = [(n, 1, minute(0), minute(60)) for n in range(500)]
     sessions = frame(spark, "schedules", "schedule_id space_id starts_at ends_at", rows)
-    assert intervals.crowded_moments(sessions, ["space_id"], "schedule_id").count() == 500
+    assert intervals.crowded_blocks(sessions, ["space_id"], "schedule_id").count() == 500
+
+
+def test_twice_the_staggered_sessions_give_about_twice_the_claims(spark, tmp_path):
+    def one_day(n_sessions: int) -> str:
+        starts = random.Random(1).sample([1440 * n / n_sessions for n in range(n_sessions)], n_sessions)
+        schedules = [
+            dict(schedule_id=n, space_id=1, starts_at=minute(start), ends_at=minute(start + 60))
+            for n, start in enumerate(starts)
+        ]
+        return write_tables(tmp_path / str(n_sessions), schedules=schedules)
+
+    fewer, more = one_day(2000), one_day(4000)
+    n_claims = [intervals.crowded_blocks(Database(spark, day)["schedules"], ["space_id"], "schedule_id").count() for day in (fewer, more)]
+    assert n_claims[1] < 2.4 * n_claims[0] < 80_000
+    assert_right("repair_timetable", repair_timetable(spark, fewer).toArrow(), fewer)
+
+
+def test_independent_chains_over_the_same_hours_are_settled_in_one_pass(spark, tmp_path):
+    session = prepare(spark.newSession())
+    session.conf.set(GROUP_ROWS_SETTING, "1000")
+    schedules = [
+        dict(schedule_id=100 * room + n, space_id=room, starts_at=minute(n), ends_at=minute(n + 2))
+        for room in range(1000)
+        for n in range(40)
+    ]
+    data_dir = write_tables(tmp_path, schedules=schedules)
+    with mock.patch.object(admission, "_after_admitting", wraps=admission._after_admitting) as passes:
+        assert_right("repair_timetable", repair_timetable(session, data_dir).toArrow(), data_dir)
+    assert passes.call_count == 3
 
 
 @pytest.mark.parametrize("session, length", [("spark", 3000), ("slicing_spark", 14)])
@@ -122,17 +167,16 @@ def test_components_of_a_star_and_of_shuffled_and_very_long_chains(spark):
     assert_same_rows(connected_components(longs(spark, "a b", edges)), expected)
 
 
-def test_page_rank_by_joins_equals_page_rank_by_matrix(spark):
-    nodes = longs(spark, "node", [(n,) for n in range(5)])
-    edges = longs(spark, "source target weight", [(0, 1, 3), (0, 2, 1), (1, 0, 2), (3, 2, 5)])
-    by_matrix = dict(tuples(page_rank(nodes, edges, damping=0.3)))
-    by_joins = dict(tuples(page_rank(nodes, edges, damping=0.3, tolerance=1e-4, max_matrix_nodes=2)))
-    assert by_joins == pytest.approx(by_matrix, abs=1e-4)
-    assert sum(by_joins.values()) == pytest.approx(1)
+def test_page_rank_of_a_large_catalogue_is_its_fixed_point(spark):
+    n_nodes = 1500
+    nodes = longs(spark, "node", [(n,) for n in range(n_nodes)])
+    edges = longs(spark, "source target weight", [(n, 0, n) for n in range(1, n_nodes)])
+    spoke = 1 / (n_nodes + 0.85 * (n_nodes - 1))
+    assert_same_rows(page_rank(nodes, edges), enumerate([1 - (n_nodes - 1) * spoke, *[spoke] * (n_nodes - 1)]))
 
 
 @pytest.mark.parametrize("max_cells", [10**6, 20])
-def test_frequent_sets_by_matrices_and_by_fp_growth(spark, max_cells):
+def test_frequent_sets_in_one_chunk_and_in_many(spark, max_cells):
     rng = random.Random(5)
     baskets = [rng.sample(range(-2, 7), rng.randint(1, 7)) for _ in range(60)]
     counts = Counter(some for basket in baskets for size in (1, 2, 3) for some in combinations(sorted(basket), size))
