@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clubstats.audit.rules import is_failed_login, is_login, once_each
@@ -14,6 +14,9 @@ BURST_GAP = timedelta(minutes=5)
 GUESSING_SPAN = timedelta(minutes=15)
 SUSPICIOUS_FAILURES = 5
 
+# In seconds from 1970: a little before the year 1.
+BEFORE_ALL_TIMES = -63_000_000_000
+
 
 def failed_logins(events: DataFrame) -> DataFrame:
     """Each failed login with the account's last earlier success, and whether it knew the machine."""
@@ -37,18 +40,25 @@ def failure_counts(events: DataFrame, window: str = "1 hour", lateness: str = "1
     Repeats are merged by a first aggregate. ``dropDuplicates`` would discard late events of windows
     that are still open, and would send all copies of an event to one task.
     """
+    # A stream's watermark starts at 1970. So times are moved forward by whole windows, and the windows back.
+    earliest = F.window(F.timestamp_seconds(F.lit(BEFORE_ALL_TIMES)), window)
+    shift = -events.sparkSession.range(1, numPartitions=1).select(F.unix_micros(earliest["start"])).first()[0]
+
+    def moved(time: str, micros: int) -> Column:
+        return F.timestamp_micros(F.unix_micros(time) + micros)
+
     return (
         events.where(is_failed_login())
-        .select("event_id", "ts", "principal_id")
+        .select("event_id", moved("ts", shift).alias("ts"), "principal_id")
         .withWatermark("ts", lateness)
         .groupBy(F.window("ts", window), "principal_id", "event_id")
         .count()
         .groupBy("window", "principal_id")
         .agg(F.count("*").alias("n_failures"))
         .select(
-            F.col("window.start").alias("window_start"),
+            moved("window.start", -shift).alias("window_start"),
             "principal_id",
-            F.col("window.end").alias("window_end"),
+            moved("window.end", -shift).alias("window_end"),
             "n_failures",
         )
     )

@@ -1,7 +1,8 @@
 """Streaming jobs over the feeds in ``data_dir``.
 
 Each takes in what has arrived since its last run with the same ``out_dir``, and returns its table.
-With ``every``, such as ``"1 minute"``, it keeps running at that interval instead.
+With ``every``, such as ``"1 minute"``, it keeps running at that interval instead. With
+``files_per_batch``, a backlog is worked off in batches of so many files, and a stop loses one at most.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,11 +15,15 @@ from clubstats.streaming.seats import SeatAvailability
 
 
 def monitor_audit(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Append arriving critical audit events to a stored trail, each exactly once."""
     monitor = monitors.AuditMonitor(spark, f"{output_folder(spark, out_dir)}/monitor_audit")
-    return monitor.run(Database(spark, data_dir).stream("audit_events"), every=every)
+    return monitor.run(Database(spark, data_dir).stream("audit_events", files_per_batch), every=every)
 
 
 def failed_login_counts(
@@ -26,73 +31,102 @@ def failed_login_counts(
     data_dir: str,
     out_dir: str | None = None,
     every: str | None = None,
+    files_per_batch: int | None = None,
     window: str = "1 hour",
     lateness: str = "10 minutes",
 ) -> DataFrame:
     """Publish each account's failed logins per window, once ``lateness`` has passed since its end."""
     root = f"{output_folder(spark, out_dir)}/failed_login_counts"
     counts = monitors.FailedLoginCounts(spark, root, window, lateness)
-    return counts.run(Database(spark, data_dir).stream("audit_events"), every=every)
+    return counts.run(Database(spark, data_dir).stream("audit_events", files_per_batch), every=every)
 
 
 def failed_login_bursts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep a table of the machines that fail to log in again and again within minutes."""
-    events = Database(spark, data_dir).stream("audit_events")
+    events = Database(spark, data_dir).stream("audit_events", files_per_batch)
     bursts = monitors.FailedLoginBursts(spark, f"{output_folder(spark, out_dir)}/failed_login_bursts")
     return bursts.run(events, every=every)
 
 
 def login_after_failures(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep a table of the logins that look like a guessed password: many failures, then a success."""
-    events = Database(spark, data_dir).stream("audit_events")
+    events = Database(spark, data_dir).stream("audit_events", files_per_batch)
     alerts = monitors.LoginAlerts(spark, f"{output_folder(spark, out_dir)}/login_after_failures")
     return alerts.run(events, every=every)
 
 
 def unaudited_payment_changes(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep a table of the staff changes that are in the transaction log but not in the audit feed."""
     db = Database(spark, data_dir)
     findings = monitors.UnauditedChanges(spark, f"{output_folder(spark, out_dir)}/unaudited_payment_changes")
-    return findings.run(db.stream("change_log"), db.stream("audit_events"), every=every)
+    return findings.run(*(db.stream(name, files_per_batch) for name in ("change_log", "audit_events")), every=every)
 
 
 def standby_payments(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Apply the arriving log to a standby copy of payments, which covers the hours without backups."""
     db = Database(spark, data_dir)
     standby = StandbyPayments(f"{output_folder(spark, out_dir)}/standby_payments", db["payments"])
-    return standby.run(db.stream("change_log"), every=every)
+    return standby.run(db.stream("change_log", files_per_batch), every=every)
 
 
 def live_monthly_revenue(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Correct the dashboard's monthly revenue for each arriving insert, update and delete."""
     db = Database(spark, data_dir)
     revenue = LiveRevenue(f"{output_folder(spark, out_dir)}/live_monthly_revenue", db["payments"])
-    return revenue.run(db.stream("change_log"), every=every)
+    return revenue.run(db.stream("change_log", files_per_batch), every=every)
 
 
 def import_payments_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Upsert arriving CSV files into a copy of payments; the file received last has the last word."""
     db = Database(spark, data_dir)
     imports = PaymentImports(f"{output_folder(spark, out_dir)}/import_payments_stream", db["payments"])
-    return imports.run(db.stream("import_files"), every=every)
+    return imports.run(db.stream("import_files", files_per_batch), every=every)
 
 
 def live_seat_availability(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep each session's free seats and waitlist length in step with requests and deletions."""
     db = Database(spark, data_dir)
     seats = SeatAvailability(f"{output_folder(spark, out_dir)}/live_seat_availability", db["schedules"])
-    return seats.run(db.stream("enrollments"), db.stream("audit_events"), every=every)
+    return seats.run(*(db.stream(name, files_per_batch) for name in ("enrollments", "audit_events")), every=every)

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clubstats.operators.changes import latest
-from clubstats.sources.stored import FIRST_WRITE, LATER_WRITES, StoredTable, in_range_of
+from clubstats.operators.ordered import following, in_order, previous
+from clubstats.sources.stored import FIRST_WRITE, LATER_WRITES, StoredTable
 
 VERSION = "version"
 DELETED = "deleted"
@@ -14,34 +15,56 @@ DELETED = "deleted"
 # How often to check whether the appended changes have outgrown the base.
 BATCHES_PER_CHECK = 64
 
+# The keys of a batch go into the scan as up to this many ranges.
+KEY_RANGES = 256
+
+
+def near_keys(rows: DataFrame, key: str) -> Column:
+    """A filter that passes all values of the bigint ``key`` in ``rows``, and skips the widest gaps between them."""
+    gap = F.col(key).cast("double") - F.col("before").cast("double")
+    is_outermost = F.isnull("before") | F.isnull("after")
+    cuts = sorted(
+        in_order(rows.select(key).dropna().distinct(), [], [key])
+        .with_running(before=previous(key), after=following(key))
+        .rows.orderBy(is_outermost.desc(), gap.desc())
+        .select(key, "before")
+        .take(KEY_RANGES)
+    )
+    ends = [cut.before for cut in cuts[1:]] + [cut[key] for cut in cuts[-1:]]
+    return F.expr(" OR ".join(f"{key} >= {cut[key]}L AND {key} <= {end}L" for cut, end in zip(cuts, ends)) or "false")
+
 
 class Ledger:
     """A base of rows, followed by appended changes. Readers take the highest ``version`` of each key.
 
     A change has the table's columns, a ``version`` and a ``deleted`` flag. Deletions are kept, so
     an older change that arrives late cannot bring a row back. A batch is a single append, which
-    readers see whole or not at all.
+    readers see whole or not at all. All files are sorted by key, so a batch reads little beyond its own keys.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
-        self._table = StoredTable(spark, path)
+        self._table = StoredTable(spark, path, sort_by=keys)
         self._keys = list(keys)
 
     def create_from(self, opening: DataFrame, version_type: str = "long") -> "Ledger":
         """Start with the ``opening`` rows, unless an earlier run has created the ledger."""
-        self._table.create_from(opening.withColumns({VERSION: F.lit(None).cast(version_type), DELETED: F.lit(False)}))
+        entries = opening.withColumns({VERSION: F.lit(None).cast(version_type), DELETED: F.lit(False)})
+        self._table.create_from(entries.repartitionByRange(*self._keys))
         return self
 
-    def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The current rows with their version, null for opening rows; or only those ``among`` some keys."""
-        return self._entries(among).where(~F.col(DELETED)).drop(DELETED)
+    def read(self, among: DataFrame | None = None, where: Column | None = None) -> DataFrame:
+        """The current rows with their version, null for opening rows.
+
+        To read only a part, give rows with the wanted bigint keys as ``among``, or a condition on the keys as ``where``.
+        """
+        return self._entries(among, where).where(~F.col(DELETED)).drop(DELETED)
 
     def merge(self, changes: DataFrame, batch_id: int) -> None:
         """Add a batch of changes. Once they outnumber the base's rows, the two become a new base."""
         table = self._table.append(changes.select(*self._table.schema.names), batch_id)
         check_is_due = (batch_id + 1) % BATCHES_PER_CHECK == 0
         if check_is_due and table.read(LATER_WRITES).count() > table.read(FIRST_WRITE).count():
-            table.replace(self._entries())
+            table.replace(self._entries().repartitionByRange(*self._keys))
 
     def restate(self, outdated: DataFrame, current: DataFrame, batch_id: int) -> None:
         """Withdraw the ``outdated`` rows, then write the ``current`` ones, which may have the same keys."""
@@ -66,15 +89,17 @@ class Ledger:
             .select("row.*", "sign")
         )
 
-    def _entries(self, among: DataFrame | None = None) -> DataFrame:
+    def _entries(self, among: DataFrame | None = None, where: Column | None = None) -> DataFrame:
         """The deciding entry of each key. The base is only joined, never aggregated."""
 
         def rivals(entries: DataFrame) -> DataFrame:
             return entries.select(*(F.col(name).alias(f"_{name}") for name in (*self._keys, VERSION)))
 
         base, appended = self._table.read(FIRST_WRITE), self._table.read(LATER_WRITES)
+        if where is not None:
+            base, appended = base.where(where), appended.where(where)
         if among is not None:
-            nearby = in_range_of(among, self._keys[0])
+            nearby = near_keys(among, self._keys[0])
             base, appended = (part.where(nearby).join(among, self._keys, "left_semi") for part in (base, appended))
         if self._table.n_writes() == 1:
             return base

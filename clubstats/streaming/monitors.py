@@ -2,12 +2,13 @@
 
 The detectors keep the few columns that they need of past events. A batch makes them look again
 only at the accounts or machines in it, and only around its times, with the same functions that
-serve batch data. So a late event can raise, merge or withdraw a finding.
+serve batch data. So a late event can raise, merge or withdraw a finding. Findings are keyed and
+sorted by time first, so a batch reads only those around its own times.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -34,10 +35,14 @@ def _within(rows: DataFrame, spans: DataFrame, first: str = "ts", last: str = "t
     return lookup(rows, spans, spans.columns[:1], "inner").where(touches).select(*rows.columns)
 
 
+def _during(spans: DataFrame, first: str = "ts", last: str = "ts") -> Column:
+    """A filter for a scan that skips what was stored of other times than ``spans``."""
+    return in_range_of(spans.select(F.explode(F.array("_from", "_to")).alias("ts")), "ts", first, last)
+
+
 def _recall(past: StoredTable, spans: DataFrame) -> DataFrame:
-    """The stored events within ``spans``, once each. Files from other times are skipped."""
-    ends = spans.select(F.explode(F.array("_from", "_to")).alias("ts"))
-    return materialize(_within(past.read().where(in_range_of(ends, "ts")), spans).distinct())
+    """The stored events within ``spans``, once each."""
+    return materialize(_within(past.read().where(_during(spans)), spans).distinct())
 
 
 class AuditMonitor(BatchwiseTable):
@@ -86,8 +91,8 @@ class FailedLoginBursts(BatchwiseTable):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self._failures = StoredTable(spark, f"{root}/failures")
-        self._bursts = Ledger(spark, f"{root}/bursts", ["client_host", "first_at"])
+        self._failures = StoredTable(spark, f"{root}/failures", sort_by=["ts"])
+        self._bursts = Ledger(spark, f"{root}/bursts", ["last_at", "first_at", "client_host"])
         self._bursts.create_from(self._no_rows(self.SCHEMA))
 
     def relevant(self, events: DataFrame) -> DataFrame:
@@ -97,7 +102,8 @@ class FailedLoginBursts(BatchwiseTable):
         new = materialize(logins.host_failures(batch))
         self._failures.append(new, batch_id)
         reach = _spans(new, "client_host", logins.BURST_GAP, logins.BURST_GAP)
-        touched = materialize(_within(self._bursts.read(), reach, "first_at", "last_at"))
+        nearby = self._bursts.read(where=_during(reach, "first_at", "last_at"))
+        touched = materialize(_within(nearby, reach, "first_at", "last_at"))
         edges = touched.select("client_host", F.explode(F.array("first_at", "last_at")).alias("ts"))
         affected = _spans(new.select("client_host", "ts").unionByName(edges), "client_host")
         self._bursts.restate(touched, logins.bursts(_recall(self._failures, affected)), batch_id)
@@ -116,8 +122,8 @@ class LoginAlerts(BatchwiseTable):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self._logins = StoredTable(spark, f"{root}/logins")
-        self._alerts = Ledger(spark, f"{root}/alerts", ["event_id"]).create_from(self._no_rows(self.SCHEMA))
+        self._logins = StoredTable(spark, f"{root}/logins", sort_by=["ts"])
+        self._alerts = Ledger(spark, f"{root}/alerts", ["ts", "event_id"]).create_from(self._no_rows(self.SCHEMA))
 
     def relevant(self, events: DataFrame) -> DataFrame:
         return events.where(rules.is_login()).select(*LOGIN_COLUMNS)
@@ -129,7 +135,7 @@ class LoginAlerts(BatchwiseTable):
         affected = _spans(new, "principal_id", after=logins.GUESSING_SPAN)
         evidence = _recall(self._logins, _spans(new, "principal_id", logins.GUESSING_SPAN, logins.GUESSING_SPAN))
         alerts = _within(logins.successes_after_failures(evidence), affected)
-        self._alerts.restate(_within(self._alerts.read(), affected), alerts, batch_id)
+        self._alerts.restate(_within(self._alerts.read(where=_during(affected)), affected), alerts, batch_id)
 
     def read(self) -> DataFrame:
         return self._alerts.read().drop(VERSION)
@@ -142,8 +148,8 @@ class UnauditedChanges(BatchwiseTable):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self._acts = StoredTable(spark, f"{root}/audited_acts")
-        self._findings = Ledger(spark, f"{root}/findings", ["seq"]).create_from(self._no_rows(self.SCHEMA))
+        self._acts = StoredTable(spark, f"{root}/audited_acts", sort_by=["ts"])
+        self._findings = Ledger(spark, f"{root}/findings", ["ts", "seq"]).create_from(self._no_rows(self.SCHEMA))
 
     def relevant(self, change_log: DataFrame, events: DataFrame) -> DataFrame:
         by_staff = change_log.where(F.isnotnull("principal_id")).select("seq", "ts", *writes.ACT, "op", "amount")
@@ -154,9 +160,9 @@ class UnauditedChanges(BatchwiseTable):
         changes, acts = new.where(F.isnotnull("seq")), new.where(F.isnull("seq")).select(*writes.ACT, "ts")
         self._acts.append(acts, batch_id)
         margin = timedelta(microseconds=writes.MATCH_MICROS)
-        reach = changes.select(F.explode(F.array(F.col("ts") - margin, F.col("ts") + margin)).alias("ts"))
-        unaudited = writes.covered(changes, self._acts.read().where(in_range_of(reach, "ts")), "left_anti")
-        self._findings.restate(writes.covered(self._findings.read(), acts), unaudited, batch_id)
+        nearby = in_range_of(new.select(F.explode(F.array(F.col("ts") - margin, F.col("ts") + margin)).alias("ts")), "ts")
+        unaudited = writes.covered(changes, self._acts.read().where(nearby), "left_anti")
+        self._findings.restate(writes.covered(self._findings.read(where=nearby), acts), unaudited, batch_id)
 
     def read(self) -> DataFrame:
         return self._findings.read().drop(VERSION)

@@ -43,8 +43,9 @@ class SeatAvailability(BatchwiseTable):
             .agg(F.max("schedule_id").alias("schedule_id"), F.bool_or(DELETED).alias(DELETED))
             .withColumn(VERSION, F.col(DELETED).cast("long"))
         )
-        gains = self._requests.effects(changes).groupBy("schedule_id").agg(F.sum("sign").alias("gain"))
-        counted = self._sessions.read().join(gains.where(F.col("gain") != 0), "schedule_id").withColumns({
+        sums = self._requests.effects(changes).groupBy("schedule_id").agg(F.sum("sign").alias("gain"))
+        gains = materialize(sums.where(F.col("gain") != 0))
+        counted = self._sessions.read(among=gains).join(gains, "schedule_id").withColumns({
             "n_requests": F.col("n_requests") + F.col("gain"),
             VERSION: F.lit(batch_id).cast("long"),
             DELETED: F.lit(False),

@@ -2,6 +2,7 @@
 
 import shutil
 from datetime import timedelta
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
@@ -15,6 +16,7 @@ from clubstats.sources.stored import StoredTable
 from clubstats.streaming import jobs, ledger
 from clubstats.streaming.payments import StandbyPayments
 from tests.support.expected import JOBS, assert_right
+from tests.support.scans import rows_read
 from tests.support.stops import stopped_before_commit
 from tests.support.tables import arrow_table, read_table, tuples, utc, write_tables
 
@@ -30,6 +32,8 @@ STREAMS = {
     "live_seat_availability": (["enrollments", "audit_events"], "requests"),
 }
 
+STATE_ROWS = 20_000
+
 
 class Feed:
     """A data folder in which the streamed tables start empty and grow by one file per delivery."""
@@ -140,6 +144,12 @@ def test_an_hour_is_published_once_when_it_closes_and_open_hours_survive_restart
     assert after(10, 70, 130) == [(ten, 2), (eleven, 2)]
 
 
+def test_failures_before_1970_are_counted(audit_feed):
+    old = [login(n) | {"ts": utc(ts)} for n, ts in enumerate(["1969-12-31 23:30", "1601-01-01 00:00"], 1)]
+    counted = audit_feed([*old, login(0)], jobs.failed_login_counts, "window_start", "n_failures")
+    assert counted == [(utc("1601-01-01 00:00"), 1), (utc("1969-12-31 23:00"), 1)]
+
+
 def test_batch_counts_include_the_hours_that_a_stream_holds_back(spark, awkward_dir):
     closed = set(tuples(jobs.failed_login_counts(spark, awkward_dir)))
     assert closed < set(tuples(failure_counts(Database(spark, awkward_dir)["audit_events"])))
@@ -186,3 +196,53 @@ def test_a_ledger_keeps_its_versions_and_deletions_in_a_new_base(spark, out, mon
     assert StoredTable(spark, out).n_writes() == 1
     merge(2, (1, "stale", 2, False), (2, "stale", 6, False), (4, "added", 7, False))
     assert tuples(table.read()) == [(2, "new", 8), (3, "c", None), (4, "added", 7)]
+
+
+def test_a_backlog_is_taken_in_batches_of_files(spark, awkward_dir, tmp_path):
+    feed = Feed(tmp_path, awkward_dir, ["change_log"])
+    for quarter in range(4):
+        feed.deliver_share(awkward_dir, slice(quarter, None, 4))
+    result = jobs.standby_payments(spark, feed.data_dir, feed.out_dir, files_per_batch=2)
+    assert StoredTable(spark, f"{feed.out_dir}/standby_payments/payments").n_writes() == 3
+    assert_right("standby_payments", result.toArrow(), awkward_dir)
+
+
+def _activity(numbers: range, repeat: int) -> dict[str, list[dict]]:
+    """Made-up feed rows that each touch the state at one of ``numbers``, an hour apart."""
+    places = [(2 * n + repeat, n, utc("2020-01-01") + timedelta(hours=n)) for n in numbers]
+    attempts = [
+        login(attempt, attempt == 5) | dict(event_id=6 * fresh + attempt, ts=ts + timedelta(seconds=attempt))
+        for fresh, _, ts in places
+        for attempt in range(6)
+    ]
+    lines = "\n".join(["header", *(f"{n},1,,1" for n in numbers)]).encode()
+    file = dict(file_id=repeat, target_table="payments", file_format="csv", received_at=places[0][2], content=lines)
+    return dict(
+        audit_events=attempts,
+        change_log=[dict(seq=fresh, ts=ts, row_id=n, op="U", principal_id=1) for fresh, n, ts in places],
+        enrollments=[dict(enrollment_id=fresh, schedule_id=n) for fresh, n, _ in places],
+        import_files=[file],
+    )
+
+
+@pytest.fixture(scope="module")
+def long_history() -> dict[str, list[dict]]:
+    return _activity(range(STATE_ROWS), repeat=0)
+
+
+@pytest.mark.parametrize(
+    ("name", "touched"),
+    [
+        *product(("live_monthly_revenue", "import_payments_stream", "live_seat_availability"), [range(5, STATE_ROWS, 9990)]),
+        *product(("failed_login_bursts", "login_after_failures", "unaudited_payment_changes"), [range(7000, 7003)]),
+    ],
+)
+def test_a_small_batch_reads_a_small_part_of_the_state(spark, tmp_path, long_history, name, touched):
+    keys = range(STATE_ROWS)
+    static = dict(payments=[dict(payment_id=n) for n in keys], schedules=[dict(schedule_id=n) for n in keys])
+    feed = Feed(tmp_path, write_tables(tmp_path / "static", **static), STREAMS[name][0])
+    for activity in (long_history, _activity(touched, repeat=1)):
+        for table in STREAMS[name][0]:
+            feed.deliver(table, activity[table])
+        n_read = rows_read(spark, lambda: JOBS[name](spark, feed.data_dir, feed.out_dir))
+    assert 0 < n_read < STATE_ROWS / 3
