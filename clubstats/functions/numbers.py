@@ -1,5 +1,7 @@
 """Exact money totals and percentages."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,3 +31,9 @@ def percent(part: Column, whole: Column) -> Column:
 def pct_change(current: Column, previous: Column) -> Column:
     """Growth from ``previous`` to ``current`` in percent; null when ``previous`` is null or 0."""
     return percent(current - previous, previous)
+
+
+def is_among(column: str, numbers: Iterable[int]) -> Column:
+    """Like ``isin`` for whole numbers, but handed to Spark in one call rather than in one for each."""
+    listed = ", ".join(f"{number:d}L" for number in numbers)
+    return F.expr(f"`{column}` IN ({listed})") if listed else F.lit(False)

@@ -38,6 +38,11 @@ class TableSpec:
     def key(self) -> str:
         return next(iter(self.columns))
 
+    @property
+    def money(self) -> str | None:
+        """The column whose total an auditor would check, if there is one."""
+        return next((name for name, kind in self.columns.items() if kind == MONEY), None)
+
     @property
     def qualified_name(self) -> str:
         return f"{self.namespace}.{self.name}"
@@ -132,8 +137,31 @@ IMPORT_FILES = TableSpec(
     ),
 )
 
+
+def _log_of(name: str, **row: T.DataType) -> TableSpec:
+    return TableSpec("feeds", name, dict(seq=ID, ts=INSTANT, **row, logged_at=INSTANT))
+
+
+def _whole_row(table: TableSpec) -> dict[str, T.DataType]:
+    return dict(row_id=ID, op=TEXT) | {name: kind for name, kind in table.columns.items() if name != table.key}
+
+
+CLASS_LOG = _log_of("class_log", **_whole_row(CLASSES))
+SCHEDULE_LOG = _log_of("schedule_log", **_whole_row(SCHEDULES))
+ENROLLMENT_LOG = _log_of("enrollment_log", **_whole_row(ENROLLMENTS))
+OFFICE_LOG = _log_of("office_log", op=TEXT, **INVOICES.columns, **TRAINERS.columns, **SPACES.columns)
+
 TABLES = (MEMBERS, PAYMENTS, INVOICES, TRAINERS, CLASSES, SPACES, SCHEDULES, ENROLLMENTS)
-FEEDS = (AUDIT_EVENTS, CHANGE_LOG, MEMBER_EDITS, IMPORT_FILES)
+FEEDS = (AUDIT_EVENTS, CHANGE_LOG, MEMBER_EDITS, IMPORT_FILES, CLASS_LOG, SCHEDULE_LOG, ENROLLMENT_LOG, OFFICE_LOG)
+
+# The feed with each table's changes. It names the changed row by ``row_id`` or by the table's own key.
+LOGS = dict(
+    members=MEMBER_EDITS, payments=CHANGE_LOG, invoices=OFFICE_LOG, trainers=OFFICE_LOG,
+    classes=CLASS_LOG, spaces=OFFICE_LOG, schedules=SCHEDULE_LOG, enrollments=ENROLLMENT_LOG,
+)
+
+# The tables whose changes carry only the fields that they set. All others carry whole rows.
+EDITED_TABLES = (MEMBERS.name,)
 
 # The plan of the one member record that stands for all day guests.
 WALK_IN = "walk_in"

@@ -43,7 +43,7 @@ def state_at(table: DataFrame, changes: DataFrame, key: str, at: datetime) -> Da
     return apply_changes(table, changes.where(F.col("ts") < at), key, TIME_ORDER)
 
 
-def apply_edits(table: DataFrame, edits: DataFrame, key: str) -> DataFrame:
+def apply_edits(table: DataFrame, edits: DataFrame, key: str, order: Sequence[str] = LOG_ORDER) -> DataFrame:
     """``table`` after changes that carry only the fields they set, with null for "unchanged".
 
     A delete forgets the row's values, and a later edit starts it again from nulls. So each field
@@ -51,29 +51,30 @@ def apply_edits(table: DataFrame, edits: DataFrame, key: str) -> DataFrame:
     """
     fields = [name for name in table.columns if name != key]
     editable = [name for name in fields if name in edits.columns]
+    place = F.struct(*order)
 
     def last_set(name: str) -> Column:
-        setting = F.struct("seq", F.col(name).alias("value"))
+        setting = F.struct(place.alias("place"), F.col(name).alias("value"))
         return F.max(F.when(~is_delete() & F.col(name).isNotNull(), setting)).alias(f"_set_{name}")
 
     net = edits.groupBy(key).agg(
-        F.max("seq").alias("_last_seq"),
-        F.max(F.when(is_delete(), F.col("seq"))).alias("_deleted_seq"),
+        F.max(place).alias("_last_edit"),
+        F.max(F.when(is_delete(), place)).alias("_last_delete"),
         *map(last_set, editable),
     )
-    never_deleted = F.col("_deleted_seq").isNull()
+    never_deleted = F.col("_last_delete").isNull()
 
     def final(name: str) -> Column:
         stored = F.when(never_deleted, F.col(name))
         if name not in editable:
             return stored.alias(name)
         edit = F.col(f"_set_{name}")
-        survives = never_deleted | (edit["seq"] > F.col("_deleted_seq"))
+        survives = never_deleted | (edit["place"] > F.col("_last_delete"))
         return F.coalesce(F.when(survives, edit["value"]), stored).alias(name)
 
     return (
         table.join(net, key, "full")
-        .where(never_deleted | (F.col("_last_seq") > F.col("_deleted_seq")))
+        .where(never_deleted | (F.col("_last_edit") > F.col("_last_delete")))
         .select(key, *map(final, fields))
     )
 
@@ -84,6 +85,12 @@ def change_kind(before: Column, after: Column) -> Column:
     return F.when(~before.eqNullSafe(after), kind)
 
 
+def changed_columns(fields: Sequence[str]) -> Column:
+    """The ``fields`` in which the images of an update differ, joined by commas; null for other kinds of change."""
+    differing = (F.when(~F.col("before")[name].eqNullSafe(F.col("after")[name]), name) for name in fields)
+    return F.when(F.col("change_kind") == UPDATE, F.concat_ws(",", *differing))
+
+
 def differences(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     """The rows that differ between two states: ``key``, ``change_kind`` and the two images.
 

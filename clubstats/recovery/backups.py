@@ -1,60 +1,115 @@
 """Taking backups. Each function takes only those that the store doesn't list yet."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import replace
 from datetime import datetime, timedelta
-from functools import reduce
+from decimal import Decimal
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clubstats.functions.numbers import money_sum
-from clubstats.model import MONEY, MONEY_TOTAL, table_spec
-from clubstats.operators.changes import TIME_ORDER, differences, latest, net_effects, state_at
-from clubstats.plans.actions import for_each
+from clubstats.functions.numbers import is_among
+from clubstats.model import table_spec
+from clubstats.operators.changes import TIME_ORDER, changed_columns, differences, latest, net_effects, state_at
+from clubstats.plans.actions import for_each, together
+from clubstats.plans.lineage import materialize
 from clubstats.recovery.policy import DEFAULT_POLICY, DIFF, FULL, LOG, BackupPolicy, as_utc, midnight
-from clubstats.recovery.store import Backup, BackupStore, as_rows
+from clubstats.recovery.restore import Chain, replay
+from clubstats.recovery.store import Backup, BackupStore, as_rows, control_totals
+from clubstats.sources.database import SOURCE_FILE
+
+REPORT_SCHEMA = pa.schema({
+    "table_name": pa.string(),
+    "n_rows": pa.int64(),
+    "min_key": pa.int64(),
+    "max_key": pa.int64(),
+    "money_total": pa.decimal128(28, 2),
+})
 
 
 class BackupMismatch(RuntimeError):
     """A written backup differs from its source."""
 
 
+def measured(name: str, rows: DataFrame, at: datetime) -> Backup:
+    """The control totals that a full backup of ``rows`` would have, without writing one."""
+    full = Backup(name, FULL, as_utc(at))
+    return replace(full, **control_totals(rows.withColumn("backup_at", F.lit(full.at)), full).get(full.at, {}))
+
+
+def _take_together(
+    store: BackupStore, names: Iterable[str], kind: str, at: datetime, write: Callable[[str], Backup]
+) -> list[Backup]:
+    """Write the backups that some tables still lack side by side, and list them all or none."""
+    done = [backup for backup in store.backups() if (backup.kind, backup.at) == (kind, at) and backup.table in names]
+    written = for_each(store.spark, write, sorted(set(names) - {backup.table for backup in done}))
+    if written:
+        store.publish(written)
+    return done + written
+
+
 def take_full_backups(store: BackupStore, tables: Mapping[str, DataFrame], at: datetime) -> list[Backup]:
-    """Copy several tables, compare each copy with its source value for value, then list them together."""
+    """Copy several tables, hold each copy against a digest of all values of its source, then list them together."""
     at = as_utc(at)
 
     def copy(name: str) -> Backup:
-        [backup] = store.write([Backup(name, FULL, at)], tables[name].withColumn("backup_at", F.lit(at)))
-        if not differences(tables[name], store.read([backup]), table_spec(name).key).isEmpty():
+        [backup], source = together(
+            store.spark,
+            lambda: store.write([Backup(name, FULL, at)], tables[name].withColumn("backup_at", F.lit(at))),
+            lambda: measured(name, tables[name], at),
+        )
+        if replace(backup, folder=None) != source:
             raise BackupMismatch(f"the copy of {name} in {store.path(backup)} differs from its source")
         return backup
 
-    done = [backup for backup in store.backups() if (backup.kind, backup.at) == (FULL, at) and backup.table in tables]
-    written = for_each(store.spark, copy, sorted(tables.keys() - {backup.table for backup in done}))
-    if written:
-        store.publish(written)
-    return done + written
+    return _take_together(store, tables, FULL, at, copy)
 
 
-def control_report(tables: Mapping[str, DataFrame]) -> DataFrame:
+def _as_differential(name: str, differing: DataFrame) -> DataFrame:
+    return differing.select("*", "after.*", changed_columns(list(table_spec(name).columns)[1:]).alias("changed_columns"))
+
+
+def take_differentials(
+    store: BackupStore, tables: Mapping[str, DataFrame], at: datetime, fulls: Sequence[Backup]
+) -> list[Backup]:
+    """Back up the rows in which several tables differ from their ``fulls``, which takes no log.
+
+    They are listed together, once each full backup with its differential applied has given its table.
+    """
+    at, full_of = as_utc(at), {full.table: full for full in fulls}
+
+    def write(name: str) -> tuple[Backup, Backup]:
+        full = full_of[name]
+        rows = _as_differential(name, differences(store.read([full]).drop("backup_at"), tables[name], table_spec(name).key))
+        stamped = rows.withColumns({"base_at": F.lit(full.at), "backup_at": F.lit(at)})
+        [diff] = store.write([Backup(name, DIFF, at, full.at)], stamped)
+        return diff, measured(name, replay(store, Chain(full, diff, [], at, at)), at)
+
+    def compare(name: str) -> Backup:
+        (diff, restored), source = together(store.spark, lambda: write(name), lambda: measured(name, tables[name], at))
+        if restored != source:
+            raise BackupMismatch(f"the differential in {store.path(diff)} does not restore {name}")
+        return diff
+
+    return _take_together(store, tables, DIFF, at, compare)
+
+
+def control_report(spark: SparkSession, fulls: Iterable[Backup]) -> DataFrame:
     """Per table, what an auditor ticks off: rows, the range of keys, and the total of its money column."""
 
-    def measure(name: str) -> DataFrame:
-        spec = table_spec(name)
-        money = [money_sum(column) for column, kind in spec.columns.items() if kind == MONEY]
-        return tables[name].agg(
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("n_rows"),
-            F.min(spec.key).alias("min_key"),
-            F.max(spec.key).alias("max_key"),
-            (money[0] if money else F.lit(None).cast(MONEY_TOTAL)).alias("money_total"),
-        )
+    def entry(full: Backup) -> dict:
+        money = Decimal(full.money_total or 0) if table_spec(full.table).money else None
+        return dict(zip(REPORT_SCHEMA.names, (full.table, full.n_rows, full.min_key, full.max_key, money)))
 
-    return reduce(DataFrame.unionByName, map(measure, tables))
+    return spark.createDataFrame(pa.Table.from_pylist(list(map(entry, fulls)), REPORT_SCHEMA))
 
 
 class TableBackups:
-    """Backups of the table ``name``, which is ``opening`` followed by the logged ``changes``."""
+    """Backups of the table ``name``, which is ``opening`` followed by the logged ``changes``.
+
+    If the changes have a ``source_file``, a log backup reads only new files and the newest rows of known ones.
+    """
 
     def __init__(
         self,
@@ -120,7 +175,8 @@ class TableBackups:
         """Write and list some backups of one kind."""
         if planned:
             rows_of = {FULL: self._full_rows, DIFF: self._differential_rows, LOG: self._log_rows}[planned[0].kind]
-            self.store.publish(self.store.write(planned, rows_of(planned)))
+            written = self.store.write(planned, rows_of(planned))
+            self.store.publish(self._vouching(written) if planned[0].kind == LOG else written)
 
     def _full_rows(self, planned: Sequence[Backup]) -> DataFrame:
         [full] = planned
@@ -138,12 +194,34 @@ class TableBackups:
             .join(days_covered, F.to_date("ts") == F.col("day"))
             .where((F.col("ts") >= F.col("base_at")) & (F.col("ts") < F.col("backup_at")))
         )
-        return net_effects(
+        effects = net_effects(
             self.store.read(fulls).withColumnRenamed("backup_at", "base_at"),
             latest(since_full, [self._key, "base_at", "backup_at"], TIME_ORDER),
             keys=[self._key, "base_at"],
             carry=["backup_at"],
-        ).select("*", "after.*")
+        )
+        return _as_differential(self.name, effects)
+
+    def _logs_before(self, at: datetime) -> list[Backup]:
+        return [backup for backup in self.store.backups(self.name) if backup.kind == LOG and backup.at < at]
+
+    def _known_files(self, before: datetime) -> tuple[datetime | None, list[int]]:
+        """The time of the last earlier log backup that vouches for source files, and all those files."""
+        vouching = {log.at: log for log in self._logs_before(before) if log.new_files is not None}
+        files, at = [], max(vouching, default=None)
+        while at:
+            files.extend(vouching[at].new_files)
+            at = vouching[at].files_since
+        return max(vouching, default=None), files
+
+    def _vouching(self, logs: Sequence[Backup]) -> Sequence[Backup]:
+        """Have the last of some new log backups vouch for the source files, unless older ones lie between them."""
+        first, last = logs[0].at, logs[-1].at
+        if SOURCE_FILE not in self._changes.columns or self._logs_before(first) != self._logs_before(last):
+            return logs
+        since, known = self._known_files(first)
+        new = self._changes.where(~is_among(SOURCE_FILE, known)).select(SOURCE_FILE).distinct().collect()
+        return [*logs[:-1], replace(logs[-1], new_files=tuple(row[0] for row in new), files_since=since)]
 
     def _log_rows(self, planned: Sequence[Backup]) -> DataFrame:
         """Each change goes to the first log backup after it, unless an earlier one holds it already.
@@ -151,10 +229,17 @@ class TableBackups:
         So a change that arrived too late for its own backup is caught by the next that is taken.
         """
         first, last = planned[0].at, planned[-1].at
-        changes = self._changes.where(F.col("ts") < last).distinct()
-        earlier = [backup for backup in self.store.backups(self.name) if backup.kind == LOG and backup.at < first]
-        if earlier:
-            changes = changes.join(self.store.read(earlier), "seq", "left_anti")
+        changes = self._changes.where(F.col("ts") < last)
+        since, known = self._known_files(first)
+        if known and SOURCE_FILE in changes.columns:
+            is_known = is_among(SOURCE_FILE, known)
+            changes = changes.where(~is_known).union(changes.where(is_known & (F.col("ts") >= since)))
+        changes = changes.drop(SOURCE_FILE).distinct()
+        if earlier := [log for log in self._logs_before(first) if log.n_rows]:
+            changes = materialize(changes)
+            low, high = changes.where(F.col("ts") < earlier[-1].at).agg(F.min("seq"), F.max("seq")).first()
+            if near := [log for log in earlier if low is not None and log.min_key <= high and low <= log.max_key]:
+                changes = changes.join(self.store.read(near).where(F.col("seq").between(low, high)), "seq", "left_anti")
         backup_at = F.greatest(self._policy.log_cut("ts"), F.lit(first))
         return changes.withColumn("backup_at", backup_at).join(
             as_rows(self.store.spark, planned), "backup_at", "left_semi"

@@ -1,22 +1,23 @@
 """Backup and recovery jobs over the tables in ``data_dir``. Backups go to ``<out_dir>/backups``."""
 
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clubstats.model import PAYMENTS, TABLES
+from clubstats.model import PAYMENTS, TABLES, table_spec
 from clubstats.operators.changes import state_at
 from clubstats.plans.actions import for_each
 from clubstats.plans.lineage import output_folder
 from clubstats.recovery import drill, history
 from clubstats.recovery.archive import LogArchive
-from clubstats.recovery.backups import TableBackups, control_report, take_full_backups
+from clubstats.recovery.backups import TableBackups, control_report, measured, take_differentials, take_full_backups
 from clubstats.recovery.policy import DEFAULT_POLICY, FULL, BackupPolicy, as_utc, exposure
 from clubstats.recovery.restore import restore
-from clubstats.recovery.store import BackupStore, as_rows
-from clubstats.sources.database import Database, payment_changes
+from clubstats.recovery.store import Backup, BackupStore, as_rows
+from clubstats.sources.database import Database, payment_changes, with_source_file
 from clubstats.sources.stored import publish
 from clubstats.sources.warehouse import Warehouse
 
@@ -33,7 +34,23 @@ def _payments_and_changes(spark: SparkSession, data_dir: str) -> tuple[DataFrame
 def _payment_backups(
     spark: SparkSession, data_dir: str, out_dir: str | None, policy: BackupPolicy = DEFAULT_POLICY
 ) -> TableBackups:
-    return TableBackups(_store(spark, out_dir), PAYMENTS.name, *_payments_and_changes(spark, data_dir), policy)
+    db = Database(spark, data_dir)
+    changes = payment_changes(with_source_file(db["change_log"]))
+    return TableBackups(_store(spark, out_dir), PAYMENTS.name, db["payments"], changes, policy)
+
+
+def _database_store(spark: SparkSession, out_dir: str | None) -> BackupStore:
+    """The backups in which all tables follow their logs. In the others, only payments does."""
+    return BackupStore(spark, f"{output_folder(spark, out_dir)}/database_backups")
+
+
+def _restore_all(store: BackupStore, root: str, at: datetime) -> DataFrame:
+    """Rebuild all tables from verified backups, and return the control totals of what was written."""
+
+    def rebuild(name: str) -> Backup:
+        return measured(name, Warehouse(store.spark, root).table(name).replace(restore(store, name, at)).read(), at)
+
+    return control_report(store.spark, for_each(store.spark, rebuild, [spec.name for spec in TABLES]))
 
 
 def backup_cycle(
@@ -58,7 +75,7 @@ def snapshot_full(
     db, store = Database(spark, data_dir), _store(spark, out_dir)
     tables = {spec.name: db[spec.name] for spec in TABLES}
     tables[PAYMENTS.name] = state_at(*_payments_and_changes(spark, data_dir), PAYMENTS.key, as_utc(at))
-    report = control_report({full.table: store.read([full]) for full in take_full_backups(store, tables, at)})
+    report = control_report(spark, take_full_backups(store, tables, at))
     name, *totals = report.columns
     return report.select(name, F.lit(FULL).alias("kind"), F.lit(as_utc(at)).alias("backup_at"), *totals)
 
@@ -118,9 +135,46 @@ def restore_database(
     out_dir = output_folder(spark, out_dir)
     if take_backups:
         snapshot_full(spark, data_dir, out_dir, at)
-    store, restored = _store(spark, out_dir), Warehouse(spark, f"{out_dir}/restored")
-    for_each(spark, lambda spec: restored.table(spec.name).replace(restore(store, spec.name, at)), TABLES)
-    return control_report({spec.name: restored[spec.name] for spec in TABLES})
+    return _restore_all(_store(spark, out_dir), f"{out_dir}/restored", at)
+
+
+def backup_database_diff(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    at: datetime = datetime(2025, 1, 25, tzinfo=UTC),
+) -> DataFrame:
+    """Back up the rows of all eight tables that differ from the week's full backup, and list what changed in them.
+
+    Both backups go to ``<out_dir>/database_backups``. The full one is taken first if it is missing.
+    """
+    db, store, at = Database(spark, data_dir), _database_store(spark, out_dir), as_utc(at)
+    full_at = DEFAULT_POLICY.last_full(at - timedelta.resolution)
+    fulls = take_full_backups(store, {spec.name: db.state_at(spec.name, full_at) for spec in TABLES}, full_at)
+    diffs = take_differentials(store, {spec.name: db.state_at(spec.name, at) for spec in TABLES}, at, fulls)
+
+    def listing(diff: Backup) -> DataFrame:
+        name, key = F.lit(diff.table).alias("table_name"), F.col(table_spec(diff.table).key).alias("row_id")
+        return store.read([diff]).select(name, key, "change_kind", "changed_columns")
+
+    return reduce(DataFrame.unionByName, map(listing, diffs))
+
+
+def restore_database_diff(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    at: datetime = datetime(2025, 1, 25, tzinfo=UTC),
+    take_backups: bool = True,
+) -> DataFrame:
+    """Rebuild all eight tables under ``restored`` from the differential of ``at`` and its full backup; return totals.
+
+    Those are taken first if they are missing, unless ``take_backups`` is switched off.
+    """
+    out_dir = output_folder(spark, out_dir)
+    if take_backups:
+        backup_database_diff(spark, data_dir, out_dir, at)
+    return _restore_all(_database_store(spark, out_dir), f"{out_dir}/restored", at)
 
 
 def recovery_drill(

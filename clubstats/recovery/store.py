@@ -21,10 +21,10 @@ from clubstats.sources.folders import Folder, Manifest
 # What each kind of backup stores beside the table's own columns.
 EXTRA_COLUMNS = {
     FULL: {"backup_at": INSTANT},
-    DIFF: {"change_kind": TEXT, "base_at": INSTANT, "backup_at": INSTANT},
+    DIFF: {"change_kind": TEXT, "changed_columns": TEXT, "base_at": INSTANT, "backup_at": INSTANT},
     LOG: {"seq": ID, "ts": INSTANT, "op": TEXT, "principal_id": ID, "backup_at": INSTANT},
 }
-TIME_FIELDS = ("at", "base_at", "earliest_change")
+TIME_FIELDS = ("at", "base_at", "earliest_change", "files_since")
 
 
 @dataclass(frozen=True)
@@ -32,6 +32,9 @@ class Backup:
     """A backup that is planned or, once it has a ``folder`` and control totals, written.
 
     ``base_at`` is the full backup that a differential rests on, or the log backup before a log.
+    ``min_key`` and ``max_key`` are the range of the table's key or, in a log, of the log positions.
+    A log backup with ``new_files`` vouches that all changes before its time are backed up from those
+    source files, and from those that the log backup at ``files_since`` vouches for.
     """
 
     table: str
@@ -40,8 +43,13 @@ class Backup:
     base_at: datetime | None = None
     folder: str | None = None
     n_rows: int = 0
-    checksum: int = 0
+    checksum: str | None = None
     earliest_change: datetime | None = None
+    min_key: int | None = None
+    max_key: int | None = None
+    money_total: str | None = None
+    new_files: tuple[int, ...] | None = None
+    files_since: datetime | None = None
 
     def to_json(self) -> dict:
         fields = asdict(self)
@@ -49,7 +57,8 @@ class Backup:
 
     @classmethod
     def from_json(cls, fields: dict) -> "Backup":
-        return cls(**fields | {name: datetime.fromisoformat(fields[name]) for name in TIME_FIELDS if fields[name]})
+        parsers = dict.fromkeys(TIME_FIELDS, datetime.fromisoformat) | {"new_files": tuple}
+        return cls(**fields | {name: parse(fields[name]) for name, parse in parsers.items() if fields[name] is not None})
 
     @property
     def schema(self) -> StructType:
@@ -67,14 +76,22 @@ def as_rows(spark: SparkSession, backups: Sequence[Backup]) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(listed, schema))
 
 
-def _control_totals(rows: DataFrame) -> dict[datetime, dict]:
-    """Per backup time: its number of rows, a checksum of all their values, and its earliest change."""
-    # Hashes pass over nulls, so which columns are null is hashed too.
-    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
-    totals = rows.groupBy("backup_at").agg(
+def control_totals(rows: DataFrame, like: Backup) -> dict[datetime, dict]:
+    """What the manifest records of the rows of each ``backup_at``, for backups of the table and kind of ``like``.
+
+    The checksum adds up 96 bits of each row's SHA-256. So two sets of rows are compared value for
+    value, nulls and repeats included, without a shuffle.
+    """
+    spec, is_log = table_spec(like.table), like.kind == LOG
+    digest = F.sha2(F.to_json(F.struct(*like.schema.names), {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}), 256)
+    high, low = (F.conv(F.substring("digest", start, 12), 16, 10).cast("decimal(28,0)") for start in (1, 13))
+    totals = rows.withColumn("digest", digest).groupBy("backup_at").agg(
         F.count("*").alias("n_rows"),
-        F.bit_xor(row_hash).alias("checksum"),
-        F.min("ts" if "ts" in rows.columns else F.lit(None).cast(INSTANT)).alias("earliest_change"),
+        F.concat_ws(":", F.sum(high), F.sum(low)).alias("checksum"),
+        F.min("ts" if is_log else F.lit(None).cast(INSTANT)).alias("earliest_change"),
+        F.min("seq" if is_log else spec.key).alias("min_key"),
+        F.max("seq" if is_log else spec.key).alias("max_key"),
+        F.sum(spec.money or F.lit(None)).cast("string").alias("money_total"),
     )
     return {entry.pop("backup_at"): entry for entry in totals.toArrow().to_pylist()}
 
@@ -86,11 +103,13 @@ class BackupStore:
         self.spark = prepare(spark)
         self.root = root
         self._manifest = Manifest(spark, root)
-        self._publishing = threading.Lock()
+        self._listing = threading.Lock()
 
     def backups(self, table: str | None = None) -> list[Backup]:
         """The complete backups, of one table or of all, oldest first."""
-        listed = (Backup.from_json(fields) for record in self._manifest.records() for fields in record["backups"])
+        with self._listing:
+            records = self._manifest.records()
+        listed = (Backup.from_json(fields) for record in records for fields in record["backups"])
         return sorted((backup for backup in listed if table in (None, backup.table)), key=lambda backup: backup.at)
 
     def path(self, backup: Backup) -> str:
@@ -108,7 +127,7 @@ class BackupStore:
         if len(planned) > 1:
             stamped = spread(stamped, "at", table_spec(first.table).key)
         stamped.write.partitionBy("at").parquet(f"{self.root}/{batch}")
-        totals = _control_totals(self.spark.read.schema(stamped.schema).parquet(f"{self.root}/{batch}").drop("at"))
+        totals = control_totals(self.spark.read.schema(stamped.schema).parquet(f"{self.root}/{batch}"), first)
         return [
             replace(backup, folder=f"{batch}/at={backup.at:%Y%m%dT%H%M%S}", **totals.get(backup.at, {}))
             for backup in planned
@@ -116,7 +135,7 @@ class BackupStore:
 
     def publish(self, written: Sequence[Backup]) -> None:
         """List written backups as complete, all of them or none."""
-        with self._publishing:
+        with self._listing:
             self._manifest.add({"backups": [backup.to_json() for backup in written]}, after=self._manifest.latest())
 
     def read(self, backups: Sequence[Backup], **options: bool) -> DataFrame:
@@ -131,7 +150,7 @@ class BackupStore:
 
         def altered(kind: str) -> list[Backup]:
             stored = [b for b in backups if b.kind == kind and b.n_rows and b not in misplaced]
-            found = _control_totals(self.read(stored, ignoreCorruptFiles=True)) if stored else {}
+            found = control_totals(self.read(stored, ignoreCorruptFiles=True), stored[0]) if stored else {}
             return [b for b in stored if b.at not in found or replace(b, **found[b.at]) != b]
 
         return misplaced + [backup for found in for_each(self.spark, altered, EXTRA_COLUMNS) for backup in found]

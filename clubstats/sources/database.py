@@ -1,11 +1,17 @@
 """The input tables: one Parquet file or folder named ``<table>.parquet`` each, under one root."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from clubstats.model import table_spec
+from clubstats.model import EDITED_TABLES, LOGS, table_spec
+from clubstats.operators.changes import TIME_ORDER, apply_changes, apply_edits
 from clubstats.session import prepare
 from clubstats.sources.folders import Folder
 
+SOURCE_FILE = "source_file"
+
 
 class Database:
     """Typed access to the tables and feeds under ``root``, by bare name or as ``namespace.table``."""
@@ -25,6 +31,18 @@ class Database:
         """A table with the schema found in its files, for checking it against the declared one."""
         return self.spark.read.parquet(self._path(name))
 
+    def changes(self, name: str) -> DataFrame:
+        """The logged changes of a table: ``seq``, ``ts``, ``op``, its key, and those of its columns that the log has."""
+        spec = table_spec(name)
+        log = self[LOGS[spec.name].name].withColumnRenamed("row_id", spec.key).where(F.isnotnull(spec.key))
+        return log.select("seq", "ts", "op", *(column for column in spec.columns if column in log.columns))
+
+    def state_at(self, name: str, at: datetime) -> DataFrame:
+        """A table after its logged changes from strictly before ``at``, in order of time."""
+        spec = table_spec(name)
+        apply = apply_edits if spec.name in EDITED_TABLES else apply_changes
+        return apply(self[name], self.changes(name).where(F.col("ts") < at), spec.key, TIME_ORDER)
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of the files that arrive in its folder, under its declared schema."""
         spec, path = table_spec(name), self._path(name)
@@ -40,3 +58,8 @@ class Database:
 def payment_changes(change_log: DataFrame) -> DataFrame:
     """The transaction log with its ``row_id`` under the name of the key of payments."""
     return change_log.withColumnRenamed("row_id", "payment_id").drop("logged_at")
+
+
+def with_source_file(scan: DataFrame) -> DataFrame:
+    """Add ``source_file``, a number for each row's file that changes if it is rewritten. Filters on it skip files."""
+    return scan.withColumn(SOURCE_FILE, F.xxhash64(*(f"_metadata.file_{part}" for part in ("path", "size", "modification_time"))))

@@ -70,12 +70,16 @@ class Manifest:
     def __init__(self, spark: SparkSession, root: str):
         self._folder = Folder(spark, f"{root}/_manifest")
         self._seen: dict | None = None
+        self._records: list[dict] = []
 
     def _load(self, name: str) -> dict:
         return json.loads(self._folder.read(name))
 
     def records(self) -> list[dict]:
-        return [self._load(name) for name in self._folder.names("*.json")]
+        """All records in order. Each is read only once."""
+        while self._folder.holds_file(name := _record_name(len(self._records) + 1)):
+            self._records.append(self._load(name))
+        return list(self._records)
 
     def latest(self) -> dict | None:
         """The last record. The folder is listed once; after that, only the next number is looked for."""

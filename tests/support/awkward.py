@@ -7,6 +7,7 @@ deliveries are common, and one value of most columns holds about a third of the
 import csv
 import io
 import random
+from collections import ChainMap
 from collections.abc import Sequence
 from datetime import date, timedelta
 from decimal import Decimal
@@ -16,7 +17,7 @@ from tests.support.workbooks import workbook
 
 MEMBER_IDS = [1, 0, -5, 2**63 - 1, *range(2, 70)]
 STAFF = [1, 2, 3, 4, 99]
-SEGMENTS = ["basic", "Basic", "basic ", "", "walk_in", "plus", "(none)"]
+SEGMENTS = ["basic", "Basic", "basic ", "", "walk_in", "plus", "(none)", "(all)", "(all)*"]
 EMAILS = ["none@example.test", "", " ", *(f"m{n}@example.test" for n in range(40)), " M1@Example.test"]
 CATEGORIES = ["mind_body", "water", "a.b`", ""]
 CONCEPTS = ["dues", "dues", "Dues", "shop", ""]
@@ -159,6 +160,26 @@ class _Maker:
             principal_id=self.maybe(STAFF),
         )
 
+    def logged(self, rows: Sequence[dict]) -> list[dict]:
+        """A log that writes or deletes these rows, in an order of time that differs from that of its positions."""
+        return self.delivered([
+            row | dict(seq=3 * n - 7, ts=self.moment(), row_id=next(iter(row.values())), op=self.one("UDd"))
+            for n, row in enumerate(rows)
+        ])
+
+    def office_row(self) -> dict:
+        """Usually a row of one of the back office's three tables, at times of several or of none."""
+        rows = [
+            self.invoice(self.one([0, 3, 6, *range(1, 40)])),
+            dict(trainer_id=self.one(range(1, 17)), trainer_name=self.maybe(NAMES)),
+            dict(space_id=self.one(range(1, 13)), space_name=self.maybe(["Hall"]), max_people=self.maybe([2, 3])),
+        ]
+        return {"invoice_id": None, **ChainMap(*self.random.sample(rows, self.one([1, 1, 1, 0, 2])))}
+
+    def coming_session(self) -> dict:
+        start = self.maybe([utc("2025-02-02 10:00"), *MOMENTS[-3:]])
+        return self.schedule(self.one([1, 2, 3, *range(50, 64)])) | dict(starts_at=start, ends_at=self.maybe([start]))
+
     def import_file(self, file_id: int) -> dict:
         target, file_format = self.random.choice(list(FIELD_KINDS)), self.random.choice(["csv", "csv", "xlsx"])
         rows = []
@@ -212,4 +233,10 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
             for n in range(-5, 200)
         ]),
         import_files=[make.import_file(n) for n in range(-2, 60)],
+        class_log=make.logged([
+            dict(class_id=make.one([*range(1, 15), 999]), class_name=make.maybe(["Yoga", "yoga "])) for _ in range(40)
+        ]),
+        schedule_log=make.logged([make.coming_session() for _ in range(150)]),
+        enrollment_log=make.logged([make.enrollment(make.one([1, *range(450, 520)])) for _ in range(250)]),
+        office_log=make.logged([make.office_row() for _ in range(200)]),
     )

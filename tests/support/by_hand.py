@@ -11,9 +11,9 @@ from datetime import date, datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 from itertools import pairwise
 
-from clubstats.model import TABLES
+from clubstats.model import LOGS, TABLES, table_spec
 from tests.support.awkward import FIELD_KINDS
-from tests.support.tables import read_table
+from tests.support.tables import read_table, utc
 from tests.support.workbooks import read_sheet
 
 
@@ -92,6 +92,70 @@ def create_database(data_dir: str):
             yield spec.qualified_name, column, ordinal, kind.simpleString(), len(rows), n_null
 
 
+def _log(data_dir: str, name: str, *order: str) -> list[tuple[int, dict]]:
+    """The distinct changes of a table in some order, each with the key of its row."""
+    changes = {change["seq"]: change for change in read_table(data_dir, LOGS[name].name)}.values()
+    ordered = sorted(changes, key=lambda change: [change[column] for column in order])
+    keyed = [(change.get("row_id", change.get(table_spec(name).key)), change) for change in ordered]
+    return [(key, change) for key, change in keyed if key is not None]
+
+
+def _replayed(data_dir: str, name: str, changes: list[tuple[int, dict]]) -> dict[int, dict]:
+    rows, spec = _keyed(data_dir, name), table_spec(name)
+    for key, change in changes:
+        old = rows.pop(key, {})
+        if change["op"] != "D":
+            kept = {column: old[column] for column in old if name == "members" and change.get(column) is None}
+            rows[key] = {column: change.get(column) for column in spec.columns} | kept | {spec.key: key}
+    return rows
+
+
+def state_on(data_dir: str, name: str, day: str) -> dict[int, dict]:
+    """A table's rows by key at the start of a day."""
+    return _replayed(data_dir, name, [entry for entry in _log(data_dir, name, "ts", "seq") if entry[1]["ts"] < utc(day)])
+
+
+def backup_database_diff(data_dir: str):
+    for spec in TABLES:
+        before, after = (state_on(data_dir, spec.name, day) for day in ("2025-01-19", "2025-01-25"))
+        for key in before.keys() ^ after.keys():
+            yield spec.name, key, "I" if key in after else "D", None
+        for key in before.keys() & after.keys():
+            if changed := [column for column in spec.columns if before[key][column] != after[key][column]]:
+                yield spec.name, key, "U", ",".join(changed)
+
+
+def restore_database_diff(data_dir: str):
+    for spec in TABLES:
+        rows = state_on(data_dir, spec.name, "2025-01-25")
+        money = sum(row[spec.money] or 0 for row in rows.values()) if spec.money else None
+        yield spec.name, len(rows), min(rows, default=None), max(rows, default=None), money
+
+
+def merge_database_changes(data_dir: str):
+    order = ["members", "classes", "trainers", "spaces", "payments", "schedules", "invoices", "enrollments"]
+    tables, deletes = {name: _keyed(data_dir, name) for name in order}, defaultdict(list)
+    for name in order:
+        log = _log(data_dir, name, "seq")
+        wanted, references = _replayed(data_dir, name, log), table_spec(name).references.items()
+        for key, change in dict(log).items():
+            if change["op"] == "D":
+                deletes[name].append((key, change["seq"]))
+            elif any(wanted[key][column] is not None and wanted[key][column] not in tables[parent] for column, parent in references):
+                yield name, key, change["seq"], "orphan"
+            else:
+                yield name, key, change["seq"], "updated" if key in tables[name] else "inserted"
+                tables[name][key] = wanted[key]
+    for name in reversed(order):
+        column = table_spec(name).key
+        used = {row.get(column) for other in order if other != name for row in tables[other].values()}
+        for key, seq in deletes[name]:
+            outcome = "absent" if key not in tables[name] else "referenced" if key in used else "deleted"
+            if outcome == "deleted":
+                del tables[name][key]
+            yield name, key, seq, outcome
+
+
 @dataclass
 class _Record:
     file: dict

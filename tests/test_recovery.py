@@ -9,17 +9,21 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from clubstats.model import TABLES
 from clubstats.operators.changes import state_at
 from clubstats.recovery import jobs
 from clubstats.recovery.archive import LogArchive
-from clubstats.recovery.backups import BackupMismatch, TableBackups, take_full_backups
+from clubstats.recovery.backups import BackupMismatch, TableBackups, take_differentials, take_full_backups
 from clubstats.recovery.policy import DIFF, FULL, LOG, BackupPolicy, exposure
 from clubstats.recovery.restore import BrokenChain, best_chain, restore, sound_chain
 from clubstats.recovery.store import Backup, BackupStore
 from clubstats.sources.database import Database, payment_changes
+from clubstats.sources.warehouse import Warehouse
+from tests.support.by_hand import state_on
 from tests.support.expected import assert_right
+from tests.support.scans import rows_read
 from tests.support.stops import stopped_before_commit
-from tests.support.tables import assert_same_rows, frame, tuples, utc
+from tests.support.tables import arrow_table, assert_same_rows, frame, tuples, utc
 
 SUNDAY, MONDAY, TUESDAY = (utc(f"2025-01-{day}") for day in (12, 13, 14))
 
@@ -155,6 +159,42 @@ def test_a_full_backup_that_differs_from_its_source_is_never_listed(spark, out,
     assert store.damaged(earlier) == []
 
 
+def test_a_differential_that_does_not_restore_its_table_is_never_listed(spark, out, opening):
+    store = BackupStore(spark, out)
+    fulls, write = take_full_backups(store, {"payments": opening}, SUNDAY), store.write
+    with mock.patch.object(store, "write", lambda planned, rows: write(planned, rows.limit(0))), pytest.raises(BackupMismatch):
+        take_differentials(store, {"payments": opening.where("payment_id = 1")}, MONDAY, fulls)
+    assert store.backups() == fulls
+
+
+def test_all_tables_are_restored_from_a_differential_without_the_live_ones(spark, awkward_dir, out):
+    with stopped_before_commit("database_backups", after=1):
+        jobs.backup_database_diff(spark, awkward_dir, out)
+    assert [backup.kind for backup in BackupStore(spark, f"{out}/database_backups").backups()] == [FULL] * 8
+    jobs.backup_database_diff(spark, awkward_dir, out)
+    jobs.restore_database_diff(spark, f"{out}/lost", out, take_backups=False)
+    for spec in TABLES:
+        replayed = (row.values() for row in state_on(awkward_dir, spec.name, "2025-01-25").values())
+        assert_same_rows(Warehouse(spark, f"{out}/restored")[spec.name], replayed)
+
+
+def test_one_more_log_backup_reads_little_of_the_past_and_still_catches_late_changes(spark, tmp_path, out):
+    log_dir = tmp_path / "data" / "change_log.parquet"
+    log_dir.mkdir(parents=True)
+    pq.write_table(arrow_table("payments", []), tmp_path / "data" / "payments.parquet")
+
+    def deliver_and_back_up(name: str, seconds: list[int], hour: int) -> list[tuple]:
+        changes = [dict(seq=n, ts=SUNDAY + timedelta(seconds=n), row_id=n, op="U") for n in seconds]
+        pq.write_table(arrow_table("change_log", changes), log_dir / name, row_group_size=500)
+        return tuples(jobs.backup_cycle(spark, str(log_dir.parent), out, SUNDAY, at(SUNDAY, hour)).select("backup_at", "n_rows"))
+
+    deliver_and_back_up("past", [*range(0, 20 * 3600, 2), 20 * 3600 + 5], hour=20)
+    taken = []
+    n_read = rows_read(spark, lambda: taken.extend(deliver_and_back_up("late", [40_000, 40_001, 20 * 3600 + 9], hour=21)))
+    assert taken[-1] == (at(SUNDAY, 21), 3) and n_read < 36_000 / 10
+    assert deliver_and_back_up("late", [40_001, 7], hour=22)[-1] == (at(SUNDAY, 22), 1)
+
+
 def test_only_overnight_changes_wait_too_long(log):
     assert tuples(exposure(log).select("seq", "backup_kind", F.col("wait_seconds") / 60, "exceeds_target")) == [
         (1, LOG, 50, False), (2, LOG, 30, False), (3, DIFF, 90, True), (4, LOG, 45, False),
