@@ -1,13 +1,14 @@
 """Upkeep jobs over the tables in ``data_dir``."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clubstats.admin import integrity, layouts
+from clubstats.admin import integrity, layouts, merge
+from clubstats.functions.numbers import is_among
 from clubstats.functions.text import ALL_LABEL
 from clubstats.model import MEMBERS, PAYMENTS, TABLES
 from clubstats.operators import changes
@@ -15,8 +16,18 @@ from clubstats.plans.actions import for_each
 from clubstats.plans.lineage import output_folder
 from clubstats.sources.clustered import MONTH, between
 from clubstats.sources.database import Database, payment_changes
+from clubstats.sources.editions import Editions
+from clubstats.sources.stored import publish
 from clubstats.sources.warehouse import Warehouse
 
+# Named lookups: the table, and the first and the last day.
+FREQUENT_PERIODS = {
+    "december": ("payments", date(2024, 12, 1), date(2024, 12, 31)),
+    "year": ("payments", date(2024, 1, 1), date(2024, 12, 31)),
+    "week": ("enrollments", date(2024, 11, 25), date(2024, 12, 1)),
+    "quarter": ("enrollments", date(2024, 10, 1), date(2024, 12, 31)),
+}
+
 
 def load_table(spark: SparkSession, data_dir: str, name: str = "finance.payments") -> DataFrame:
     """Read one table by ``namespace.table`` under its declared schema."""
@@ -91,10 +102,34 @@ def schedules_for_class(
     category: str = "mind_body",
 ) -> DataFrame:
     """Store schedules sorted by class, then fetch those of ``class_ids`` or else of one category."""
-    db = Database(spark, data_dir)
-    table = layouts.arrange(db["schedules"], output_folder(spark, out_dir), "schedules")
-    is_wanted = F.col("category") == category if class_ids is None else F.col("class_id").isin(list(class_ids))
-    return layouts.schedules_for_classes(table.read(), db["classes"].where(is_wanted))
+    db, root = Database(spark, data_dir), output_folder(spark, out_dir)
+    layouts.arrange(db["schedules"], root, "schedules")
+    is_wanted = F.col("category") == category if class_ids is None else is_among("class_id", class_ids)
+    return layouts.Lookups(spark, root).by_class(layouts.ids_of(db["classes"].where(is_wanted)))
+
+
+def serve_lookups(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    periods: Mapping[str, tuple[str, date, date]] = FREQUENT_PERIODS,
+    categories: Sequence[str] = ("water", "combat"),
+    arrange: bool = True,
+) -> DataFrame:
+    """Answer several lookups by date and by class from the stored layouts, without writing them again.
+
+    A layout that ``out_dir`` lacks is written first, unless ``arrange`` is off. ``write_clustered`` renews them.
+    """
+    db, root = Database(spark, data_dir), output_folder(spark, out_dir)
+    if arrange:
+        missing = [name for name in layouts.LAYOUTS if not layouts.arranged_table(spark, root, name).exists()]
+        for_each(spark, lambda name: layouts.arrange(db[name], root, name), missing)
+    lookups = layouts.Lookups(spark, root)
+    answers = [layouts.answer(name, period[0], lookups.by_date(*period)) for name, period in periods.items()]
+    for category in categories:
+        class_ids = layouts.ids_of(db["classes"].where(F.col("category") == category))
+        answers.append(layouts.answer(category, "schedules", lookups.by_class(class_ids)))
+    return reduce(DataFrame.unionByName, answers)
 
 
 def apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,6 +155,17 @@ def apply_member_edits(spark: SparkSession, data_dir: str, out_dir: str | None =
     return stored.select("member_id", "member_name", "email", "segment", "joined_on", "balance")
 
 
+def merge_database_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge all logs into the eight tables, quarantine what would break a reference, and report each outcome.
+
+    The tables, the quarantine and the report become the next edition of ``merged_database`` together.
+    """
+    db = Database(spark, data_dir)
+    with Editions(spark, f"{output_folder(spark, out_dir)}/merged_database").next() as root:
+        logs = {spec.name: db.changes(spec.name) for spec in TABLES}
+        return publish(merge.merge_changes(db, logs, Warehouse(spark, root)), root, "report")
+
+
 def refresh_payment_months(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bring the month layout of payments up to date with the log, and show how each month was restated."""
     db = Database(spark, data_dir)

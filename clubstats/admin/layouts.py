@@ -1,22 +1,20 @@
 """The layouts behind the three frequent lookups, and keeping a month layout current."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from datetime import date, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clubstats.functions.numbers import as_total, or_zero
-from clubstats.model import table_spec
+from clubstats.functions.numbers import as_total, is_among, or_zero
+from clubstats.model import DATE, ID, MONEY, table_spec
 from clubstats.operators.changes import latest, net_effects
-from clubstats.plans.actions import collect_if_small
 from clubstats.plans.lineage import materialize
-from clubstats.sources.clustered import MONTH, clustered, stored_month
+from clubstats.session import prepare
+from clubstats.sources.clustered import MONTH, between, clustered, stored_month
 from clubstats.sources.stored import StoredTable
 
-# Up to this many wanted classes are pushed into the scan as a list; more are joined.
-MAX_LISTED_CLASSES = 1_000
-
 
 class Layout(NamedTuple):
     sort_by: Sequence[str]
@@ -30,22 +28,54 @@ LAYOUTS = {
 }
 
 
+def arranged_table(spark: SparkSession, root: str, name: str) -> StoredTable:
+    """Where the table ``name`` lies under ``root`` in the layout for its frequent lookup."""
+    layout = LAYOUTS[name]
+    return StoredTable(spark, f"{root}/{name}_by_{layout.sort_by[0]}", MONTH if layout.month_of else None)
+
+
 def arrange(rows: DataFrame, root: str, name: str, keep_existing: bool = False) -> StoredTable:
     """Store the table ``name`` under ``root`` in the layout for its frequent lookup."""
-    layout = LAYOUTS[name]
-    table = StoredTable(
-        rows.sparkSession, f"{root}/{name}_by_{layout.sort_by[0]}", MONTH if layout.month_of else None
-    )
-    arranged = clustered(rows, *layout)
+    table, arranged = arranged_table(rows.sparkSession, root, name), clustered(rows, *LAYOUTS[name])
     return table.create_from(arranged) if keep_existing else table.replace(arranged)
 
 
-def schedules_for_classes(schedules: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The sessions of the ``wanted`` classes. Stored data of other classes is skipped."""
-    listed = collect_if_small(wanted.select("class_id"), MAX_LISTED_CLASSES)
-    if listed is None:
-        return schedules.join(wanted, "class_id", "left_semi").select(*schedules.columns)
-    return schedules.where(F.col("class_id").isin([row.class_id for row in listed]))
+def ids_of(classes: DataFrame) -> list[int]:
+    """The ids of some classes of the catalogue."""
+    return [row.class_id for row in classes.select("class_id").collect()]
+
+
+class Lookups:
+    """Lookups on the copies that ``arrange`` has stored under ``root``, in this session or an earlier one.
+
+    They write nothing and never read the original tables. A copy that is missing or was not written
+    to its end raises ``FileNotFoundError``.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = prepare(spark)
+        self.root = root
+
+    def by_date(self, name: str, first: date, last: date) -> DataFrame:
+        """The payments or enrollments dated from ``first`` through ``last``. No other month is read."""
+        rows = arranged_table(self.spark, self.root, name).read()
+        return between(rows, LAYOUTS[name].month_of, first, last + timedelta(days=1))
+
+    def by_class(self, class_ids: Iterable[int]) -> DataFrame:
+        """The sessions of some classes. The ids go into the scan, however many, so other classes are skipped."""
+        return arranged_table(self.spark, self.root, "schedules").read().where(is_among("class_id", class_ids))
+
+
+def answer(name: str, table: str, rows: DataFrame) -> DataFrame:
+    """What the lookup ``name`` found in ``table``, in columns that suit all three tables."""
+    details = {"day": DATE, "member_id": ID, "class_id": ID, "amount": MONEY}
+    rows = rows.withColumnRenamed(LAYOUTS[table].month_of or "day", "day")
+    return rows.select(
+        F.lit(name).alias("lookup"),
+        F.lit(table).alias("table_name"),
+        F.col(table_spec(table).key).alias("row_id"),
+        *(column if column in rows.columns else F.lit(None).cast(kind).alias(column) for column, kind in details.items()),
+    )
 
 
 def refresh_months(table: StoredTable, name: str, changes: DataFrame) -> list[str]:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from clubstats.booking.details import with_class
 from clubstats.functions.numbers import money_sum, or_zero
 from clubstats.functions.periods import month_label, period_label, period_start
-from clubstats.functions.text import or_all, or_none
+from clubstats.functions.text import or_all, real_label
 
 CUBE_LABELS = ("month", "category", "segment", "channel")
 
@@ -66,7 +66,7 @@ def enrollment_cube(
         .repartition("member_id")
         .join(members.select("member_id", "segment"), "member_id", "left")
         .withColumn("month", month_label("month"))
-        .withColumns({label: or_none(label) for label in CUBE_LABELS})
+        .withColumns({label: real_label(label) for label in CUBE_LABELS})
     )
     for label in own_labels:
         per_member = _also_rolled_up(per_member, label)

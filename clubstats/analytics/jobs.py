@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clubstats.analytics import bundles, dashboard, estimates, popularity, revenue, trends
+from clubstats.analytics import bundles, dashboard, estimates, popularity, revenue, star_schema, trends
 from clubstats.functions.periods import GRAINS, period_start
+from clubstats.plans.lineage import output_folder
 from clubstats.sources.database import Database
+from clubstats.sources.editions import Editions
 from clubstats.sources.stored import publish
 
 
@@ -115,6 +117,12 @@ def dashboard_enrollment_cube(spark: SparkSession, data_dir: str, out_dir: str |
     return publish(cube, out_dir, "enrollment_cube")
 
 
+def publish_dashboard_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish payment and enrollment facts with their five dimensions as the next edition of ``dashboard_model``."""
+    with Editions(spark, f"{output_folder(spark, out_dir)}/dashboard_model").next() as root:
+        return star_schema.write_model(Database(spark, data_dir), root)
+
+
 def approx_active_members(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store a sketch of members per class and month, and estimate all roll-ups from the sketches."""
     db = Database(spark, data_dir)

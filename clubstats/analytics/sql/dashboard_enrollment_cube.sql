@@ -1,9 +1,9 @@
 WITH labelled AS (
     SELECT member_id, attended,
         coalesce(strftime(enrolled_on, '%Y-%m'), '(none)') AS in_month,
-        coalesce(category, '(none)') AS of_category,
-        coalesce(segment, '(none)') AS of_segment,
-        coalesce(channel, '(none)') AS by_channel
+        coalesce(category || if(starts_with(category, '(all)'), '*', ''), '(none)') AS of_category,
+        coalesce(segment || if(starts_with(segment, '(all)'), '*', ''), '(none)') AS of_segment,
+        coalesce(channel || if(starts_with(channel, '(all)'), '*', ''), '(none)') AS by_channel
     FROM enrollments
     LEFT JOIN schedules USING (schedule_id)
     LEFT JOIN classes USING (class_id)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from clubstats.audit.rules import deleted_enrollments
-from clubstats.booking import details, seats, timetable
+from clubstats.booking import details, notices, seats, timetable
 from clubstats.sources.database import Database
 from clubstats.sources.stored import publish
 
@@ -55,6 +55,13 @@ def repair_timetable(spark: SparkSession, data_dir: str) -> DataFrame:
     return timetable.repair_timetable(db["schedules"], db["enrollments"])
 
 
+def session_change_notices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store who must be told that a coming session was cancelled, moved, or given another room or trainer."""
+    db = Database(spark, data_dir)
+    found = notices.change_notices(db["schedules"], db.changes("schedules"), db["enrollments"], db.changes("enrollments"))
+    return publish(found, out_dir, "session_change_notices")
+
+
 def trainer_workload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up each trainer's teaching and audience per month."""
     db = Database(spark, data_dir)

@@ -14,6 +14,11 @@ def or_none(label: Column | str) -> Column:
     return F.coalesce(label, F.lit(NONE_LABEL))
 
 
+def real_label(label: Column | str) -> Column:
+    """Like ``or_none``, for a report with roll-ups: a real value that starts with ``(all)`` gets a ``*`` appended."""
+    return F.when(F.startswith(label, F.lit(ALL_LABEL)), F.concat(label, F.lit("*"))).otherwise(or_none(label))
+
+
 def or_all(label: Column | str) -> Column:
     """A report label, with ``(all)`` where a roll-up has left it null."""
     return F.coalesce(label, F.lit(ALL_LABEL))

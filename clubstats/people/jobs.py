@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clubstats.people import duplicates, profiles, removal
+from clubstats.people import consolidation, duplicates, profiles, removal
 from clubstats.plans.lineage import materialize, output_folder
 from clubstats.sources.database import Database
+from clubstats.sources.editions import Editions
 from clubstats.sources.stored import publish
 from clubstats.sources.warehouse import Warehouse
 
@@ -28,6 +29,19 @@ def duplicate_members(spark: SparkSession, data_dir: str, out_dir: str | None =
     return publish(duplicates.persons(Database(spark, data_dir)["members"]), out_dir, "member_persons")
 
 
+def consolidate_members(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge each person's member records into one, and move their payments and enrollments to it.
+
+    The three tables and ``retired_members`` become the next edition of ``consolidated`` together.
+    """
+    db = Database(spark, data_dir)
+    later = duplicates.persons(db["members"]).where("member_id <> person_id")
+    with Editions(spark, f"{output_folder(spark, out_dir)}/consolidated").next() as root:
+        retired = publish(later.selectExpr("member_id", "person_id AS surviving_id"), root, "retired_members")
+        consolidation.consolidate(db, retired, Warehouse(spark, root))
+    return consolidation.person_report(Warehouse(spark, root), retired)
+
+
 def similar_member_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """List for review the records with one birth date whose names differ by a typo at most."""
     return duplicates.similar_names(Database(spark, data_dir)["members"])

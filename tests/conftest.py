@@ -29,7 +29,7 @@ JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UsePa
 
 
 def pytest_addoption(parser):
-    parser.addoption("--thorough", action="store_true", help="also check every exact job on two further inputs")
+    parser.addoption("--thorough", action="store_true", help="also check every exact job on a further input")
 
 
 @pytest.fixture(scope="session")
@@ -67,6 +67,8 @@ def pool(spark):
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", returncode=4)
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 

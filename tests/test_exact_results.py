@@ -1,7 +1,7 @@
 """Every job with an exact result, against its SQL definition or its plain-Python version.
 
-Jobs run on the sample tables, and on awkward tables with nearly every group cut into slices. With
-``--thorough`` they also run on other awkward tables without slices, and on empty tables.
+Jobs run on the sample tables, on empty tables, and on awkward tables with nearly every group cut into
+slices. With ``--thorough`` they also run on other awkward tables without slices.
 """
 
 import pytest
@@ -33,8 +33,8 @@ def results(request, pool, inputs):
 
 
 def pytest_generate_tests(metafunc):
-    further = ["awkward", "empty"] if metafunc.config.getoption("thorough", False) else []
-    metafunc.parametrize("tables", ["sample", "sliced", *further])
+    further = ["awkward"] if metafunc.config.getoption("thorough", False) else []
+    metafunc.parametrize("tables", ["sample", "sliced", "empty", *further])
     metafunc.parametrize("name", EXACT_JOBS)
 
 

@@ -20,6 +20,7 @@ from clubstats.plans.lineage import shared_folder
 from clubstats.session import prepare
 from clubstats.sources import stored
 from clubstats.sources.database import Database
+from clubstats.sources.editions import Editions
 from clubstats.sources.folders import Manifest
 from clubstats.sources.stored import StoredTable
 from clubstats.sources.warehouse import Warehouse
@@ -147,9 +148,22 @@ def test_a_partition_that_is_replaced_again_and_again_adds_no_writes(spark, out)
     assert (table.n_writes(), tuples(table.read())) == (2, [(0, "a"), (0, "b"), (0, "b")])
 
 
-def test_many_wanted_classes_are_joined_instead_of_listed(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(layouts, "MAX_LISTED_CLASSES", 1)
-    assert_right("schedules_for_class", admin.schedules_for_class(spark, awkward_dir).toArrow(), awkward_dir)
+def test_lookups_use_the_existing_copies_and_push_any_number_of_classes(spark, awkward_dir, out, capsys):
+    lookups = layouts.Lookups(spark, out)
+    with stopped_before_commit("schedules_by_class_id"):
+        admin.serve_lookups(spark, awkward_dir, out)
+    with pytest.raises(FileNotFoundError):
+        lookups.by_class([1])
+    admin.serve_lookups(spark, awkward_dir, out)
+    files = sorted(Path(out).rglob("*"))
+    assert_right("serve_lookups", admin.serve_lookups(spark, awkward_dir, out).toArrow(), awkward_dir)
+    assert sorted(Path(out).rglob("*")) == files
+
+    lookups.by_class(range(5000)).explain("formatted")
+    lookups.by_date("payments", date(2024, 2, 1), date(2024, 2, 29)).explain("formatted")
+    plans = capsys.readouterr().out
+    assert "PushedFilters: [In(class_id" in plans and re.search("PartitionFilters.*>= 2024-02.*<= 2024-02", plans)
+    assert awkward_dir not in plans
 
 
 def test_a_refresh_rewrites_only_changed_months_and_survives_a_stop(spark, tmp_path, out):
@@ -220,3 +234,42 @@ def test_a_second_run_gives_the_same_table_and_removes_no_file(spark, awkward_di
     files = set(Path(out).rglob("*"))
     assert_right(name, JOBS[name](spark, awkward_dir, out).toArrow(), awkward_dir)
     assert files <= set(Path(out).rglob("*"))
+
+
+@pytest.mark.parametrize(
+    ("name", "folder", "last_table"),
+    [
+        ("merge_database_changes", "merged_database", "people/members"),
+        ("consolidate_members", "consolidated", "finance/payments"),
+        ("publish_dashboard_model", "dashboard_model", "fact_enrollments"),
+    ],
+)
+def test_a_stopped_edition_leaves_the_previous_one_current(spark, awkward_dir, empty_dir, out, name, folder, last_table):
+    JOBS[name](spark, empty_dir, out)
+    previous = Editions(spark, f"{out}/{folder}").current()
+    with stopped_before_commit(last_table):
+        JOBS[name](spark, awkward_dir, out)
+    assert Editions(spark, f"{out}/{folder}").current() == previous
+    assert StoredTable(spark, f"{previous}/{last_table}").read().isEmpty()
+    assert_right(name, JOBS[name](spark, awkward_dir, out).toArrow(), awkward_dir)
+    assert Editions(spark, f"{out}/{folder}").current() != previous
+
+
+def test_a_merge_applies_what_keeps_references_whole_and_quarantines_the_rest(spark, tmp_path, out):
+    data_dir = write_tables(
+        tmp_path / "data",
+        members=[dict(member_id=1), dict(member_id=2)],
+        payments=[dict(payment_id=10, member_id=1), dict(payment_id=20, member_id=2)],
+        invoices=[dict(invoice_id=7, payment_id=20)],
+        member_edits=[dict(seq=n, member_id=n, op=op) for n, op in enumerate("DDU", 1)],
+        change_log=[
+            dict(seq=row_id, row_id=row_id, op=op, member_id=member)
+            for row_id, op, member in [(10, "D", None), (20, "D", None), (30, "U", 3), (40, "U", 4)]
+        ],
+    )
+    admin.merge_database_changes(spark, data_dir, out)
+    root = Editions(spark, f"{out}/merged_database").current()
+    assert tuples(Warehouse(spark, root)["members"].select("member_id")) == [(2,), (3,)]
+    assert tuples(Warehouse(spark, root)["payments"].select("payment_id", "member_id")) == [(20, 2), (30, 3)]
+    refused = StoredTable(spark, f"{root}/quarantine/payments").read().select("payment_id", "reason", "reference")
+    assert tuples(refused) == [(20, "referenced", "invoice_id=7"), (40, "orphan", "member_id=4")]
