@@ -70,11 +70,12 @@ def answer(name: str, table: str, rows: DataFrame) -> DataFrame:
     """What the lookup ``name`` found in ``table``, in columns that suit all three tables."""
     details = {"day": DATE, "member_id": ID, "class_id": ID, "amount": MONEY}
     rows = rows.withColumnRenamed(LAYOUTS[table].month_of or "day", "day")
-    return rows.select(
+    absent = {column: F.lit(None).cast(kind) for column, kind in details.items() if column not in rows.columns}
+    return rows.withColumns(absent).select(
         F.lit(name).alias("lookup"),
         F.lit(table).alias("table_name"),
         F.col(table_spec(table).key).alias("row_id"),
-        *(column if column in rows.columns else F.lit(None).cast(kind).alias(column) for column, kind in details.items()),
+        *details,
     )
 
 

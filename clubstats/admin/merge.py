@@ -76,7 +76,10 @@ def _judge_deletes(name: str, judged: DataFrame, merged: Warehouse) -> DataFrame
         holders.append(F.col(f"in_{child.name}"))
     reference = F.coalesce(*holders)
     outcome = F.when(F.isnull("existed"), "absent").when(reference.isNotNull(), "referenced").otherwise("deleted")
-    verdict = {"outcome": F.coalesce("outcome", outcome), "reference": F.when(is_delete(), reference).otherwise(F.col("reference"))}
+    verdict = {
+        "outcome": F.coalesce("outcome", outcome),
+        "reference": F.when(is_delete(), reference).otherwise(F.col("reference")),
+    }
     return checked.withColumns(verdict).select(*judged.columns).drop("existed")
 
 
@@ -98,8 +101,10 @@ def merge_changes(given: Database | Warehouse, changes: Mapping[str, DataFrame],
         spec = table_spec(name)
         verdicts[name] = judged = next_pass(_judge_deletes(name, writes[name], merged))
         untouched = given[name].join(judged.where(_has_outcome(*WRITTEN, "deleted")), spec.key, "left_anti")
-        merged.table(name).replace(spec.checked(untouched.unionByName(judged.where(_has_outcome(*WRITTEN)).select(*spec.columns))))
-        publish(judged.where(_has_outcome(*REFUSED)).withColumnRenamed("outcome", "reason"), merged.root, f"quarantine/{name}")
+        written = judged.where(_has_outcome(*WRITTEN)).select(*spec.columns)
+        merged.table(name).replace(spec.checked(untouched.unionByName(written)))
+        refused = judged.where(_has_outcome(*REFUSED)).withColumnRenamed("outcome", "reason")
+        publish(refused, merged.root, f"quarantine/{name}")
 
     for generation in generations:
         for_each(spark, judge_writes, generation)

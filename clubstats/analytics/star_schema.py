@@ -36,7 +36,8 @@ def _date_key(day: str) -> Column:
 
 
 def _calendar(db: Database) -> DataFrame:
-    days = db["payments"].select(F.unix_date("paid_on").alias("n")).union(db["enrollments"].select(F.unix_date("enrolled_on")))
+    dates = db["payments"].select("paid_on").union(db["enrollments"].select("enrolled_on"))
+    days = dates.select(F.unix_date("paid_on").alias("n"))
     span = days.agg(F.min("n").cast("long").alias("first"), F.max("n").cast("long").alias("last"))
     return (
         expand_range(span, F.col("first"), F.col("last"), "n")
@@ -72,8 +73,12 @@ def _facts(db: Database, dimensions: Mapping[str, DataFrame]) -> dict[str, DataF
     payments = _keyed(db["payments"], dimensions, "member")
     enrollments = _keyed(db["enrollments"], dimensions, "member").join(sessions, "schedule_id", "left")
     return {
-        "payments": payments.select("payment_id", _date_key("paid_on"), *keys("member"), "amount", "pay_method", "concept"),
-        "enrollments": enrollments.select("enrollment_id", _date_key("enrolled_on"), *keys(*DIMENSIONS), "channel", "attended"),
+        "payments": payments.select(
+            "payment_id", _date_key("paid_on"), *keys("member"), "amount", "pay_method", "concept"
+        ),
+        "enrollments": enrollments.select(
+            "enrollment_id", _date_key("enrolled_on"), *keys(*DIMENSIONS), "channel", "attended"
+        ),
     }
 
 
@@ -91,15 +96,16 @@ def _verify(name: str, facts: DataFrame, source: DataFrame, dimensions: Mapping[
 
 
 def write_model(db: Database, root: str) -> DataFrame:
-    """Write ``dim_<name>`` and ``fact_<table>`` under ``root``, verify them, and return both kinds of fact as stored."""
+    """Write ``dim_<name>`` and ``fact_<table>`` under ``root``, verify them, and return all facts as stored."""
     names = ["date", *DIMENSIONS]
-    dimensions = dict(zip(names, for_each(db.spark, lambda name: publish(_dimension(db, name), root, f"dim_{name}"), names)))
+    stored = for_each(db.spark, lambda name: publish(_dimension(db, name), root, f"dim_{name}"), names)
+    dimensions = dict(zip(names, stored))
 
     def write(item: tuple[str, DataFrame]) -> DataFrame:
         table, facts = item
         written = publish(facts, root, f"fact_{table}")
         _verify(table, written, db[table], dimensions)
-        return written.withColumnRenamed(written.columns[0], "row_id").withColumn("fact", F.lit(table.removesuffix("s")))
+        return written.withColumns({"fact": F.lit(table.removesuffix("s")), "row_id": written[0]})
 
     payments, enrollments = for_each(db.spark, write, _facts(db, dimensions).items())
     both = payments.unionByName(enrollments, allowMissingColumns=True)

@@ -58,7 +58,9 @@ def repair_timetable(spark: SparkSession, data_dir: str) -> DataFrame:
 def session_change_notices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store who must be told that a coming session was cancelled, moved, or given another room or trainer."""
     db = Database(spark, data_dir)
-    found = notices.change_notices(db["schedules"], db.changes("schedules"), db["enrollments"], db.changes("enrollments"))
+    found = notices.change_notices(
+        db["schedules"], db.changes("schedules"), db["enrollments"], db.changes("enrollments")
+    )
     return publish(found, out_dir, "session_change_notices")
 
 

@@ -121,7 +121,9 @@ def _after_admitting(claims: DataFrame, admitted: DataFrame, slot: Sequence[str]
     """The claims of all other items with the room that is left to them. An item that lacks some ``is_refused``."""
     judged = claims.join(admitted.withColumn("admitted", F.lit(True)), "item", "left")
     is_admitted, whole = F.isnotnull("admitted"), F.col("whole")
-    taken = judged.groupBy(*slot).agg(F.count_if(is_admitted).alias("n_any"), F.count_if(is_admitted & whole).alias("n_whole"))
+    taken = judged.groupBy(*slot).agg(
+        F.count_if(is_admitted).alias("n_any"), F.count_if(is_admitted & whole).alias("n_whole")
+    )
     return (
         lookup(judged.where(~is_admitted), taken, slot)
         .withColumn("room", F.col("room") - F.when(whole, F.col("n_any")).otherwise(F.col("n_whole")))

@@ -100,10 +100,8 @@ def crowded_blocks(intervals: DataFrame, keys: Sequence[str], row_id: str) -> Da
     """
     spans = materialize(_moment_ranges(intervals, keys, row_id))
     n_levels = (spans.agg(F.max(F.col("_end") - F.col("_first"))).first()[0] or 1).bit_length()
-    width = F.col("_width")
-    around, low, high = (
-        F.call_function("div", moment, width) for moment in (F.col("_first"), F.col("_first") + width - 1, F.col("_end"))
-    )
+    first, end, width = F.col("_first"), F.col("_end"), F.col("_width")
+    around, low, high = (F.call_function("div", moment, width) for moment in (first, first + width - 1, end))
     # A block inside the range is a tile unless it pairs up with its neighbour into a larger one.
     tiles = [F.when((low < high) & (low % 2 == 1), low), F.when((low < high) & (high % 2 == 1), high - 1)]
     part = F.when(~around.eqNullSafe(tiles[0]) & ~around.eqNullSafe(tiles[1]), around)
@@ -111,7 +109,8 @@ def crowded_blocks(intervals: DataFrame, keys: Sequence[str], row_id: str) -> Da
         spans.withColumn("_width", F.explode(F.lit([1 << level for level in range(n_levels)])))
         .select("*", F.posexplode(F.array(*tiles, part)).alias("_kind", "_index"))
         .where(F.isnotnull("_index"))
-        .select(*spans.columns[:-2], ((2 * F.col("_index") + 1) * width).alias("block"), (F.col("_kind") < 2).alias("whole"))
+        .withColumns({"block": (2 * F.col("_index") + 1) * width, "whole": F.col("_kind") < len(tiles)})
+        .drop("_first", "_end", "_width", "_kind", "_index")
     )
 
 

@@ -188,7 +188,7 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
 
 
 def _slice_starts(keys: Sequence[str], hot: HotKeys, n_slices: int) -> DataFrame:
-    """Per hot key, the ascending array ``_starts``: one place in the order per slice, and ``n_slices`` more in all."""
+    """Per hot key, the ascending ``_starts`` of its slices. There are ``n_slices`` in all, and one more per key."""
     ranges = hot.sample.repartitionByRange(n_slices, *keys, "identity")
     firsts = ranges.groupBy(*keys, F.spark_partition_id()).agg(F.min("identity").alias("start"))
     return firsts.groupBy(*keys).agg(F.sort_array(F.collect_list("start")).alias("_starts"))
@@ -204,6 +204,7 @@ def _cut(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], hot: Hot
     rows = rows.withColumns({"_place": F.struct(*order), SLICE: F.when(F.isnull("_starts"), UNCUT).otherwise(0)})
     for bit in reversed(range(n_slices.bit_length())):
         further = F.col(SLICE) + (1 << bit)
-        rows = rows.withColumn(SLICE, F.when(F.get("_starts", further) <= F.col("_place"), further).otherwise(F.col(SLICE)))
+        is_past = F.get("_starts", further) <= F.col("_place")
+        rows = rows.withColumn(SLICE, F.when(is_past, further).otherwise(F.col(SLICE)))
     # Every later read and every retried task must see the same cuts.
     return next_pass(rows.drop("_starts", "_place"))

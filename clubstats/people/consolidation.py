@@ -43,7 +43,8 @@ def consolidate(source: Database | Warehouse, retired: DataFrame, target: Wareho
     def write(name: str) -> None:
         rows = _merged_members(source[name], retired) if name == MEMBERS.name else _moved(source[name], retired)
         written = target.table(name).replace(rows.select(*table_spec(name).columns)).read()
-        n_retired, *totals = written.join(retired, "member_id", "left").agg(F.count("surviving_id"), *books[name]).first()
+        marked = written.join(retired, "member_id", "left")
+        n_retired, *totals = marked.agg(F.count("surviving_id"), *books[name]).first()
         if n_retired or totals != list(source[name].agg(*books[name]).first()):
             raise ConsolidationMismatch(f"{name} names {n_retired} retired members, and has the totals {totals}")
 
@@ -53,7 +54,9 @@ def consolidate(source: Database | Warehouse, retired: DataFrame, target: Wareho
 def person_report(consolidated: Warehouse, retired: DataFrame) -> DataFrame:
     """Each surviving member with their number of former records, payments and enrollments."""
     absorbed = retired.groupBy(F.col("surviving_id").alias("member_id")).count()
-    paid = consolidated["payments"].groupBy("member_id").agg(F.count("*").alias("n_paid"), F.sum("amount").alias("paid"))
+    paid = consolidated["payments"].groupBy("member_id").agg(
+        F.count("*").alias("n_paid"), F.sum("amount").alias("paid")
+    )
     enrolled = consolidated["enrollments"].groupBy("member_id").agg(F.count("*").alias("n_enrolled"))
     return (
         consolidated["members"]

@@ -67,7 +67,8 @@ def take_full_backups(store: BackupStore, tables: Mapping[str, DataFrame], at: d
 
 
 def _as_differential(name: str, differing: DataFrame) -> DataFrame:
-    return differing.select("*", "after.*", changed_columns(list(table_spec(name).columns)[1:]).alias("changed_columns"))
+    _, *fields = table_spec(name).columns
+    return differing.select("*", "after.*", changed_columns(fields).alias("changed_columns"))
 
 
 def take_differentials(
@@ -81,7 +82,8 @@ def take_differentials(
 
     def write(name: str) -> tuple[Backup, Backup]:
         full = full_of[name]
-        rows = _as_differential(name, differences(store.read([full]).drop("backup_at"), tables[name], table_spec(name).key))
+        before = store.read([full]).drop("backup_at")
+        rows = _as_differential(name, differences(before, tables[name], table_spec(name).key))
         stamped = rows.withColumns({"base_at": F.lit(full.at), "backup_at": F.lit(at)})
         [diff] = store.write([Backup(name, DIFF, at, full.at)], stamped)
         return diff, measured(name, replay(store, Chain(full, diff, [], at, at)), at)

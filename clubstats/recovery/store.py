@@ -58,7 +58,8 @@ class Backup:
     @classmethod
     def from_json(cls, fields: dict) -> "Backup":
         parsers = dict.fromkeys(TIME_FIELDS, datetime.fromisoformat) | {"new_files": tuple}
-        return cls(**fields | {name: parse(fields[name]) for name, parse in parsers.items() if fields[name] is not None})
+        parsed = {name: parse(fields[name]) for name, parse in parsers.items() if fields[name] is not None}
+        return cls(**fields | parsed)
 
     @property
     def schema(self) -> StructType:

@@ -32,7 +32,7 @@ class Database:
         return self.spark.read.parquet(self._path(name))
 
     def changes(self, name: str) -> DataFrame:
-        """The logged changes of a table: ``seq``, ``ts``, ``op``, its key, and those of its columns that the log has."""
+        """The logged changes of a table: ``seq``, ``ts``, ``op``, and those of its columns that the log has."""
         spec = table_spec(name)
         log = self[LOGS[spec.name].name].withColumnRenamed("row_id", spec.key).where(F.isnotnull(spec.key))
         return log.select("seq", "ts", "op", *(column for column in spec.columns if column in log.columns))
@@ -62,4 +62,5 @@ def payment_changes(change_log: DataFrame) -> DataFrame:
 
 def with_source_file(scan: DataFrame) -> DataFrame:
     """Add ``source_file``, a number for each row's file that changes if it is rewritten. Filters on it skip files."""
-    return scan.withColumn(SOURCE_FILE, F.xxhash64(*(f"_metadata.file_{part}" for part in ("path", "size", "modification_time"))))
+    details = (f"_metadata.file_{detail}" for detail in ("path", "size", "modification_time"))
+    return scan.withColumn(SOURCE_FILE, F.xxhash64(*details))

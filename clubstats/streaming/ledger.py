@@ -55,7 +55,7 @@ class Ledger:
     def read(self, among: DataFrame | None = None, where: Column | None = None) -> DataFrame:
         """The current rows with their version, null for opening rows.
 
-        To read only a part, give rows with the wanted bigint keys as ``among``, or a condition on the keys as ``where``.
+        To read a part, give rows with the wanted bigint keys as ``among``, or a condition on the keys as ``where``.
         """
         return self._entries(among, where).where(~F.col(DELETED)).drop(DELETED)
 

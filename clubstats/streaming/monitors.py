@@ -160,7 +160,8 @@ class UnauditedChanges(BatchwiseTable):
         changes, acts = new.where(F.isnotnull("seq")), new.where(F.isnull("seq")).select(*writes.ACT, "ts")
         self._acts.append(acts, batch_id)
         margin = timedelta(microseconds=writes.MATCH_MICROS)
-        nearby = in_range_of(new.select(F.explode(F.array(F.col("ts") - margin, F.col("ts") + margin)).alias("ts")), "ts")
+        reach = new.select(F.explode(F.array(F.col("ts") - margin, F.col("ts") + margin)).alias("ts"))
+        nearby = in_range_of(reach, "ts")
         unaudited = writes.covered(changes, self._acts.read().where(nearby), "left_anti")
         self._findings.restate(writes.covered(self._findings.read(where=nearby), acts), unaudited, batch_id)
 

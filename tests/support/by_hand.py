@@ -112,7 +112,9 @@ def _replayed(data_dir: str, name: str, changes: list[tuple[int, dict]]) -> dict
 
 def state_on(data_dir: str, name: str, day: str) -> dict[int, dict]:
     """A table's rows by key at the start of a day."""
-    return _replayed(data_dir, name, [entry for entry in _log(data_dir, name, "ts", "seq") if entry[1]["ts"] < utc(day)])
+    return _replayed(
+        data_dir, name, [entry for entry in _log(data_dir, name, "ts", "seq") if entry[1]["ts"] < utc(day)]
+    )
 
 
 def backup_database_diff(data_dir: str):
@@ -135,13 +137,17 @@ def restore_database_diff(data_dir: str):
 def merge_database_changes(data_dir: str):
     order = ["members", "classes", "trainers", "spaces", "payments", "schedules", "invoices", "enrollments"]
     tables, deletes = {name: _keyed(data_dir, name) for name in order}, defaultdict(list)
+
+    def is_unknown(key: int | None, name: str) -> bool:
+        return key is not None and key not in tables[name]
+
     for name in order:
         log = _log(data_dir, name, "seq")
         wanted, references = _replayed(data_dir, name, log), table_spec(name).references.items()
         for key, change in dict(log).items():
             if change["op"] == "D":
                 deletes[name].append((key, change["seq"]))
-            elif any(wanted[key][column] is not None and wanted[key][column] not in tables[parent] for column, parent in references):
+            elif any(is_unknown(wanted[key][column], parent) for column, parent in references):
                 yield name, key, change["seq"], "orphan"
             else:
                 yield name, key, change["seq"], "updated" if key in tables[name] else "inserted"

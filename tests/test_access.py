@@ -48,7 +48,9 @@ def test_a_trainer_receives_only_their_own_rows_with_masked_members(spark, db, o
 
 def test_nothing_is_published_while_an_earlier_extract_holds_what_is_now_denied(spark, db, out):
     names, plans = {"name": Rule("member_name")}, {"plan": Rule("segment")}
-    for widening in (Grant(True, names), Grant(columns=names), Grant(columns=names | plans), Grant(columns=names | plans)):
+    for widening in (
+        Grant(True, names), Grant(columns=names), Grant(columns=names | plans), Grant(columns=names | plans)
+    ):
         RoleExtracts(spark, out, {"reception": {"members": widening}}).write(db)
     for narrower in (None, Grant(columns=plans), Grant(True, names | plans)):
         extracts = RoleExtracts(spark, out, {"reception": {"members": narrower}})

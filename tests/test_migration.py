@@ -171,7 +171,9 @@ def test_a_stopped_migration_resumes_to_the_same_report_and_loads_nothing_twice(
 
 
 def test_files_delivered_in_any_order_or_at_once_give_the_same_tables(spark, pool, empty_dir, tmp_path):
-    first = [file(1, "members", "csv", b"h\n500,,,,,\n501,,,,,"), file(2, "payments", "csv", b"h\n7,501,,\n8,500,,\n9,502,,")]
+    first = [
+        file(1, "members", "csv", b"h\n500,,,,,\n501,,,,,"), file(2, "payments", "csv", b"h\n7,501,,\n8,500,,\n9,502,,")
+    ]
     second = [file(3, "members", "csv", b"h\n500,,,,,\n502,,,,,"), file(4, "payments", "csv", b"h\n7,501,,")]
 
     def migrated(number: int, deliveries: list[list[dict]]) -> list[list[tuple]]:

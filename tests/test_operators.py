@@ -128,7 +128,9 @@ def test_twice_the_staggered_sessions_give_about_twice_the_claims(spark, tmp_pat
         return write_tables(tmp_path / str(n_sessions), schedules=schedules)
 
     fewer, more = one_day(2000), one_day(4000)
-    n_claims = [intervals.crowded_blocks(Database(spark, day)["schedules"], ["space_id"], "schedule_id").count() for day in (fewer, more)]
+    n_claims = [intervals.crowded_blocks(
+        Database(spark, day)["schedules"], ["space_id"], "schedule_id"
+    ).count() for day in (fewer, more)]
     assert n_claims[1] < 2.4 * n_claims[0] < 80_000
     assert_right("repair_timetable", repair_timetable(spark, fewer).toArrow(), fewer)
 

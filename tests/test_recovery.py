@@ -162,7 +162,9 @@ def test_a_full_backup_that_differs_from_its_source_is_never_listed(spark, out,
 def test_a_differential_that_does_not_restore_its_table_is_never_listed(spark, out, opening):
     store = BackupStore(spark, out)
     fulls, write = take_full_backups(store, {"payments": opening}, SUNDAY), store.write
-    with mock.patch.object(store, "write", lambda planned, rows: write(planned, rows.limit(0))), pytest.raises(BackupMismatch):
+    with mock.patch.object(
+        store, "write", lambda planned, rows: write(planned, rows.limit(0))
+    ), pytest.raises(BackupMismatch):
         take_differentials(store, {"payments": opening.where("payment_id = 1")}, MONDAY, fulls)
     assert store.backups() == fulls
 
@@ -186,11 +188,15 @@ def test_one_more_log_backup_reads_little_of_the_past_and_still_catches_late_cha
     def deliver_and_back_up(name: str, seconds: list[int], hour: int) -> list[tuple]:
         changes = [dict(seq=n, ts=SUNDAY + timedelta(seconds=n), row_id=n, op="U") for n in seconds]
         pq.write_table(arrow_table("change_log", changes), log_dir / name, row_group_size=500)
-        return tuples(jobs.backup_cycle(spark, str(log_dir.parent), out, SUNDAY, at(SUNDAY, hour)).select("backup_at", "n_rows"))
+        return tuples(
+            jobs.backup_cycle(spark, str(log_dir.parent), out, SUNDAY, at(SUNDAY, hour)).select("backup_at", "n_rows")
+        )
 
     deliver_and_back_up("past", [*range(0, 20 * 3600, 2), 20 * 3600 + 5], hour=20)
     taken = []
-    n_read = rows_read(spark, lambda: taken.extend(deliver_and_back_up("late", [40_000, 40_001, 20 * 3600 + 9], hour=21)))
+    n_read = rows_read(
+        spark, lambda: taken.extend(deliver_and_back_up("late", [40_000, 40_001, 20 * 3600 + 9], hour=21))
+    )
     assert taken[-1] == (at(SUNDAY, 21), 3) and n_read < 36_000 / 10
     assert deliver_and_back_up("late", [40_001, 7], hour=22)[-1] == (at(SUNDAY, 22), 1)
 

@@ -244,7 +244,9 @@ def test_a_second_run_gives_the_same_table_and_removes_no_file(spark, awkward_di
         ("publish_dashboard_model", "dashboard_model", "fact_enrollments"),
     ],
 )
-def test_a_stopped_edition_leaves_the_previous_one_current(spark, awkward_dir, empty_dir, out, name, folder, last_table):
+def test_a_stopped_edition_leaves_the_previous_one_current(
+    spark, awkward_dir, empty_dir, out, name, folder, last_table
+):
     JOBS[name](spark, empty_dir, out)
     previous = Editions(spark, f"{out}/{folder}").current()
     with stopped_before_commit(last_table):

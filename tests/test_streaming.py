@@ -233,7 +233,9 @@ def long_history() -> dict[str, list[dict]]:
 @pytest.mark.parametrize(
     ("name", "touched"),
     [
-        *product(("live_monthly_revenue", "import_payments_stream", "live_seat_availability"), [range(5, STATE_ROWS, 9990)]),
+        *product(
+            ("live_monthly_revenue", "import_payments_stream", "live_seat_availability"), [range(5, STATE_ROWS, 9990)]
+        ),
         *product(("failed_login_bursts", "login_after_failures", "unaudited_payment_changes"), [range(7000, 7003)]),
     ],
 )
