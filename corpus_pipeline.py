@@ -31,7 +31,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the lowest id of each group of copies and near copies. Texts without words are no copies."""
+    """Keep the lowest id of each group of copies and near copies. Texts without words are no copies."""
     return jaccard_join.drop_near_duplicates(_documents(spark, docs))
 
 
