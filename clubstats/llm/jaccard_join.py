@@ -31,6 +31,10 @@ HASH_BITS = 32
 LEVEL_SHIFT = 56
 LEVELS_PER_DOUBLING = 2
 
+COUNTS = "counter long, sender long, hashes binary, counts binary"
+REPLIES = "receiver long, ranks binary"
+SIGNED_TEXTS = "text_id long, n_shingles long, text string, buckets array<long>"
+
 
 def _pack(values: np.ndarray, starts: np.ndarray) -> pa.Array:
     offsets = (np.append(starts, len(values)) * values.itemsize).astype(np.int32)
@@ -125,11 +129,9 @@ def _signed_texts(documents: DataFrame, n_bytes: int, similarity: Similarity) ->
         .repartition(width, "chunk")
         .groupBy("chunk")
     )
-    counts = chunks.applyInArrow(lambda rows: census.count(rows), "counter long, sender long, hashes binary, counts binary")
-    replies = counts.groupBy("counter").applyInArrow(lambda rows: census.rank(rows), "receiver long, ranks binary")
-    return chunks.cogroup(replies.groupBy("receiver")).applyInArrow(
-        lambda rows, ranks: census.choose(rows, ranks), "text_id long, n_shingles long, text string, buckets array<long>"
-    )
+    counts = chunks.applyInArrow(lambda rows: census.count(rows), COUNTS)
+    replies = counts.groupBy("counter").applyInArrow(lambda rows: census.rank(rows), REPLIES).groupBy("receiver")
+    return chunks.cogroup(replies).applyInArrow(lambda rows, ranks: census.choose(rows, ranks), SIGNED_TEXTS)
 
 
 def _max_size(bucket: Column) -> Column:
@@ -143,12 +145,15 @@ def _grouped(documents: DataFrame, similarity: Similarity, block_bytes: int) ->
     members = stored(documents.select("doc_id", text_id().alias("text_id"), row_hash().alias("row_hash"), n_bytes))
     texts = stored(_signed_texts(documents, members.agg(F.sum("n_bytes")).first()[0] or 0, similarity))
     buckets = texts.select("text_id", F.explode("buckets").alias("bucket"))
-    roots = linked_texts(buckets.withColumn("max_size", _max_size(F.col("bucket"))), texts.dropna(), similarity, block_bytes)
+    buckets = buckets.withColumn("max_size", _max_size(F.col("bucket")))
+    roots = linked_texts(buckets, texts.dropna(), similarity, block_bytes)
     sized = members.join(texts.select("text_id", "n_shingles"), "text_id")
     return with_component_ids(sized.withColumn("has_words", F.col("n_shingles") > 0), roots)
 
 
-def similar_groups(documents: DataFrame, similarity: Similarity = Similarity(), block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def similar_groups(
+    documents: DataFrame, similarity: Similarity = Similarity(), block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the lowest id that links lead to, for every row.
 
     A null, empty or blank text has no shingles and is its own component. Texts of any length are

@@ -16,14 +16,15 @@ from clubstats.llm.warc.archive import Archive
 from clubstats.llm.warc.records import payload_digest
 from clubstats.plans.lineage import output_folder
 
-# The standard mix: the weights that sources get in turn, its size against the corpus, and the most passes over a source.
+# The standard mix: the weights that sources get in turn, its size against the corpus, and the most repeats.
 MIX_WEIGHTS = (5, 2, 1)
 MIX_BUDGET = 1.5
 MIX_MAX_REPEATS = 2.0
 
 
 def _listed(spans: str) -> Column:
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    spelled = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(spelled, ",")
 
 
 def _n_of_kind(kind: str) -> Column:

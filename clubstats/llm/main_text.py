@@ -56,6 +56,10 @@ def _ballot(html: str) -> tuple[str, int] | None:
     return (best.path, xxhash.xxh3_64_intdigest(text.encode()) >> 1) if text else None
 
 
+def _ballots(htmls: pa.Array) -> pa.Array:
+    return pa.array(map(_ballot, htmls.to_pylist()), pa.struct({"path": pa.string(), "content": pa.int64()}))
+
+
 def host_of(url: Column | str = "url") -> Column:
     """The host of a URL in lower case and without ``www.``; null if it has none."""
     host = F.regexp_extract(F.lower(url), r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?(?:www\.)?([^:/?#\s]*)", 1)
@@ -68,8 +72,7 @@ def winning_paths(pages: DataFrame, n_winners: int = N_WINNERS) -> DataFrame:
     Pages whose best containers hold the same text have one vote together, so neither copies of a page nor
     a long notice on all pages can win. Pages without a host or without text don't vote.
     """
-    ballot_type = pa.struct({"path": pa.string(), "content": pa.int64()})
-    ballot = map_texts(lambda htmls: pa.array(map(_ballot, htmls.to_pylist()), ballot_type), "path string, content long", "html")
+    ballot = map_texts(_ballots, "path string, content long", "html")
     ballots = pages.select(host_of().alias("host"), ballot.alias("ballot")).dropna().select("host", "ballot.*")
     votes = ballots.distinct().groupBy("host", "path").agg(F.count("*").alias("votes"))
     rank = F.row_number().over(Window.partitionBy("host").orderBy(F.desc("votes"), "path"))

@@ -65,7 +65,8 @@ def _refine(measured: DataFrame, plan: DataFrame, n_bits_below: int) -> DataFram
     keys = ["budget", "source"]
     bucket = F.shiftright("draw", n_bits_below)
     boundaries = plan.select(*keys, "boundary", "missing")
-    inside = lookup(measured.withColumn("boundary", F.shiftright(bucket, BUCKET_BITS)), boundaries, ["source", "boundary"], "inner")
+    placed = measured.withColumn("boundary", F.shiftright(bucket, BUCKET_BITS))
+    inside = lookup(placed, boundaries, ["source", "boundary"], "inner")
     histogram = inside.groupBy(*keys, "missing", bucket.alias("bucket")).agg(F.sum("size").alias("words"))
     below = F.sum("words").over(Window.partitionBy(*keys).orderBy("bucket")) - F.col("words")
     crossing = (
@@ -122,4 +123,5 @@ def mix(documents: DataFrame, weight: Column, budget: float, max_repeats: float,
     rule = F.col(name)
     rules = plan.select(F.struct("source", "passes", "threshold").alias(name))
     copies = F.array_repeat(F.lit(0), _n_copies(draw(seed), rule["passes"], rule["threshold"]))
-    return documents.join(rules, F.col("source").eqNullSafe(rule["source"])).withColumn(name, F.explode(copies)).drop(name)
+    ruled = documents.join(rules, F.col("source").eqNullSafe(rule["source"]))
+    return ruled.withColumn(name, F.explode(copies)).drop(name)

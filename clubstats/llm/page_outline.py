@@ -14,7 +14,16 @@ BLOCK_TAGS = CONTAINER_TAGS | frozenset(
 )
 IGNORED_TAGS = frozenset("area base body col embed head html img input link meta param source track wbr".split())
 FORMATTING_TAGS = frozenset("b big code em font i mark s small strong sub sup tt u".split())
-ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+
+# The open elements that a start tag ends.
+ENDED_BY = {
+    "li": {"li"},
+    "dt": {"dt", "dd"},
+    "dd": {"dt", "dd"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"td", "th", "tr"},
+}
 
 # How an element hides its text. A header inside an article still shows the headline. A frame, which may turn out
 # to wrap the whole page, still shows an article. Nothing shows inside clutter.
@@ -24,15 +33,18 @@ SHOWN, HEADER, FRAME, CLUTTER = range(4)
 HIDING_TAGS = {
     "header": HEADER,
     **dict.fromkeys("form menu nav".split(), FRAME),
-    **dict.fromkeys("aside audio button canvas dialog footer label noscript object select svg template video".split(), CLUTTER),
+    **dict.fromkeys(
+        "aside audio button canvas dialog footer label noscript object select svg template video".split(), CLUTTER
+    ),
 }
 HIDING_WORDS = {
     **dict.fromkeys("header masthead".split(), HEADER),
     **dict.fromkeys("menu menubar nav navbar navigation sidebar topbar".split(), FRAME),
     **dict.fromkeys(
-        "ad ads adsbygoogle advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary "
-        "consent contentinfo cookie cookies copyright dialog disqus footer gdpr modal newsletter notice pagination popup "
-        "promo recommended related replies reply search share sharing signup social sponsor sponsored subscribe widget".split(),
+        "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary "
+        "consent contentinfo cookie cookies copyright dialog footer gdpr modal newsletter notice pagination popup "
+        "promo recommended related replies reply search share sharing signup social sponsor sponsored subscribe "
+        "widget".split(),
         CLUTTER,
     ),
 }
@@ -98,14 +110,15 @@ def _describe(tag: str, attribute_text: str) -> tuple[str, int, bool]:
     # The id of a heading is usually made of its own words.
     if tag != "main" and not re.fullmatch("h[1-6]", tag):
         hiding = max([hiding, *(HIDING_WORDS.get(word.lower(), SHOWN) for word in NAME_WORD.findall(" ".join(names)))])
-    if "hidden" in attributes or attributes.get("aria-hidden") == "true" or INVISIBLE_STYLE.search(attributes.get("style", "")):
+    is_invisible = INVISIBLE_STYLE.search(attributes.get("style", ""))
+    if is_invisible or "hidden" in attributes or attributes.get("aria-hidden") == "true":
         hiding = CLUTTER
     step = ".".join([tag, *sorted({re.sub("[0-9]+", "", name) for name in names})])
     return step, hiding, not ARTICLE_NAMES.isdisjoint([tag, *names])
 
 
 class Outline:
-    """The ``blocks`` of a page in order, without what is marked as no article, and its ``containers``, outer ones first."""
+    """A page's ``blocks`` in order, less what is marked as no article, and its ``containers``, outer ones first."""
 
     def __init__(self, html: str):
         self.blocks: list[str] = []

@@ -89,7 +89,7 @@ class Encoder:
 
     @cached_property
     def _automaton(self) -> "ahocorasick.Automaton":
-        """Finds the pieces of several characters that merging can make; at each end, the longest comes first."""
+        """Finds the pieces of several characters; at each end, the longest comes first."""
         automaton = ahocorasick.Automaton()
         for piece in self._ids:
             if len(piece) > 1:
@@ -171,7 +171,8 @@ class Encoder:
         is_cut[1:-1] = self._can_cut[data[:-1].astype(np.uint16) << 8 | data[1:]]
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut).astype(np.int32)
-        segments = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
+        segments = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+        segments = segments.dictionary_encode()
 
         recall, encode = self._segments.get, self._encode_segment
         distinct = [recall(segment) or encode(segment) for segment in segments.dictionary.to_numpy(False)]

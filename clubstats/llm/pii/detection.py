@@ -19,7 +19,7 @@ DETECTION_SLICE_BYTES = 1 << 20
 
 
 def standard_model(spark: SparkSession) -> SpanModel:
-    """A model for names, addresses, birth dates, identity and account numbers, secrets, and local or spelled-out contacts.
+    """A model for names, addresses, birth dates, identity and account numbers, secrets, and informal contacts.
 
     It is trained on made-up sentences. One trained on labelled text of the corpus at hand will do better.
     """
@@ -44,7 +44,7 @@ def _spans_in(texts: Sequence[str], model: SpanModel) -> list[tuple[list[Span],
 
 
 def find_personal_data(documents: DataFrame, model: SpanModel) -> DataFrame:
-    """Add ``pattern_spans``, the matches of the fixed patterns in each whole ``text``, and ``spans``, which adds the model's.
+    """Add ``pattern_spans``, which the patterns match in each whole ``text``, and ``spans``, with the model's too.
 
     Both are arrays of ``kind``, ``start`` and ``end`` in code points, end excluded, ordered by kind
     (``PATTERN_KINDS``, then the model's) and start. The model removes no match, and adds no span
@@ -56,7 +56,8 @@ def find_personal_data(documents: DataFrame, model: SpanModel) -> DataFrame:
     def compute(texts: pa.Array) -> pa.Array:
         return pa.array(_spans_in(texts.to_pylist(), model), both)
 
-    return with_fields(documents, map_texts(compute, f"pattern_spans {SPANS_TYPE}, spans {SPANS_TYPE}", "text", DETECTION_SLICE_BYTES))
+    schema = f"pattern_spans {SPANS_TYPE}, spans {SPANS_TYPE}"
+    return with_fields(documents, map_texts(compute, schema, "text", DETECTION_SLICE_BYTES))
 
 
 def _redacted(text: str, spans: Sequence[Span]) -> str:
@@ -78,6 +79,7 @@ def redact(documents: DataFrame, model: SpanModel) -> DataFrame:
     def compute(texts: pa.Array) -> pa.Array:
         texts = texts.to_pylist()
         found = _spans_in(texts, model)
-        return pa.array([_redacted(text, spans) if spans else None for text, (_, spans) in zip(texts, found)], pa.string())
+        changed = [_redacted(text, spans) if spans else None for text, (_, spans) in zip(texts, found)]
+        return pa.array(changed, pa.string())
 
     return documents.withColumn("text", F.coalesce(map_texts(compute, "string", "text", DETECTION_SLICE_BYTES), "text"))

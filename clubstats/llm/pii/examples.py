@@ -45,7 +45,9 @@ FORMS = {
         "<{word} [at] {word} [dot] {domain}>", "<{word}(at){word}.{domain}>", "<{word}.{word} [at] {word}.{domain}>",
         "{cue}<{word} (at) {word} (dot) {domain}>", "<{word}[at]{word}[dot]{domain}>",
     ),
-    "secret": ('{cue}"<{hex}>"', '{cue}"<{code}>"', "{cue}'<{code}>'", "{cue}<{hex}>", "{cue}<{code}>", "{cue}<{word}##>"),
+    "secret": (
+        '{cue}"<{hex}>"', '{cue}"<{code}>"', "{cue}'<{code}>'", "{cue}<{hex}>", "{cue}<{code}>", "{cue}<{word}##>"
+    ),
     "harmless": (
         "{number}", "19##", "20##", "#.#", "#.##.#", "{number}%", "${number}.##", "#,###,###", "##:##", "19##-20##",
         "20##-##-##", "##/##/20##", "{day} {month} 20##", "{month} {day}, 20##", "{number}-{number}", "######",
@@ -69,7 +71,8 @@ def _draw(field: str, kind: str, chance: random.Random) -> str:
     }
     match field:
         case "cue":
-            return chance.choice(CUES[kind]) + chance.choice((" ", ": ", " = ", "=") if kind == "secret" else (" ", ": "))
+            joints = (" ", ": ", " = ", "=") if kind == "secret" else (" ", ": ")
+            return chance.choice(CUES[kind]) + chance.choice(joints)
         case "word":
             return _word(chance)
         case "Word":

@@ -25,11 +25,12 @@ def _letters_that(test) -> str:
 
 
 UPPER, LOWER = _letters_that(str.isupper), _letters_that(str.islower)
+AFTER_TITLE = "|".join(f"(?<={title}.)" for title in TITLES)
 
-# Each pattern ends inside the anchor token. Each begins with a plain class or letter, which is fast to scan for.
+# The first pattern ends in its anchor, the second just before it. Both begin with a class, which is fast to scan for.
 ANCHORS = (
     re.compile(r"[0-9\[(](?:(?<=[0-9])[^\W_]*|[aA][tT](?=[\])]))"),
-    re.compile(rf"[{UPPER}][{LOWER}]++(?:\.(?:{'|'.join(f'(?<={title}.)' for title in TITLES)}))? (?=[{UPPER}][{LOWER}])"),
+    re.compile(rf"[{UPPER}][{LOWER}]++(?:\.(?:{AFTER_TITLE}))? (?=[{UPPER}][{LOWER}])"),
 )
 TOKEN = re.compile(r"[^\W_]+|\n|\S")
 

@@ -107,7 +107,7 @@ def _log_sum(values: np.ndarray, axis: int) -> np.ndarray:
 
 
 def expectations(scores: np.ndarray, touching: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The probability of each segment, and the expected number of each two kinds touching, by forward and backward sums.
+    """Each segment's probability, and how often each two kinds are expected to touch, by forward and backward sums.
 
     ``scores[first, length - 1, kind, sequence]`` is minus infinity where there is no candidate.
     """
@@ -192,7 +192,7 @@ def _fit_shard(examples: pa.Table, kinds: Sequence[str], n_epochs: int) -> pa.Ta
 def train(
     examples: DataFrame, max_rows: int = MAX_TRAINING_ROWS, n_shards: int = N_SHARDS, n_epochs: int = N_EPOCHS
 ) -> SpanModel:
-    """Fit a model to ``text`` and its ``spans`` (``kind``, ``start``, ``end``), on at most ``max_rows`` rows drawn by hash.
+    """Fit a model to ``text`` and its ``spans``, on at most ``max_rows`` rows drawn by hash.
 
     Shards are fitted side by side and their parameters averaged (Mann et al., 2009); reruns agree. Rows
     with a null are left out, as are spans that are no candidates. Without spans, the model finds nothing.

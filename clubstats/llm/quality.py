@@ -58,9 +58,11 @@ def quality_verdicts(
     described = counted.withColumns({"base_failed": base_failed, **coordinates})
 
     def grouped(rows: DataFrame, is_pooled: Column) -> DataFrame:
-        return rows.withColumn("is_pooled", is_pooled).withColumn("source", F.when(~F.col("is_pooled"), F.col("source")))
+        own_source = F.when(~F.col("is_pooled"), F.col("source"))
+        return rows.withColumn("is_pooled", is_pooled).withColumn("source", own_source)
 
-    points = grouped(described.where(~F.col("base_failed")), F.explode(F.lit([False, True]))).select(*keys, *coordinates)
+    points = grouped(described.where(~F.col("base_failed")), F.explode(F.lit([False, True])))
+    points = points.select(*keys, *coordinates)
     large = stored(points.groupBy(*keys).count().where(F.col("count") >= min_group_size))
     model = RobustCovariance(keys, len(coordinates), ridge=STEPS_PER_SPREAD**2)
     estimates = model.fit(lookup(points, large, keys, "left_semi"))

@@ -47,7 +47,7 @@ def _total(terms) -> Column:
 
 @dataclass(frozen=True)
 class RobustCovariance:
-    """Estimates for points with the columns ``x0``, ``x1`` and so on, grouped by ``keys``. Null is a key like any other.
+    """Estimates for points with the columns ``x0``, ``x1`` and so on, grouped by ``keys``, which may be null.
 
     An estimate is a mean ``m<i>`` and the Cholesky factor ``l<i>_<j>`` of a covariance, fitted to the
     ``support`` share of its group. ``ridge`` is added to each variance, so that a coordinate on which most
@@ -81,7 +81,7 @@ class RobustCovariance:
         return [F.sum(moment).alias(name) for name, moment in self._moments().items()]
 
     def _estimates(self, sums: DataFrame, share: float) -> DataFrame:
-        """Estimates and ``log_det`` from the moments of the innermost ``share`` of each group, widened to fit all of it."""
+        """Estimates and ``log_det`` from the moments of each group's innermost ``share``, widened to fit it all."""
         radius = chi_square_quantile(share, self.n_dimensions) if share < 1 else math.inf
         widening = share / chi_square_probability(radius, self.n_dimensions + 2)
         rows = sums.withColumns({f"m{i}": F.col(f"s{i}") / F.col("n") for i in self._axes})
@@ -100,10 +100,12 @@ class RobustCovariance:
         medians = [F.median(f"x{i}").alias(f"median{i}") for i in self._axes]
         plain = self._estimates(points.groupBy(*self.keys).agg(*self._sums(), *medians), share=1)
         ball = {f"m{i}": F.col(f"median{i}") for i in self._axes}
-        ball |= {f"l{i}_{j}": F.lit((i == j) * self.ridge**0.5) for j, i in combinations_with_replacement(self._axes, 2)}
+        for j, i in combinations_with_replacement(self._axes, 2):
+            ball[f"l{i}_{j}"] = F.lit(math.sqrt(self.ridge) if i == j else 0.0)
+        is_ball = F.col("start") == "ball"
         return (
             plain.withColumns({"start": F.explode(F.lit(["all", "ball"])), "log_det": F.lit(math.inf)})
-            .withColumns({name: F.when(F.col("start") == "ball", value).otherwise(F.col(name)) for name, value in ball.items()})
+            .withColumns({name: F.when(is_ball, value).otherwise(F.col(name)) for name, value in ball.items()})
             .drop(*(f"median{i}" for i in self._axes))
         )
 

@@ -104,7 +104,7 @@ class ShardSet:
         return self._table.read()
 
     def rebalance(self, documents: DataFrame, n_shards: int) -> ShardMap:
-        """Store the next version of the map, levelled for ``documents``. The first version fixes the number of slots."""
+        """Store the next version of the map, levelled for ``documents``. The first fixes the number of slots."""
         return self._rebalance(_weighed(documents), n_shards)
 
     def _rebalance(self, weighed: DataFrame, n_shards: int) -> ShardMap:
@@ -150,4 +150,4 @@ class ShardSet:
 
 
 def _weighed(documents: DataFrame) -> DataFrame:
-    return stored(documents.select(text_id().alias("text_id"), row_hash().alias("row_hash"), document_bytes().alias("n_bytes")))
+    return stored(documents.select(text_id(), row_hash(), document_bytes()).toDF("text_id", "row_hash", "n_bytes"))

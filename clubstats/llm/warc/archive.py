@@ -36,7 +36,11 @@ WRITTEN = pa.schema({
     "file": pa.string(),
 })
 FETCHED = pa.schema({
-    "url": pa.string(), "record_type": pa.string(), "page_id": pa.int64(), "refers_to": pa.int64(), "payload": pa.binary(),
+    "url": pa.string(),
+    "record_type": pa.string(),
+    "page_id": pa.int64(),
+    "refers_to": pa.int64(),
+    "payload": pa.binary(),
 })
 
 

@@ -30,7 +30,9 @@ def _record_id(page_id: int | None, digest: str, date: str) -> str:
     return f"<{uuid.uuid5(uuid.NAMESPACE_OID, f'{page_id} {digest} {date}').urn}>"
 
 
-def format_record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
+def format_record(
+    page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str
+) -> bytes:
     """A response record, or with ``refers_to`` a revisit record, which holds only the HTTP header."""
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
     is_revisit = refers_to is not None

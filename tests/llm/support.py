@@ -52,7 +52,9 @@ def odd_rows() -> list[tuple]:
 def document_table(rows: Iterable[Sequence]) -> pa.Table:
     """Documents from the first two to four of their columns."""
     records = [{"lang": "en", "source": "web"} | dict(zip(DOCUMENTS.names, row)) for row in rows]
-    return pa.Table.from_pylist([row | {"n_chars": row["text"] and len(row["text"]) or None} for row in records], DOCUMENTS)
+    return pa.Table.from_pylist(
+        [row | {"n_chars": row["text"] and len(row["text"]) or None} for row in records], DOCUMENTS
+    )
 
 
 def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
@@ -84,7 +86,9 @@ def words_of(text: str | None) -> list[str]:
 
 def shingles_of(text: str | None, n_words: int = 5) -> frozenset:
     words = words_of((text or "").encode().lower().decode())
-    return frozenset(tuple(words[start : start + n_words]) for start in range(max(len(words) - n_words + 1, bool(words))))
+    return frozenset(
+        tuple(words[start : start + n_words]) for start in range(max(len(words) - n_words + 1, bool(words)))
+    )
 
 
 def groups_by_hand(rows: Sequence[Sequence], n_words: int = 5, percent: int = 75) -> list[tuple]:
@@ -123,5 +127,7 @@ def assert_equals_its_sql(job, spark: SparkSession, data_dir: str, table: str) -
     with duckdb.connect() as connection:
         connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{data_dir}/{table}.parquet')")
         expected = pa.table(connection.sql(sql_definition(job)))
-    assert [(field.name, field.type) for field in result.schema] == [(field.name, field.type) for field in expected.schema]
+    assert [(field.name, field.type) for field in result.schema] == [
+        (field.name, field.type) for field in expected.schema
+    ]
     assert_same_rows(result, expected)

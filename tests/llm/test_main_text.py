@@ -28,7 +28,7 @@ FULL_PAGE = """<!DOCTYPE html><html><head><title>Site</title><style>p > b {}</st
         (FULL_PAGE, "Fish & chips\nOne linked word, and bold.\nFirst\nSecond 😀\na\nb\nc\n1 < 2 <b>"),
         ("just   text", "just text"),
         ("<nav>Menu</nav><footer>End</footer>", ""),
-        ("<DIV><H1>Title</H1><DIV><P>A body that is far longer.</DIV></DIV></span></div><div>x</div>", "Title\nA body that is far longer."),
+        ("<DIV><H1>Title</H1><DIV><P>A far longer body.</DIV></DIV></span></div><div>x", "Title\nA far longer body."),
         ("<div><section>One part.</section><section>Two parts.</section></div>", "One part.\nTwo parts."),
         ("<div><a href=1>A long row of links that lead elsewhere</a></div><div>Short.</div>", "Short."),
         ("<p>Kept<script>never closed <p>lost", "Kept"),
@@ -54,10 +54,14 @@ def _page(number: int, story: str, chatter: str) -> str:
 
 def test_a_hosts_pages_outvote_long_unmarked_clutter(spark):
     stories = [" ".join(prose(n, 200 if n < 4 else 5).split()) for n in range(5)]
-    rows = [(n, f"https://{'www.' * (n % 2)}A.test/{n}", _page(n, story, prose(n + 9, 30))) for n, story in enumerate(stories)]
+    rows = [(
+        n, f"https://{'www.' * (n % 2)}A.test/{n}", _page(n, story, prose(n + 9, 30))
+    ) for n, story in enumerate(stories)]
     # Copies of the page with the short story have one vote together.
     rows += [rows[4]] * 9
-    rows += [(8, "https://a.test/other", "<main>Another template.</main>"), (9, "https://b.test/", _page(9, "Hi", "Long " * 9))]
+    rows += [(
+        8, "https://a.test/other", "<main>Another template.</main>"
+    ), (9, "https://b.test/", _page(9, "Hi", "Long " * 9))]
     crawl = pages(spark, rows)
     expected = [*enumerate(stories), *[(4, stories[4])] * 9, (8, "Another template."), (9, ("Long " * 9).strip())]
     assert_same_rows(extract(crawl).select("page_id", "text"), expected)
@@ -78,7 +82,11 @@ def test_odd_rows_and_clashing_columns(spark):
 def test_the_sample_pages_give_their_articles(spark, sample_dir):
     def article(page):
         blocks = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
-        return "\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)))
+        return "\n".join(
+            filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks))
+        )
 
-    expected = [(row["page_id"], row["url"], text := article(row["html"]), len(text)) for row in read_table(sample_dir, "pages")]
+    expected = [
+        (row["page_id"], row["url"], text := article(row["html"]), len(text)) for row in read_table(sample_dir, "pages")
+    ]
     assert_same_rows(jobs.extract_main_text(spark, sample_dir), expected)

@@ -12,7 +12,9 @@ from tests.support.tables import assert_same_rows, records, tuples
 pytestmark = pytest.mark.usefixtures("native_only")
 
 SOURCES = ["hot", "hot", "hot", "Z", "é", "\U0001f600", "￿", None, "s10", "s9"]
-ROWS = [(n, prose(n, n % 37), "en", SOURCES[n % 10] if n > 5 else "tiny") for n in range(3000)] + [(-1, "", "en", "blank")]
+ROWS = [
+    (n, prose(n, n % 37), "en", SOURCES[n % 10] if n > 5 else "tiny") for n in range(3000)
+] + [(-1, "", "en", "blank")]
 
 
 def targets_by_hand(sizes, budget, max_repeats=2):
@@ -67,6 +69,8 @@ def test_every_row_gets_an_allotment(spark, tmp_path, rows):
     result = jobs.mix_sources(spark, data_folder(tmp_path, documents=document_table(rows)))
     sizes = _sizes(rows)
     targets = targets_by_hand(sizes, 1.5)
-    expected = [(doc_id, len(words_of(text)), sizes[source], float(targets[source])) for doc_id, text, _, source in rows]
+    expected = [
+        (doc_id, len(words_of(text)), sizes[source], float(targets[source])) for doc_id, text, _, source in rows
+    ]
     assert_same_rows(result.select("doc_id", "size", "source_size", "target"), expected)
     assert all(row["taken"] in (0, row["size"], 2 * row["size"]) for row in records(result))

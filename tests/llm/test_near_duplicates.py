@@ -13,7 +13,8 @@ from clubstats.llm.arrays import offsets_of
 from clubstats.llm.jaccard_join import drop_near_duplicates, similar_groups
 from clubstats.llm.shingles import Similarity, shingle_sets
 from tests.llm.support import (
-    ODD_TEXTS, assert_equals_its_sql, documents, groups_by_hand, near_copies, odd_rows, prose, shingles_of, with_clashes,
+    ODD_TEXTS, assert_equals_its_sql, documents, groups_by_hand,
+    near_copies, odd_rows, prose, shingles_of, with_clashes,
 )
 from tests.support.tables import assert_same_rows, tuples
 
@@ -58,7 +59,9 @@ def test_groups_equal_those_from_all_pairs(spark, seed, similarity, block_bytes)
 
 def test_three_quarters_link_and_less_does_not(spark):
     words = [f"w{n}" for n in range(105)]
-    rows = [(1, " ".join(words[:79])), (2, " ".join(words[:104])), (3, " ".join(words[30:104]).upper() + " " + "x " * 26)]
+    rows = [
+        (1, " ".join(words[:79])), (2, " ".join(words[:104])), (3, " ".join(words[30:104]).upper() + " " + "x " * 26)
+    ]
     assert tuples(similar_groups(documents(spark, rows))) == [(1, 75, 1), (2, 100, 1), (3, 75, 3)]
 
 
@@ -70,7 +73,9 @@ def test_odd_rows_each_get_their_group(spark):
     rows = odd_rows()
     docs, expected = with_clashes(documents(spark, rows), CLASHES), groups_by_hand(rows)
     assert_same_rows(similar_groups(docs), expected)
-    assert_same_rows(minhash.near_duplicates(docs).drop("text_id"), [(doc_id, lowest) for doc_id, _, lowest in expected])
+    assert_same_rows(
+        minhash.near_duplicates(docs).drop("text_id"), [(doc_id, lowest) for doc_id, _, lowest in expected]
+    )
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):

@@ -21,7 +21,9 @@ def _digits(text):
 
 
 def _luhn(digits):
-    return sum(int(d) if place % 2 == 0 else int("0246813579"[int(d)]) for place, d in enumerate(digits[::-1])) % 10 == 0
+    return sum(
+        int(d) if place % 2 == 0 else int("0246813579"[int(d)]) for place, d in enumerate(digits[::-1])
+    ) % 10 == 0
 
 
 PLAIN_RULES = {
@@ -48,7 +50,9 @@ def model(spark):
 
 def test_the_fast_patterns_find_what_the_plain_ones_do():
     chance = random.Random(1)
-    parts = [*"@@..--++  ()_%é٣\n", "a", "b.c", "x@y.z", "1", "0", "255", "256", "007", "1.2.", "4111 1111 ", "1111 1111"]
+    parts = [
+        *"@@..--++  ()_%é٣\n", "a", "b.c", "x@y.z", "1", "0", "255", "256", "007", "1.2.", "4111 1111 ", "1111 1111"
+    ]
     texts = ["".join(chance.choices(parts, k=chance.randrange(25))) for _ in range(30_000)]
     expected = [spans_by_hand(text) for text in texts]
     assert [pattern_spans(text) for text in texts] == expected
@@ -76,7 +80,9 @@ def test_both_recursions_equal_a_listing_of_all_divisions(seed):
 
     divisions = list(_divisions(6, 3, 2))
     totals = np.array([
-        sum(scores[a, b - a - 1, kind, 0] for a, b, kind in division) + sum(touching[pair] for pair in touches(division))
+        sum(
+            scores[a, b - a - 1, kind, 0] for a, b, kind in division
+        ) + sum(touching[pair] for pair in touches(division))
         for division in divisions
     ])
     segments = {(a, b, kind, scores[a, b - a - 1, kind, 0]) for division in divisions for a, b, kind in division}

@@ -32,7 +32,9 @@ def test_ids_equal_the_librarys(library, vocabulary):
     texts += ["<s>", "</s> <unk>", "<0x41>", "\0", "�", "a▁b ▁", "é \U0010ffff"]
     texts += ["".join(chance.choices(known, k=chance.randrange(12))) for _ in range(5000)]
     texts += ["".join(chance.choices("ab  \r\n;)eé漢😀͸", k=chance.randrange(40))) for _ in range(5000)]
-    assert pieces.Encoder(vocabulary).encode(pa.array(texts)).to_pylist() == library.encode(texts, add_bos=True, add_eos=True)
+    assert pieces.Encoder(vocabulary).encode(pa.array(texts)).to_pylist() == library.encode(
+        texts, add_bos=True, add_eos=True
+    )
 
 
 @pytest.mark.parametrize("seed", range(30))
@@ -57,7 +59,9 @@ def test_the_table_equals_plain_merging_under_any_ranks(seed):
 
 def test_any_ids_decode_as_in_the_library(spark, library, vocabulary):
     chance = random.Random(1)
-    pool = [0, 1, 2, *(vocabulary.byte_ids[byte] for byte in " é漢😀▁".encode() + b"\xfe\xff\xed\xa0"), *library.encode("a  b c,")]
+    pool = [0, 1, 2, *(
+        vocabulary.byte_ids[byte] for byte in " é漢😀▁".encode() + b"\xfe\xff\xed\xa0"
+    ), *library.encode("a  b c,")]
     lists = [chance.choices(pool, k=chance.randrange(7)) for _ in range(5000)]
     decoded = pieces.decode(spark.createDataFrame(pa.table({"n": range(5001), "ids": [*lists, None]})), vocabulary)
     assert tuples(decoded.select("n", "decoded")) == list(enumerate([*(library.decode(ids) for ids in lists), ""]))

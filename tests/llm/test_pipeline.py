@@ -24,17 +24,23 @@ PLANTED = [
 
 def test_each_stages_decisions_take_effect_although_executors_are_lost(spark, tmp_path, out, monkeypatch):
     write = DataFrameWriter.parquet
-    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *given, **options: (lose_executors(spark), write(*given, **options)))
+    monkeypatch.setattr(
+        DataFrameWriter, "parquet", lambda *given, **options: (lose_executors(spark), write(*given, **options))
+    )
     data_dir = data_folder(tmp_path, documents=document_table(CLEAN + PLANTED))
     result = corpus_pipeline.run(spark, data_dir, out)
 
-    known, distinct, redacted, mixed = (StoredTable(spark, f"{out}/{name}").read() for name, _ in corpus_pipeline.STAGES[:-1])
+    known, distinct, redacted, mixed = (
+        StoredTable(spark, f"{out}/{name}").read() for name, _ in corpus_pipeline.STAGES[:-1]
+    )
     assert [row[0] for row in tuples(known)] == [*range(60), 100, 101, 104]
     assert [row[0] for row in tuples(distinct)] == [*range(60), 104]
     assert_same_rows(redacted, document_table([*CLEAN, (104, prose(104, 90) + " [EMAIL]", "en", "s0")]))
     assert set(tuples(mixed)) <= set(tuples(redacted))
     assert Counter(row[3] for row in tuples(mixed)) == pytest.approx({"s0": 42, "s1": 33, "s2": 16.5}, abs=0.6)
-    assert_same_rows(pieces.decode(result, pieces.load_vocabulary()).select("doc_id", "decoded"), mixed.select("doc_id", "text"))
+    assert_same_rows(
+        pieces.decode(result, pieces.load_vocabulary()).select("doc_id", "decoded"), mixed.select("doc_id", "text")
+    )
 
     monkeypatch.setattr(DataFrameWriter, "parquet", None)
     assert_same_rows(corpus_pipeline.run(spark, data_dir, out), result)

@@ -23,7 +23,8 @@ def counts_by_hand(text):
     windows = list(zip(words, words[1:], words[2:]))
     n_seen = Counter(windows)
     repeated = {start + shift for start, window in enumerate(windows) if n_seen[window] > 1 for shift in range(3)}
-    return len(words), len("".join(words)), sum(map(text.count, "#*$%&|<>")), len(lines) - len(set(lines)), len(repeated)
+    n_symbols = sum(map(text.count, "#*$%&|<>"))
+    return len(words), len("".join(words)), n_symbols, len(lines) - len(set(lines)), len(repeated)
 
 
 def test_counts_equal_those_by_hand(spark):

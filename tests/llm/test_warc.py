@@ -74,7 +74,9 @@ def test_the_files_are_standard_and_a_rerun_leaves_the_same_ones(spark, out, mon
 
 def test_lookups_by_url_and_by_domain(spark, crawl):
     archive = Archive(spark, crawl[0])
-    urls = spark.createDataFrame([("http://www.example.test/6#x",), ("https://example.test/6",), ("a.test",)], "url string")
+    urls = spark.createDataFrame(
+        [("http://www.example.test/6#x",), ("https://example.test/6",), ("a.test",)], "url string"
+    )
     found = archive.fetch(archive.captures_of_urls(urls))
     assert tuples(found) == [("https://example.test/6", "revisit", 6, 406, b"page 6")]
     domains = spark.createDataFrame([("example.test",), ("a.example.test",), ("hot.test",)], "domain string")
