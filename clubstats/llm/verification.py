@@ -2,13 +2,14 @@
 
 Every two texts of a bucket end up connected if they link, however large the bucket:
 
-1. Each text moves to a home: the best-connected text that it shares a bucket with. A home is cut
+1. A text leaves a large bucket if too many of its shingles are its own for any link there.
+2. Each text moves to a home: the best-connected text that it shares a bucket with. A home is cut
    into blocks of bounded size, and each block gets a copy of the home's own text.
-2. A task finds all links inside a block, and gives texts that they connect one label.
-3. In each bucket, the texts without its commonest label are checked against its other blocks.
+3. A task finds all links inside a block, and gives texts that they connect one label.
+4. In each bucket, the texts without its commonest label are checked against its other blocks.
 
-A group of near copies thus costs in proportion to its size. Only texts that come close to a large
-group without joining it are checked against all of its blocks.
+A group of near copies, or of texts around one passage, thus costs in proportion to its size. Only a
+text that passes the first step and yet stays outside the group is checked against all of its blocks.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from clubstats.llm.arrays import ranges, record_batches, slices, value_counts
+from clubstats.llm.arrays import map_texts, ranges, record_batches, slices, value_counts
 from clubstats.llm.corpus import stored
 from clubstats.llm.shingles import Similarity, shingle_sets
 from clubstats.operators.graphs import connected_components
@@ -122,7 +123,7 @@ def _compare_in_blocks(rows: DataFrame, compare: Comparison, similarity: Similar
 
 
 def _distinct_buckets(buckets: DataFrame) -> DataFrame:
-    """Drop small buckets that are single or repeated; add each text's ``company``, the sum of its buckets' sizes."""
+    """Drop the small buckets that hold one text, or the same texts as another."""
     is_small = F.col("max_size") <= SMALL_BUCKET
     lists = buckets.where(is_small).groupBy("bucket").agg(F.sort_array(F.collect_set("text_id")).alias("members"))
     small = (
@@ -131,23 +132,54 @@ def _distinct_buckets(buckets: DataFrame) -> DataFrame:
         .distinct()
         .select(F.xxhash64("members"), F.explode("members"), F.size("members"))
     )
-    kept = buckets.where(~is_small).select("bucket", "text_id", "max_size").union(small)
-    return kept.select("bucket", "text_id", F.sum("max_size").over(Window.partitionBy("text_id")).alias("company"))
+    return buckets.where(~is_small).select("bucket", "text_id", "max_size").union(small)
 
 
-def _at_home(buckets: DataFrame, texts: DataFrame) -> DataFrame:
-    best = buckets.groupBy("bucket").agg(F.max(F.struct("company", "text_id")).alias("best"))
+def _private_shingles(texts: DataFrame, n_words: int) -> DataFrame:
+    """Each text's ``size``, and ``n_private``: how many of its shingles none of the others has."""
+
+    def compute(some: pa.Array) -> pa.Array:
+        hashes, offsets = shingle_sets(some, n_words)
+        return pa.ListArray.from_arrays(offsets, hashes.view(np.int64))
+
+    sets = texts.select("text_id", map_texts(compute, "array<long>", "text").alias("shingles"))
+    held = sets.select("text_id", F.size("shingles").alias("size"), "shingles")
+    # A text's id serves as one more private shingle, so that every text gets a row.
+    held = held.select("text_id", "size", F.explode(F.array_append("shingles", F.col("text_id"))).alias("shingle"))
+    holders = held.groupBy("shingle").agg(
+        F.count("*").alias("n"), F.min("text_id").alias("text_id"), F.min("size").alias("size")
+    )
+    return holders.where(F.col("n") == 1).groupBy("text_id", "size").agg((F.count("*") - 1).alias("n_private"))
+
+
+def _without_misfits(buckets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Take each text out of the large buckets with whose smallest text it cannot have enough in common."""
+    is_large = F.col("max_size") > SMALL_BUCKET
+    large = buckets.where(is_large)
+    crowd = texts.join(large.select("text_id").distinct(), "text_id", "left_semi")
+    sized = large.join(stored(_private_shingles(crowd, similarity.n_words)), "text_id")
+    smallest = sized.groupBy("bucket").agg(F.min("size").alias("smallest"))
+    most_shared = F.col("size") - F.col("n_private")
+    least_union = F.col("smallest") + F.col("n_private")
+    fitting = lookup(sized, smallest, ["bucket"], "inner").where(100 * most_shared >= similarity.percent * least_union)
+    return buckets.where(~is_large).unionByName(fitting.select(*buckets.columns))
+
+
+def _homes(buckets: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each text's ``home``: of those that it shares a bucket with, the one whose buckets are the fullest."""
+    company = F.sum("max_size").over(Window.partitionBy("text_id"))
+    ranked = buckets.withColumn("company", company)
+    best = ranked.groupBy("bucket").agg(F.max(F.struct("company", "text_id")).alias("best"))
     homes = lookup(buckets, best, ["bucket"], "inner").groupBy("text_id").agg(F.max("best")["text_id"].alias("home"))
-    return texts.join(homes, "text_id").withColumn("n_bytes", F.octet_length("text") + ROW_BYTES)
+    return homes.join(texts.select("text_id", "n_bytes"), "text_id")
 
 
-def _home_blocks(homed: DataFrame, block_bytes: int) -> DataFrame:
-    sizes = homed.groupBy("home").agg(F.ceil(F.sum("n_bytes") / block_bytes).alias("n_blocks"))
+def _home_blocks(homes: DataFrame, block_bytes: int) -> DataFrame:
+    sizes = homes.groupBy("home").agg(F.ceil(F.sum("n_bytes") / block_bytes).alias("n_blocks"))
     block = F.xxhash64("home", F.pmod("text_id", "n_blocks"))
-    members = lookup(homed, sizes, ["home"], "inner").withColumn("block", block)
-    homes = members.select("block", F.col("home").alias("text_id")).distinct().join(homed, "text_id")
-    rows = members.withColumn("is_probe", F.lit(False)).unionByName(homes.withColumn("is_probe", F.lit(True)), True)
-    return rows.withColumn("label", F.col("text_id"))
+    placed = lookup(homes, sizes, ["home"], "inner").withColumn("block", block)
+    members = placed.select("block", "text_id", F.lit(False).alias("is_probe"))
+    return members.union(placed.select("block", "home", F.lit(True)).distinct()).withColumn("label", F.col("text_id"))
 
 
 def _open_probes(buckets: DataFrame, labelled: DataFrame) -> DataFrame:
@@ -176,13 +208,16 @@ def linked_texts(
     ``texts`` has one ``text`` per ``text_id``. Texts in buckets must have words.
     """
     buckets = stored(_distinct_buckets(buckets))
-    homed = stored(_at_home(buckets, texts.select("text_id", "text")))
-    labelled = stored(_compare_in_blocks(_home_blocks(homed, block_bytes), _label_members, similarity))
+    texts = texts.join(buckets.select("text_id").distinct(), "text_id", "left_semi")
+    texts = stored(texts.select("text_id", "text", (F.octet_length("text") + ROW_BYTES).alias("n_bytes")))
+    buckets = stored(_without_misfits(buckets, texts, similarity))
+    at_home = _home_blocks(stored(_homes(buckets, texts)), block_bytes)
+    labelled = stored(_compare_in_blocks(at_home.join(texts, "text_id"), _label_members, similarity))
 
     probes = stored(_open_probes(buckets, labelled))
     members = labelled.join(probes.select("block").distinct(), "block", "left_semi")
     rows = members.withColumn("is_probe", F.lit(False)).unionByName(probes.withColumn("is_probe", F.lit(True)))
-    across = _compare_in_blocks(rows.join(homed, "text_id"), _label_probes, similarity)
+    across = _compare_in_blocks(rows.join(texts, "text_id"), _label_probes, similarity)
     edges = labelled.unionByName(stored(across)).select("text_id", "label")
     return connected_components(edges).withColumnRenamed("node", "text_id")
 
