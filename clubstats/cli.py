@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import os
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 
 from clubstats.catalog import Job, all_jobs
@@ -24,6 +24,7 @@ OPTION_KINDS = {
     date: {"type": date.fromisoformat},
     datetime: {"type": datetime.fromisoformat},
     Sequence[int]: {"type": int, "nargs": "+"},
+    Sequence[str]: {"type": str, "nargs": "+"},
     Sequence[int] | None: {"type": int, "nargs": "+"},
 }
 
@@ -44,9 +45,9 @@ def _add_job(commands, name: str, job: Job) -> None:
             )
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run one job. The result of a job that stores nothing itself is stored as ``<out-dir>/<job>``."""
-    jobs = all_jobs()
+    jobs = jobs or all_jobs()
     parser = argparse.ArgumentParser(prog="clubstats", description="Run a job on the club's tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs.items():

@@ -10,5 +10,7 @@ from importlib import resources
 def sql_definition(job: Callable) -> str | None:
     """The statement for ``job`` with its default parameters, or None if SQL cannot state it."""
     package = job.__module__.rpartition(".")[0]
+    if not package:
+        return None
     statement = resources.files(package) / "sql" / f"{job.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None

@@ -1,6 +1,7 @@
 """Small bookkeeping files on whatever file system Spark writes its data to."""
 
 import json
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -22,6 +23,11 @@ class Folder:
         """The folder's full address, with its scheme."""
         return self._files.makeQualified(self._path).toUri().toString()
 
+    @property
+    def arrow_uri(self) -> str:
+        """The address under which tasks open the folder with PyArrow, which has another name for the S3 scheme."""
+        return re.sub("^s3a:", "s3:", self.uri)
+
     def exists(self) -> bool:
         return self._files.isDirectory(self._path)
 

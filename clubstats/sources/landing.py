@@ -6,7 +6,6 @@ receipt. A file counts only once it is listed, so a half-finished delivery is ne
 an empty file, which Spark's readers would pass over, is still accounted for.
 """
 
-import re
 import uuid
 from collections.abc import Iterable, Iterator
 from functools import partial
@@ -92,7 +91,7 @@ class LandingFolder:
         """Unpack rows of ``import_files`` into the folder on the executors, then list them."""
         if self._index.exists():
             files = files.join(self._index.read(), "file_id", "left_anti")
-        unpack = partial(shipped(_write_files), root=Folder(self.spark, self.path).uri)
+        unpack = partial(shipped(_write_files), root=Folder(self.spark, self.path).arrow_uri)
         self._index.append(files.mapInArrow(unpack, files.drop("content").schema))
         return self
 
@@ -125,8 +124,7 @@ def is_wanted(targets: Iterable[str], formats: Iterable[str]) -> Column:
 
 def _write_files(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
     """Write each row's content under a draft name and rename it, so that a retried task is harmless."""
-    # Hadoop's name for the S3 scheme is not Arrow's.
-    storage, base = fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", root))
+    storage, base = fs.FileSystem.from_uri(root)
     for batch in batches:
         for file in batch.select(["file_id", "file_format", "target_table", "content"]).to_pylist():
             if not (file["file_format"].isidentifier() and file["target_table"].isidentifier()):
