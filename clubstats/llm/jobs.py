@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clubstats.llm import jaccard_join, language, main_text, mixing, pieces, quality
+from clubstats.llm import jaccard_join, language, main_text, minhash, mixing, pieces, quality
 from clubstats.llm.corpus import or_empty, read_spread, read_table
 from clubstats.llm.pii import detection
 from clubstats.llm.pii.patterns import PATTERN_KINDS
@@ -82,6 +82,11 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_join.similar_groups(read_table(spark, data_dir, "documents"))
 
 
+def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document's MinHash fingerprint, for estimating its similarity to documents of any other corpus."""
+    return read_spread(spark, data_dir, "documents").select("doc_id", minhash.fingerprint().alias("fingerprint"))
+
+
 def mix_sources(
     spark: SparkSession,
     data_dir: str,

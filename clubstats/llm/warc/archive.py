@@ -88,7 +88,7 @@ class Archive:
 
     def __init__(self, spark: SparkSession, root: str):
         self._manifest = Manifest(spark, root)
-        self._records, self._index = (Folder(spark, f"{root}/{name}").uri for name in ("records", "index"))
+        self._records, self._index = (Folder(spark, f"{root}/{name}").arrow_uri for name in ("records", "index"))
 
     def write(
         self, pages: DataFrame, captured_at: datetime | None = None, lines_per_block: int = index.LINES_PER_BLOCK
