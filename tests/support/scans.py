@@ -1,17 +1,28 @@
 """Counting the rows that a piece of code reads."""
 
+import json
+import tempfile
 from collections.abc import Callable
-
-
-def _rows_by_stage(spark) -> dict[int, int]:
-    context, gateway = spark._jsc.sc(), spark.sparkContext._gateway
-    context.listenerBus().waitUntilEmpty()
-    stages = context.statusStore().stageList(None, False, False, gateway.new_array(gateway.jvm.double, 0), None)
-    return {stage.stageId(): stage.inputRecords() for stage in map(stages.apply, range(stages.size()))}
+from pathlib import Path
 
 
 def rows_read(spark, action: Callable[[], object]) -> int:
-    """The rows that the stages of ``action`` read from files and checkpoints. Nothing else may run meanwhile."""
-    last_before = max(_rows_by_stage(spark), default=-1)
-    action()
-    return sum(n_rows for stage, n_rows in _rows_by_stage(spark).items() if stage > last_before)
+    """The rows that tasks read from files and checkpoints during ``action``, by an event log of that time."""
+    context, jvm = spark._jsc.sc(), spark._jvm
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    with tempfile.TemporaryDirectory() as folder:
+        address = jvm.java.net.URI(Path(folder).as_uri())
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener("events", jvm.scala.Option.empty(), address, settings)
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            action()
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        events = map(json.loads, Path(folder, "events").read_text().splitlines())
+        return sum(
+            event["Task Metrics"]["Input Metrics"]["Records Read"] for event in events if "Task Metrics" in event
+        )
