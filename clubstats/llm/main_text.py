@@ -25,7 +25,7 @@ N_WINNERS = 4
 
 
 def _scores(outline: Outline) -> list[float]:
-    """The score of each container. An article, or a headline above a single body, counts its text in full."""
+    """The score of each container. An article, or a headline above a single body, counts in full and more."""
     full, passed_up, scores = {}, {}, []
     for container in reversed(outline.containers):
         children = [id(child) for child in container.children]
@@ -33,7 +33,8 @@ def _scores(outline: Outline) -> list[float]:
         is_whole = container.is_article or container.has_headline and sum(full[child] != 0 for child in children) <= 1
         score = total if is_whole else container.weight + PARENT_SHARE * sum(passed_up[child] for child in children)
         passed_up[id(container)] = score
-        scores.append(ARTICLE_BONUS * max(score, 0.5) if container.is_article else score)
+        is_favoured = is_whole and container is not outline.containers[0]
+        scores.append(ARTICLE_BONUS * max(score, 0.5) if is_favoured else score)
     return scores[::-1]
 
 

@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import groupby
 from typing import NamedTuple
 
 # Elements by the part they play.
@@ -68,16 +69,20 @@ INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I
 # A path names a container and so many steps up at most.
 PATH_STEPS = 8
 
+# So many links in a row, with no words between them, are a menu.
+MENU_LINKS = 3
+
 
 @dataclass(slots=True)
 class Container:
     """An element that could hold the article. Its blocks are those from ``first_block`` up to ``end_block``."""
 
-    parent: "Container | None"
     steps: tuple[str, ...]
     first_block: int = 0
     end_block: int = 0
     is_article: bool = False
+    # Whether it, or a container around it, is named like an article.
+    is_in_story: bool = False
     has_headline: bool = False
     # The characters of its own blocks, with those in links counting against it.
     weight: int = 0
@@ -122,17 +127,19 @@ class Outline:
 
     def __init__(self, html: str):
         self.blocks: list[str] = []
-        self.containers = [Container(None, ("body",))]
+        self.containers = [Container(("body",))]
         self._open = [OpenElement("body", "body", self.containers[0], SHOWN, False)]
         self._n_open = Counter()
-        self._pieces, self._n_link_chars = [], 0
+        self._pieces, self._unlinked, self._n_links = [], [], 0
+        # For each block, its number of links if it has no other words, else 0.
+        self._bare_links: list[int] = []
 
         parts = iter(MARKUP.split(html))
         self._add_text(next(parts))
         for _, is_end, tag, attribute_text, text in zip(*[parts] * 5):
             if tag and (tag := tag.lower()) not in IGNORED_TAGS and tag not in FORMATTING_TAGS:
                 if tag == "br":
-                    self._add_text(" ")
+                    self._end_block()
                 elif is_end:
                     self._end(tag)
                 else:
@@ -144,22 +151,28 @@ class Outline:
             element.container.end_block = len(self.blocks)
 
     def text_of(self, container: Container) -> str:
-        return "\n".join(self.blocks[container.first_block : container.end_block])
+        """The container's blocks, one per line, but for menus that nothing marks as such."""
+        own = slice(container.first_block, container.end_block)
+        runs = (list(run) for _, run in groupby(zip(self.blocks[own], self._bare_links[own]), lambda pair: pair[1] > 0))
+        return "\n".join(text for run in runs if sum(n_links for _, n_links in run) < MENU_LINKS for text, _ in run)
 
     def _add_text(self, text: str) -> None:
         inside = self._open[-1]
         if inside.hiding == SHOWN:
             self._pieces.append(unescape(text))
-            self._n_link_chars += len(text.strip()) if inside.in_link else 0
+            if not inside.in_link:
+                self._unlinked.append(self._pieces[-1])
 
     def _end_block(self) -> None:
-        if self._pieces:
-            if text := " ".join("".join(self._pieces).split()):
-                inside = self._open[-1]
-                self.blocks.append(text)
-                inside.container.weight += len(text) - 2 * min(self._n_link_chars, len(text))
-                inside.container.has_headline |= inside.block_tag == "h1"
-            self._pieces, self._n_link_chars = [], 0
+        if self._pieces and (text := " ".join("".join(self._pieces).split())):
+            inside, has_links = self._open[-1], len(self._unlinked) < len(self._pieces)
+            unlinked = " ".join("".join(self._unlinked).split()) if has_links else text
+            is_bare = has_links and inside.block_tag != "h1" and not any(map(str.isalnum, unlinked))
+            self.blocks.append(text)
+            self._bare_links.append(self._n_links if is_bare else 0)
+            inside.container.weight += 2 * len(unlinked) - len(text)
+            inside.container.has_headline |= inside.block_tag == "h1"
+        self._pieces, self._unlinked, self._n_links = [], [], 0
 
     def _start(self, tag: str, attribute_text: str) -> None:
         is_block = tag in BLOCK_TAGS
@@ -173,14 +186,16 @@ class Outline:
         step, own_hiding, is_named_article = _describe(tag, attribute_text)
         in_article = self._n_open["article"] > 0
         is_article_in_frame = hiding <= FRAME and is_named_article and tag in CONTAINER_TAGS and not in_article
-        if is_article_in_frame or hiding == HEADER and tag == "h1" and in_article:
+        if is_article_in_frame or hiding == HEADER and tag == "h1" and container.is_in_story:
             hiding = SHOWN
         hiding = max(hiding, own_hiding)
         if tag in CONTAINER_TAGS and hiding == SHOWN:
             steps = (*container.steps[1 - PATH_STEPS :], step)
-            container = Container(container, steps, len(self.blocks), is_article=tag == "article")
-            container.parent.children.append(container)
-            self.containers.append(container)
+            is_in_story = is_named_article or container.is_in_story
+            inner = Container(steps, len(self.blocks), is_article=tag == "article", is_in_story=is_in_story)
+            container.children.append(inner)
+            self.containers.append(container := inner)
+        self._n_links += tag == "a" and hiding == SHOWN
         self._open.append(OpenElement(tag, tag if is_block else block_tag, container, hiding, in_link or tag == "a"))
         self._n_open[tag] += 1
 

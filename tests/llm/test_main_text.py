@@ -25,12 +25,15 @@ FULL_PAGE = """<!DOCTYPE html><html><head><title>Site</title><style>p > b {}</st
 @pytest.mark.parametrize(
     ("page", "expected"),
     [
-        (FULL_PAGE, "Fish & chips\nOne linked word, and bold.\nFirst\nSecond 😀\na\nb\nc\n1 < 2 <b>"),
+        (FULL_PAGE, "Fish & chips\nOne linked word,\nand bold.\nFirst\nSecond 😀\na\nb\nc\n1 < 2 <b>"),
         ("just   text", "just text"),
         ("<nav>Menu</nav><footer>End</footer>", ""),
         ("<DIV><H1>Title</H1><DIV><P>A far longer body.</DIV></DIV></span></div><div>x", "Title\nA far longer body."),
         ("<div><section>One part.</section><section>Two parts.</section></div>", "One part.\nTwo parts."),
         ("<div><a href=1>A long row of links that lead elsewhere</a></div><div>Short.</div>", "Short."),
+        ("<ul><li><a>A</a><li><a>B</a> | <a>C</a></ul><h1><a>Title</a></h1><p>See<p><a>this</a>", "Title\nSee\nthis"),
+        ("<div><div><h1>Title</h1><p>The story.</div><div>As much chatter.</div></div>", "Title\nThe story."),
+        ("<div class=post><div class=post-header><h1>Title</h1>Monday</div><p>The story.", "Title\nThe story."),
         ("<p>Kept<script>never closed <p>lost", "Kept"),
         ('<p>Cut off <a href="', "Cut off"),
     ],
