@@ -60,5 +60,8 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 
 def stored(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder, free the shuffle files behind them, and read them back."""
-    with setting(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+    with (
+        setting(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"),
+        setting(rows.sparkSession, "spark.sql.parquet.compression.codec", "zstd"),
+    ):
         return next_pass(rows)

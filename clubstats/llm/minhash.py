@@ -89,9 +89,9 @@ def near_duplicates(documents: DataFrame, scheme: MinHash = MinHash()) -> DataFr
     documents give no rows.
     """
     has_words = or_empty().rlike(f"[^{WHITE_SPACE}]").alias("has_words")
-    members = stored(documents.select("doc_id", text_id().alias("text_id"), has_words, _band_keys(scheme).alias("bands")))
-    distinct = members.where("has_words").dropDuplicates(["text_id"])
-    bands = distinct.select("text_id", F.explode("bands").alias("bucket"))
+    members = stored(documents.select("doc_id", text_id().alias("text_id"), has_words))
+    signed = documents.where(has_words).select(text_id().alias("text_id"), _band_keys(scheme).alias("bands"))
+    bands = signed.dropDuplicates(["text_id"]).select("text_id", F.explode("bands").alias("bucket"))
     shared = bands.groupBy("bucket").agg(F.count("*").alias("max_size")).where(F.col("max_size") > 1)
     buckets = stored(lookup(bands, shared, ["bucket"], "inner"))
     texts = documents.select(text_id().alias("text_id"), "text").dropDuplicates(["text_id"])
