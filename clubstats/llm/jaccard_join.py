@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from clubstats.llm import partenum
@@ -31,8 +31,8 @@ HASH_BITS = 32
 LEVEL_SHIFT = 56
 LEVELS_PER_DOUBLING = 2
 
-COUNTS = "counter long, sender long, hashes binary, counts binary"
-REPLIES = "receiver long, ranks binary"
+COUNTS = "counter int, sender int, hashes binary, counts binary"
+REPLIES = "receiver int, ranks binary"
 SIGNED_TEXTS = "text_id long, n_shingles long, text string, buckets array<long>"
 
 
@@ -77,7 +77,7 @@ class SignatureCensus:
         signatures, counts = value_counts(np.concatenate([short for _, _, short in self._signed(chunk)]))
         starts = run_starts(signatures >> HASH_BITS)
         return pa.table({
-            "counter": signatures[starts] >> HASH_BITS,
+            "counter": (signatures[starts] >> HASH_BITS).astype(np.int32),
             "sender": pa.repeat(chunk["chunk"][0], len(starts)),
             "hashes": _pack(signatures.astype(np.uint32), starts),
             "counts": _pack(counts.astype(np.uint32), starts),
@@ -119,18 +119,18 @@ class SignatureCensus:
 def _signed_texts(documents: DataFrame, n_bytes: int, similarity: Similarity) -> DataFrame:
     """``text_id``, ``n_shingles``, ``buckets`` and, if it has buckets, the ``text`` of each distinct text."""
     width = shuffle_width(documents.sparkSession)
-    n_chunks = max(2 * width, math.ceil(n_bytes / CHUNK_BYTES))
+    n_chunks = width * max(1, math.ceil(n_bytes / CHUNK_BYTES / width))
     census = SignatureCensus(similarity, n_counters=min(n_chunks, 1 << LEVEL_SHIFT - HASH_BITS))
 
+    def in_turn(rows: DataFrame, key: str) -> GroupedData:
+        """Hashing so few groups would give some tasks several times as many as others."""
+        return rows.repartitionById(width, key).groupBy(key)
+
     texts = documents.select(text_id().alias("text_id"), or_empty().alias("text"))
-    chunks = (
-        texts.mapInArrow(_first_of_each_text, "text_id long, text string")
-        .withColumn("chunk", F.pmod("text_id", F.lit(n_chunks)))
-        .repartition(width, "chunk")
-        .groupBy("chunk")
-    )
-    counts = chunks.applyInArrow(lambda rows: census.count(rows), COUNTS)
-    replies = counts.groupBy("counter").applyInArrow(lambda rows: census.rank(rows), REPLIES).groupBy("receiver")
+    distinct = texts.mapInArrow(_first_of_each_text, "text_id long, text string")
+    chunks = in_turn(distinct.withColumn("chunk", F.pmod("text_id", F.lit(n_chunks)).cast("int")), "chunk")
+    counters = in_turn(chunks.applyInArrow(lambda rows: census.count(rows), COUNTS), "counter")
+    replies = in_turn(counters.applyInArrow(lambda rows: census.rank(rows), REPLIES), "receiver")
     return chunks.cogroup(replies).applyInArrow(lambda rows, ranks: census.choose(rows, ranks), SIGNED_TEXTS)
 
 
