@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from clubstats.llm.arrays import map_texts, ranges, record_batches, slices, value_counts
+from clubstats.llm.arrays import ranges, record_batches, slices, value_counts
 from clubstats.llm.corpus import stored
 from clubstats.llm.shingles import Similarity, shingle_sets
 from clubstats.operators.graphs import connected_components
@@ -99,14 +99,19 @@ def _label_probes(block: Block, probes: Iterable[Entry]) -> Iterator[tuple[int,
     return ((probe.text_id, label) for probe in probes for label in set(labels[block.links(probe)].tolist()))
 
 
+def _shingle_sets(texts: pa.Array, n_words: int) -> Iterator[np.ndarray]:
+    for some in slices(texts.cast(pa.string())):
+        hashes, offsets = shingle_sets(some, n_words)
+        yield from (hashes[start:end].copy() for start, end in pairwise(offsets))
+
+
 def _compare_in_blocks(rows: DataFrame, compare: Comparison, similarity: Similarity) -> DataFrame:
     """Apply ``compare`` to each block. A task holds one block's members, and streams its probes past them."""
     keys = Entry._fields[:-1]
 
     def entries(batches: Iterable[pa.RecordBatch]) -> Iterator[Entry]:
         for batch in batches:
-            parts = (shingle_sets(texts, similarity.n_words) for texts in slices(batch["text"].cast(pa.string())))
-            sets = (hashes[start:end].copy() for hashes, offsets in parts for start, end in pairwise(offsets))
+            sets = _shingle_sets(batch["text"], similarity.n_words)
             yield from map(Entry, *(batch[key].to_pylist() for key in keys), sets)
 
     def labels(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, int, int]]:
@@ -138,16 +143,18 @@ def _distinct_buckets(buckets: DataFrame) -> DataFrame:
 def _private_shingles(texts: DataFrame, n_words: int) -> DataFrame:
     """Each text's ``size``, and ``n_private``: how many of its shingles none of the others has."""
 
-    def compute(some: pa.Array) -> pa.Array:
-        hashes, offsets = shingle_sets(some, n_words)
-        return pa.ListArray.from_arrays(offsets, hashes.view(np.int64))
-
-    sets = texts.select("text_id", map_texts(compute, "array<long>", "text").alias("shingles"))
-    held = sets.select("text_id", F.size("shingles").alias("size"), "shingles")
-    # A text's id serves as one more private shingle, so that every text gets a row.
-    held = held.select("text_id", "size", F.explode(F.array_append("shingles", F.col("text_id"))).alias("shingle"))
-    holders = held.groupBy("shingle").agg(
-        F.count("*").alias("n"), F.min("text_id").alias("text_id"), F.min("size").alias("size")
+    def tally(batch: pa.RecordBatch) -> pa.RecordBatch:
+        """Each distinct shingle with its count and a holder. A text's id serves as one more, so that none is lost."""
+        sets = list(_shingle_sets(batch["text"], n_words))
+        ids, sizes = batch["text_id"].to_numpy(), np.array([len(shingles) for shingles in sets])
+        held = np.concatenate([ids.view(np.uint64), *sets]).view(np.int64)
+        shingles, first, counts = np.unique(held, return_index=True, return_counts=True)
+        holder = np.append(np.arange(len(ids)), np.repeat(np.arange(len(ids)), sizes))[first]
+        return pa.record_batch({"shingle": shingles, "n": counts, "text_id": ids[holder], "size": sizes[holder]})
+
+    tallies = texts.mapInArrow(lambda batches: map(tally, batches), "shingle long, n long, text_id long, size long")
+    holders = tallies.groupBy("shingle").agg(
+        F.sum("n").alias("n"), F.min("text_id").alias("text_id"), F.min("size").alias("size")
     )
     return holders.where(F.col("n") == 1).groupBy("text_id", "size").agg((F.count("*") - 1).alias("n_private"))
 
