@@ -206,6 +206,20 @@ def _open_probes(buckets: DataFrame, labelled: DataFrame) -> DataFrame:
     )
 
 
+def _probe_blocks(probes: DataFrame, members: DataFrame, texts: DataFrame, block_bytes: int) -> DataFrame:
+    """The probed blocks with their probes and texts. A block is copied for each ``block_bytes`` of its probes."""
+    weighed = probes.join(texts.select("text_id", "n_bytes"), "text_id")
+    copies = weighed.groupBy("block").agg(F.ceil(F.sum("n_bytes") / block_bytes).alias("n_copies"))
+    rows = members.withColumn("is_probe", F.lit(False)).unionByName(probes.withColumn("is_probe", F.lit(True)))
+    one_copy, all_copies = F.array(F.pmod(F.xxhash64("text_id"), "n_copies") + 1), F.sequence(F.lit(1), "n_copies")
+    return (
+        lookup(rows, copies, ["block"], "inner")
+        .join(texts, "text_id")
+        .withColumn("copy", F.explode(F.when(F.col("is_probe"), one_copy).otherwise(all_copies)))
+        .withColumn("block", F.xxhash64("block", "copy"))
+    )
+
+
 def linked_texts(
     buckets: DataFrame, texts: DataFrame, similarity: Similarity, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
@@ -221,10 +235,8 @@ def linked_texts(
     at_home = _home_blocks(stored(_homes(buckets, texts)), block_bytes)
     labelled = stored(_compare_in_blocks(at_home.join(texts, "text_id"), _label_members, similarity))
 
-    probes = stored(_open_probes(buckets, labelled))
-    members = labelled.join(probes.select("block").distinct(), "block", "left_semi")
-    rows = members.withColumn("is_probe", F.lit(False)).unionByName(probes.withColumn("is_probe", F.lit(True)))
-    across = _compare_in_blocks(rows.join(texts, "text_id"), _label_probes, similarity)
+    probed = _probe_blocks(stored(_open_probes(buckets, labelled)), labelled, texts, block_bytes)
+    across = _compare_in_blocks(probed, _label_probes, similarity)
     edges = labelled.unionByName(stored(across)).select("text_id", "label")
     return connected_components(edges).withColumnRenamed("node", "text_id")
 
