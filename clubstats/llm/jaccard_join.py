@@ -10,18 +10,20 @@ A counter gets one count per chunk and signature, however many texts have that s
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from clubstats.functions.numbers import or_zero
 from clubstats.llm import partenum
 from clubstats.llm.arrays import index_in, offsets_of, run_starts, slices, utf8_bytes, value_counts
 from clubstats.llm.corpus import or_empty, row_hash, spare_name, stored, text_id
 from clubstats.llm.shingles import Similarity, shingle_sets
-from clubstats.llm.verification import BLOCK_BYTES, ROW_BYTES, linked_texts, with_component_ids
-from clubstats.operators.skew import shuffle_width
+from clubstats.llm.verification import BLOCK_BYTES, ROW_BYTES, linked_pairs, linked_texts, with_component_ids
+from clubstats.operators.skew import lookup, shuffle_width
 
 # The text in one chunk, which also sets the signatures that one counter gets: about a sixth as many.
 CHUNK_BYTES = 8 << 20
@@ -140,15 +142,43 @@ def _max_size(bucket: Column) -> Column:
     return F.when(bucket > 0, F.pow(2.0, level / LEVELS_PER_DOUBLING)).otherwise(math.inf)
 
 
-def _grouped(documents: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
+def _candidates(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """A narrow row per document, the buckets of the chosen signatures, and the texts that are in any."""
     n_bytes = (F.octet_length(or_empty()) + ROW_BYTES).alias("n_bytes")
     members = stored(documents.select("doc_id", text_id().alias("text_id"), row_hash().alias("row_hash"), n_bytes))
     texts = stored(_signed_texts(documents, members.agg(F.sum("n_bytes")).first()[0] or 0, similarity))
     buckets = texts.select("text_id", F.explode("buckets").alias("bucket"))
-    buckets = buckets.withColumn("max_size", _max_size(F.col("bucket")))
-    roots = linked_texts(buckets, texts.dropna(), similarity, block_bytes)
-    sized = members.join(texts.select("text_id", "n_shingles"), "text_id")
-    return with_component_ids(sized.withColumn("has_words", F.col("n_shingles") > 0), roots)
+    sizes = texts.select("text_id", "n_shingles", (F.col("n_shingles") > 0).alias("has_words"))
+    return members.join(sizes, "text_id"), buckets.withColumn("max_size", _max_size(F.col("bucket"))), texts.dropna()
+
+
+def _grouped(documents: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
+    members, buckets, texts = _candidates(documents, similarity)
+    return with_component_ids(members, linked_texts(buckets, texts, similarity, block_bytes))
+
+
+class SimilarPairs(NamedTuple):
+    """``pairs`` of ``text_a`` < ``text_b``, and ``members``: each row's ``doc_id``, ``text_id`` and ``n_links``."""
+
+    pairs: DataFrame
+    members: DataFrame
+
+
+def similar_pairs(
+    documents: DataFrame, similarity: Similarity = Similarity(), block_bytes: int = BLOCK_BYTES
+) -> SimilarPairs:
+    """Every link between two different texts, and for each document the number of others that it links with.
+
+    Copies are not expanded into pairs, but n near copies have n * n links; ``similar_groups`` avoids that
+    cost. Odd rows are treated as there, and a text without words has no links.
+    """
+    members, buckets, texts = _candidates(documents, similarity)
+    pairs = stored(linked_pairs(buckets, texts, similarity, block_bytes))
+    copies = members.where("has_words").groupBy(F.col("text_id").alias("text_b")).count()
+    partners = pairs.union(pairs.select("text_b", "text_a")).union(copies.select("text_b", "text_b"))
+    reach = lookup(partners, copies, ["text_b"]).groupBy("text_a").agg(F.sum("count")).toDF("text_id", "n")
+    counted = lookup(members, reach, ["text_id"]).select("doc_id", "text_id", or_zero(F.col("n") - 1).alias("n_links"))
+    return SimilarPairs(pairs, counted)
 
 
 def similar_groups(

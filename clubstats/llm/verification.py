@@ -220,6 +220,30 @@ def _probe_blocks(probes: DataFrame, members: DataFrame, texts: DataFrame, block
     )
 
 
+def _in_blocks(
+    buckets: DataFrame, texts: DataFrame, similarity: Similarity, block_bytes: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The buckets and the texts that matter, and the rows of the blocks at their homes."""
+    buckets = stored(_distinct_buckets(buckets))
+    texts = texts.join(buckets.select("text_id").distinct(), "text_id", "left_semi")
+    texts = stored(texts.select("text_id", "text", (F.octet_length("text") + ROW_BYTES).alias("n_bytes")))
+    buckets = stored(_without_misfits(buckets, texts, similarity))
+    return buckets, texts, _home_blocks(stored(_homes(buckets, texts)), block_bytes)
+
+
+def linked_pairs(
+    buckets: DataFrame, texts: DataFrame, similarity: Similarity, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """Like ``linked_texts``, but every link as ``text_a`` < ``text_b``: each text probes all blocks of its buckets."""
+    buckets, texts, at_home = _in_blocks(buckets, texts, similarity, block_bytes)
+    members = stored(at_home.where(~F.col("is_probe")).drop("is_probe"))
+    blocks = buckets.join(members, "text_id").select("bucket", "block").distinct()
+    probes = lookup(buckets, blocks, ["bucket"], "inner").select("block", "text_id", F.col("text_id").alias("label"))
+    probed = _probe_blocks(stored(probes.distinct()), members, texts, block_bytes)
+    links = _compare_in_blocks(probed, _label_probes, similarity).where(F.col("text_id") < F.col("label"))
+    return links.select("text_id", "label").toDF("text_a", "text_b")
+
+
 def linked_texts(
     buckets: DataFrame, texts: DataFrame, similarity: Similarity, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
@@ -228,11 +252,7 @@ def linked_texts(
     ``buckets`` has ``bucket``, ``text_id`` and ``max_size``, an upper bound on the bucket's texts.
     ``texts`` has one ``text`` per ``text_id``. Texts in buckets must have words.
     """
-    buckets = stored(_distinct_buckets(buckets))
-    texts = texts.join(buckets.select("text_id").distinct(), "text_id", "left_semi")
-    texts = stored(texts.select("text_id", "text", (F.octet_length("text") + ROW_BYTES).alias("n_bytes")))
-    buckets = stored(_without_misfits(buckets, texts, similarity))
-    at_home = _home_blocks(stored(_homes(buckets, texts)), block_bytes)
+    buckets, texts, at_home = _in_blocks(buckets, texts, similarity, block_bytes)
     labelled = stored(_compare_in_blocks(at_home.join(texts, "text_id"), _label_members, similarity))
 
     probed = _probe_blocks(stored(_open_probes(buckets, labelled)), labelled, texts, block_bytes)

@@ -1,7 +1,8 @@
 """Shingles, PartEnum signatures, the exact Jaccard join, and MinHash."""
 
 import random
-from itertools import combinations, pairwise
+from collections import Counter
+from itertools import combinations, pairwise, permutations
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 
 from clubstats.llm import jobs, minhash, partenum, verification
 from clubstats.llm.arrays import offsets_of
-from clubstats.llm.jaccard_join import drop_near_duplicates, similar_groups
+from clubstats.llm.corpus import text_id
+from clubstats.llm.jaccard_join import drop_near_duplicates, similar_groups, similar_pairs
 from clubstats.llm.shingles import Similarity, shingle_sets
 from tests.llm.support import (
     ODD_TEXTS, assert_equals_its_sql, documents, groups_by_hand,
@@ -57,6 +59,21 @@ def test_groups_equal_those_from_all_pairs(spark, seed, similarity, block_bytes)
     assert_same_rows(similar_groups(documents(spark, rows), similarity, block_bytes), expected)
 
 
+def test_pairs_and_link_counts_equal_those_from_all_pairs(spark):
+    rows = [*near_copies(6), *odd_rows()]
+    sets = [shingles_of(row[1]) for row in rows]
+    all_pairs = permutations(range(len(rows)), 2)
+    links = [(a, b) for a, b in all_pairs if 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b]) > 0]
+    docs = with_clashes(documents(spark, rows), CLASHES)
+    ids = dict(tuples(docs.select("text", text_id())))
+    pairs, members = similar_pairs(docs, block_bytes=3000)
+    assert tuples(pairs) == sorted(
+        {pair for a, b in links if (pair := (ids[rows[a][1]], ids[rows[b][1]]))[0] < pair[1]}
+    )
+    n_links = Counter(a for a, _ in links)
+    assert_same_rows(members.drop("text_id"), [(row[0], n_links[place]) for place, row in enumerate(rows)])
+
+
 def test_three_quarters_link_and_less_does_not(spark):
     words = [f"w{n}" for n in range(105)]
     rows = [
@@ -90,7 +107,7 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
 def test_no_documents_give_no_rows(spark):
     docs = documents(spark, [])
     assert drop_near_duplicates(docs).isEmpty() and minhash.near_duplicates(docs).isEmpty()
-    assert docs.select(minhash.fingerprint()).isEmpty()
+    assert docs.select(minhash.fingerprint()).isEmpty() and similar_pairs(docs).members.isEmpty()
 
 
 def test_a_large_group_is_split_into_blocks_that_need_no_further_checks(spark, monkeypatch):
