@@ -86,7 +86,7 @@ class StoredTable:
             reader.parquet(f"{self.path}/{write['folder']}").where(~partition.isin(write["superseded"]))
             for write in chosen
         ]
-        return reduce(DataFrame.unionByName, parts).select(*schema.names)
+        return reduce(DataFrame.unionByName, parts).select(*(f"`{name}`" for name in schema.names))
 
     def create_from(self, rows: DataFrame) -> "StoredTable":
         """Fill the table with ``rows`` unless an earlier run has created it."""
