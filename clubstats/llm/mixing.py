@@ -16,9 +16,9 @@ from clubstats.llm.corpus import row_hash, spare_name, stored
 from clubstats.llm.text_statistics import word_count
 from clubstats.operators.skew import lookup
 
-# Three histograms resolve 2**42 places, which is finer than the documents of any source.
-BUCKET_BITS = 14
-N_HISTOGRAMS = 3
+# Five histograms of 256 buckets resolve 2**40 places, which is finer than the documents of any source.
+BUCKET_BITS = 8
+N_HISTOGRAMS = 5
 
 
 def draw(seed: int = 0) -> Column:

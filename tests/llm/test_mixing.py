@@ -35,7 +35,7 @@ def _sizes(rows):
     return sizes
 
 
-@pytest.mark.parametrize(("bucket_bits", "n_histograms"), [(14, 3), (6, 5)])
+@pytest.mark.parametrize(("bucket_bits", "n_histograms"), [(14, 3), (6, 5), (mixing.BUCKET_BITS, mixing.N_HISTOGRAMS)])
 def test_thresholds_take_what_sorting_by_hash_would_and_budgets_nest(spark, monkeypatch, bucket_bits, n_histograms):
     monkeypatch.setattr(mixing, "BUCKET_BITS", bucket_bits)
     monkeypatch.setattr(mixing, "N_HISTOGRAMS", n_histograms)
