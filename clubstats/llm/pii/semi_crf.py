@@ -24,6 +24,9 @@ N_EPOCHS = 6
 STRETCHES_PER_STEP = 64
 LEARNING_RATE = 0.3
 
+# Smaller parameters change no decision and are most of a fitted shard.
+LEAST_PARAMETER = 0.02
+
 # Candidates are scored for so many first tokens at a time.
 TOKENS_PER_STEP = 8192
 
@@ -170,7 +173,7 @@ class _Step:
 
 
 def _fit_shard(examples: pa.Table, kinds: Sequence[str], n_epochs: int) -> pa.Table:
-    """Maximize the likelihood of one shard by AdaGrad, and return the parameters that are not zero."""
+    """Maximize the likelihood of one shard by AdaGrad, and return the parameters that matter."""
     rows = examples.sort_by("draw").to_pylist()
     labelled = [(part, row["spans"]) for row in rows for part in stretches(row["text"])]
     starts = range(0, len(labelled), STRETCHES_PER_STEP)
@@ -185,7 +188,7 @@ def _fit_shard(examples: pa.Table, kinds: Sequence[str], n_epochs: int) -> pa.Ta
         if epoch == 0:
             # The huge errors of an untrained model would otherwise slow all later steps.
             squares[:] = 0.01
-    index = np.flatnonzero(model.parameters)
+    index = np.flatnonzero(np.abs(model.parameters) >= LEAST_PARAMETER)
     return pa.table({"index": index, "value": model.parameters.ravel()[index]})
 
 
