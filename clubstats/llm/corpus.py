@@ -1,7 +1,5 @@
 """The corpus tables, and the DataFrame helpers that all operators on them share."""
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,14 +44,15 @@ def row_hash(seed: int = 0) -> Column:
     return F.xxhash64(F.lit(seed), F.col("doc_id").cast("long"), text_id())
 
 
-def spare_name() -> str:
-    """A name for a working column that no column of the caller has."""
-    return f"_{uuid.uuid4().hex}"
+def spare_names(rows: DataFrame, *names: str) -> list[str]:
+    """The names of some working columns, behind more underscores than any column of ``rows`` begins with."""
+    longest = max((len(column) - len(column.lstrip("_")) for column in rows.columns), default=0)
+    return ["_" * (longest + 1) + name for name in names]
 
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add each field of ``struct`` as a column, in place of any column of that name."""
-    name = spare_name()
+    [name] = spare_names(rows, "fields")
     rows = rows.withColumn(name, struct)
     return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from clubstats.functions.numbers import or_zero
 from clubstats.llm import partenum
 from clubstats.llm.arrays import index_in, offsets_of, run_starts, slices, utf8_bytes, value_counts
-from clubstats.llm.corpus import or_empty, row_hash, spare_name, stored, text_id
+from clubstats.llm.corpus import or_empty, row_hash, spare_names, stored, text_id
 from clubstats.llm.shingles import Similarity, shingle_sets
 from clubstats.llm.verification import BLOCK_BYTES, ROW_BYTES, linked_pairs, linked_texts, with_component_ids
 from clubstats.operators.skew import lookup, shuffle_width
@@ -201,7 +201,7 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     """
     grouped = _grouped(documents, similarity, BLOCK_BYTES)
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_hash"))["row_hash"]
-    key, copy = spare_name(), spare_name()
+    key, copy = spare_names(documents, "key", "copy")
     kept = grouped.groupBy(F.coalesce("root", "row_hash")).agg(first.alias(key)).select(key)
     copies = Window.partitionBy(key).orderBy(copy)
     return (

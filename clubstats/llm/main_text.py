@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clubstats.llm.arrays import map_texts
-from clubstats.llm.corpus import or_empty, spare_name, stored
+from clubstats.llm.corpus import or_empty, spare_names, stored
 from clubstats.llm.page_outline import Container, Outline
 
 # The share of a container's score that its parent gets: the parent wins if no child has that share of the text.
@@ -94,7 +94,7 @@ def extract(pages: DataFrame, winners: DataFrame | None = None) -> DataFrame:
         votes = ({winner["path"]: winner["votes"] for winner in of_host or ()} for of_host in paths.to_pylist())
         return pa.array(map(page_text, htmls.to_pylist(), votes), pa.string())
 
-    host, paths = spare_name(), spare_name()
+    host, paths = spare_names(pages, "host", "paths")
     winners = (winning_paths(pages) if winners is None else winners).select("host", "winners").toDF(host, paths)
     text = F.arrow_udf(of_batch, "string").asNondeterministic()(or_empty("html"), paths)
     return pages.join(winners, host_of() == F.col(host), "left").withColumn("text", text).drop(host, paths)

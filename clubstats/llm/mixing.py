@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clubstats.functions.numbers import or_zero
-from clubstats.llm.corpus import row_hash, spare_name, stored
+from clubstats.llm.corpus import row_hash, spare_names, stored
 from clubstats.llm.text_statistics import word_count
 from clubstats.operators.skew import lookup
 
@@ -119,7 +119,7 @@ def mix(documents: DataFrame, weight: Column, budget: float, max_repeats: float,
     """The mix itself: each row with all its columns, as often as ``allot`` takes it."""
     measured = measure(documents, seed)
     plan = find_thresholds(measured, source_targets(measured, weight, [budget], max_repeats))
-    name = spare_name()
+    [name] = spare_names(documents, "rule")
     rule = F.col(name)
     rules = plan.select(F.struct("source", "passes", "threshold").alias(name))
     copies = F.array_repeat(F.lit(0), _n_copies(draw(seed), rule["passes"], rule["threshold"]))

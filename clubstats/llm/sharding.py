@@ -12,7 +12,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clubstats.llm.corpus import or_empty, row_hash, spare_name, stored, text_id
+from clubstats.llm.corpus import or_empty, row_hash, spare_names, stored, text_id
 from clubstats.sources.folders import Manifest
 from clubstats.sources.stored import StoredTable
 
@@ -131,7 +131,7 @@ class ShardSet:
         weighed = _weighed(documents)
         shard_map = self._rebalance(weighed, n_shards)
         n_lanes = max(1, N_LANES // n_shards)
-        order, lane, start = spare_name(), spare_name(), spare_name()
+        order, lane, start = spare_names(documents, "order", "lane", "start")
 
         shard = _shard(F.col("text_id"), F.col("row_hash"), shard_map).alias("shard")
         lanes = weighed.groupBy(shard, F.pmod("row_hash", F.lit(n_lanes)).alias(lane)).count()

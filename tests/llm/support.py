@@ -76,8 +76,9 @@ def data_folder(folder, **tables: pa.Table) -> str:
 
 
 def with_clashes(rows: DataFrame, names: str) -> DataFrame:
-    """Add a column of text under each of the space-separated names."""
-    return rows.withColumns(dict.fromkeys(names.split(), F.lit("clash")))
+    """Add a column of text under each of the space-separated names, and under some that are awkward anywhere."""
+    awkward = ["_fields", "_key", "_rule", "_lane", "_host", "_other_source", "with.dot"]
+    return rows.withColumns(dict.fromkeys([*names.split(), *awkward], F.lit("clash")))
 
 
 def words_of(text: str | None) -> list[str]:

@@ -70,5 +70,5 @@ def test_every_row_is_stored_once_and_numbered_without_gaps(spark, tmp_path, row
 def test_other_columns_are_stored_too(spark, out):
     docs = with_clashes(documents(spark, odd_rows()[:6]), "shard position count text_id row_hash")
     written = ShardSet(spark, out).write(docs, 2).read()
-    assert_same_rows(written.select(*docs.columns).drop("shard", "position"), docs.drop("shard", "position"))
+    assert_same_rows(written.drop("shard", "position"), docs.drop("shard", "position"))
     assert dict(written.dtypes)["position"] == "bigint"
