@@ -94,6 +94,6 @@ def near_duplicates(documents: DataFrame, scheme: MinHash = MinHash()) -> DataFr
     bands = signed.dropDuplicates(["text_id"]).select("text_id", F.explode("bands").alias("bucket"))
     shared = bands.groupBy("bucket").agg(F.count("*").alias("max_size")).where(F.col("max_size") > 1)
     buckets = stored(lookup(bands, shared, ["bucket"], "inner"))
-    texts = documents.select(text_id().alias("text_id"), "text").dropDuplicates(["text_id"])
+    texts = documents.select(text_id().alias("text_id"), "text")
     roots = linked_texts(buckets, texts, scheme.similarity)
     return with_component_ids(members, roots).select("doc_id", "text_id", "component_id")

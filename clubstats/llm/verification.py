@@ -35,6 +35,9 @@ ROW_BYTES = 256
 # Buckets up to this size are gathered into lists, to drop those that repeat another's members.
 SMALL_BUCKET = 32
 
+# The Bloom filter has up to 2**20 words of 64 bits, which sift well for some ten million candidates.
+FILTER_WORD_BITS = 20
+
 LABELS = pa.schema(dict.fromkeys(("block", "text_id", "label"), pa.int64()))
 
 
@@ -140,6 +143,16 @@ def _distinct_buckets(buckets: DataFrame) -> DataFrame:
     return buckets.where(~is_small).select("bucket", "text_id", "max_size").union(small)
 
 
+def _among(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The texts whose ``text_id`` is wanted. A Bloom filter of fixed size keeps most others out of the shuffle."""
+    word = F.shiftrightunsigned("text_id", 64 - FILTER_WORD_BITS)
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(text_id >> {shift} & 63))" for shift in (0, 6, 12)))
+    bloom = wanted.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
+    passes = (word == F.col("word")) & (F.col("bits").bitwiseAND(bits) == bits)
+    likely = texts.join(F.broadcast(bloom), passes, "left_semi").dropDuplicates(["text_id"])
+    return likely.join(wanted.select("text_id").distinct(), "text_id", "left_semi")
+
+
 def _private_shingles(texts: DataFrame, n_words: int) -> DataFrame:
     """Each text's ``size``, and ``n_private``: how many of its shingles none of the others has."""
 
@@ -225,7 +238,7 @@ def _in_blocks(
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The buckets and the texts that matter, and the rows of the blocks at their homes."""
     buckets = stored(_distinct_buckets(buckets))
-    texts = texts.join(buckets.select("text_id").distinct(), "text_id", "left_semi")
+    texts = _among(texts, buckets)
     texts = stored(texts.select("text_id", "text", (F.octet_length("text") + ROW_BYTES).alias("n_bytes")))
     buckets = stored(_without_misfits(buckets, texts, similarity))
     return buckets, texts, _home_blocks(stored(_homes(buckets, texts)), block_bytes)
@@ -250,7 +263,7 @@ def linked_texts(
     """The ``text_id`` and ``root`` of each text that verified links connect to one with a lower id, its root.
 
     ``buckets`` has ``bucket``, ``text_id`` and ``max_size``, an upper bound on the bucket's texts.
-    ``texts`` has one ``text`` per ``text_id``. Texts in buckets must have words.
+    ``texts`` has ``text_id`` and ``text``, and may repeat them. Texts in buckets must have words.
     """
     buckets, texts, at_home = _in_blocks(buckets, texts, similarity, block_bytes)
     labelled = stored(_compare_in_blocks(at_home.join(texts, "text_id"), _label_members, similarity))
