@@ -71,6 +71,18 @@ def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def pack(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """Cut an array at ``starts`` into binary values, which cross a shuffle far cheaper than a row per number."""
+    offsets = (np.append(starts, len(values)) * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
+
+def unpack(packed: pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of some packed values laid end to end, and how many each held."""
+    data, offsets = utf8_bytes(packed.cast(pa.binary()).combine_chunks())
+    return data.view(dtype), np.diff(offsets) // np.dtype(dtype).itemsize
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where runs of these lengths start when laid end to end, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from clubstats.functions.numbers import or_zero
 from clubstats.llm import partenum
-from clubstats.llm.arrays import index_in, offsets_of, run_starts, slices, utf8_bytes, value_counts
+from clubstats.llm.arrays import index_in, offsets_of, pack, run_starts, slices, unpack, value_counts
 from clubstats.llm.corpus import or_empty, row_hash, spare_names, stored, text_id
 from clubstats.llm.shingles import Similarity, shingle_sets
 from clubstats.llm.verification import BLOCK_BYTES, ROW_BYTES, linked_pairs, linked_texts, with_component_ids
@@ -38,16 +38,6 @@ REPLIES = "receiver int, ranks binary"
 SIGNED_TEXTS = "text_id long, n_shingles long, text string, buckets array<long>"
 
 
-def _pack(values: np.ndarray, starts: np.ndarray) -> pa.Array:
-    offsets = (np.append(starts, len(values)) * values.itemsize).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
-
-
-def _unpack(packed: pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
-    data, offsets = utf8_bytes(packed.cast(pa.binary()).combine_chunks())
-    return data.view(dtype), np.diff(offsets) // np.dtype(dtype).itemsize
-
-
 def _first_of_each_text(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     seen = set()
     for batch in batches:
@@ -81,14 +71,14 @@ class SignatureCensus:
         return pa.table({
             "counter": (signatures[starts] >> HASH_BITS).astype(np.int32),
             "sender": pa.repeat(chunk["chunk"][0], len(starts)),
-            "hashes": _pack(signatures.astype(np.uint32), starts),
-            "counts": _pack(counts.astype(np.uint32), starts),
+            "hashes": pack(signatures.astype(np.uint32), starts),
+            "counts": pack(counts.astype(np.uint32), starts),
         })
 
     def rank(self, received: pa.Table) -> pa.Table:
         """One row per sender, with the ranks of those of its signatures that several texts have."""
-        hashes, lengths = _unpack(received["hashes"], np.uint32)
-        counts, _ = _unpack(received["counts"], np.uint32)
+        hashes, lengths = unpack(received["hashes"], np.uint32)
+        counts, _ = unpack(received["counts"], np.uint32)
         order = np.argsort(hashes)
         starts = run_starts(hashes[order])
         totals = np.empty(len(hashes), np.int64)
@@ -99,11 +89,11 @@ class SignatureCensus:
         ranks = levels << LEVEL_SHIFT | received["counter"][0].as_py() << HASH_BITS | hashes[shared]
         senders = np.repeat(received["sender"].to_numpy(), lengths)[shared]
         starts = run_starts(senders)
-        return pa.table({"receiver": senders[starts], "ranks": _pack(ranks, starts)})
+        return pa.table({"receiver": senders[starts], "ranks": pack(ranks, starts)})
 
     def choose(self, chunk: pa.Table, replies: pa.Table) -> pa.Table:
         """One row per text, with its size and its ``buckets``. Only a text with buckets is passed on."""
-        shared, _ = _unpack(replies["ranks"], np.int64)
+        shared, _ = unpack(replies["ranks"], np.int64)
         first_shared = 1 << LEVEL_SHIFT
         shared = shared[np.argsort(shared % first_shared)]
         known = shared % first_shared

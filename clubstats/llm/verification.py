@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from clubstats.llm.arrays import ranges, record_batches, slices, value_counts
+from clubstats.llm.arrays import map_texts, pack, ranges, record_batches, run_starts, slices, unpack, value_counts
 from clubstats.llm.corpus import stored
 from clubstats.llm.shingles import Similarity, shingle_sets
 from clubstats.operators.graphs import connected_components
@@ -35,6 +35,9 @@ ROW_BYTES = 256
 # Buckets up to this size are gathered into lists, to drop those that repeat another's members.
 SMALL_BUCKET = 32
 
+# One task counts as many shingles at a time as this much text has.
+COUNTER_BYTES = 8 << 20
+
 # The Bloom filter has up to 2**20 words of 64 bits, which sift well for some ten million candidates.
 FILTER_WORD_BITS = 20
 
@@ -154,29 +157,39 @@ def _among(texts: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _private_shingles(texts: DataFrame, n_words: int) -> DataFrame:
-    """Each text's ``size``, and ``n_private``: how many of its shingles none of the others has."""
+    """Each text's ``size``, and ``n_private``: how many of its shingles none of the others has.
+
+    A batch sends each of its distinct shingles once to the counter that owns it, with its holder, or 0 for several.
+    """
+    n_counters = 1 + (texts.agg(F.sum("n_bytes")).first()[0] or 0) // COUNTER_BYTES
 
-    def tally(batch: pa.RecordBatch) -> pa.RecordBatch:
-        """Each distinct shingle with its count and a holder. A text's id serves as one more, so that none is lost."""
+    def deal(batch: pa.RecordBatch) -> pa.RecordBatch:
         sets = list(_shingle_sets(batch["text"], n_words))
-        ids, sizes = batch["text_id"].to_numpy(), np.array([len(shingles) for shingles in sets])
-        held = np.concatenate([ids.view(np.uint64), *sets]).view(np.int64)
-        shingles, first, counts = np.unique(held, return_index=True, return_counts=True)
-        holder = np.append(np.arange(len(ids)), np.repeat(np.arange(len(ids)), sizes))[first]
-        return pa.record_batch({"shingle": shingles, "n": counts, "text_id": ids[holder], "size": sizes[holder]})
-
-    tallies = texts.mapInArrow(lambda batches: map(tally, batches), "shingle long, n long, text_id long, size long")
-    holders = tallies.groupBy("shingle").agg(
-        F.sum("n").alias("n"), F.min("text_id").alias("text_id"), F.min("size").alias("size")
-    )
-    return holders.where(F.col("n") == 1).groupBy("text_id", "size").agg((F.count("*") - 1).alias("n_private"))
+        shingles, first, counts = np.unique(np.concatenate(sets), return_index=True, return_counts=True)
+        holders = np.repeat(batch["text_id"].to_numpy(), list(map(len, sets)))[first] * (counts == 1)
+        counters = (shingles % n_counters).view(np.int64)
+        order = np.lexsort([holders, counters])
+        starts = run_starts(counters[order])
+        packed = {"shingles": pack(shingles[order], starts), "holders": pack(holders[order], starts)}
+        return pa.record_batch({"counter": counters[order[starts]], **packed})
+
+    def count(received: pa.Table) -> pa.Table:
+        _, first, counts = np.unique(unpack(received["shingles"], np.uint64)[0], return_index=True, return_counts=True)
+        holders = unpack(received["holders"], np.int64)[0][first[counts == 1]]
+        return pa.table(list(value_counts(holders[holders != 0])), ["text_id", "n_private"])
+
+    dealt = texts.mapInArrow(lambda batches: map(deal, batches), "counter long, shingles binary, holders binary")
+    counted = dealt.groupBy("counter").applyInArrow(count, "text_id long, n_private long")
+    private = counted.groupBy("text_id").agg(F.sum("n_private").alias("n_private"))
+    size = map_texts(lambda some: pa.array(np.diff(shingle_sets(some, n_words)[1])), "long", "text")
+    return texts.select("text_id", size.alias("size")).join(private, "text_id", "left").fillna(0)
 
 
 def _without_misfits(buckets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Take each text out of the large buckets with whose smallest text it cannot have enough in common."""
     is_large = F.col("max_size") > SMALL_BUCKET
     large = buckets.where(is_large)
-    crowd = texts.join(large.select("text_id").distinct(), "text_id", "left_semi")
+    crowd = stored(texts.join(large.select("text_id").distinct(), "text_id", "left_semi"))
     sized = large.join(stored(_private_shingles(crowd, similarity.n_words)), "text_id")
     smallest = sized.groupBy("bucket").agg(F.min("size").alias("smallest"))
     most_shared = F.col("size") - F.col("n_private")
