@@ -170,7 +170,7 @@ def forecast_revenue(
     snapshots = member_snapshots(members.where(~F.col("segment").eqNullSafe(WALK_IN)), payments, enrollments, cutoff)
     examples = snapshots.where(F.col("snapshot") != NOW).withColumn(LABEL, F.col("paid_next"))
     # Under Huber's loss, a few mistyped amounts don't bend the fit.
-    regression = LinearRegression(loss="huber", maxIter=40, tol=1e-4)
+    regression = LinearRegression(loss="huber", maxIter=50)
     model = train_and_save(regression, examples, REVENUE_FEATURES, model_dir)
     return (
         apply_saved(model, snapshots.where(F.col("snapshot") == NOW))

@@ -167,7 +167,7 @@ class OrderedGroups:
 
         sort_key = F.struct(*self.order)
         return (
-            self.sliced_rows.where(F.col(SLICE) != UNCUT)
+            self.sliced_rows.where(F.col(SLICE) > UNCUT)
             .groupBy(*self.keys, SLICE)
             .agg(*(value.summary(sort_key).alias(name) for name, value in values.items()))
             .withColumns({name: value.fold(name).over(passed(value)) for name, value in values.items()})
@@ -206,5 +206,5 @@ def _cut(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], hot: Hot
         further = F.col(SLICE) + (1 << bit)
         is_past = F.get("_starts", further) <= F.col("_place")
         rows = rows.withColumn(SLICE, F.when(is_past, further).otherwise(F.col(SLICE)))
-    # Every later read and every retried task must see the same cuts.
-    return next_pass(rows.drop("_starts", "_place"))
+    # Every later read and every retried task must see the same cuts. Sorting lets the summaries skip uncut rows.
+    return next_pass(rows.drop("_starts", "_place").sortWithinPartitions(SLICE))
