@@ -188,23 +188,23 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
 
 
 def _slice_starts(keys: Sequence[str], hot: HotKeys, n_slices: int) -> DataFrame:
-    """Per hot key, the ascending ``_starts`` of its slices. There are ``n_slices`` in all, and one more per key."""
+    """Per hot key, the ascending ``_cuts`` of its slices. There are ``n_slices`` in all, and one more per key."""
     ranges = hot.sample.repartitionByRange(n_slices, *keys, "identity")
     firsts = ranges.groupBy(*keys, F.spark_partition_id()).agg(F.min("identity").alias("start"))
-    return firsts.groupBy(*keys).agg(F.sort_array(F.collect_list("start")).alias("_starts"))
+    return firsts.groupBy(*keys).agg(F.sort_array(F.collect_list("start")).alias("_cuts"))
 
 
 def _cut(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], hot: HotKeys) -> DataFrame:
     spark = rows.sparkSession
     n_slices = SLICES_PER_TASK * min(math.ceil(hot.n_rows / max_group_rows(spark)), shuffle_width(spark))
     starts = _slice_starts(keys, hot, n_slices)
-    rows = lookup(rows, F.broadcast(starts), keys) if keys else rows.withColumn("_starts", starts.scalar())
+    rows = lookup(rows, F.broadcast(starts), keys) if keys else rows.withColumn("_cuts", starts.scalar())
 
     # A binary search, written out step by step so that it runs in generated code.
-    rows = rows.withColumns({"_place": F.struct(*order), SLICE: F.when(F.isnull("_starts"), UNCUT).otherwise(0)})
+    rows = rows.withColumns({"_sort_key": F.struct(*order), SLICE: F.when(F.isnull("_cuts"), UNCUT).otherwise(0)})
     for bit in reversed(range(n_slices.bit_length())):
         further = F.col(SLICE) + (1 << bit)
-        is_past = F.get("_starts", further) <= F.col("_place")
+        is_past = F.get("_cuts", further) <= F.col("_sort_key")
         rows = rows.withColumn(SLICE, F.when(is_past, further).otherwise(F.col(SLICE)))
     # Every later read and every retried task must see the same cuts. Sorting lets the summaries skip uncut rows.
-    return next_pass(rows.drop("_starts", "_place").sortWithinPartitions(SLICE))
+    return next_pass(rows.drop("_cuts", "_sort_key").sortWithinPartitions(SLICE))
