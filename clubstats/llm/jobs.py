@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clubstats.llm import jaccard_join, language, main_text, minhash, mixing, pieces, quality
+from clubstats.llm.arrays import map_texts
 from clubstats.llm.corpus import or_empty, read_spread, read_table
 from clubstats.llm.pii import detection
 from clubstats.llm.pii.patterns import PATTERN_KINDS
@@ -107,20 +108,24 @@ def identify_languages(spark: SparkSession, data_dir: str, n_folds: int = 5) ->
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
-def _ids_sha256(lists: pa.Array) -> pa.Array:
-    return pa.array([hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists], pa.string())
-
-
 def tokenize_documents(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Encode each document with a SentencePiece model and decode it again; give the count and digests of both."""
     vocabulary = pieces.load_vocabulary(model_path)
-    encoded = pieces.encode(read_spread(spark, data_dir, "documents"), vocabulary)
-    return pieces.decode(encoded, vocabulary).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_ids_sha256, "string")("ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    encode, decode = pieces.Encoder(vocabulary).encode, pieces.decoder(vocabulary)
+
+    # One call does both, so the ids needn't travel to a second Python worker.
+    def round_trip(texts: pa.Array) -> pa.Array:
+        lists = encode(texts)
+        described = {
+            "n_tokens": lists.value_lengths().cast(pa.int64()),
+            "ids_sha256": [hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists],
+            "decoded_sha256": [hashlib.sha256(text.as_buffer()).hexdigest() for text in decode(lists)],
+        }
+        return pa.record_batch(described).to_struct_array()
+
+    schema = "n_tokens long, ids_sha256 string, decoded_sha256 string"
+    result = map_texts(round_trip, schema, "text", pieces.ENCODE_SLICE_BYTES).alias("result")
+    return read_spread(spark, data_dir, "documents").select("doc_id", result).select("doc_id", "result.*")
 
 
 def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ Texts are first cut wherever no piece could reach across, and each distinct segm
 import math
 import os
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise
@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clubstats.llm.arrays import map_texts, utf8_bytes
@@ -192,7 +192,8 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return documents.withColumn("ids", map_texts(Encoder(vocabulary).encode, "array<int>", "text", ENCODE_SLICE_BYTES))
 
 
-def _decoded(ids: Column, vocabulary: Vocabulary) -> Column:
+def decoder(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:
+    """A function that decodes lists of ids inside one task."""
     # Neither 0xFE nor 0xFF occurs in UTF-8, so the first can stand for both, and the second for a control id.
     surfaces = [piece.encode() for piece in vocabulary.pieces]
     for byte, token in enumerate(vocabulary.byte_ids):
@@ -220,7 +221,7 @@ def _decoded(ids: Column, vocabulary: Vocabulary) -> Column:
         texts = [text_of(tokens[a:b], data[offsets[a] : offsets[b]].tobytes()) for a, b in pairwise(bounds)]
         return pa.array(texts, pa.string())
 
-    return F.arrow_udf(of_batch, "string")(ids)
+    return of_batch
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -229,4 +230,4 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A null or empty array gives the empty text, and each byte that is not valid UTF-8 gives U+FFFD. An
     id that is null or outside the vocabulary is an error. Every row stays, and ``decoded`` is replaced.
     """
-    return rows.withColumn("decoded", _decoded(F.col("ids"), vocabulary))
+    return rows.withColumn("decoded", F.arrow_udf(decoder(vocabulary), "string")("ids"))
