@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from clubstats.llm.arrays import map_texts
 from clubstats.llm.corpus import or_empty, spare_names, stored
-from clubstats.llm.page_outline import Container, Outline
+from clubstats.llm.page_outline import Container, Outline, outline_of
 
 # The share of a container's score that its parent gets: the parent wins if no child has that share of the text.
 PARENT_SHARE = 0.7
@@ -46,12 +46,12 @@ def _best(outline: Outline, votes: Mapping[str, int]) -> Container:
 
 def page_text(html: str, votes: Mapping[str, int]) -> str:
     """The main text of one page, given the votes of its host's winning paths."""
-    outline = Outline(html)
+    outline = outline_of(html)
     return outline.text_of(_best(outline, votes))
 
 
 def _ballot(html: str) -> tuple[str, int] | None:
-    outline = Outline(html)
+    outline = outline_of(html)
     best = _best(outline, {})
     text = outline.text_of(best)
     return (best.path, xxhash.xxh3_64_intdigest(text.encode()) >> 1) if text else None

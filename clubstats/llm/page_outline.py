@@ -1,7 +1,8 @@
-"""One pass over a page's tag soup that gives its containers and their blocks of text."""
+"""Reading a page's tag soup into its containers and their blocks of text, in linear time."""
 
 import re
 from collections import Counter
+from collections.abc import Collection
 from dataclasses import dataclass, field
 from html import unescape
 from itertools import groupby
@@ -13,6 +14,7 @@ BLOCK_TAGS = CONTAINER_TAGS | frozenset(
     "address aside blockquote caption dd details dialog dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
     "header hgroup hr li menu nav ol p pre summary table tbody tfoot th thead tr ul".split()
 )
+SUBHEADING_TAGS = frozenset("h2 h3 h4 h5 h6".split())
 IGNORED_TAGS = frozenset("area base body col embed head html img input link meta param source track wbr".split())
 FORMATTING_TAGS = frozenset("b big code em font i mark s small strong sub sup tt u".split())
 
@@ -26,9 +28,9 @@ ENDED_BY = {
     "tr": {"td", "th", "tr"},
 }
 
-# How an element hides its text. A header inside an article still shows the headline. A frame, which may turn out
+# How an element hides its text. The header of an article still shows the headline. A frame, which may turn out
 # to wrap the whole page, still shows an article. Nothing shows inside clutter.
-SHOWN, HEADER, FRAME, CLUTTER = range(4)
+SHOWN, STORY_HEADER, HEADER, FRAME, CLUTTER = range(5)
 
 # Tags, and the words of classes, ids and roles, that mark what is not the article.
 HIDING_TAGS = {
@@ -50,10 +52,16 @@ HIDING_WORDS = {
     ),
 }
 ARTICLE_NAMES = frozenset("article content entry entry-content main main-content post post-content story".split())
+STORY_WORDS = frozenset("article entry post story".split())
+
+# Subheadings after which the rest of an element is by readers. A plain "Comments" could be the article's subject.
+COMMENTS_HEADING = re.compile(
+    r"\d+ (?:comments?|replies|responses)|comments \(\d+\)|reader comments|leave a (?:comment|reply)", re.IGNORECASE
+)
 
 MARKUP = re.compile(
     r"""<(?:
-        (script|style|title|textarea|iframe|noframes)(?=[\s/>]).*?(?:</\1[^>]*>|\Z)
+        (script|style|title|textarea|iframe|noframes)(?=[\s/>])(?![^>]*/>).*?(?:</\1[^>]*>|\Z)
         | (/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?
         | !--.*?(?:-->|\Z)
         | [!?/][^>]*+>?
@@ -62,8 +70,8 @@ MARKUP = re.compile(
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-# Classes like has-sidebar and tag-cookies say something about an element, not what it is.
-DESCRIPTIVE_CLASS = re.compile("(?:has|no|with|is|tag|category)[-_]")
+# Classes like has-sidebar, tag-cookies and comments-open say something about an element, not what it is.
+DESCRIPTIVE_CLASS = re.compile("(?:has|no|with|is|tag|category)[-_]|.*[-_](?:open|closed|enabled|disabled)$")
 INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # A path names a container and so many steps up at most.
@@ -72,6 +80,12 @@ PATH_STEPS = 8
 # So many links in a row, with no words between them, are a menu.
 MENU_LINKS = 3
 
+# A frame with a headline and paragraphs of so many characters holds more than a site's motto or a form's hints.
+MIN_WRAPPED_CHARS = 200
+
+# Each wrapper around an article costs one more reading of the page; frames nested deeper stay hidden.
+MAX_WRAPPERS = 4
+
 
 @dataclass(slots=True)
 class Container:
@@ -99,6 +113,8 @@ class OpenElement(NamedTuple):
     container: Container
     hiding: int
     in_link: bool
+    # The number of the outermost frame around it, counted from 1 in page order; 0 outside all frames.
+    frame: int = 0
 
 
 def _describe(tag: str, attribute_text: str) -> tuple[str, int, bool]:
@@ -113,8 +129,11 @@ def _describe(tag: str, attribute_text: str) -> tuple[str, int, bool]:
     names = [name for name in names if not DESCRIPTIVE_CLASS.match(name)]
     hiding = HIDING_TAGS.get(tag, SHOWN)
     # The id of a heading is usually made of its own words.
-    if tag != "main" and not re.fullmatch("h[1-6]", tag):
-        hiding = max([hiding, *(HIDING_WORDS.get(word.lower(), SHOWN) for word in NAME_WORD.findall(" ".join(names)))])
+    if tag not in ("main", "h1") and tag not in SUBHEADING_TAGS:
+        words = [word.lower() for word in NAME_WORD.findall(" ".join(names))]
+        hiding = max([hiding, *(HIDING_WORDS.get(word, SHOWN) for word in words)])
+        if hiding == HEADER and not STORY_WORDS.isdisjoint(words):
+            hiding = STORY_HEADER
     is_invisible = INVISIBLE_STYLE.search(attributes.get("style", ""))
     if is_invisible or "hidden" in attributes or attributes.get("aria-hidden") == "true":
         hiding = CLUTTER
@@ -123,9 +142,12 @@ def _describe(tag: str, attribute_text: str) -> tuple[str, int, bool]:
 
 
 class Outline:
-    """A page's ``blocks`` in order, less what is marked as no article, and its ``containers``, outer ones first."""
+    """A page's ``blocks`` in order, less what is marked as no article, and its ``containers``, outer ones first.
 
-    def __init__(self, html: str):
+    The frames whose numbers are in ``wrappers`` hide nothing.
+    """
+
+    def __init__(self, html: str, wrappers: Collection[int] = ()):
         self.blocks: list[str] = []
         self.containers = [Container(("body",))]
         self._open = [OpenElement("body", "body", self.containers[0], SHOWN, False)]
@@ -133,16 +155,19 @@ class Outline:
         self._pieces, self._unlinked, self._n_links = [], [], 0
         # For each block, its number of links if it has no other words, else 0.
         self._bare_links: list[int] = []
+        self._wrappers, self._n_frames = wrappers, 0
+        # The characters outside links and clutter, by frame and tag of their block. Shown ones count for frame 0.
+        self._n_chars = Counter()
 
         parts = iter(MARKUP.split(html))
         self._add_text(next(parts))
         for _, is_end, tag, attribute_text, text in zip(*[parts] * 5):
-            if tag and (tag := tag.lower()) not in IGNORED_TAGS and tag not in FORMATTING_TAGS:
+            if tag and (tag := tag.lower()) not in IGNORED_TAGS:
                 if tag == "br":
                     self._end_block()
                 elif is_end:
                     self._end(tag)
-                else:
+                elif tag not in FORMATTING_TAGS or _describe(tag, attribute_text)[1] == CLUTTER:
                     self._start(tag, attribute_text)
             if text:
                 self._add_text(text)
@@ -156,16 +181,28 @@ class Outline:
         runs = (list(run) for _, run in groupby(zip(self.blocks[own], self._bare_links[own]), lambda pair: pair[1] > 0))
         return "\n".join(text for run in runs if sum(n_links for _, n_links in run) < MENU_LINKS for text, _ in run)
 
+    def hidden_wrapper(self) -> int | None:
+        """The frame that holds a headline and its paragraphs, on a page that shows neither."""
+        if self._n_chars[0, "h1"] or self._n_chars[0, "p"]:
+            return None
+        headlined = (frame for frame, block_tag in self._n_chars if block_tag == "h1")
+        return next((frame for frame in headlined if self._n_chars[frame, "p"] >= MIN_WRAPPED_CHARS), None)
+
     def _add_text(self, text: str) -> None:
         inside = self._open[-1]
+        if inside.hiding in (SHOWN, FRAME) and (inside.block_tag == "h1" or not inside.in_link):
+            self._n_chars[inside.frame if inside.hiding == FRAME else 0, inside.block_tag] += len(text.strip())
         if inside.hiding == SHOWN:
             self._pieces.append(unescape(text))
             if not inside.in_link:
                 self._unlinked.append(self._pieces[-1])
 
     def _end_block(self) -> None:
-        if self._pieces and (text := " ".join("".join(self._pieces).split())):
-            inside, has_links = self._open[-1], len(self._unlinked) < len(self._pieces)
+        inside, text = self._open[-1], " ".join("".join(self._pieces).split())
+        if inside.tag in SUBHEADING_TAGS and COMMENTS_HEADING.fullmatch(text) and self._n_chars[0, "p"]:
+            self._open[-2] = self._open[-2]._replace(hiding=CLUTTER)
+        elif text:
+            has_links = len(self._unlinked) < len(self._pieces)
             unlinked = " ".join("".join(self._unlinked).split()) if has_links else text
             is_bare = has_links and inside.block_tag != "h1" and not any(map(str.isalnum, unlinked))
             self.blocks.append(text)
@@ -182,11 +219,19 @@ class Outline:
                 self._end(ended)
         if tag == "hr" or not is_block and tag != "a" and attribute_text.endswith("/"):
             return
-        _, block_tag, container, hiding, in_link = self._open[-1]
+        _, block_tag, container, hiding, in_link, frame = self._open[-1]
         step, own_hiding, is_named_article = _describe(tag, attribute_text)
+        if own_hiding == HEADER and container.is_in_story:
+            own_hiding = STORY_HEADER
+        elif own_hiding == FRAME:
+            self._n_frames += 1
+            if self._n_frames in self._wrappers:
+                own_hiding = SHOWN
+            else:
+                frame = frame or self._n_frames
         in_article = self._n_open["article"] > 0
         is_article_in_frame = hiding <= FRAME and is_named_article and tag in CONTAINER_TAGS and not in_article
-        if is_article_in_frame or hiding == HEADER and tag == "h1" and container.is_in_story:
+        if is_article_in_frame or hiding == STORY_HEADER and tag == "h1":
             hiding = SHOWN
         hiding = max(hiding, own_hiding)
         if tag in CONTAINER_TAGS and hiding == SHOWN:
@@ -196,7 +241,8 @@ class Outline:
             container.children.append(inner)
             self.containers.append(container := inner)
         self._n_links += tag == "a" and hiding == SHOWN
-        self._open.append(OpenElement(tag, tag if is_block else block_tag, container, hiding, in_link or tag == "a"))
+        block_tag = tag if is_block else block_tag
+        self._open.append(OpenElement(tag, block_tag, container, hiding, in_link or tag == "a", frame))
         self._n_open[tag] += 1
 
     def _end(self, tag: str) -> None:
@@ -209,3 +255,12 @@ class Outline:
             self._n_open[closed.tag] -= 1
             if closed.tag == tag:
                 return
+
+
+def outline_of(html: str) -> Outline:
+    """The outline of a page, in which a form or a layout named after its sidebar may wrap the whole article."""
+    outline, wrappers = Outline(html), set()
+    while len(wrappers) < MAX_WRAPPERS and (wrapper := outline.hidden_wrapper()):
+        wrappers.add(wrapper)
+        outline = Outline(html, wrappers)
+    return outline

@@ -42,11 +42,39 @@ def test_one_page(page, expected):
     assert page_text(page, {}) == expected
 
 
+STORY = "A sentence of the story. " * 9 + "The end."
+ARTICLE = f"<h1>Title</h1><p>{STORY}</p>"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f'<div class="site social-enabled"><article class="post comments-closed">{ARTICLE}</article></div>',
+        f'<form><div class="content-sidebar-wrap"><div>{ARTICLE}</div><div class="sidebar"><p>{STORY * 2}</div></form>',
+        f'<div><div class="entry-header"><h1>Title</h1>Monday</div><p>{STORY}</p></div>',
+        f'<head><script src="a.js"/></head><article>{ARTICLE}</article>',
+        f'<article>{ARTICLE}<i aria-hidden="true">arrow</i><small class="ad">Buy</small><b hidden>x</b></article>',
+        f"<main><div>{ARTICLE}</div><section><h2>3 Comments</h2><article><p>{STORY * 3}</article></section></main>",
+        f"<article>{ARTICLE}<h3>Leave a reply</h3><p>Well said.</p></article>",
+        f'<div class="sidebar"><h1>About us</h1><p>{STORY * 2}</p></div><div>{ARTICLE}</div>',
+    ],
+    ids=["state classes", "wrappers", "header", "empty script", "hidden inline", "comments", "replies", "sidebar"],
+)
+def test_the_article_is_found_whatever_surrounds_it(page):
+    assert page_text(page, {}) == f"Title\n{STORY}"
+
+
+def test_a_form_is_no_article_and_an_article_may_be_about_comments():
+    assert page_text("<form><h1>Sign in</h1><p>Enter your name.</p></form>", {}) == ""
+    assert page_text(f"<article>{ARTICLE}<h2>Comments</h2><p>Use #.", {}) == f"Title\n{STORY}\nComments\nUse #."
+    assert page_text(f"<article><h1>Title</h1><h4>3 comments</h4><p>{STORY}", {}).endswith(STORY)
+
+
 def test_deep_and_broken_markup_takes_linear_time():
     started = time.perf_counter()
     for opening in ("<div>", "<span>", "<p><b>", "</p></div>", "<li><span>", "<a href='x'>", "<!-- -->"):
         assert page_text(opening * 50_000 + "</a><article>The end.", {}) == "The end."
-    for junk in ("<a ", '<a b="', "<!--", "<script>", "<"):
+    for junk in ("<a ", '<a b="', "<!--", "<script>", "<script ", "<", "<form><h1>a</h1><p>b"):
         page_text(junk * 50_000, {})
     assert time.perf_counter() - started < 60
 
@@ -57,14 +85,12 @@ def _page(number: int, story: str, chatter: str) -> str:
 
 def test_a_hosts_pages_outvote_long_unmarked_clutter(spark):
     stories = [" ".join(prose(n, 200 if n < 4 else 5).split()) for n in range(5)]
-    rows = [(
-        n, f"https://{'www.' * (n % 2)}A.test/{n}", _page(n, story, prose(n + 9, 30))
-    ) for n, story in enumerate(stories)]
+    urls = [f"https://{'www.' * (n % 2)}A.test/{n}" for n in range(5)]
+    rows = [(n, urls[n], _page(n, story, prose(n + 9, 30))) for n, story in enumerate(stories)]
     # Copies of the page with the short story have one vote together.
     rows += [rows[4]] * 9
-    rows += [(
-        8, "https://a.test/other", "<main>Another template.</main>"
-    ), (9, "https://b.test/", _page(9, "Hi", "Long " * 9))]
+    rows.append((8, "https://a.test/other", "<main>Another template.</main>"))
+    rows.append((9, "https://b.test/", _page(9, "Hi", "Long " * 9)))
     crawl = pages(spark, rows)
     expected = [*enumerate(stories), *[(4, stories[4])] * 9, (8, "Another template."), (9, ("Long " * 9).strip())]
     assert_same_rows(extract(crawl).select("page_id", "text"), expected)
