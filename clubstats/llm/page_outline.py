@@ -80,8 +80,8 @@ PATH_STEPS = 8
 # So many links in a row, with no words between them, are a menu.
 MENU_LINKS = 3
 
-# A frame with a headline and paragraphs of so many characters holds more than a site's motto or a form's hints.
-MIN_WRAPPED_CHARS = 200
+# Paragraphs of so many characters under a headline are more than a byline, a site's motto or a form's hints.
+MIN_STORY_CHARS = 200
 
 # Each wrapper around an article costs one more reading of the page; frames nested deeper stay hidden.
 MAX_WRAPPERS = 4
@@ -157,7 +157,7 @@ class Outline:
         self._bare_links: list[int] = []
         self._wrappers, self._n_frames = wrappers, 0
         # The characters outside links and clutter, by frame and tag of their block. Shown ones count for frame 0.
-        self._n_chars = Counter()
+        self._n_chars, self._n_before_headline = Counter(), 0
 
         parts = iter(MARKUP.split(html))
         self._add_text(next(parts))
@@ -186,7 +186,10 @@ class Outline:
         if self._n_chars[0, "h1"] or self._n_chars[0, "p"]:
             return None
         headlined = (frame for frame, block_tag in self._n_chars if block_tag == "h1")
-        return next((frame for frame in headlined if self._n_chars[frame, "p"] >= MIN_WRAPPED_CHARS), None)
+        return next((frame for frame in headlined if self._n_chars[frame, "p"] >= MIN_STORY_CHARS), None)
+
+    def _has_story(self) -> bool:
+        return self._n_chars[0, "p"] - self._n_before_headline >= MIN_STORY_CHARS
 
     def _add_text(self, text: str) -> None:
         inside = self._open[-1]
@@ -199,7 +202,7 @@ class Outline:
 
     def _end_block(self) -> None:
         inside, text = self._open[-1], " ".join("".join(self._pieces).split())
-        if inside.tag in SUBHEADING_TAGS and COMMENTS_HEADING.fullmatch(text) and self._n_chars[0, "p"]:
+        if inside.tag in SUBHEADING_TAGS and COMMENTS_HEADING.fullmatch(text) and self._has_story():
             self._open[-2] = self._open[-2]._replace(hiding=CLUTTER)
         elif text:
             has_links = len(self._unlinked) < len(self._pieces)
@@ -208,7 +211,8 @@ class Outline:
             self.blocks.append(text)
             self._bare_links.append(self._n_links if is_bare else 0)
             inside.container.weight += 2 * len(unlinked) - len(text)
-            inside.container.has_headline |= inside.block_tag == "h1"
+            if inside.block_tag == "h1":
+                inside.container.has_headline, self._n_before_headline = True, self._n_chars[0, "p"]
         self._pieces, self._unlinked, self._n_links = [], [], 0
 
     def _start(self, tag: str, attribute_text: str) -> None:

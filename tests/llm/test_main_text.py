@@ -67,7 +67,11 @@ def test_the_article_is_found_whatever_surrounds_it(page):
 def test_a_form_is_no_article_and_an_article_may_be_about_comments():
     assert page_text("<form><h1>Sign in</h1><p>Enter your name.</p></form>", {}) == ""
     assert page_text(f"<article>{ARTICLE}<h2>Comments</h2><p>Use #.", {}) == f"Title\n{STORY}\nComments\nUse #."
-    assert page_text(f"<article><h1>Title</h1><h4>3 comments</h4><p>{STORY}", {}).endswith(STORY)
+
+
+def test_a_count_of_comments_above_the_story_hides_nothing():
+    page = f"<div><p>{STORY}</div><article><h1>Title</h1><p>By the staff<h4>3 comments</h4><p>{STORY}"
+    assert page_text(page, {}) == f"Title\nBy the staff\n3 comments\n{STORY}"
 
 
 def test_deep_and_broken_markup_takes_linear_time():
@@ -111,9 +115,8 @@ def test_odd_rows_and_clashing_columns(spark):
 def test_the_sample_pages_give_their_articles(spark, sample_dir):
     def article(page):
         blocks = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
-        return "\n".join(
-            filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks))
-        )
+        texts = (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)
+        return "\n".join(filter(None, texts))
 
     expected = [
         (row["page_id"], row["url"], text := article(row["html"]), len(text)) for row in read_table(sample_dir, "pages")
