@@ -51,9 +51,8 @@ def test_ties_go_to_the_first_name_and_no_profiles_decide_nothing(spark):
 def test_the_filter_drops_unknown_languages_only(spark):
     profiles = language.learn_profiles(documents(spark, TRAINING))
     rows = [(1, prose(99, 3, "fr"), None), (2, "これは日本語です"), (3, "1 + 1"), (4, None), (5, prose(98, 50))]
-    assert tuples(
-        language.keep_known_languages(documents(spark, rows), profiles).select("doc_id", "lang")
-    ) == [(1, "fr"), (5, "en")]
+    kept = language.keep_known_languages(documents(spark, rows), profiles)
+    assert tuples(kept.select("doc_id", "lang")) == [(1, "fr"), (5, "en")]
 
 
 def test_held_out_documents_are_identified_and_their_labels_are_never_read(spark, sample_dir, tmp_path):

@@ -13,8 +13,9 @@ pytestmark = pytest.mark.usefixtures("native_only")
 
 SOURCES = ["hot", "hot", "hot", "Z", "é", "\U0001f600", "￿", None, "s10", "s9"]
 ROWS = [
-    (n, prose(n, n % 37), "en", SOURCES[n % 10] if n > 5 else "tiny") for n in range(3000)
-] + [(-1, "", "en", "blank")]
+    *((n, prose(n, n % 37), "en", SOURCES[n % 10] if n > 5 else "tiny") for n in range(3000)),
+    (-1, "", "en", "blank"),
+]
 
 
 def targets_by_hand(sizes, budget, max_repeats=2):

@@ -67,9 +67,8 @@ def test_pairs_and_link_counts_equal_those_from_all_pairs(spark):
     docs = with_clashes(documents(spark, rows), CLASHES)
     ids = dict(tuples(docs.select("text", text_id())))
     pairs, members = similar_pairs(docs, block_bytes=3000)
-    assert tuples(pairs) == sorted(
-        {pair for a, b in links if (pair := (ids[rows[a][1]], ids[rows[b][1]]))[0] < pair[1]}
-    )
+    linked_texts = {(ids[rows[a][1]], ids[rows[b][1]]) for a, b in links}
+    assert tuples(pairs) == sorted((a, b) for a, b in linked_texts if a < b)
     n_links = Counter(a for a, _ in links)
     assert_same_rows(members.drop("text_id"), [(row[0], n_links[place]) for place, row in enumerate(rows)])
 
@@ -90,9 +89,8 @@ def test_odd_rows_each_get_their_group(spark):
     rows = odd_rows()
     docs, expected = with_clashes(documents(spark, rows), CLASHES), groups_by_hand(rows)
     assert_same_rows(similar_groups(docs), expected)
-    assert_same_rows(
-        minhash.near_duplicates(docs).drop("text_id"), [(doc_id, lowest) for doc_id, _, lowest in expected]
-    )
+    estimated = minhash.near_duplicates(docs).drop("text_id")
+    assert_same_rows(estimated, [(doc_id, lowest) for doc_id, _, lowest in expected])
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):

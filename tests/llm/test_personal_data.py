@@ -78,13 +78,12 @@ def test_both_recursions_equal_a_listing_of_all_divisions(seed):
     def touches(division):
         return [(a[2], b[2]) for a, b in zip(division, division[1:]) if a[1] == b[0]]
 
+    def total(division):
+        of_segments = sum(scores[a, b - a - 1, kind, 0] for a, b, kind in division)
+        return of_segments + sum(touching[pair] for pair in touches(division))
+
     divisions = list(_divisions(6, 3, 2))
-    totals = np.array([
-        sum(
-            scores[a, b - a - 1, kind, 0] for a, b, kind in division
-        ) + sum(touching[pair] for pair in touches(division))
-        for division in divisions
-    ])
+    totals = np.array([total(division) for division in divisions])
     segments = {(a, b, kind, scores[a, b - a - 1, kind, 0]) for division in divisions for a, b, kind in division}
     assert semi_crf.best_division(list(segments), touching) == divisions[totals.argmax()]
 

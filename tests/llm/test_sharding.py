@@ -33,9 +33,8 @@ def test_editing_the_map_levels_the_shards_and_moves_no_more_than_it_must(n_shar
 
 
 def test_copies_share_a_shard_unless_they_would_overfill_it(spark, out):
-    rows = [
-        (n, prose(n % 700, 20 + n % 700 // 10)) for n in range(2000)
-    ] + [(n, prose(-1, 60) + "!") for n in range(2000, 3000)]
+    rows = [(n, prose(n % 700, 20 + n % 700 // 10)) for n in range(2000)]
+    rows += [(n, prose(-1, 60) + "!") for n in range(2000, 3000)]
     written = records(ShardSet(spark, out).write(documents(spark, rows), 8).read())
     loads = _loads((row["shard"] for row in written), (len(row["text"]) + 1 for row in written))
     assert len(loads) == 8 and max(loads) < 1.02 * min(loads)
