@@ -61,7 +61,7 @@ COMMENTS_HEADING = re.compile(
 
 MARKUP = re.compile(
     r"""<(?:
-        (script|style|title|textarea|iframe|noframes)(?=[\s/>])(?![^>]*/>).*?(?:</\1[^>]*>|\Z)
+        (script|style|title|textarea|iframe|noframes)(?=[\s/>])(?![^>]*/>).*?(?:</\1(?=[\s/>])[^>]*+>?|\Z)
         | (/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?
         | !--.*?(?:-->|\Z)
         | [!?/][^>]*+>?
@@ -73,6 +73,8 @@ NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # Classes like has-sidebar, tag-cookies and comments-open say something about an element, not what it is.
 DESCRIPTIVE_CLASS = re.compile("(?:has|no|with|is|tag|category)[-_]|.*[-_](?:open|closed|enabled|disabled)$")
 INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses to convert thousands of digits. Eight, after any zeros, already lie beyond all code points.
+LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 # A path names a container and so many steps up at most.
 PATH_STEPS = 8
@@ -117,6 +119,10 @@ class OpenElement(NamedTuple):
     frame: int = 0
 
 
+def _decoded(text: str) -> str:
+    return unescape(LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+
+
 def _describe(tag: str, attribute_text: str) -> tuple[str, int, bool]:
     """An element's step in a path, how it hides its text, and whether it is named like an article.
 
@@ -196,7 +202,7 @@ class Outline:
         if inside.hiding in (SHOWN, FRAME) and (inside.block_tag == "h1" or not inside.in_link):
             self._n_chars[inside.frame if inside.hiding == FRAME else 0, inside.block_tag] += len(text.strip())
         if inside.hiding == SHOWN:
-            self._pieces.append(unescape(text))
+            self._pieces.append(_decoded(text))
             if not inside.in_link:
                 self._unlinked.append(self._pieces[-1])
 

@@ -83,6 +83,19 @@ def test_deep_and_broken_markup_takes_linear_time():
     assert time.perf_counter() - started < 60
 
 
+def test_a_script_ends_only_at_its_own_end_tag_and_in_linear_time():
+    assert page_text("<script>a = '</scripts>'; b</script ><p>Story.", {}) == "Story."
+    started = time.perf_counter()
+    assert page_text("<p>Story.<script>" + "</script" * 100_000, {}) == "Story."
+    assert page_text("<p>Story.<script>" + "</script " * 100_000, {}) == "Story."
+    assert time.perf_counter() - started < 10
+
+
+def test_character_references_may_have_any_number_of_digits():
+    zeros, nines = "0" * 5000, "9" * 5000
+    assert page_text(f"<p>&#{zeros}65; &#{nines}; &#{zeros}; &#x{zeros}42;", {}) == "A \ufffd \ufffd B"
+
+
 def _page(number: int, story: str, chatter: str) -> str:
     return f'<div class="wide s{number}"><p>{story}</p></div><div class="below"><p>{chatter}</p></div>'
 
