@@ -156,6 +156,12 @@ def identify(
 
 
 def keep_known_languages(documents: DataFrame, profiles: Profiles, min_score: float = MIN_SCORE) -> DataFrame:
-    """Drop the documents that ``identify`` calls ``und`` or scores below ``min_score``; fill in a null ``lang``."""
-    known = identify(documents, profiles).where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score))
+    """Drop the documents that ``identify`` calls ``und`` or scores below ``min_score``; fill in a null ``lang``.
+
+    Without profiles no text can be called foreign, so only those without a letter go.
+    """
+    identified = identify(documents, profiles)
+    if not profiles:
+        return identified.where(F.col("text").rlike(r"\p{L}"))
+    known = identified.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score))
     return known.withColumn("lang", F.coalesce("lang", "lang_pred"))

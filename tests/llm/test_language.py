@@ -55,6 +55,12 @@ def test_the_filter_drops_unknown_languages_only(spark):
     assert tuples(kept.select("doc_id", "lang")) == [(1, "fr"), (5, "en")]
 
 
+def test_the_filter_keeps_a_corpus_without_labels(spark):
+    docs = documents(spark, [(1, prose(1, 50), None), (2, "漢", None), (3, "1 + 1", None), (4, None, None)])
+    kept = language.keep_known_languages(docs, language.learn_profiles(docs))
+    assert tuples(kept.select("doc_id", "lang")) == [(1, None), (2, None)]
+
+
 def test_held_out_documents_are_identified_and_their_labels_are_never_read(spark, sample_dir, tmp_path):
     sample = {row["doc_id"]: row for row in read_table(sample_dir, "documents")}
     held_out = {doc_id for doc_id in sample if zlib.crc32(str(doc_id).encode()) % 5 == 0}
