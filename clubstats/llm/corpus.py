@@ -1,8 +1,11 @@
 """The corpus tables, and the DataFrame helpers that all operators on them share."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clubstats.functions.numbers import or_zero
 from clubstats.plans.lineage import next_pass
 from clubstats.session import prepare, setting
 from clubstats.sources.folders import Folder
@@ -64,3 +67,26 @@ def stored(rows: DataFrame) -> DataFrame:
         setting(rows.sparkSession, "spark.sql.parquet.compression.codec", "zstd"),
     ):
         return next_pass(rows)
+
+
+def with_running_totals(rows: DataFrame, values: Mapping[str, Column], keys: Sequence[str] = ()) -> DataFrame:
+    """Add each value's sum over the rows with the same ``keys`` up to and including this one, taking null as 0.
+
+    Rows count in the order in which they lie, so sort them first where that matters. Each partition is summed
+    on its own and hands on one row per key, so no task gets a whole group. The rows are stored with their
+    places, so a retried task gives the same totals.
+    """
+    group, part, serial, *carried = spare_names(rows, "group", "part", "serial", *(f"before_{name}" for name in values))
+    places = {group: F.struct(*keys) if keys else F.lit(0), part: F.spark_partition_id()}
+    placed = stored(rows.withColumns({**places, serial: F.monotonically_increasing_id()}))
+
+    earlier_parts = Window.partitionBy(group).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    sums = placed.groupBy(group, part).agg(*map(F.sum, values.values())).toDF(group, part, *carried)
+    starts = sums.withColumns({before: F.sum(before).over(earlier_parts) for before in carried})
+
+    so_far = Window.partitionBy(group, part).orderBy(serial).rowsBetween(Window.unboundedPreceding, 0)
+    totals = {
+        name: or_zero(before) + or_zero(F.sum(value).over(so_far))
+        for (name, value), before in zip(values.items(), carried)
+    }
+    return placed.join(starts, [group, part]).withColumns(totals).drop(group, part, serial, *carried)
