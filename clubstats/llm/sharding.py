@@ -12,7 +12,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clubstats.llm.corpus import or_empty, row_hash, spare_names, stored, text_id
+from clubstats.llm.corpus import or_empty, row_hash, spare_names, stored, text_id, with_running_totals
 from clubstats.sources.folders import Manifest
 from clubstats.sources.stored import StoredTable
 
@@ -79,15 +79,19 @@ def edit_owners(owners: Sequence[int | None], slot_bytes: Sequence[int], n_shard
 
 
 def assign(documents: DataFrame, shard_map: ShardMap) -> DataFrame:
-    """Add each row's ``shard`` under a map, in place of any such column. It takes no shuffle and works on streams."""
+    """Add each row's ``shard`` under a map, in place of any such column. It takes no shuffle and works on streams.
+
+    Rows with the same id and text get the same shard here; only ``ShardSet.write`` can scatter them.
+    """
     return documents.withColumn("shard", _shard(text_id(), row_hash(), shard_map))
 
 
 class ShardSet:
     """Shard files and the history of their maps under ``root``, for one writer at a time.
 
-    Null and empty texts weigh one byte and count as equal. Null and repeated ids and rows are all kept.
-    A text longer than a shard's share stays whole. No documents give an even map and no rows.
+    Null and empty texts weigh one byte and count as equal. Null and repeated ids and rows are all kept, and
+    a row repeated very often is spread like any other copies. A text longer than a shard's share stays whole.
+    No documents give an even map and no rows.
     """
 
     def __init__(self, spark: SparkSession, root: str, n_slots: int = N_SLOTS):
@@ -105,14 +109,14 @@ class ShardSet:
 
     def rebalance(self, documents: DataFrame, n_shards: int) -> ShardMap:
         """Store the next version of the map, levelled for ``documents``. The first fixes the number of slots."""
-        return self._rebalance(_weighed(documents), n_shards)
+        return self._rebalance(stored(_weighed(documents, row_hash())), n_shards)
 
     def _rebalance(self, weighed: DataFrame, n_shards: int) -> ShardMap:
         before = self._maps.latest()
         owners = before["owners"] if before else [None] * self._n_slots
         if not 1 <= n_shards <= len(owners):
             raise ValueError(f"{len(owners)} slots cannot make {n_shards} shards")
-        half_shard = (weighed.agg(F.sum("n_bytes")).first()[0] or 0) / (2 * n_shards)
+        half_shard = _total_bytes(weighed) / (2 * n_shards)
         copies = weighed.groupBy("text_id").agg(F.sum("n_bytes").alias("n_bytes"))
         scattered = sorted(row.text_id for row in copies.where(F.col("n_bytes") > half_shard).collect())
         slot = _slot(F.col("text_id"), F.col("row_hash"), scattered, len(owners))
@@ -128,10 +132,10 @@ class ShardSet:
         ``position`` numbers each shard's rows from 0 in the order of a hash, which keeps copies apart.
         Columns named ``shard`` or ``position`` are replaced.
         """
-        weighed = _weighed(documents)
+        order, lane, start = spare_names(documents, "order", "lane", "start")
+        hashed, weighed = _told_apart(documents, order)
         shard_map = self._rebalance(weighed, n_shards)
         n_lanes = max(1, N_LANES // n_shards)
-        order, lane, start = spare_names(documents, "order", "lane", "start")
 
         shard = _shard(F.col("text_id"), F.col("row_hash"), shard_map).alias("shard")
         lanes = weighed.groupBy(shard, F.pmod("row_hash", F.lit(n_lanes)).alias(lane)).count()
@@ -140,8 +144,8 @@ class ShardSet:
         starts = F.broadcast(lanes.select("shard", lane, before_lane.alias(start)))
         in_lane = F.row_number().over(Window.partitionBy("shard", lane).orderBy(order)) - 1
         self._table.replace(
-            assign(documents, shard_map)
-            .withColumns({order: row_hash(), lane: F.pmod(row_hash(), F.lit(n_lanes))})
+            hashed.withColumn("shard", _shard(text_id(), F.col(order), shard_map))
+            .withColumn(lane, F.pmod(order, F.lit(n_lanes)))
             .join(starts, ["shard", lane])
             .withColumn("position", F.col(start) + in_lane)
             .drop(order, lane, start)
@@ -149,5 +153,31 @@ class ShardSet:
         return self
 
 
-def _weighed(documents: DataFrame) -> DataFrame:
-    return stored(documents.select(text_id(), row_hash(), document_bytes()).toDF("text_id", "row_hash", "n_bytes"))
+def _weighed(documents: DataFrame, row: Column | str) -> DataFrame:
+    return documents.select(text_id(), row, document_bytes()).toDF("text_id", "row_hash", "n_bytes")
+
+
+def _total_bytes(weighed: DataFrame) -> int:
+    return weighed.agg(F.sum("n_bytes")).first()[0] or 0
+
+
+def _told_apart(documents: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+    """The documents with a hash of each row under ``name``, and their weights under the same hashes.
+
+    Repeats of one id and text would share a slot and a lane. Where they outweigh an average slot, which
+    fewer than ``N_SLOTS`` rows can, they are numbered and each is hashed with its number.
+    """
+    hashed = documents.withColumn(name, row_hash())
+    weighed = stored(_weighed(hashed, name))
+    is_heavy = (F.count("*") > 1) & (F.sum("n_bytes") > _total_bytes(weighed) / N_SLOTS)
+    repeats = weighed.groupBy("row_hash").agg(is_heavy.alias("is_heavy"))
+    heavy = [row.row_hash for row in repeats.where("is_heavy").collect()]
+    if not heavy:
+        return hashed, weighed
+    [number] = spare_names(hashed, "number")
+    numbered = with_running_totals(hashed.where(F.col(name).isin(heavy)), {number: F.lit(1)}, [name])
+    apart = numbered.withColumn(name, F.xxhash64(name, number)).drop(number)
+    return (
+        hashed.where(~F.col(name).isin(heavy)).union(apart),
+        weighed.where(~F.col("row_hash").isin(heavy)).union(stored(_weighed(apart, name))),
+    )

@@ -44,6 +44,20 @@ def test_copies_share_a_shard_unless_they_would_overfill_it(spark, out):
     assert Counter(map(len, shards_of.values())) == {1: 700, 8: 1}
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_one_row_that_is_a_third_of_all_is_spread_evenly_and_reruns_agree(spark, out, doc_id):
+    rows = [(n, prose(n, 30)) for n in range(2000)] + [(doc_id, prose(7, 30))] * 1000
+    docs = with_clashes(documents(spark, rows), "_number _order count")
+    written = ShardSet(spark, f"{out}/first").write(docs, 8).read()
+    assert_same_rows(written.drop("shard", "position"), docs)
+    places = tuples(written.select("shard", "position", "text"))
+    loads = _loads((shard for shard, _, _ in places), (len(text) + 1 for _, _, text in places))
+    assert len(loads) == 8 and max(loads) < 1.02 * min(loads)
+    counts = Counter(shard for shard, _, _ in places)
+    assert [place[:2] for place in places] == [(shard, slot) for shard in range(8) for slot in range(counts[shard])]
+    assert_same_rows(ShardSet(spark, f"{out}/second").write(docs.repartition(5), 8).read(), written)
+
+
 def test_maps_are_versioned_and_a_new_shard_takes_few_rows(spark, out):
     docs = documents(spark, [(n, prose(n, 20)) for n in range(3000)])
     first = ShardSet(spark, out).rebalance(docs, 8)
