@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clubstats.functions.numbers import or_zero
-from clubstats.llm.corpus import row_hash, spare_names, stored
+from clubstats.llm.corpus import row_hash, stored, with_running_totals
 from clubstats.llm.text_statistics import word_count
 from clubstats.operators.skew import lookup
 
@@ -33,31 +33,34 @@ def measure(documents: DataFrame, seed: int = 0) -> DataFrame:
 
 def repeating_weights(weights: Sequence[float]) -> Column:
     """Weights dealt out in turn to the sources in code point order, null last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return F.get(F.lit([float(weight) for weight in weights]), place % len(weights))
+    turn = (F.col("place") - 1) % len(weights)
+    return F.get(F.lit([float(weight) for weight in weights]), turn.cast("int"))
 
 
 def source_targets(measured: DataFrame, weight: Column, budgets: Sequence[float], max_repeats: float) -> DataFrame:
     """The ``source_size`` and ``target`` of each ``source`` under each ``budget``, a multiple of all sizes.
 
-    ``weight`` is an expression of ``source``, of which null is one. No target is above ``max_repeats``
-    times its source's size; the excess goes to the other sources by weight, and is lost once all are
-    full. A source whose weight is null or not positive gets nothing. The windows here hold one row per source.
+    ``weight`` is an expression of ``source``, of which null is one, and of its ``place`` from 1 in code point
+    order, null last. No target is above ``max_repeats`` times its source's size; the excess goes to the other
+    sources by weight, and is lost once all are full. A source whose weight is null or not positive gets
+    nothing. There may be any number of sources.
     """
     sources = measured.groupBy("source").agg(F.sum("size").alias("source_size"))
-    weighted = sources.withColumns({"weight": weight, "cap": F.col("source_size") * float(max_repeats)})
-    budgeted = weighted.withColumn("budget", F.explode(F.lit(sorted({float(budget) for budget in budgets}))))
-    weight = F.when(F.col("weight") > 0, F.col("weight"))
-
-    # Sources fill up in this order. Whichever ones are taken as full, the level that the others would
-    # reach is at most the true one, and equals it for the right choice.
-    mix = Window.partitionBy("budget")
-    filling = mix.orderBy((F.col("cap") / weight).asc_nulls_last(), "source")
-    full = or_zero(F.sum("cap").over(filling.rowsBetween(Window.unboundedPreceding, -1)))
-    sharing = F.sum(weight).over(filling.rowsBetween(0, Window.unboundedFollowing))
-    levels = budgeted.withColumn("level", (F.col("budget") * F.sum("source_size").over(mix) - full) / sharing)
-    target = F.least("cap", or_zero(weight * F.max("level").over(mix)))
-    return levels.select("budget", "source", "source_size", target.alias("target"))
+    placed = with_running_totals(sources.orderBy(F.asc_nulls_last("source")), {"place": F.lit(1)})
+    weighted = placed.select("source", "source_size", F.when(weight > 0, weight).cast("double").alias("weight"))
+    size, weight = F.col("source_size"), F.col("weight")
+
+    # Sources fill up in the reverse of this order. Whichever ones are taken as full, the level that the
+    # others would reach is at most the true one, and equals it for the right choice.
+    roomiest_first = weighted.orderBy((size / weight).desc_nulls_first(), "source")
+    summed = stored(with_running_totals(roomiest_first, {"open_weight": weight, "open_size": size}))
+    n_words = summed.agg(F.sum(size)).first()[0] or 0
+    budgeted = summed.withColumn("budget", F.explode(F.lit(sorted({float(budget) for budget in budgets}))))
+    left_to_share = F.col("budget") * n_words - (n_words - F.col("open_size")) * float(max_repeats)
+    # One row per budget.
+    levels = F.broadcast(budgeted.groupBy("budget").agg(F.max(F.try_divide(left_to_share, "open_weight")).alias("top")))
+    target = F.least(size * float(max_repeats), or_zero(weight * F.col("top")))
+    return budgeted.join(levels, "budget").select("budget", "source", "source_size", target.alias("target"))
 
 
 def _refine(measured: DataFrame, plan: DataFrame, n_bits_below: int) -> DataFrame:
@@ -67,34 +70,51 @@ def _refine(measured: DataFrame, plan: DataFrame, n_bits_below: int) -> DataFram
     boundaries = plan.select(*keys, "boundary", "missing")
     placed = measured.withColumn("boundary", F.shiftright(bucket, BUCKET_BITS))
     inside = lookup(placed, boundaries, ["source", "boundary"], "inner")
-    histogram = inside.groupBy(*keys, "missing", bucket.alias("bucket")).agg(F.sum("size").alias("words"))
+    tallies = F.sum("size").alias("words"), F.count("*").alias("rows")
+    histogram = inside.groupBy(*keys, "missing", bucket.alias("bucket")).agg(*tallies)
     below = F.sum("words").over(Window.partitionBy(*keys).orderBy("bucket")) - F.col("words")
     crossing = (
         histogram.withColumn("left", F.col("missing") - below)
         .where((F.col("left") >= 0) & (F.col("left") < F.col("words")))
-        .select(*keys, "bucket", "left", "words")
+        .select(*keys, "bucket", "left", "words", "rows")
     )
-    narrowed = {"boundary": or_zero("bucket"), "missing": or_zero("left"), "boundary_size": or_zero("words")}
-    return lookup(plan, crossing, keys).withColumns(narrowed).drop("bucket", "left", "words")
+    found = {"boundary": "bucket", "missing": "left", "boundary_size": "words", "boundary_rows": "rows"}
+    narrowed = {name: or_zero(column) for name, column in found.items()}
+    return lookup(plan, crossing, keys).withColumns(narrowed).drop(*found.values())
 
 
 def find_thresholds(measured: DataFrame, targets: DataFrame) -> DataFrame:
     """Add to ``targets`` the whole ``passes`` over each source, and the ``threshold`` of the draws taken once more.
 
-    The document at the threshold is taken if that comes nearer to the target, so a source misses its
-    target by at most half a document. Rows with the same id and text count as one document there.
+    A row at the boundary is taken if that comes nearer to the target, so a source misses its target by at
+    most half a document. Repeats of a row share a draw; ``n_tied`` of those at the threshold are taken too.
     """
     passes = or_zero(F.floor(F.try_divide("target", "source_size")))
     missing = F.greatest(F.col("target") - passes * F.col("source_size"), F.lit(0.0))
     plan = stored(targets.withColumns({"passes": passes, "missing": missing, "boundary": F.lit(0).cast("long")}))
     for n_finer in reversed(range(N_HISTOGRAMS)):
         plan = stored(_refine(measured, plan, n_finer * BUCKET_BITS))
-    takes_boundary = (2 * F.col("missing") > F.col("boundary_size")).cast("int")
-    return plan.select(*targets.columns, "passes", (F.col("boundary") + takes_boundary).alias("threshold"))
+    n_rows = F.col("boundary_rows")
+    n_wanted = or_zero(F.ceil(F.try_divide(F.col("missing") * n_rows, "boundary_size") - 0.5))
+    takes_all = (n_wanted > 0) & (n_wanted == n_rows)
+    threshold, n_tied = F.col("boundary") + takes_all.cast("int"), F.when(takes_all, 0).otherwise(n_wanted)
+    return plan.select(*targets.columns, "passes", threshold.alias("threshold"), n_tied.alias("n_tied"))
+
+
+def _with_copies(rows: DataFrame, place: Column, plan: DataFrame) -> DataFrame:
+    """Each ``row`` as a struct, beside the plan for its source and the ``n_copies`` that this takes of it."""
 
+    def taking(ruled: DataFrame, once_more: Column) -> DataFrame:
+        n_copies = (F.col("passes") + once_more.cast("int")).cast("int")
+        return ruled.select("row", *plan.columns, n_copies.alias("n_copies"))
 
-def _n_copies(place: Column, passes: Column, threshold: Column) -> Column:
-    return (passes + (place < threshold).cast("int")).cast("int")
+    ruled = lookup(rows.select(F.struct("*").alias("row"), "source", place.alias("draw")), plan, ["source"], "inner")
+    is_below, has_ties = F.col("draw") < F.col("threshold"), F.col("n_tied") > 0
+    if plan.where(has_ties).isEmpty():
+        return taking(ruled, is_below)
+    is_tied = has_ties & (F.col("draw") == F.col("threshold"))
+    tied = with_running_totals(ruled.where(is_tied), {"number": F.lit(1)}, ["budget", "source", "row.doc_id"])
+    return taking(ruled.where(~is_tied), is_below).union(taking(tied, F.col("number") <= F.col("n_tied")))
 
 
 def allot(
@@ -103,15 +123,15 @@ def allot(
     """For every row and budget: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken`` words and ``n_copies``.
 
     See ``source_targets`` and ``find_thresholds``. Documents are taken whole, and reruns agree however
-    the rows are partitioned. Null ids and sources are values like any other, rows with the same id and text
-    are taken equally often, other columns are ignored, and no documents give no rows.
+    the rows are partitioned. Null ids and sources are values like any other. Rows with the same id, text and
+    source are interchangeable: where the target runs out among them, some are taken once more than the rest.
+    Other columns are ignored, and no documents give no rows.
     """
     measured = measure(documents, seed)
     plan = find_thresholds(measured, source_targets(measured, weight, budgets, max_repeats))
-    n_copies = _n_copies(F.col("draw"), F.col("passes"), F.col("threshold"))
-    return lookup(measured, plan, ["source"], "inner").select(
-        "doc_id", "size", "source_size", "target", (n_copies * F.col("size")).alias("taken"),
-        n_copies.alias("n_copies"), "source", "budget",
+    return _with_copies(measured, F.col("draw"), plan).select(
+        "row.doc_id", "row.size", "source_size", "target", (F.col("n_copies") * F.col("row.size")).alias("taken"),
+        "n_copies", "source", "budget",
     )
 
 
@@ -119,9 +139,5 @@ def mix(documents: DataFrame, weight: Column, budget: float, max_repeats: float,
     """The mix itself: each row with all its columns, as often as ``allot`` takes it."""
     measured = measure(documents, seed)
     plan = find_thresholds(measured, source_targets(measured, weight, [budget], max_repeats))
-    [name] = spare_names(documents, "rule")
-    rule = F.col(name)
-    rules = plan.select(F.struct("source", "passes", "threshold").alias(name))
-    copies = F.array_repeat(F.lit(0), _n_copies(draw(seed), rule["passes"], rule["threshold"]))
-    ruled = documents.join(rules, F.col("source").eqNullSafe(rule["source"]))
-    return ruled.withColumn(name, F.explode(copies)).drop(name)
+    copies = F.explode(F.array_repeat(F.lit(0), "n_copies"))
+    return _with_copies(documents, draw(seed), plan).select("row", copies).select("row.*")

@@ -2,10 +2,12 @@
 
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from clubstats.llm import jobs, mixing
+from clubstats.session import setting
 from tests.llm.support import data_folder, document_table, documents, odd_rows, prose, with_clashes, words_of
 from tests.support.tables import assert_same_rows, records, tuples
 
@@ -65,6 +67,32 @@ def test_the_mix_repeats_whole_rows_and_skips_sources_without_weight(spark):
     assert _sizes(row[:4] for row in tuples(mixed)) == pytest.approx({"Z": total * 3 / 16, None: total / 16}, abs=18)
 
 
+def test_targets_are_met_although_one_row_is_a_third_of_its_source(spark):
+    rows = [(n, prose(n, 30), "en", "web" if n % 2 else None) for n in range(2000)]
+    rows += [(7, prose(7, 30), "en", "web"), (None, prose(8, 30), "en", None)] * 500
+    docs, budgets = with_clashes(documents(spark, rows), "row number n_copies"), [n / 7 for n in range(1, 14)]
+    allotted = mixing.allot(docs, F.lit(1), budgets, 2)
+    totals = tuples(allotted.groupBy("source", "target").agg(F.sum("taken"), F.count("*")))
+    assert len(totals) == 2 * len(budgets)
+    assert all(abs(taken - target) <= 15 and n_rows == len(rows) // 2 for _, target, taken, n_rows in totals)
+    assert_same_rows(mixing.allot(docs.repartition(5), F.lit(1), budgets, 2), allotted)
+
+    of_repeats = allotted.where(F.isnull("doc_id")).groupBy("budget")
+    budget = next(budget for budget, n_ways in tuples(of_repeats.agg(F.count_distinct("n_copies"))) if n_ways == 2)
+    copies = tuples(allotted.where(F.col("budget") == budget).select("doc_id", "n_copies"))
+    mixed = mixing.mix(docs, F.lit(1), budget, 2)
+    assert mixed.columns == docs.columns
+    assert_same_rows(mixed.select("doc_id"), [(own_id,) for own_id, n_copies in copies for _ in range(n_copies)])
+
+
+def test_targets_of_many_sources_are_worked_out_over_several_tasks(spark):
+    sizes = {f"host{n}": n * n % 1009 for n in range(20_000)} | {None: 10**7}
+    measured = spark.createDataFrame(pa.table({"source": list(sizes), "size": list(sizes.values())}))
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        targets = mixing.source_targets(measured, mixing.repeating_weights([5, 2, 1]), [0.5], 2)
+        assert dict(tuples(targets.select("source", "target"))) == pytest.approx(targets_by_hand(sizes, 0.5))
+
+
 @pytest.mark.parametrize("rows", [odd_rows(), [(1, None, "en", None)], []], ids=["odd", "wordless", "empty"])
 def test_every_row_gets_an_allotment(spark, tmp_path, rows):
     result = jobs.mix_sources(spark, data_folder(tmp_path, documents=document_table(rows)))
