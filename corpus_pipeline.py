@@ -25,7 +25,10 @@ def _documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts without letters or unlike every language that ``lang`` names; fill in a null ``lang``."""
+    """Drop the texts without letters or unlike every language that ``lang`` names; fill in a null ``lang``.
+
+    If ``lang`` names none, all texts with letters stay.
+    """
     docs = _documents(spark, docs)
     return language.keep_known_languages(docs, language.learn_profiles(docs)).select(*DOCUMENT_COLUMNS)
 
