@@ -46,7 +46,8 @@ def train_and_save(estimator: Estimator, examples: DataFrame, features: Features
         examples.select(*features.numbers, *features.labels, F.col(LABEL).cast("double"))
         .unionByName(prior, allowMissingColumns=True)
         .fillna(0, list(features.numbers))
-        .repartition(examples.sparkSession.sparkContext.defaultParallelism)
+        # Every step of the fit reads these parts. More examples make more of them, not larger ones.
+        .hint("rebalance")
     )
     stages = [
         FeatureHasher(inputCols=list(features.labels), outputCol="hashed", numFeatures=HASHED_LABELS),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clubstats.model import ID, INSTANT, table_spec
-from clubstats.operators.changes import TIME_ORDER, apply_changes
+from clubstats.operators.changes import TIME_ORDER, apply_to_stored
 from clubstats.recovery.policy import DIFF, FULL, LOG, as_utc
 from clubstats.recovery.store import Backup, BackupStore
 
@@ -89,7 +89,7 @@ def replay(store: BackupStore, chain: Chain) -> DataFrame:
     if not tiers:
         return table
     changes = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tiers)
-    return apply_changes(table, changes, table_spec(chain.full.table).key, TIME_ORDER)
+    return apply_to_stored(table, changes, table_spec(chain.full.table).key, TIME_ORDER)
 
 
 def restore(store: BackupStore, table: str, at: datetime) -> DataFrame:

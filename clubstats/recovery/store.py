@@ -2,12 +2,13 @@
 
 import threading
 import uuid
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import datetime
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,6 +27,9 @@ EXTRA_COLUMNS = {
 }
 TIME_FIELDS = ("at", "base_at", "earliest_change", "files_since")
 
+# A checksum begins with the name of its method. Those of older backups have none, and are sums of SHA-256 digests.
+CHECKSUM_METHOD = "xxh64"
+
 
 @dataclass(frozen=True)
 class Backup:
@@ -61,6 +65,10 @@ class Backup:
         parsed = {name: parse(fields[name]) for name, parse in parsers.items() if fields[name] is not None}
         return cls(**fields | parsed)
 
+    @property
+    def has_sha256_checksum(self) -> bool:
+        return self.checksum is not None and not self.checksum.startswith(CHECKSUM_METHOD)
+
     @property
     def schema(self) -> StructType:
         schema = table_spec(self.table).schema
@@ -77,18 +85,34 @@ def as_rows(spark: SparkSession, backups: Sequence[Backup]) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(listed, schema))
 
 
+def _xxhash_checksum(schema: StructType) -> tuple[dict[str, Column], Column]:
+    """Two 64-bit digests of a row, and the aggregate that adds them up in halves, whose sums fit a long."""
+    values = [F.col(field.name).cast(field.dataType) for field in schema]
+    # The hash skips nulls, so by itself it would miss a value that moved to an empty column.
+    nulls = sum(F.isnull(name).cast("long") * (1 << place) for place, name in enumerate(schema.names))
+    digests = {f"digest_{seed}": F.xxhash64(F.lit(seed), nulls, *values) for seed in range(2)}
+    halves = [F.shiftright(F.shiftleft(name, shift), 32) for name in digests for shift in (0, 32)]
+    return digests, F.concat_ws(":", F.lit(CHECKSUM_METHOD), *map(F.sum, halves))
+
+
+def _sha256_checksum(schema: StructType) -> tuple[dict[str, Column], Column]:
+    """The SHA-256 of a row as JSON, and the aggregate that adds up 96 bits of it."""
+    digest = F.sha2(F.to_json(F.struct(*schema.names), {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}), 256)
+    high, low = (F.conv(F.substring("digest", start, 12), 16, 10).cast("decimal(28,0)") for start in (1, 13))
+    return {"digest": digest}, F.concat_ws(":", F.sum(high), F.sum(low))
+
+
 def control_totals(rows: DataFrame, like: Backup) -> dict[datetime, dict]:
     """What the manifest records of the rows of each ``backup_at``, for backups of the table and kind of ``like``.
 
-    The checksum adds up 96 bits of each row's SHA-256. So two sets of rows are compared value for
-    value, nulls and repeats included, without a shuffle.
+    The checksum adds up a digest of each row. So two sets of rows are compared value for value, nulls
+    and repeats included, without a shuffle. If ``like`` has a checksum already, its method is used.
     """
     spec, is_log = table_spec(like.table), like.kind == LOG
-    digest = F.sha2(F.to_json(F.struct(*like.schema.names), {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}), 256)
-    high, low = (F.conv(F.substring("digest", start, 12), 16, 10).cast("decimal(28,0)") for start in (1, 13))
-    totals = rows.withColumn("digest", digest).groupBy("backup_at").agg(
+    digests, checksum = (_sha256_checksum if like.has_sha256_checksum else _xxhash_checksum)(like.schema)
+    totals = rows.withColumns(digests).groupBy("backup_at").agg(
         F.count("*").alias("n_rows"),
-        F.concat_ws(":", F.sum(high), F.sum(low)).alias("checksum"),
+        checksum.alias("checksum"),
         F.min("ts" if is_log else F.lit(None).cast(INSTANT)).alias("earliest_change"),
         F.min("seq" if is_log else spec.key).alias("min_key"),
         F.max("seq" if is_log else spec.key).alias("max_key"),
@@ -97,6 +121,10 @@ def control_totals(rows: DataFrame, like: Backup) -> dict[datetime, dict]:
     return {entry.pop("backup_at"): entry for entry in totals.toArrow().to_pylist()}
 
 
+def _folder_in(batch: str, backup: Backup) -> str:
+    return f"{batch}/at={backup.at:%Y%m%dT%H%M%S}"
+
+
 class BackupStore:
     """The backups under ``root``. Each write gets new folders, so earlier backups are never touched."""
 
@@ -124,15 +152,22 @@ class BackupStore:
         """
         first = planned[0]
         batch = f"{first.table}/{first.kind}-{uuid.uuid4().hex}"
+        if first.kind == FULL and len(planned) == 1:
+            return [self._write_full(first, rows, batch)]
         stamped = rows.select(*first.schema.names, F.date_format("backup_at", "yyyyMMdd'T'HHmmss").alias("at"))
         if len(planned) > 1:
             stamped = spread(stamped, "at", table_spec(first.table).key)
         stamped.write.partitionBy("at").parquet(f"{self.root}/{batch}")
         totals = control_totals(self.spark.read.schema(stamped.schema).parquet(f"{self.root}/{batch}"), first)
-        return [
-            replace(backup, folder=f"{batch}/at={backup.at:%Y%m%dT%H%M%S}", **totals.get(backup.at, {}))
-            for backup in planned
-        ]
+        return [replace(backup, folder=_folder_in(batch, backup), **totals.get(backup.at, {})) for backup in planned]
+
+    def _write_full(self, full: Backup, rows: DataFrame, batch: str) -> Backup:
+        """Write straight into the backup's folder. To deal rows out over folders, Spark would sort the whole table."""
+        full, rows = replace(full, folder=_folder_in(batch, full)), rows.select(*full.schema.names)
+        rows.write.parquet(self.path(full))
+        totals = control_totals(self.spark.read.schema(rows.schema).parquet(self.path(full)), full)
+        # Spark makes the folder even for no rows, but an empty backup must name one that doesn't exist.
+        return replace(full, **totals.get(full.at, {"folder": f"{batch}/empty"}))
 
     def publish(self, written: Sequence[Backup]) -> None:
         """List written backups as complete, all of them or none."""
@@ -148,10 +183,13 @@ class BackupStore:
         """Those backups of one table whose files no longer give the control totals in the manifest."""
         # An empty backup has no folder, so for it a folder is as wrong as the lack of one for others.
         misplaced = [b for b in backups if Folder(self.spark, self.path(b)).exists() != bool(b.n_rows)]
+        alike = defaultdict(list)
+        for backup in backups:
+            if backup.n_rows and backup not in misplaced:
+                alike[backup.kind, backup.has_sha256_checksum].append(backup)
 
-        def altered(kind: str) -> list[Backup]:
-            stored = [b for b in backups if b.kind == kind and b.n_rows and b not in misplaced]
-            found = control_totals(self.read(stored, ignoreCorruptFiles=True), stored[0]) if stored else {}
+        def altered(stored: Sequence[Backup]) -> list[Backup]:
+            found = control_totals(self.read(stored, ignoreCorruptFiles=True), stored[0])
             return [b for b in stored if b.at not in found or replace(b, **found[b.at]) != b]
 
-        return misplaced + [backup for found in for_each(self.spark, altered, EXTRA_COLUMNS) for backup in found]
+        return misplaced + [backup for found in for_each(self.spark, altered, alike.values()) for backup in found]

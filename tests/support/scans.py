@@ -1,4 +1,4 @@
-"""Counting the rows that a piece of code reads."""
+"""Counting the rows that a piece of code reads and shuffles."""
 
 import json
 import tempfile
@@ -6,8 +6,8 @@ from collections.abc import Callable
 from pathlib import Path
 
 
-def rows_read(spark, action: Callable[[], object]) -> int:
-    """The rows that tasks read from files and checkpoints during ``action``, by an event log of that time."""
+def task_metrics(spark, action: Callable[[], object]) -> list[dict]:
+    """The metrics of each task that ran during ``action``, by an event log of that time."""
     context, jvm = spark._jsc.sc(), spark._jvm
     settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     with tempfile.TemporaryDirectory() as folder:
@@ -23,6 +23,14 @@ def rows_read(spark, action: Callable[[], object]) -> int:
             context.removeSparkListener(log)
             log.stop()
         events = map(json.loads, Path(folder, "events").read_text().splitlines())
-        return sum(
-            event["Task Metrics"]["Input Metrics"]["Records Read"] for event in events if "Task Metrics" in event
-        )
+        return [event["Task Metrics"] for event in events if "Task Metrics" in event]
+
+
+def rows_read(spark, action: Callable[[], object]) -> int:
+    """The rows that tasks read from files and checkpoints during ``action``."""
+    return sum(task["Input Metrics"]["Records Read"] for task in task_metrics(spark, action))
+
+
+def rows_shuffled(spark, action: Callable[[], object]) -> int:
+    """The rows that tasks wrote to shuffles during ``action``."""
+    return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in task_metrics(spark, action))

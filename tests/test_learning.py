@@ -9,10 +9,13 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from clubstats.catalog import jobs_of
 from clubstats.learning.demand import chain_forecast
 from clubstats.learning.jobs import CUTOFF, score_staff_anomalies
+from clubstats.learning.models import LABEL, Features, classifier, train_and_save
+from clubstats.session import prepare
 from clubstats.sources.stored import StoredTable
 from tests.support.awkward import awkward_tables
 from tests.support.by_hand import class_visits
@@ -257,3 +260,21 @@ def test_planted_anomalies_come_first_with_their_reason(spark, tmp_path):
     data_dir = write_tables(tmp_path, audit_events=events)
     ranked = records(score_staff_anomalies(spark, data_dir).where("anomaly_rank <= 4"))
     assert {(row["principal_id"], row["day"].day): row["main_reason"] for row in ranked} == planted
+
+
+def test_more_examples_are_fitted_in_more_parts_not_in_larger_ones(spark, out, monkeypatch):
+    session, estimator, part_rows = prepare(spark.newSession()), classifier().setMaxIter(1), []
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    cores, fit = session.sparkContext.defaultParallelism, estimator.fit
+
+    def counted_fit(training):
+        part_rows.extend(n for _, n in tuples(training.groupBy(F.spark_partition_id()).count()))
+        return fit(training)
+
+    monkeypatch.setattr(estimator, "fit", counted_fit)
+    examples = session.range(4000 * cores, numPartitions=2 * cores).select(
+        F.sin("id").alias("number"), (F.col("id") % 5).cast("string").alias("kind"), (F.col("id") % 2).alias(LABEL)
+    )
+    train_and_save(estimator, examples, Features(["number"], ["kind"]), out)
+    assert sum(part_rows) == 4000 * cores + 2 and max(part_rows) < 2000

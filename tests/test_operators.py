@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from clubstats.booking.jobs import allocate_seats, repair_timetable
-from clubstats.operators import admission, intervals, ordered
+from clubstats.operators import admission, intervals, ordered, sieve
 from clubstats.operators.as_of import as_of
 from clubstats.operators.baskets import frequent_sets
 from clubstats.operators.changes import apply_changes, apply_edits
@@ -200,3 +200,13 @@ def test_edits_give_the_same_table_in_batches_or_twice(spark, awkward_dir):
     halfway = apply_edits(members, edits.where("seq < 90"), "member_id")
     assert_same_rows(apply_edits(halfway, edits.where("seq >= 90"), "member_id"), at_once)
     assert_same_rows(apply_edits(at_once, edits, "member_id"), at_once)
+
+
+@pytest.mark.parametrize("n_blocks, most_passing", [(sieve.MAX_BLOCKS, 210), (1, 2002)])
+def test_a_sieve_keeps_every_row_and_passes_every_match_however_full_it_is(spark, n_blocks, most_passing):
+    rows, wanted = [(key,) for key in [None, *range(-500, 500)]] * 2, [(key,) for key in range(-500, 500, 10)]
+    others = longs(spark, "key", wanted).select(F.col("key").cast("int"))
+    with mock.patch.object(sieve, "MAX_BLOCKS", n_blocks):
+        passing, held_back = map(tuples, sieve.sift(longs(spark, "key", rows), others, "key"))
+    assert_same_rows(passing + held_back, rows)
+    assert set(wanted).isdisjoint(held_back) and len(passing) <= most_passing

@@ -1,5 +1,7 @@
 """Backups that are stopped, damaged, incomplete or late, and the restores from them."""
 
+import hashlib
+from dataclasses import replace
 from datetime import timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -13,17 +15,18 @@ from clubstats.model import TABLES
 from clubstats.operators.changes import state_at
 from clubstats.recovery import jobs
 from clubstats.recovery.archive import LogArchive
-from clubstats.recovery.backups import BackupMismatch, TableBackups, take_differentials, take_full_backups
+from clubstats.recovery.backups import BackupMismatch, TableBackups, measured, take_differentials, take_full_backups
 from clubstats.recovery.policy import DIFF, FULL, LOG, BackupPolicy, exposure
 from clubstats.recovery.restore import BrokenChain, best_chain, restore, sound_chain
 from clubstats.recovery.store import Backup, BackupStore
+from clubstats.session import prepare
 from clubstats.sources.database import Database, payment_changes
 from clubstats.sources.warehouse import Warehouse
 from tests.support.by_hand import state_on
 from tests.support.expected import assert_right
-from tests.support.scans import rows_read
+from tests.support.scans import rows_read, rows_shuffled
 from tests.support.stops import stopped_before_commit
-from tests.support.tables import arrow_table, assert_same_rows, frame, tuples, utc
+from tests.support.tables import arrow_table, assert_same_rows, frame, tuples, utc, write_tables
 
 SUNDAY, MONDAY, TUESDAY = (utc(f"2025-01-{day}") for day in (12, 13, 14))
 
@@ -159,6 +162,41 @@ def test_a_full_backup_that_differs_from_its_source_is_never_listed(spark, out,
     assert store.damaged(earlier) == []
 
 
+def test_rows_are_verified_without_turning_them_into_text(spark, out, opening, monkeypatch, capsys):
+    to_arrow = type(opening).toArrow
+
+    def explained(rows):
+        rows.explain("formatted")
+        return to_arrow(rows)
+
+    monkeypatch.setattr(type(opening), "toArrow", explained)
+    store = BackupStore(spark, out)
+    assert store.damaged(take_full_backups(store, {"payments": opening}, SUNDAY)) == []
+    plans = capsys.readouterr().out
+    assert "xxhash64(" in plans and "sha2(" not in plans
+
+
+def test_the_checksum_tells_apart_moved_values_nulls_and_repeats_but_not_row_orders(spark):
+    def checksum(rows: list[tuple]) -> str:
+        return measured("classes", frame(spark, "classes", "class_id class_name category", rows), SUNDAY).checksum
+
+    other = (2, "c", None)
+    tables = [[(1, *texts), other] for texts in [("ab", None), (None, "ab"), ("ab", ""), ("a", "b")]]
+    tables += [[(1, "c", None), (2, "ab", None)], [*tables[0], other, other]]
+    assert len(set(map(checksum, tables))) == len(tables)
+    assert checksum(tables[0][::-1]) == checksum(tables[0])
+
+
+def test_backups_listed_with_a_sha256_checksum_are_still_verified(spark, out):
+    store, tables = BackupStore(spark, out), {"classes": frame(spark, "classes", "class_id", [(1,)])}
+    [older], [newer] = (take_full_backups(store, tables, day) for day in (SUNDAY, MONDAY))
+    digest = hashlib.sha256(b'{"class_id":1,"backup_at":"2025-01-12 00:00:00.000000"}').hexdigest()
+    sound = replace(older, checksum=f"{int(digest[:12], 16)}:{int(digest[12:24], 16)}")
+    altered = replace(older, checksum="1:2")
+    assert store.damaged([sound, newer]) == []
+    assert store.damaged([newer, altered]) == [altered]
+
+
 def test_a_differential_that_does_not_restore_its_table_is_never_listed(spark, out, opening):
     store = BackupStore(spark, out)
     fulls, write = take_full_backups(store, {"payments": opening}, SUNDAY), store.write
@@ -180,6 +218,28 @@ def test_all_tables_are_restored_from_a_differential_without_the_live_ones(spark
         assert_same_rows(Warehouse(spark, f"{out}/restored")[spec.name], replayed)
 
 
+def test_only_the_comparison_shuffles_a_whole_table(spark, tmp_path, out):
+    session, n_rows = prepare(spark.newSession()), 20_000
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    changes = [dict(seq=n, ts=at(SUNDAY, n - 20), row_id=n, op="UD"[n % 2], concept="shop") for n in range(40)]
+    payments = [dict(payment_id=n) for n in range(n_rows)]
+    db = Database(session, write_tables(tmp_path / "data", payments=payments, change_log=changes))
+    store = BackupStore(session, out)
+
+    def back_up() -> None:
+        fulls = take_full_backups(store, {"payments": db.state_at("payments", SUNDAY)}, SUNDAY)
+        take_differentials(store, {"payments": db.state_at("payments", MONDAY)}, MONDAY, fulls)
+
+    assert rows_shuffled(session, back_up) < 2.1 * n_rows
+    assert [backup.n_rows for backup in store.backups()] == [n_rows - 10, 20]
+
+
+def test_the_full_backup_of_an_empty_table_is_sound(spark, out, opening):
+    store = BackupStore(spark, out)
+    assert store.damaged(take_full_backups(store, {"payments": opening.limit(0)}, SUNDAY)) == []
+    assert amounts(store, SUNDAY) == {}
+
+
 def test_one_more_log_backup_reads_little_of_the_past_and_still_catches_late_changes(spark, tmp_path, out):
     log_dir = tmp_path / "data" / "change_log.parquet"
     log_dir.mkdir(parents=True)
