@@ -13,7 +13,7 @@ from clubstats.functions.numbers import is_among
 from clubstats.model import table_spec
 from clubstats.operators.changes import TIME_ORDER, changed_columns, differences, latest, net_effects, state_at
 from clubstats.plans.actions import for_each, together
-from clubstats.plans.lineage import materialize
+from clubstats.plans.lineage import materialize, next_pass
 from clubstats.recovery.policy import DEFAULT_POLICY, DIFF, FULL, LOG, BackupPolicy, as_utc, midnight
 from clubstats.recovery.restore import Chain, replay
 from clubstats.recovery.store import Backup, BackupStore, as_rows, control_totals
@@ -32,10 +32,11 @@ class BackupMismatch(RuntimeError):
     """A written backup differs from its source."""
 
 
-def measured(name: str, rows: DataFrame, at: datetime) -> Backup:
+def measured(name: str, rows: DataFrame, at: datetime, with_checksum: bool = True) -> Backup:
     """The control totals that a full backup of ``rows`` would have, without writing one."""
     full = Backup(name, FULL, as_utc(at))
-    return replace(full, **control_totals(rows.withColumn("backup_at", F.lit(full.at)), full).get(full.at, {}))
+    totals = control_totals(rows.withColumn("backup_at", F.lit(full.at)), [full], with_checksum)
+    return replace(full, **totals.get(full.at, {}))
 
 
 def _take_together(
@@ -54,10 +55,11 @@ def take_full_backups(store: BackupStore, tables: Mapping[str, DataFrame], at: d
     at = as_utc(at)
 
     def copy(name: str) -> Backup:
+        table = tables[name]
         [backup], source = together(
             store.spark,
-            lambda: store.write([Backup(name, FULL, at)], tables[name].withColumn("backup_at", F.lit(at))),
-            lambda: measured(name, tables[name], at),
+            lambda: store.write([Backup(name, FULL, at)], table.withColumn("backup_at", F.lit(at))),
+            lambda: measured(name, table, at),
         )
         if replace(backup, folder=None) != source:
             raise BackupMismatch(f"the copy of {name} in {store.path(backup)} differs from its source")
@@ -80,16 +82,17 @@ def take_differentials(
     """
     at, full_of = as_utc(at), {full.table: full for full in fulls}
 
-    def write(name: str) -> tuple[Backup, Backup]:
+    def write(name: str, table: DataFrame) -> tuple[Backup, Backup]:
         full = full_of[name]
         before = store.read([full]).drop("backup_at")
-        rows = _as_differential(name, differences(before, tables[name], table_spec(name).key))
+        rows = _as_differential(name, differences(before, table, table_spec(name).key))
         stamped = rows.withColumns({"base_at": F.lit(full.at), "backup_at": F.lit(at)})
         [diff] = store.write([Backup(name, DIFF, at, full.at)], stamped)
-        return diff, measured(name, replay(store, Chain(full, diff, [], at, at)), at)
+        return diff, measured(name, replay(store, Chain(full, diff, [], at, at), keep=next_pass), at)
 
     def compare(name: str) -> Backup:
-        (diff, restored), source = together(store.spark, lambda: write(name), lambda: measured(name, tables[name], at))
+        table = tables[name]
+        (diff, restored), source = together(store.spark, lambda: write(name, table), lambda: measured(name, table, at))
         if restored != source:
             raise BackupMismatch(f"the differential in {store.path(diff)} does not restore {name}")
         return diff

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from clubstats.model import PAYMENTS, TABLES, table_spec
 from clubstats.operators.changes import state_at
 from clubstats.plans.actions import for_each
-from clubstats.plans.lineage import output_folder
+from clubstats.plans.lineage import next_pass, output_folder
 from clubstats.recovery import drill, history
 from clubstats.recovery.archive import LogArchive
 from clubstats.recovery.backups import TableBackups, control_report, measured, take_differentials, take_full_backups
 from clubstats.recovery.policy import DEFAULT_POLICY, FULL, BackupPolicy, as_utc, exposure
 from clubstats.recovery.restore import restore
 from clubstats.recovery.store import Backup, BackupStore, as_rows
-from clubstats.sources.database import Database, payment_changes, with_source_file
+from clubstats.sources.database import Database, TablesAt, payment_changes, with_source_file
 from clubstats.sources.stored import publish
 from clubstats.sources.warehouse import Warehouse
 
@@ -48,7 +48,8 @@ def _restore_all(store: BackupStore, root: str, at: datetime) -> DataFrame:
     """Rebuild all tables from verified backups, and return the control totals of what was written."""
 
     def rebuild(name: str) -> Backup:
-        return measured(name, Warehouse(store.spark, root).table(name).replace(restore(store, name, at)).read(), at)
+        written = Warehouse(store.spark, root).table(name).replace(restore(store, name, at, keep=next_pass)).read()
+        return measured(name, written, at, with_checksum=False)
 
     return control_report(store.spark, for_each(store.spark, rebuild, [spec.name for spec in TABLES]))
 
@@ -150,8 +151,8 @@ def backup_database_diff(
     """
     db, store, at = Database(spark, data_dir), _database_store(spark, out_dir), as_utc(at)
     full_at = DEFAULT_POLICY.last_full(at - timedelta.resolution)
-    fulls = take_full_backups(store, {spec.name: db.state_at(spec.name, full_at) for spec in TABLES}, full_at)
-    diffs = take_differentials(store, {spec.name: db.state_at(spec.name, at) for spec in TABLES}, at, fulls)
+    fulls = take_full_backups(store, TablesAt(db, full_at), full_at)
+    diffs = take_differentials(store, TablesAt(db, at), at, fulls)
 
     def listing(diff: Backup) -> DataFrame:
         name, key = F.lit(diff.table).alias("table_name"), F.col(table_spec(diff.table).key).alias("row_id")

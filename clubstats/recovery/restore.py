@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from clubstats.model import ID, INSTANT, table_spec
 from clubstats.operators.changes import TIME_ORDER, apply_to_stored
+from clubstats.operators.sieve import Keep
 from clubstats.recovery.policy import DIFF, FULL, LOG, as_utc
 from clubstats.recovery.store import Backup, BackupStore
 
@@ -76,8 +77,8 @@ def sound_chain(store: BackupStore, table: str, at: datetime) -> Chain:
         usable = [backup for backup in usable if backup not in damaged]
 
 
-def replay(store: BackupStore, chain: Chain) -> DataFrame:
-    """The table as it stood just before ``chain.reaches``."""
+def replay(store: BackupStore, chain: Chain, keep: Keep | None = None) -> DataFrame:
+    """The table as it stood just before ``chain.reaches``. ``keep`` is as in ``apply_to_stored``."""
     table = store.read([chain.full]).drop("backup_at")
     tiers = []
     if chain.diff:
@@ -89,12 +90,12 @@ def replay(store: BackupStore, chain: Chain) -> DataFrame:
     if not tiers:
         return table
     changes = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tiers)
-    return apply_to_stored(table, changes, table_spec(chain.full.table).key, TIME_ORDER)
+    return apply_to_stored(table, changes, table_spec(chain.full.table).key, TIME_ORDER, keep=keep)
 
 
-def restore(store: BackupStore, table: str, at: datetime) -> DataFrame:
+def restore(store: BackupStore, table: str, at: datetime, keep: Keep | None = None) -> DataFrame:
     """The table as it stood just before ``at``. It is an error if no sound chain gets there."""
     chain = sound_chain(store, table, at)
     if chain.reaches < as_utc(at):
         raise BrokenChain(f"the backups of {table} reach only {chain.reaches}, not {at}")
-    return replay(store, chain)
+    return replay(store, chain, keep)

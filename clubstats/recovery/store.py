@@ -102,23 +102,27 @@ def _sha256_checksum(schema: StructType) -> tuple[dict[str, Column], Column]:
     return {"digest": digest}, F.concat_ws(":", F.sum(high), F.sum(low))
 
 
-def control_totals(rows: DataFrame, like: Backup) -> dict[datetime, dict]:
-    """What the manifest records of the rows of each ``backup_at``, for backups of the table and kind of ``like``.
+def control_totals(rows: DataFrame, backups: Sequence[Backup], with_checksum: bool = True) -> dict[datetime, dict]:
+    """What the manifest records of the rows of each ``backup_at``, for some ``backups`` of one table and kind.
 
     The checksum adds up a digest of each row. So two sets of rows are compared value for value, nulls
-    and repeats included, without a shuffle. If ``like`` has a checksum already, its method is used.
+    and repeats included, without a shuffle. If the backups have checksums already, their method is used.
     """
+    like = backups[0]
     spec, is_log = table_spec(like.table), like.kind == LOG
     digests, checksum = (_sha256_checksum if like.has_sha256_checksum else _xxhash_checksum)(like.schema)
-    totals = rows.withColumns(digests).groupBy("backup_at").agg(
+    rows = rows.withColumns(digests)
+    # One backup needs no groups, in which Spark would unpack and repack the wide sum of money for every row.
+    grouped = rows.groupBy("backup_at") if len(backups) > 1 else rows.where(F.col("backup_at") == like.at).groupBy()
+    totals = grouped.agg(
         F.count("*").alias("n_rows"),
-        checksum.alias("checksum"),
+        (checksum if with_checksum else F.lit(None).cast(TEXT)).alias("checksum"),
         F.min("ts" if is_log else F.lit(None).cast(INSTANT)).alias("earliest_change"),
         F.min("seq" if is_log else spec.key).alias("min_key"),
         F.max("seq" if is_log else spec.key).alias("max_key"),
         F.sum(spec.money or F.lit(None)).cast("string").alias("money_total"),
     )
-    return {entry.pop("backup_at"): entry for entry in totals.toArrow().to_pylist()}
+    return {entry.pop("backup_at", like.at): entry for entry in totals.toArrow().to_pylist() if entry["n_rows"]}
 
 
 def _folder_in(batch: str, backup: Backup) -> str:
@@ -158,14 +162,14 @@ class BackupStore:
         if len(planned) > 1:
             stamped = spread(stamped, "at", table_spec(first.table).key)
         stamped.write.partitionBy("at").parquet(f"{self.root}/{batch}")
-        totals = control_totals(self.spark.read.schema(stamped.schema).parquet(f"{self.root}/{batch}"), first)
+        totals = control_totals(self.spark.read.schema(stamped.schema).parquet(f"{self.root}/{batch}"), planned)
         return [replace(backup, folder=_folder_in(batch, backup), **totals.get(backup.at, {})) for backup in planned]
 
     def _write_full(self, full: Backup, rows: DataFrame, batch: str) -> Backup:
         """Write straight into the backup's folder. To deal rows out over folders, Spark would sort the whole table."""
         full, rows = replace(full, folder=_folder_in(batch, full)), rows.select(*full.schema.names)
         rows.write.parquet(self.path(full))
-        totals = control_totals(self.spark.read.schema(rows.schema).parquet(self.path(full)), full)
+        totals = control_totals(self.spark.read.schema(rows.schema).parquet(self.path(full)), [full])
         # Spark makes the folder even for no rows, but an empty backup must name one that doesn't exist.
         return replace(full, **totals.get(full.at, {"folder": f"{batch}/empty"}))
 
@@ -189,7 +193,7 @@ class BackupStore:
                 alike[backup.kind, backup.has_sha256_checksum].append(backup)
 
         def altered(stored: Sequence[Backup]) -> list[Backup]:
-            found = control_totals(self.read(stored, ignoreCorruptFiles=True), stored[0])
+            found = control_totals(self.read(stored, ignoreCorruptFiles=True), stored)
             return [b for b in stored if b.at not in found or replace(b, **found[b.at]) != b]
 
         return misplaced + [backup for found in for_each(self.spark, altered, alike.values()) for backup in found]

@@ -12,7 +12,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from clubstats.model import TABLES
+from clubstats.operators import sieve
 from clubstats.operators.changes import state_at
+from clubstats.plans.lineage import next_pass
 from clubstats.recovery import jobs
 from clubstats.recovery.archive import LogArchive
 from clubstats.recovery.backups import BackupMismatch, TableBackups, measured, take_differentials, take_full_backups
@@ -234,6 +236,27 @@ def test_only_the_comparison_shuffles_a_whole_table(spark, tmp_path, out):
     assert [backup.n_rows for backup in store.backups()] == [n_rows - 10, 20]
 
 
+@pytest.mark.parametrize("max_ranges, n_scans", [(sieve.MAX_RANGES, 1), (1, 2)])
+def test_a_state_takes_one_scan_unless_the_changed_keys_are_too_scattered(spark, tmp_path, max_ranges, n_scans):
+    keys, deleted, found = [None, -(2**63), *range(-5000, 5000)], [-(2**63), -513, -1, 0, 63, 64, 511, 512], []
+    changes = [dict(seq=n, ts=SUNDAY, row_id=key, op="D") for n, key in enumerate(deleted)]
+    changes.append(dict(seq=99, ts=SUNDAY, row_id=2**63 - 1, op="U"))
+    db = Database(spark, write_tables(tmp_path, payments=[dict(payment_id=key) for key in keys], change_log=changes))
+    with mock.patch.object(sieve, "MAX_RANGES", max_ranges):
+        n_read = rows_read(spark, lambda: found.extend(tuples(db.state_at("payments", MONDAY, keep=next_pass))))
+    assert [row[0] for row in found] == [*(key for key in keys if key not in deleted), 2**63 - 1]
+    assert n_read < (n_scans + 0.1) * len(keys)
+
+
+def test_the_log_is_applied_once_for_each_backup_and_not_at_all_for_listed_ones(spark, tmp_path, out):
+    n_changes = 20_000
+    changes = [dict(seq=n, ts=SUNDAY, row_id=n % 10, op="U", amount=Decimal(1)) for n in range(n_changes)]
+    data_dir, totals = write_tables(tmp_path / "data", change_log=changes), []
+    n_read = rows_read(spark, lambda: totals.extend(tuples(jobs.restore_database_diff(spark, data_dir, out))))
+    assert ("payments", 10, 0, 9, 10) in totals and n_read < 4.5 * n_changes
+    assert rows_read(spark, lambda: jobs.backup_database_diff(spark, data_dir, out)) == 0
+
+
 def test_the_full_backup_of_an_empty_table_is_sound(spark, out, opening):
     store = BackupStore(spark, out)
     assert store.damaged(take_full_backups(store, {"payments": opening.limit(0)}, SUNDAY)) == []
