@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clubstats.functions.numbers import is_among
 from clubstats.model import table_spec
-from clubstats.operators.changes import TIME_ORDER, changed_columns, differences, latest, net_effects, state_at
+from clubstats.operators.changes import TIME_ORDER, changed_columns, latest, net_effects, state_at, stored_differences
 from clubstats.plans.actions import for_each, together
 from clubstats.plans.lineage import materialize, next_pass
 from clubstats.recovery.policy import DEFAULT_POLICY, DIFF, FULL, LOG, BackupPolicy, as_utc, midnight
@@ -85,7 +85,7 @@ def take_differentials(
     def write(name: str, table: DataFrame) -> tuple[Backup, Backup]:
         full = full_of[name]
         before = store.read([full]).drop("backup_at")
-        rows = _as_differential(name, differences(before, table, table_spec(name).key))
+        rows = _as_differential(name, stored_differences(before, table, table_spec(name).key))
         stamped = rows.withColumns({"base_at": F.lit(full.at), "backup_at": F.lit(at)})
         [diff] = store.write([Backup(name, DIFF, at, full.at)], stamped)
         return diff, measured(name, replay(store, Chain(full, diff, [], at, at), keep=next_pass), at)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from clubstats.model import TABLES
 from clubstats.operators import sieve
-from clubstats.operators.changes import state_at
+from clubstats.operators.changes import differences, state_at, stored_differences
 from clubstats.plans.lineage import next_pass
 from clubstats.recovery import jobs
 from clubstats.recovery.archive import LogArchive
@@ -257,6 +257,35 @@ def test_the_log_is_applied_once_for_each_backup_and_not_at_all_for_listed_ones(
     assert rows_read(spark, lambda: jobs.backup_database_diff(spark, data_dir, out)) == 0
 
 
+def test_a_differential_of_few_changes_shuffles_few_rows(spark, tmp_path, out):
+    session, n_rows = prepare(spark.newSession()), 20_000
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    data_dir = write_tables(tmp_path / "data", payments=[dict(payment_id=n) for n in range(n_rows)])
+    store, payments = BackupStore(session, out), Database(session, data_dir)["payments"]
+    fulls = take_full_backups(store, {"payments": payments}, SUNDAY)
+    later = {"payments": payments.where("payment_id % 1000 <> 7")}
+    assert rows_shuffled(session, lambda: take_differentials(store, later, MONDAY, fulls)) < n_rows / 4
+    assert backup_at(store, MONDAY).n_rows == 20
+
+
+@pytest.mark.parametrize("max_ranges", [sieve.MAX_RANGES, 1])
+def test_comparing_by_stretches_misses_no_difference(spark, monkeypatch, max_ranges):
+    monkeypatch.setattr(sieve, "MAX_RANGES", max_ranges)
+    same = [(None, "a", None), *((key, "a", "b") for key in range(1000, 1100))]
+    earlier = [(1, "a", None), (100, "a", "b"), (200, "a", None), (201, "b", None), (-(2**63), None, None)]
+    later = [(1, None, "a"), (100, "ab", ""), (200, "b", None), (201, "a", None), (2**63 - 1, None, None)]
+    before, after = (
+        frame(spark, "classes", "class_id class_name category", rows)
+        for rows in (same + earlier + [(300, "a", None)] * 2, later + [(300, "A", None)] * 2 + same[::-1])
+    )
+    found, expected = (
+        tuples(compare(before, after, "class_id").select("class_id", "change_kind", "before.*", "after.*"))
+        for compare in (stored_differences, differences)
+    )
+    assert found == expected
+    assert {row[0] for row in found} == {None, 1, 100, 200, 201, 300, -(2**63), 2**63 - 1}
+
+
 def test_the_full_backup_of_an_empty_table_is_sound(spark, out, opening):
     store = BackupStore(spark, out)
     assert store.damaged(take_full_backups(store, {"payments": opening.limit(0)}, SUNDAY)) == []
