@@ -1,5 +1,7 @@
 """Fitting, saving and judging linear models."""
 
+import math
+import re
 import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -11,13 +13,19 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clubstats.plans.lineage import materialize
+from clubstats.plans.lineage import materialize, next_pass
 
 LABEL = "label"
 
 # Labels are hashed, which needs no pass over the data and copes with values unseen in training.
 HASHED_LABELS = 512
 
+# The most examples that one task holds and goes through at every step of a fit.
+MAX_PART_ROWS = 200_000
+
+# Fewer examples than this don't repay a task of their own just to keep a core busy.
+MIN_PART_ROWS = 20_000
+
 # Scores are compared in this many steps, which bounds the rows behind the ROC curve.
 SCORE_STEPS = 10_000
 
@@ -38,16 +46,29 @@ def probability() -> Column:
     return vector_to_array("probability")[1]
 
 
+def _in_even_parts(examples: DataFrame) -> DataFrame:
+    """Store the examples in equal parts. More examples make more of them, not larger ones.
+
+    Parts are measured in rows: the vectors that a fit keeps are several times the size of the shuffled bytes.
+    """
+    spark, stored = examples.sparkSession, next_pass(examples)
+    advised = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    number, unit = re.match(r"\s*(\d+)([kmgtp]?)", advised.lower()).groups()
+    advised_rows = int(number) * 1024 ** "bkmgtp".index(unit or "b") / (8 * len(stored.columns))
+    n_rows = stored.count()
+    for_size = n_rows / min(advised_rows, MAX_PART_ROWS)
+    for_cores = min(n_rows / MIN_PART_ROWS, spark.sparkContext.defaultParallelism)
+    return materialize(stored.repartition(math.ceil(max(for_size, for_cores)), F.monotonically_increasing_id()))
+
+
 def train_and_save(estimator: Estimator, examples: DataFrame, features: Features, folder: str) -> str:
     """Fit a model to the ``label`` of ``examples``, save it in a new folder under ``folder``, say where."""
     # One blank example of each outcome is Laplace's prior: a model exists even without any history.
     prior = examples.sparkSession.range(2, numPartitions=1).toDF(LABEL)
-    training = materialize(
+    training = _in_even_parts(
         examples.select(*features.numbers, *features.labels, F.col(LABEL).cast("double"))
         .unionByName(prior, allowMissingColumns=True)
         .fillna(0, list(features.numbers))
-        # Every step of the fit reads these parts. More examples make more of them, not larger ones.
-        .hint("rebalance")
     )
     stages = [
         FeatureHasher(inputCols=list(features.labels), outputCol="hashed", numFeatures=HASHED_LABELS),

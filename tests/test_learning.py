@@ -19,6 +19,7 @@ from clubstats.session import prepare
 from clubstats.sources.stored import StoredTable
 from tests.support.awkward import awkward_tables
 from tests.support.by_hand import class_visits
+from tests.support.scans import task_metrics
 from tests.support.tables import read_table, records, tuples, utc, write_tables
 
 JOBS = jobs_of("learning")
@@ -278,3 +279,19 @@ def test_more_examples_are_fitted_in_more_parts_not_in_larger_ones(spark, out, m
     )
     train_and_save(estimator, examples, Features(["number"], ["kind"]), out)
     assert sum(part_rows) == 4000 * cores + 2 and max(part_rows) < 2000
+
+
+def test_no_task_of_a_fit_reads_more_for_more_examples_however_large_tasks_may_be(spark, out, monkeypatch):
+    session = prepare(spark.newSession())
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1g")
+    monkeypatch.setattr("clubstats.learning.models.MAX_PART_ROWS", 2000, raising=False)
+
+    def most_bytes_read(n_examples: int) -> int:
+        examples = session.range(n_examples, numPartitions=8).select(
+            F.sin("id").alias("number"), F.lit("a").alias("kind"), (F.col("id") % 2).alias(LABEL)
+        )
+        features, estimator = Features(["number"], ["kind"]), classifier().setMaxIter(1)
+        tasks = task_metrics(session, lambda: train_and_save(estimator, examples, features, out))
+        return max(task["Input Metrics"]["Bytes Read"] for task in tasks)
+
+    assert most_bytes_read(39_000) < 1.5 * most_bytes_read(7_800)
