live_seat_availability: make a batch's key lookup in a ledger cheap

Symptom: Most of the CPU time went into building and applying the filter that picks a batch's keys from a ledger, even from an empty one.
Evidence: On 0.06 GB, testing 4,383,020 keys against 256 ranges one after another took 60 s of JVM CPU, and finding the ranges sorted every key. In all: 1,910 CPU seconds a GB (JVM 1,884, Python 0, GC 18), 16,122,343 rows read, 199 MB shuffled, 168 MB in the largest task.
Fix: Ranges come from the lowest and highest key of each page-sized block, gaps too narrow to skip a page are closed, the rest are tested by binary search, and an empty ledger is not searched.
Effect: at 1 GB of input CPU 1860 -> 623 s, shuffle 2.09 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.29 GB, longest task 34 -> 11 s, peak JVM execution memory of a task 470 -> 369 MB; at 6 GB of input CPU 8134 -> 1728 s, shuffle 13.10 -> 5.43 GB, spill 1.13 -> 0.00 GB, read 4.32 -> 1.74 GB, longest task 27 -> 16 s, peak JVM execution memory of a task 839 -> 604 MB; with hot keys, at 1 GB of input CPU 1754 -> 534 s, shuffle 2.05 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.29 GB, longest task 34 -> 10 s, peak JVM execution memory of a task 470 -> 369 MB.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clubstats.operators.changes import latest
 from clubstats.operators.ordered import following, in_order, previous
-from clubstats.sources.stored import FIRST_WRITE, LATER_WRITES, StoredTable
+from clubstats.sources.stored import FIRST_WRITE, LATER_WRITES, SORTED_PAGE_ROWS, StoredTable
 
 VERSION = "version"
 DELETED = "deleted"
@@ -19,19 +19,39 @@ BATCHES_PER_CHECK = 64
 KEY_RANGES = 256
 
 
+def _outside(key: str, gaps: Sequence[tuple[int, int]]) -> str:
+    """SQL for "``key`` is in none of the ascending ``gaps``", nested so that each comparison rules out half of them."""
+    if not gaps:
+        return "true"
+    middle = len(gaps) // 2
+    before, after = gaps[middle]
+    lower, upper = _outside(key, gaps[:middle]), _outside(key, gaps[middle + 1:])
+    return f"({key} <= {before}L AND {lower} OR {key} >= {after}L AND {upper})"
+
+
 def near_keys(rows: DataFrame, key: str) -> Column:
-    """A filter that passes all values of the bigint ``key`` in ``rows``, and skips the widest gaps between them."""
-    gap = F.col(key).cast("double") - F.col("before").cast("double")
+    """A filter that passes all values of the bigint ``key`` in ``rows``, and skips the widest gaps between them.
+
+    A gap too narrow for a page of keys lets a scan skip nothing, so keys are only looked at in blocks of that size.
+    """
+    blocks = (
+        rows.where(F.isnotnull(key))
+        .groupBy(F.expr(f"{key} div {SORTED_PAGE_ROWS}").alias("block"))
+        .agg(F.min(key).alias("low"), F.max(key).alias("high"))
+    )
+    gap = F.col("low").cast("double") - F.col("before").cast("double")
     is_outermost = F.isnull("before") | F.isnull("after")
     cuts = sorted(
-        in_order(rows.select(key).dropna().distinct(), [], [key])
-        .with_running(before=previous(key), after=following(key))
+        in_order(blocks, [], ["block"])
+        .with_running(before=previous("high"), after=following("low"))
         .rows.orderBy(is_outermost.desc(), gap.desc())
-        .select(key, "before")
+        .select("low", "high", "before")
         .take(KEY_RANGES)
     )
-    ends = [cut.before for cut in cuts[1:]] + [cut[key] for cut in cuts[-1:]]
-    return F.expr(" OR ".join(f"{key} >= {cut[key]}L AND {key} <= {end}L" for cut, end in zip(cuts, ends)) or "false")
+    if not cuts:
+        return F.lit(False)
+    gaps = [(cut.before, cut.low) for cut in cuts[1:] if cut.low - cut.before > SORTED_PAGE_ROWS]
+    return F.expr(f"{key} >= {cuts[0].low}L AND {key} <= {cuts[-1].high}L AND {_outside(key, gaps)}")
 
 
 class Ledger:
@@ -96,6 +116,9 @@ class Ledger:
             return entries.select(*(F.col(name).alias(f"_{name}") for name in (*self._keys, VERSION)))
 
         base, appended = self._table.read(FIRST_WRITE), self._table.read(LATER_WRITES)
+        if among is not None and self._table.n_writes() == 1 and base.isEmpty():
+            # A first batch is often the whole backlog. Its keys need no sorting and joining to find nothing.
+            return base.limit(0)
         if where is not None:
             base, appended = base.where(where), appended.where(where)
         if among is not None:

@@ -16,7 +16,7 @@ from clubstats.sources.stored import StoredTable
 from clubstats.streaming import jobs, ledger
 from clubstats.streaming.payments import StandbyPayments
 from tests.support.expected import JOBS, assert_right
-from tests.support.scans import rows_read
+from tests.support.scans import rows_read, rows_shuffled
 from tests.support.stops import stopped_before_commit
 from tests.support.tables import arrow_table, read_table, tuples, utc, write_tables
 
@@ -198,6 +198,47 @@ def test_a_ledger_keeps_its_versions_and_deletions_in_a_new_base(spark, out, mon
     assert tuples(table.read()) == [(2, "new", 8), (3, "c", None), (4, "added", 7)]
 
 
+def key_rows(spark, keys):
+    return spark.createDataFrame(pa.table({"key": pa.array(keys, pa.int64())}))
+
+
+def test_close_keys_become_one_range_without_being_shuffled_one_by_one(spark):
+    keys, filters = spark.range(0, 60_000, 3, numPartitions=2), []
+    assert rows_shuffled(spark, lambda: filters.append(ledger.near_keys(keys, "id"))) < 1000
+    assert spark.range(-10, 70_000).where(filters[0]).count() == 59_998
+
+
+@pytest.mark.parametrize(
+    "keys", [[], [None], [7, 7, None], [-(2**63), -501, -1, 0, 499, 2**63 - 1], [n**3 for n in range(-400, 400)]]
+)
+def test_the_key_filter_passes_every_key_but_null(slicing_spark, keys):
+    rows = key_rows(slicing_spark, keys)
+    assert tuples(rows.where(ledger.near_keys(rows, "key"))) == [(key,) for key in keys if key is not None]
+
+
+def test_the_key_filter_skips_each_wide_gap(spark):
+    keys = range(0, 100_000, 1000)
+    nearby = ledger.near_keys(key_rows(spark, keys), "key")
+    assert tuples(spark.range(-10, 110_000).toDF("key").where(nearby)) == list(zip(keys))
+
+
+def test_changes_to_an_empty_ledger_all_enter_without_a_shuffle(spark, out):
+    table, found = ledger.Ledger(spark, out, ["key"]).create_from(key_rows(spark, [])), []
+    changes = key_rows(spark, [None, 1, 2]).selectExpr("key", "0L AS version", "key <=> 2 AS deleted")
+    assert rows_shuffled(spark, lambda: found.extend(tuples(table.effects(changes).select("key", "sign")))) == 0
+    assert found == [(None, 1), (1, 1)]
+
+
+def test_requests_with_a_repeated_or_null_id_take_one_seat(spark, tmp_path):
+    requests = [(1, 1), (1, 1), (None, 1), (None, 1), (2, None), (3, 99)]
+    data_dir = write_tables(
+        tmp_path,
+        enrollments=[dict(enrollment_id=key, schedule_id=session) for key, session in requests],
+        schedules=[dict(schedule_id=1, capacity=1), dict(schedule_id=None, capacity=2)],
+    )
+    assert tuples(jobs.live_seat_availability(spark, data_dir)) == [(None, 2, 0, 2, 0), (1, 1, 2, 0, 1)]
+
+
 def test_a_backlog_is_taken_in_batches_of_files(spark, awkward_dir, tmp_path):
     feed = Feed(tmp_path, awkward_dir, ["change_log"])
     for quarter in range(4):
